@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from saldo.functions import text
+from saldo.exchange.transfer import edited_files
 from saldo.functions.accounts import movement
-from saldo.functions.columns import any_of, each_label, listed, named
-from saldo.ingest.parsing import good_files, judge, parse
-from saldo.schema import REPORT, REPORT_COPY, REPORT_FIGURES, REPORT_MEASURES
+from saldo.functions.columns import among, any_of, each_label, listed, named
+from saldo.schema import REPORT, REPORT_FIGURES, REPORT_MEASURES
 from saldo.sources.delimited import Inbox
 
 
 def latest_revisions(revisions: Inbox, count: int) -> DataFrame:
-    """The typed lines of the last ``count`` importable files; ``age`` is 0 for the newest."""
-    verdicts = judge(revisions, {REPORT_COPY: revisions.files}, text.read_spreadsheet)
-    newest_first = good_files(verdicts)[::-1][:count]
-    lines = parse(revisions, REPORT_COPY, newest_first, text.read_spreadsheet)
-    return lines.selectExpr("CAST(file_id AS int) AS file_no", "line_no", "batch AS age", *REPORT.columns)
+    """The typed lines of the last ``count`` importable files, those of the last marked ``is_newest``."""
+    files = edited_files(revisions)
+    is_newest = among("file_id", (file.file_id for file in files.good[-1:]))
+    return files.lines(files.good[-count:]).selectExpr(
+        "CAST(file_id AS int) AS file_no", "line_no", f"{is_newest} AS is_newest", *REPORT.columns
+    )
 
 
 def changed_cells(revisions: Inbox) -> DataFrame:
@@ -33,8 +33,8 @@ def changed_cells(revisions: Inbox) -> DataFrame:
         .groupBy(*REPORT.keys)
         .agg(
             *named(
-                new_row=f"max_by({measures}, line_no) FILTER (WHERE age = 0)",
-                old_row=f"max_by({measures}, line_no) FILTER (WHERE age = 1)",
+                new_row=f"max_by({measures}, line_no) FILTER (WHERE is_newest)",
+                old_row=f"max_by({measures}, line_no) FILTER (WHERE NOT is_newest)",
             )
         )
         .selectExpr(

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldo.functions import text
 from saldo.functions.columns import named
-from saldo.ingest.loader import TableLoader, load_file
-from saldo.ingest.parsing import Verdict
+from saldo.ingest.loader import load_or_raise, load_table
+from saldo.ingest.parsing import FileSet, Verdict
 from saldo.schema import DETAIL_TABLES, MARTS, REPORT, REPORT_COPY, REPORT_MEASURES, TableSpec
 from saldo.sources import files
-from saldo.sources.delimited import DeliveredFile, Inbox, number_in_file_order
+from saldo.sources.delimited import DeliveredFile, Inbox, number_in_file_order, read_files
 from saldo.sources.warehouse import Warehouse
 
 EXPORT_NAME = "f101_report"
@@ -38,7 +38,7 @@ def export_report(warehouse: Warehouse, folder: str, name: str = EXPORT_NAME, si
             raise FileExistsError(f"{target} exists and is not an earlier export")
         report = warehouse.read(REPORT)
         # Left to itself, the writer would spell small amounts like 0E-8.
-        plain = {measure: f"trim(to_char({measure}, 'MI999999999999990.00000000'))" for measure in REPORT_MEASURES}
+        plain = {measure: f"format_number({measure}, '0.00000000')" for measure in REPORT_MEASURES}
         rows = report.orderBy(*REPORT.keys).select(*named(**{name: name for name in REPORT.columns} | plain))
         (rows.coalesce(1) if single_file else rows).write.csv(target, mode="overwrite", **_CSV_OPTIONS)
         step.rows = report.count()
@@ -60,15 +60,20 @@ def import_report(warehouse: Warehouse, path: str, target: str = REPORT_COPY.nam
     nothing, if the file is missing or bad.
     """
     spec = report_copy(target)
-    return load_file(warehouse, path, spec, multiline=True, read=text.read_spreadsheet, event_prefix="IMPORT_")
+    inbox = read_files(warehouse.spark, {spec: path}, multiline=True)
+    return load_or_raise(warehouse, edited_files(inbox, spec), path, "IMPORT_")
 
 
 def import_revisions(
     warehouse: Warehouse, revisions: Inbox, target: str = REPORT_COPY.name
 ) -> dict[DeliveredFile, Verdict]:
     """Import several edited files in order. The table ends up holding the last good one."""
-    loader = TableLoader(warehouse, revisions, report_copy(target), text.read_spreadsheet, "IMPORT_")
-    return loader.load(revisions.files)
+    return load_table(warehouse, edited_files(revisions, report_copy(target)), "IMPORT_")
+
+
+def edited_files(inbox: Inbox, spec: TableSpec = REPORT_COPY) -> FileSet:
+    """The inbox's files, read as reports that went through a spreadsheet."""
+    return FileSet(inbox, spec, inbox.files, text.read_spreadsheet)
 
 
 def report_copy(name: str) -> TableSpec:

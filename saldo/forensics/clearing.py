@@ -31,6 +31,7 @@ _SINGLE, _PAYER, _SWEEP = range(3)
 
 # Amounts are comparable within one account for as long as its currency stays the same.
 _BOOK = ["account_rk", "currency_rk"]
+_NO_CURRENCY = -1
 # ``owner`` is the credit's id for a single, the counterparty for a payer bundle and 0 for a sweep.
 _SCOPE = [*_BOOK, "rule", "owner"]
 _BUNDLE = [*_SCOPE, "first_date", "last_date"]
@@ -76,6 +77,7 @@ def clear_open_items(
 
     return items.join(reduce(DataFrame.union, cleared), "item_id", "left").select(
         "account_rk",
+        *named(currency_rk=f"nullif(currency_rk, {_NO_CURRENCY})"),
         "oper_date",
         "side",
         "other_account_rk",
@@ -98,7 +100,7 @@ def _items(postings: DataFrame, accounts: DataFrame, ledger_accounts: Sequence[i
     )
     return (
         described.where("true" if ledger_accounts is None else among("ledger_no", map(int, ledger_accounts)))
-        .selectExpr("*", "coalesce(currency, -1) AS currency_rk", "monotonically_increasing_id() AS item_id")
+        .selectExpr("*", f"coalesce(currency, {_NO_CURRENCY}) AS currency_rk", "monotonically_increasing_id() AS item_id")
         .drop("currency", "ledger_no")
     )
 

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame
 from saldo.functions.columns import listed, named
 from saldo.functions.money import roubles
 from saldo.marts.legs import LegLookup
+from saldo.operators.skew import join_counted
+from saldo.session import checkpoint_counted
 
-_DRAW_BITS = 40
+_DRAWS = 2**40
+_BUCKETS_PER_DRAW = 32
 
 
 def monetary_unit_sample(
@@ -19,22 +22,37 @@ def monetary_unit_sample(
     The draw is a hash of the posting's values and ``seed``, so it does not depend on row order or retries.
     Identical postings would share that draw, so they are drawn as a set: of n copies, n times the
     probability are taken, rounded up or down by the draw. Each copy keeps its exact chance.
+
+    Counting copies does not take a shuffle of all postings. A set is worth at most as much as its hash
+    bucket, and that bound already rules out nearly every set that will not be drawn.
     """
     identity = ["oper_date", "debet_account_rk", "credit_account_rk", "debet_amount"]
     debits = postings.select(*identity)
     members = (
         LegLookup.prepare(debits)
         .with_account_and_rate(debits, accounts, rates, "debet_")
-        .select(*identity, *named(amount_rub=roubles("debet_amount", "debet_rate")))
+        .select(
+            *identity,
+            *named(
+                amount_rub=roubles("debet_amount", "debet_rate"),
+                draw=f"pmod(xxhash64({seed}, {listed(identity)}), {_DRAWS}) / {_DRAWS}",
+                bucket=f"pmod(hash({listed(identity)}), {size * _BUCKETS_PER_DRAW})",
+            ),
+        )
         .where("amount_rub > 0")
-        .groupBy(*identity, "amount_rub")
-        .agg(*named(copies="count(*)", set_rub="sum(amount_rub)"))
     )
-    population = members.agg(*named(population_rub="CAST(sum(set_rub) AS double)")).scalar()
-    draw = f"pmod(xxhash64({seed}, {listed(identity)}), {2**_DRAW_BITS}) / {2**_DRAW_BITS}"
+    buckets, bucket_count = checkpoint_counted(members.groupBy("bucket").agg(*named(bucket_rub="sum(amount_rub)")))
+    (population_rub,) = buckets.agg(*named(total="sum(bucket_rub)")).first()
+
+    def expected_draws(amount_rub: str) -> str:
+        return f"CAST({size} * CAST({amount_rub} AS decimal(30,8)) AS double) / {float(population_rub or 1)!r}D"
+
+    bounds = buckets.selectExpr("bucket", f"1.000001D * {expected_draws('bucket_rub')} AS at_most")
     return (
-        members.withColumn("population_rub", population)
-        .selectExpr("*", f"least({size} * amount_rub / population_rub, 1) AS probability")
-        .selectExpr("*", f"explode(array_repeat(0, CAST(copies * probability + {draw} AS int))) AS drawn")
+        join_counted(members, bounds, bucket_count, ["bucket"])
+        .where("at_most + draw >= 1")
+        .groupBy(*identity, "amount_rub", "draw")
+        .agg(*named(copies="count(*)", probability=f"least({expected_draws('amount_rub')}, 1)"))
+        .selectExpr("*", "explode(array_repeat(0, CAST(copies * probability + draw AS int))) AS drawn")
         .select(*identity, "amount_rub", "probability")
     )

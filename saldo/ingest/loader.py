@@ -1,4 +1,4 @@
-"""The load jobs. A keyed table is upserted; the keyless postings are replaced.
+"""The load jobs. A keyed table is upserted; a keyless one is replaced.
 
 Every file is judged in full before anything is written, and a bad file changes nothing. When several
 files wait for one table, the good ones are folded into a single write: the outcome is that of loading
@@ -8,23 +8,24 @@ them in turn, but the table is rewritten once. Loading the same files again chan
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-
-from saldo.functions import text
 from saldo.functions.columns import among
 from saldo.functions.dates import date_literal
-from saldo.ingest.parsing import FieldReader, Verdict, good_files, judge, parse
+from saldo.ingest.parsing import FileSet, Verdict
 from saldo.operators.upsert import upsert
-from saldo.operators.versions import distinct_days
 from saldo.schema import DETAIL_TABLES, TableSpec
+from saldo.session import in_background, together
 from saldo.sources.delimited import DeliveredFile, Inbox, read_files
 from saldo.sources.tables import empty_table
 from saldo.sources.warehouse import Warehouse
 
+_MISSING = Verdict(fault="the file is missing")
+
 
 class LoadError(Exception):
     """A file was missing or bad, and its table was left as it was."""
@@ -43,85 +44,33 @@ class LoadStep(NamedTuple):
 LOAD_STEP_DDL = "delivery_no int, table_name string, status string, rows_read bigint, table_rows bigint"
 
 
-@dataclass(frozen=True)
-class TableLoader:
-    """Loads files into one table, logging START and then FINISH or ERROR for each."""
-
-    warehouse: Warehouse
-    inbox: Inbox
-    spec: TableSpec
-    read: FieldReader = text.read_plain
-    event_prefix: str = ""
-
-    def load(self, files: Sequence[DeliveredFile]) -> dict[DeliveredFile, Verdict]:
-        """Judge ``files`` and apply the good ones. A bad file does not hold up those after it."""
-        return self.run(files)[0]
-
-    def run(
-        self, files: Sequence[DeliveredFile], verdicts: Mapping[DeliveredFile, Verdict] | None = None
-    ) -> tuple[dict[DeliveredFile, Verdict], dict[DeliveredFile, int]]:
-        """Like ``load``, reusing known ``verdicts``. Also returns the number of keys each file added."""
-        started = time.monotonic()
-        for file in files:
-            self._log("START", file.label)
-        try:
-            known = verdicts or judge(self.inbox, {self.spec: files}, self.read)
-            verdicts = {file: known[file] for file in files}
-            new_keys = self._apply(good_files(verdicts))
-        except BaseException as error:
-            for file in files:
-                self._log("ERROR", f"{file.label}: {error!r}")
-            raise
-        for file, verdict in verdicts.items():
-            if verdict.fault:
-                self._log("ERROR", f"{file.label}: {verdict.fault}")
-            else:
-                self._log("FINISH", f"{file.label}: {time.monotonic() - started:.2f} s", verdict.rows)
-        return verdicts, new_keys
-
-    def _apply(self, files: Sequence[DeliveredFile]) -> dict[DeliveredFile, int]:
-        spec, table = self.spec, self.warehouse.table(self.spec)
-        if not files:
-            return {}
-        if not spec.keys:
-            # Each file would replace the one before, so only the last is written.
-            rows = self._parse(files[-1:]).select(*spec.file_columns)
-            table.replace(empty_table(self.warehouse.spark, spec).unionByName(rows, allowMissingColumns=True))
-            return {}
-
-        stored, changes, write = table.read(), self._parse(files), table.replace
-        if spec.partition:
-            touched = distinct_days(changes, spec.partition)
-            stored, write = stored.where(among(spec.partition, map(date_literal, touched))), table.replace_partitions
-        inserts = {f"batch_{batch}": f"count_if(inserted_by = {batch})" for batch in range(len(files))}
-        written = write(upsert(stored, changes, spec.keys, spec.value_columns), **inserts)
-        return {file: written[name] for file, name in zip(files, inserts)}
-
-    def _parse(self, files: Sequence[DeliveredFile]) -> DataFrame:
-        return parse(self.inbox, self.spec, files, self.read)
-
-    def _log(self, event: str, details: str, rows: int = 0) -> None:
-        self.warehouse.log.record(self.spec, self.event_prefix + event, rows, details)
-
-
-def load_table(warehouse: Warehouse, inbox: Inbox, spec: TableSpec) -> dict[DeliveredFile, Verdict]:
-    """Load all of the inbox's files for one table, in the order of their deliveries."""
-    return TableLoader(warehouse, inbox, spec).load(inbox.files_for(spec))
-
-
-def load_file(
-    warehouse: Warehouse,
-    path: str,
-    spec: TableSpec,
-    multiline: bool = False,
-    read: FieldReader = text.read_plain,
-    event_prefix: str = "",
-) -> int:
+class _Staged(NamedTuple):
+    """A table's next version, written but not yet in effect, and the number of keys that each file adds."""
+
+    commit: Callable[[], None]
+    new_keys: Mapping[DeliveredFile, int]
+
+
+def load_table(warehouse: Warehouse, files: FileSet, event_prefix: str = "") -> dict[DeliveredFile, Verdict]:
+    """Load one table's files in order. A bad file does not hold up those after it."""
+    with _logged(warehouse, files.spec, [file.label for file in files.files], event_prefix) as outcomes:
+        _stage(warehouse, files, files.good).commit()
+        outcomes += files.verdicts.values()
+    return files.verdicts
+
+
+def load_file(warehouse: Warehouse, path: str, spec: TableSpec, multiline: bool = False) -> int:
     """Load one file and return the number of rows read. Raises ``LoadError`` if it is missing or bad."""
-    inbox = read_files(warehouse.spark, {spec: path}, multiline)
-    loader = TableLoader(warehouse, inbox, spec, read, event_prefix)
-    missing = {} if inbox.files else _missing(spec, 1, str(path))
-    (verdict,) = loader.run([*inbox.files, *missing], missing)[0].values()
+    return load_or_raise(warehouse, FileSet(read_files(warehouse.spark, {spec: path}, multiline), spec), path)
+
+
+def load_or_raise(warehouse: Warehouse, files: FileSet, path: str, event_prefix: str = "") -> int:
+    """Load the one file expected at ``path`` and return the number of rows read."""
+    if files.files:
+        (verdict,) = load_table(warehouse, files, event_prefix).values()
+    else:
+        with _logged(warehouse, files.spec, [path], event_prefix) as outcomes:
+            outcomes.append(verdict := _MISSING)
     if verdict.fault:
         raise LoadError(f"{path}: {verdict.fault}")
     return verdict.rows
@@ -138,33 +87,96 @@ def load_deliveries(warehouse: Warehouse, inbox: Inbox, deliveries: Sequence[int
 
     A delivery loads the six detail tables in their fixed order and stops at the first missing or bad
     file. What it loaded until then stays, and the next delivery still runs.
+
+    The tables are checked and written side by side, but take effect strictly in order. So a write that
+    breaks down also keeps all later tables as they were.
     """
+    spark = warehouse.spark
     deliveries = sorted({file.delivery_no for file in inbox.files} if deliveries is None else deliveries)
-    waiting = {
-        spec: [file for file in inbox.files_for(spec) if file.delivery_no in deliveries] for spec in DETAIL_TABLES
-    }
-    verdicts = judge(inbox, waiting)
-
-    steps, running = [], set(deliveries)
-    for spec, files in waiting.items():
-        attempted = {file: verdicts[file] for file in files if file.delivery_no in running}
-        for delivery_no in running - {file.delivery_no for file in files}:
-            attempted |= _missing(spec, delivery_no, f"{spec.name} of delivery {delivery_no}")
-        table_rows = warehouse.read(spec).count()
-        _, new_keys = TableLoader(warehouse, inbox, spec).run(sorted(attempted), attempted)
-        failed = {file.delivery_no for file, verdict in attempted.items() if verdict.fault}
-
-        for delivery_no in deliveries:
-            loaded = [file for file in good_files(attempted) if file.delivery_no == delivery_no]
-            for file in loaded:
-                table_rows = table_rows + new_keys[file] if spec.keys else verdicts[file].rows
-            status = "failed" if delivery_no in failed else "loaded" if delivery_no in running else "skipped"
-            rows_read = sum(verdicts[file].rows for file in loaded)
-            steps.append(LoadStep(delivery_no, spec.name, status, rows_read, table_rows))
-        running -= failed
+    tables = [
+        FileSet(inbox, spec, [file for file in inbox.files_for(spec) if file.delivery_no in deliveries])
+        for spec in DETAIL_TABLES
+    ]
+    together(spark, *(partial(getattr, files, "verdicts") for files in tables))
+    attempts = list(_attempts(tables, deliveries))
+
+    def stage(files: FileSet, attempted: Mapping[DeliveredFile, Verdict]) -> tuple[int, _Staged]:
+        good = [file for file, verdict in attempted.items() if not verdict.fault]
+        return warehouse.read(files.spec).count(), _stage(warehouse, files, good)
+
+    steps = []
+    with in_background(spark, *map(partial(partial, stage), tables, attempts)) as writes:
+        for spec, attempted, write in zip(DETAIL_TABLES, attempts, writes):
+            with _logged(warehouse, spec, [file.label for file in attempted]) as outcomes:
+                rows_before, staged = write.result()
+                staged.commit()
+                outcomes += attempted.values()
+            steps += _steps(spec, deliveries, attempted, rows_before, staged.new_keys)
     return sorted(steps, key=lambda step: step.delivery_no)
 
 
-def _missing(spec: TableSpec, delivery_no: int, label: str) -> dict[DeliveredFile, Verdict]:
-    """A stand-in for a file that did not arrive, so that it is logged like any other failure."""
-    return {DeliveredFile(delivery_no, 0, spec.name, "", label): Verdict(0, "the file is missing")}
+def _attempts(tables: Sequence[FileSet], deliveries: Sequence[int]) -> Iterator[dict[DeliveredFile, Verdict]]:
+    """Per table, the files of the deliveries that get this far. A missing one is given a stand-in."""
+    running = set(deliveries)
+    for files in tables:
+        name = files.spec.name
+        attempted = {file: verdict for file, verdict in files.verdicts.items() if file.delivery_no in running}
+        for delivery_no in running - {file.delivery_no for file in attempted}:
+            attempted[DeliveredFile(delivery_no, 0, name, "", f"{name} of delivery {delivery_no}")] = _MISSING
+        running -= {file.delivery_no for file, verdict in attempted.items() if verdict.fault}
+        yield {file: attempted[file] for file in sorted(attempted)}
+
+
+def _steps(
+    spec: TableSpec,
+    deliveries: Sequence[int],
+    attempted: Mapping[DeliveredFile, Verdict],
+    table_rows: int,
+    new_keys: Mapping[DeliveredFile, int],
+) -> Iterator[LoadStep]:
+    for delivery_no in deliveries:
+        own = {file: verdict for file, verdict in attempted.items() if file.delivery_no == delivery_no}
+        loaded = Counter({file: verdict.rows for file, verdict in own.items() if not verdict.fault})
+        for file, rows in loaded.items():
+            table_rows = table_rows + new_keys[file] if spec.keys else rows
+        status = "skipped" if not own else "loaded" if len(loaded) == len(own) else "failed"
+        yield LoadStep(delivery_no, spec.name, status, loaded.total(), table_rows)
+
+
+def _stage(warehouse: Warehouse, files: FileSet, good: Sequence[DeliveredFile]) -> _Staged:
+    """Write the table as the ``good`` files would leave it."""
+    spec, table = files.spec, warehouse.table(files.spec)
+    if not good:
+        return _Staged(lambda: None, {})
+    if not spec.keys:
+        # Each file would replace the one before, so only the last is written.
+        rows = empty_table(warehouse.spark, spec).unionByName(files.lines(good[-1:]), allowMissingColumns=True)
+        return _Staged(table.stage(rows.select(*spec.columns)).commit, {})
+
+    stored = table.read()
+    if spec.partition:
+        touched = sorted({day for file in good for day in files.verdicts[file].partitions})
+        stored = stored.where(among(spec.partition, map(date_literal, touched)))
+    inserts = {f"inserts_{at}": f"count_if(inserted_by = {files.batch_of[file]})" for at, file in enumerate(good)}
+    merged = upsert(stored, files.lines(good), spec.keys, spec.value_columns)
+    version = table.stage(merged, whole=not spec.partition, **inserts)
+    return _Staged(version.commit, {file: version.metrics[name] for file, name in zip(good, inserts)})
+
+
+@contextmanager
+def _logged(warehouse: Warehouse, spec: TableSpec, labels: Sequence[str], prefix: str = "") -> Iterator[list[Verdict]]:
+    """Log START for each file, then FINISH or ERROR by the verdicts that the block adds to the list."""
+    record, started, outcomes = partial(warehouse.log.record, spec), time.monotonic(), []
+    for label in labels:
+        record(f"{prefix}START", details=label)
+    try:
+        yield outcomes
+    except BaseException as error:
+        outcomes = [Verdict(fault=f"{type(error).__name__}: {error}")] * len(labels)
+        raise
+    finally:
+        for label, verdict in zip(labels, outcomes, strict=True):
+            if verdict.fault:
+                record(f"{prefix}ERROR", details=f"{label}: {verdict.fault}")
+            else:
+                record(f"{prefix}FINISH", verdict.rows, f"{label}: {time.monotonic() - started:.2f} s")

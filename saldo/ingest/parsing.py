@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from saldo.functions import text
-from saldo.functions.columns import any_of, first_label, listed, named
+from saldo.functions.columns import among, any_of, first_label, listed, named
 from saldo.schema import TableSpec
 from saldo.sources.delimited import DeliveredFile, Inbox
 from saldo.sources.tables import local_table
@@ -20,91 +21,101 @@ FieldReader = Callable[[str, str], text.Reading]
 
 @dataclass(frozen=True)
 class Verdict:
-    """A file's number of non-empty data lines and, unless it is good, what is wrong with it."""
+    """What a file holds: its non-empty data lines, the partitions they reach, and its fault if it has one."""
 
-    rows: int
+    rows: int = 0
     fault: str | None = None
-
-
-def header_fault(file: DeliveredFile, spec: TableSpec) -> str | None:
-    names = Counter(file.header)
-    if unknown := [name for name in names if name not in spec.file_columns]:
-        return f"unknown column {unknown[0]!r}"
-    if repeated := [name for name, count in names.items() if count > 1]:
-        return f"repeated column {repeated[0]!r}"
-    return None
-
-
-def parse(
-    inbox: Inbox, spec: TableSpec, files: Sequence[DeliveredFile], read: FieldReader = text.read_plain
-) -> DataFrame:
-    """One typed row per non-empty line of ``files``, in one scan however their headers differ.
-
-    Beside the table's columns a row has ``file_id``, ``batch`` (the file's index in ``files``),
-    ``supplied`` (its header), ``line_no``, ``line_text`` and ``reason``. The reason is null for a sound
-    line, else the first of ``bad_header``, ``short_line``, ``bad_number`` and ``null_key`` that applies.
-    Extra fields are ignored, and columns that the header lacks are null.
-    """
-    columns = spec.file_columns
-    line = ["file_id", "batch", "supplied", "line_no", "line_text"]
-    layouts = local_table(
-        inbox.lines.sparkSession,
-        [_layout(file, batch, spec) for batch, file in enumerate(files)],
-        "file_id bigint, batch int, supplied array<string>, positions array<int>, bad_header boolean",
-    )
-    decoded = inbox.lines_of(files).join(layouts, "file_id")
-    decoded = decoded.select("*", *named(line_text=text.decode("raw_line", spec.encoding)))
-    split = _evaluate_once(decoded, fields=text.split_fields("line_text"))
-    picked = _evaluate_once(
-        split, **{f"{name}_text": text.unquote(f"get(fields, positions[{at}])") for at, name in enumerate(columns)}
-    )
-    readings = {name: read(f"{name}_text", spec.columns[name]) for name in columns}
-    typed = _evaluate_once(picked, **{name: reading.value for name, reading in readings.items()})
-    reason = first_label(
-        bad_header="bad_header",
-        short_line="size(fields) < size(supplied)",
-        bad_number=any_of(f"{name} IS NULL AND {reading.unreadable}" for name, reading in readings.items()),
-        null_key=any_of(f"{key} IS NULL" for key in spec.keys),
-    )
-    return typed.selectExpr(*line, *columns, f"{reason} AS reason")
-
-
-def judge(
-    inbox: Inbox, files_by_table: Mapping[TableSpec, Sequence[DeliveredFile]], read: FieldReader = text.read_plain
-) -> dict[DeliveredFile, Verdict]:
-    """Check every line of the files, in one job for all tables, before any of them takes effect."""
-    checked = [
-        parse(inbox, spec, files, read).select("file_id", "line_no", "reason")
-        for spec, files in files_by_table.items()
-        if files
-    ]
-    rows, faults = Counter(), {}
-    if checked:
+    partitions: frozenset[date] = frozenset()
+
+
+class FileSet:
+    """Files for one table, in the order in which they take effect. By default, all in the inbox."""
+
+    def __init__(
+        self,
+        inbox: Inbox,
+        spec: TableSpec,
+        files: Sequence[DeliveredFile] | None = None,
+        read: FieldReader = text.read_plain,
+    ) -> None:
+        self.spec, self._inbox, self._read = spec, inbox, read
+        self.files = inbox.files_for(spec) if files is None else sorted(files)
+        self.batch_of = {file: batch for batch, file in enumerate(self.files)}
+
+    def lines(self, files: Sequence[DeliveredFile] | None = None) -> DataFrame:
+        """One typed row per non-empty line of some or all files, in one scan however their headers differ.
+
+        Beside the table's columns a row has ``file_id``, ``batch`` (the file's place in the set),
+        ``supplied`` (its header), ``line_no``, ``line_text`` and ``reason``. The reason is null for a sound
+        line, else the first of ``bad_header``, ``short_line``, ``bad_number`` and ``null_key`` that applies.
+        Extra fields are ignored, and columns that the header lacks are null.
+        """
+        return self._parsed.where(among("file_id", (file.file_id for file in (self.files if files is None else files))))
+
+    @cached_property
+    def verdicts(self) -> dict[DeliveredFile, Verdict]:
+        """Every line is checked, in one job, before any file takes effect."""
         tallies = (
-            reduce(DataFrame.union, checked)
-            .groupBy("file_id", "reason")
+            self.lines()
+            .groupBy("file_id", "reason", *named(partition=self.spec.partition or "NULL"))
             .agg(*named(lines="count(*)", first_line="min(line_no)"))
         )
-        for file_id, reason, lines, first_line in sorted(tallies.collect(), key=lambda row: row.first_line):
-            rows[file_id] += lines
-            if reason:
-                faults.setdefault(file_id, []).append(f"{reason} in {lines} line(s) from line {first_line}")
-    return {
-        file: Verdict(rows[file.file_id], header_fault(file, spec) or "; ".join(faults.get(file.file_id, ())) or None)
-        for spec, files in files_by_table.items()
-        for file in files
-    }
-
-
-def good_files(verdicts: Mapping[DeliveredFile, Verdict]) -> list[DeliveredFile]:
-    """The files without a fault, in the order in which they take effect."""
-    return sorted(file for file, verdict in verdicts.items() if not verdict.fault)
-
-
-def _layout(file: DeliveredFile, batch: int, spec: TableSpec) -> tuple:
-    header = file.header
-    positions = [header.index(name) if name in header else None for name in spec.file_columns]
-    return file.file_id, batch, header, positions, header_fault(file, spec) is not None
+        by_file = defaultdict(list)
+        for tally in tallies.collect():
+            by_file[tally.file_id].append(tally)
+        return {file: self._verdict(file, by_file[file.file_id]) for file in self.files}
+
+    @property
+    def good(self) -> list[DeliveredFile]:
+        return [file for file, verdict in self.verdicts.items() if not verdict.fault]
+
+    @cached_property
+    def _parsed(self) -> DataFrame:
+        spec, columns = self.spec, self.spec.file_columns
+        layouts = local_table(
+            self._inbox.lines.sparkSession,
+            [self._layout(file) for file in self.files],
+            "file_id bigint, batch int, supplied array<string>, positions array<int>, bad_header boolean",
+        )
+        decoded = (
+            self._inbox.lines.where("length(raw_line) > 0")
+            .join(layouts, "file_id")
+            .selectExpr("*", f"{text.decode('raw_line', spec.encoding)} AS line_text")
+        )
+        split = _evaluate_once(decoded, fields=text.split_fields("line_text"))
+        fields = {f"{name}_text": text.unquote(f"get(fields, positions[{at}])") for at, name in enumerate(columns)}
+        readings = {name: self._read(f"{name}_text", spec.columns[name]) for name in columns}
+        values = {name: reading.value for name, reading in readings.items()}
+        reason = first_label(
+            bad_header="bad_header",
+            short_line="size(fields) < size(supplied)",
+            bad_number=any_of(f"{name} IS NULL AND {reading.unreadable}" for name, reading in readings.items()),
+            null_key=any_of(f"{key} IS NULL" for key in spec.keys),
+        )
+        return _evaluate_once(_evaluate_once(split, **fields), **values).selectExpr(
+            "file_id", "batch", "supplied", "line_no", "line_text", *columns, f"{reason} AS reason"
+        )
+
+    def _layout(self, file: DeliveredFile) -> tuple:
+        header = file.header
+        positions = [header.index(name) if name in header else None for name in self.spec.file_columns]
+        return file.file_id, self.batch_of[file], header, positions, self._header_fault(file) is not None
+
+    def _header_fault(self, file: DeliveredFile) -> str | None:
+        for name, count in Counter(file.header).items():
+            if name not in self.spec.file_columns:
+                return f"unknown column {name!r}"
+            if count > 1:
+                return f"repeated column {name!r}"
+        return None
+
+    def _verdict(self, file: DeliveredFile, tallies: Sequence[Row]) -> Verdict:
+        fault = self._header_fault(file)
+        if not fault and (faulty := [tally for tally in tallies if tally.reason]):
+            first = min(faulty, key=lambda tally: tally.first_line)
+            count = sum(tally.lines for tally in faulty)
+            fault = f"{first.reason} in line {first.first_line}, {count} faulty line(s) in all"
+        return Verdict(sum(tally.lines for tally in tallies), fault, frozenset(tally.partition for tally in tallies))
 
 
 def _evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:

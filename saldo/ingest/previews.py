@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from saldo.functions.columns import named
-from saldo.ingest.parsing import good_files, judge, parse
+from saldo.ingest.parsing import FileSet
 from saldo.operators.upsert import upsert_effects
-from saldo.schema import DETAIL_TABLES, POSTINGS
+from saldo.schema import DETAIL_TABLES, POSTINGS, TableSpec
+from saldo.session import together
 from saldo.sources.delimited import Inbox
 from saldo.sources.tables import local_table
 from saldo.sources.warehouse import Warehouse
 
+_CHANGE_COUNTS = {
+    "inserted_keys": "count_if(effect = 'inserted')",
+    "updated_keys": "count_if(effect = 'updated')",
+    "unchanged_keys": "count_if(effect = 'unchanged')",
+    "superseded_lines": "sum(lines - 1)",
+}
+
 
 def rejected_lines(inbox: Inbox) -> DataFrame:
     """Every line that makes its file fail, with the reason, so that the sender can fix all at once."""
     per_table = (
-        parse(inbox, spec, inbox.files_for(spec))
+        FileSet(inbox, spec)
+        .lines()
         .where("reason IS NOT NULL")
         .selectExpr("file_id", "line_no", f"'{spec.name}' AS table_name", "reason", "line_text")
         for spec in DETAIL_TABLES
@@ -28,23 +37,17 @@ def rejected_lines(inbox: Inbox) -> DataFrame:
 
 def change_counts(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
     """Per good file of a keyed table: the keys it would insert, update or leave, and its superseded lines."""
-    keyed = [spec for spec in DETAIL_TABLES if spec.keys]
-    good = good_files(judge(inbox, {spec: inbox.files_for(spec) for spec in keyed}))
-    batches, effects = [], []
-    for spec in keyed:
-        files = [file for file in good if file.table_name == spec.name]
-        batches += [(file.file_id, spec.name, batch) for batch, file in enumerate(files)]
-        per_key = upsert_effects(warehouse.read(spec), parse(inbox, spec, files), spec.keys, spec.value_columns)
-        effects.append(per_key.selectExpr(f"'{spec.name}' AS table_name", "*"))
 
-    counts = {f"{effect}_keys": f"count_if(effect = '{effect}')" for effect in ("inserted", "updated", "unchanged")}
-    counts["superseded_lines"] = "sum(lines - 1)"
-    per_file = reduce(DataFrame.union, effects).groupBy("table_name", "batch").agg(*named(**counts))
-    return (
-        local_table(warehouse.spark, batches, "file_id bigint, table_name string, batch int")
-        .join(per_file, ["table_name", "batch"], "left")
-        .select("file_id", "table_name", *named(**{name: f"coalesce({name}, 0)" for name in counts}))
-    )
+    def per_file(spec: TableSpec) -> list[tuple]:
+        files = FileSet(inbox, spec)
+        effects = upsert_effects(warehouse.read(spec), files.lines(files.good), spec.keys, spec.value_columns)
+        counts = {batch: counts for batch, *counts in effects.groupBy("batch").agg(*named(**_CHANGE_COUNTS)).collect()}
+        nothing = [0] * len(_CHANGE_COUNTS)
+        return [(file.file_id, spec.name, *counts.get(files.batch_of[file], nothing)) for file in files.good]
+
+    tables = together(warehouse.spark, *(partial(per_file, spec) for spec in DETAIL_TABLES if spec.keys))
+    ddl = "file_id bigint, table_name string" + "".join(f", {name} bigint" for name in _CHANGE_COUNTS)
+    return local_table(warehouse.spark, [row for rows in tables for row in rows], ddl)
 
 
 def extract_differences(inbox: Inbox) -> DataFrame:
@@ -52,10 +55,11 @@ def extract_differences(inbox: Inbox) -> DataFrame:
 
     Postings have no key, so equal postings are counted on both sides and the counts compared.
     """
-    latest_two = good_files(judge(inbox, {POSTINGS: inbox.files_for(POSTINGS)}))[-2:]
-    is_new = f"batch = {len(latest_two) - 1}"
+    extracts = FileSet(inbox, POSTINGS)
+    latest_two = extracts.good[-2:]
+    is_new = f"file_id = {latest_two[-1].file_id}" if latest_two else "true"
     return (
-        parse(inbox, POSTINGS, latest_two)
+        extracts.lines(latest_two)
         .groupBy(*POSTINGS.file_columns)
         .agg(*named(in_new=f"count_if({is_new})", in_old=f"count_if(NOT {is_new})"))
         .groupBy("oper_date")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldo import schema
 from saldo.ingest import loader, previews
+from saldo.ingest.parsing import FileSet
 from saldo.sources.delimited import landed_deliveries
 from saldo.sources.tables import local_table
 from saldo.sources.warehouse import Warehouse
@@ -81,5 +82,5 @@ def posting_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _loaded(warehouse: Warehouse, spec: schema.TableSpec) -> DataFrame:
-    loader.load_table(warehouse, landed_deliveries(warehouse), spec)
+    loader.load_table(warehouse, FileSet(landed_deliveries(warehouse), spec))
     return warehouse.read(spec).select(*spec.file_columns)

@@ -6,7 +6,8 @@ short period. Each logs START and then FINISH or ERROR, and returns the number o
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from contextlib import AbstractContextManager, ExitStack
 from datetime import date, datetime
 from functools import partial
 
@@ -19,7 +20,7 @@ from saldo.marts.turnover import AccountMatch
 from saldo.operators.versions import ACCOUNT, EXCHANGE_RATE, overlaps_in
 from saldo.periods import Period
 from saldo.schema import BALANCES, REPORT, TURNOVER, TableSpec
-from saldo.session import together
+from saldo.session import in_background
 from saldo.sources.warehouse import Warehouse
 
 
@@ -27,7 +28,7 @@ def fill_opening_balance(warehouse: Warehouse, day: date) -> int:
     """Set ``day`` of the balance mart from that day's snapshot."""
     with warehouse.log.step(BALANCES, f"opening balance {day}") as step:
         rows = opening.opening_balances(warehouse.snapshots, warehouse.accounts, warehouse.rates, day)
-        step.rows = warehouse.mart(BALANCES).replace(rows, [day])
+        step.rows = warehouse.mart(BALANCES).replace(rows, [day])["rows"]
     return step.rows
 
 
@@ -42,13 +43,9 @@ def fill_turnover(
         postings, rates = warehouse.postings, warehouse.rates
         if cut_off:
             postings = postings.where(f"NOT {received_late(cut_off)}")
-        step.rows = _replace_and_report(
-            warehouse,
-            TURNOVER,
-            turnover.daily_turnover(postings, warehouse.accounts, rates, period, match),
-            period.days(),
-            overlapping_rates=lambda: overlaps_in(rates, EXCHANGE_RATE, period),
-        )
+        with _checking(warehouse, TURNOVER, "overlapping_rates", partial(overlaps_in, rates, EXCHANGE_RATE, period)):
+            rows = turnover.daily_turnover(postings, warehouse.accounts, rates, period, match)
+            step.rows = warehouse.mart(TURNOVER).replace(rows, period.days())["rows"]
     return step.rows
 
 
@@ -56,51 +53,54 @@ def rebuild_converted_turnover(warehouse: Warehouse) -> int:
     """Refill the whole turnover mart, converting foreign accounts on every day."""
     with warehouse.log.step(TURNOVER, "turnover of all days") as step:
         postings = warehouse.postings
-        days = booking_days(postings)
-        step.rows = _replace_and_report(
-            warehouse,
-            TURNOVER,
-            turnover.fully_converted_turnover(postings, warehouse.accounts, warehouse.rates, days),
-            None,
-            legs_left_out=lambda: turnover.unattributable_legs(postings),
-        )
+        with _checking(warehouse, TURNOVER, "legs_left_out", partial(turnover.unattributable_legs, postings)):
+            days = booking_days(postings)
+            rows = turnover.fully_converted_turnover(postings, warehouse.accounts, warehouse.rates, days)
+            step.rows = warehouse.mart(TURNOVER).replace(rows)["rows"]
     return step.rows
 
 
-def fill_balances(warehouse: Warehouse, period: Period) -> int:
-    """Fill the balance mart for ``period`` from its own day before and the stored turnover.
+def fill_balances(warehouse: Warehouse, period: Period, spans: DataFrame | None = None) -> int:
+    """Fill the balance mart for ``period`` with ``rolled_forward``, unless its ``spans`` are given.
 
     Later days are not touched, so to correct history, fill from the corrected day to the last one.
     """
     with warehouse.log.step(BALANCES, f"balances {period}") as step:
-        accounts = warehouse.accounts
-        previous = warehouse.mart(BALANCES).read([period.day_before])
-        flows = warehouse.mart(TURNOVER).read(period.days())
-        step.rows = _replace_and_report(
-            warehouse,
-            BALANCES,
-            balances.daily_balances(balances.balance_spans(previous, flows, accounts, period)),
-            period.days(),
-            overlapping_accounts=lambda: overlaps_in(accounts, ACCOUNT, period),
-        )
+        overlaps = partial(overlaps_in, warehouse.accounts, ACCOUNT, period)
+        with _checking(warehouse, BALANCES, "overlapping_accounts", overlaps):
+            rows = balances.daily_balances(rolled_forward(warehouse, period) if spans is None else spans)
+            step.rows = warehouse.mart(BALANCES).replace(rows, period.days())["rows"]
     return step.rows
 
 
+def rolled_forward(warehouse: Warehouse, period: Period) -> DataFrame:
+    """The balance spans of ``period``, from the balance mart's day before and the stored turnover."""
+    previous = warehouse.mart(BALANCES).read([period.day_before])
+    return balances.balance_spans(previous, warehouse.mart(TURNOVER).read(period.days()), warehouse.accounts, period)
+
+
 def fill_trial_balance(warehouse: Warehouse, report_date: date) -> int:
     """Draw up the report for the month before ``report_date`` from the stored marts."""
-    month = Period.month_before(report_date)
-    with warehouse.log.step(REPORT, f"trial balance {month}") as step:
+    return fill_trial_balances(warehouse, Period.month_before(report_date))
+
+
+def fill_trial_balances(warehouse: Warehouse, period: Period) -> int:
+    """Draw up the reports for the whole months of ``period`` in one pass. Each month is logged on its own."""
+    months = period.months()
+    with ExitStack() as stack:
+        steps = [stack.enter_context(warehouse.log.step(REPORT, f"trial balance {month}")) for month in months]
         accounts = warehouse.accounts
-        boundaries = warehouse.mart(BALANCES).read([month.day_before, month.last])
-        flows = warehouse.mart(TURNOVER).read(month.days())
-        step.rows = _replace_and_report(
-            warehouse,
-            REPORT,
-            trial_balance.trial_balances(accounts, warehouse.chart, boundaries, flows, month),
-            [month.first],
-            unnumbered_accounts=lambda: trial_balance.unnumbered_accounts(accounts, month),
-        )
-    return step.rows
+        unnumbered = partial(trial_balance.unnumbered_accounts, accounts, period)
+        stack.enter_context(_checking(warehouse, REPORT, "unnumbered_accounts", unnumbered))
+
+        boundaries = warehouse.mart(BALANCES).read([period.day_before, *(month.last for month in months)])
+        flows = warehouse.mart(TURNOVER).read(period.days())
+        rows = trial_balance.trial_balances(accounts, warehouse.chart, boundaries, flows, period)
+        counts = {str(month): f"count_if({month.covers('from_date')})" for month in months}
+        written = warehouse.mart(REPORT).replace(rows, [month.first for month in months], **counts)
+        for step, month in zip(steps, months):
+            step.rows = written[str(month)]
+    return written["rows"]
 
 
 def received_late(cut_off: datetime) -> str:
@@ -108,17 +108,8 @@ def received_late(cut_off: datetime) -> str:
     return f"(received_at IS NOT NULL AND received_at >= {instant_literal(cut_off)})"
 
 
-def _replace_and_report(
-    warehouse: Warehouse,
-    mart: TableSpec,
-    rows: DataFrame,
-    partitions: Sequence[date] | None,
-    **checks: Callable[[], DataFrame],
-) -> int:
-    """Replace the mart's partitions while the named checks of its input run alongside."""
-
-    def report(name: str) -> None:
-        warehouse.report_findings(name, checks[name](), affects=mart)
-
-    replace = partial(warehouse.mart(mart).replace, rows, partitions)
-    return together(warehouse.spark, replace, *(partial(report, name) for name in checks))[0]
+def _checking(
+    warehouse: Warehouse, mart: TableSpec, name: str, findings: Callable[[], DataFrame]
+) -> AbstractContextManager:
+    """Report the ``findings`` about a mart's input while the block fills the mart."""
+    return in_background(warehouse.spark, partial(warehouse.report_findings, name, findings, affects=mart))

@@ -12,12 +12,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from saldo.marts.balances import balance_spans, daily_balances
-from saldo.marts.jobs import fill_balances, received_late
-from saldo.marts.legs import booking_days, legs
-from saldo.marts.turnover import AccountMatch, account_day_sums, in_roubles
 from saldo.functions.columns import among
 from saldo.functions.dates import date_literal
+from saldo.marts.balances import by_day
+from saldo.marts.jobs import fill_balances, received_late, rolled_forward
+from saldo.marts.legs import booking_days, legs
+from saldo.marts.turnover import AccountMatch, in_roubles, mart_sums
 from saldo.periods import Period
 from saldo.schema import BALANCES, TURNOVER
 from saldo.session import checkpoint
@@ -43,9 +43,9 @@ def merge_late_turnover(
         postings, late = warehouse.postings, received_late(cut_off)
         days = booking_days(postings.where(period.covers("oper_date")).where(late))
         affected = postings.where(among("oper_date", map(date_literal, days)))
-        sums = account_day_sums(legs(affected, f"{late} AS late"), late_legs="count_if(late)", legs="count(*)")
+        sums = mart_sums(legs(affected, f"{late} AS late"), late_legs="count_if(late)", legs="count(*)")
         rebuilt = checkpoint(in_roubles(sums, warehouse.accounts, warehouse.rates, days, match))
-        step.rows = warehouse.mart(TURNOVER).replace(rebuilt.selectExpr(*TURNOVER.columns), days)
+        step.rows = warehouse.mart(TURNOVER).replace(rebuilt, days)["rows"]
     touched = rebuilt.where("late_legs > 0 AND account_rk IS NOT NULL").selectExpr(
         *TURNOVER.columns, "late_legs", "IF(late_legs = legs, 'inserted', 'updated') AS change"
     )
@@ -59,28 +59,22 @@ def restate_balances(warehouse: Warehouse, period: Period, late: LateTurnover) -
     ``dm_balance_restatement_f`` before the mart is touched, since the old values are then gone.
     """
     restated = Period(min(late.days, default=period.last), period.last)
+    spans = checkpoint(
+        rolled_forward(warehouse, restated).select("account_rk", "from_date", "to_date", *BALANCES.value_columns)
+    )
     touched_accounts = late.rows.select("account_rk").distinct()
 
-    def of_touched(rows: DataFrame) -> DataFrame:
-        return rows.join(touched_accounts, "account_rk", "left_semi")
+    def of_touched(rows: DataFrame, age: str) -> DataFrame:
+        labels = {name: f"{age}_{name}" for name in BALANCES.value_columns}
+        return rows.join(touched_accounts, "account_rk", "left_semi").withColumnsRenamed(labels)
 
-    def labelled(rows: DataFrame, age: str) -> DataFrame:
-        return rows.withColumnsRenamed({name: f"{age}_{name}" for name in BALANCES.value_columns})
-
-    mart = warehouse.mart(BALANCES)
-    new_spans = balance_spans(
-        of_touched(mart.read([restated.day_before])),
-        of_touched(warehouse.mart(TURNOVER).read(restated.days())),
-        of_touched(warehouse.accounts),
-        restated,
-    )
     changes = (
-        labelled(of_touched(mart.read(restated.days())), "old")
-        .join(labelled(daily_balances(new_spans), "new").hint("merge"), list(BALANCES.keys))
+        of_touched(warehouse.mart(BALANCES).read(restated.days()), "old")
+        .join(by_day(of_touched(spans, "new")).hint("merge"), list(BALANCES.keys))
         .where("NOT (old_balance_out <=> new_balance_out AND old_balance_out_rub <=> new_balance_out_rub)")
         .select(*BALANCES.keys, "old_balance_out", "new_balance_out", "old_balance_out_rub", "new_balance_out_rub")
     )
     stored_changes = warehouse.publish("dm_balance_restatement_f", changes)
     if late.days:
-        fill_balances(warehouse, restated)
+        fill_balances(warehouse, restated, spans)
     return stored_changes

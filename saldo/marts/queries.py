@@ -10,6 +10,7 @@ from saldo.defaults import BUSINESS_DAY, CUT_OFF, MONTH, YEAR_END
 from saldo.marts import jobs, late_postings, opening
 from saldo.periods import Period
 from saldo.schema import BALANCES, REPORT, TURNOVER
+from saldo.session import together
 from saldo.sources.warehouse import Warehouse
 
 
@@ -84,7 +85,10 @@ def _with_daily_marts(
     spark: SparkSession, data_dir: str, period: Period, cut_off: datetime | None = None
 ) -> Warehouse:
     warehouse = Warehouse.scratch(spark, data_dir)
-    jobs.fill_opening_balance(warehouse, period.day_before)
-    jobs.fill_turnover(warehouse, period, cut_off=cut_off)
+    together(
+        spark,
+        lambda: jobs.fill_opening_balance(warehouse, period.day_before),
+        lambda: jobs.fill_turnover(warehouse, period, cut_off=cut_off),
+    )
     jobs.fill_balances(warehouse, period)
     return warehouse

@@ -39,27 +39,32 @@ def daily_turnover(
     match: AccountMatch = AccountMatch.START_DATE,
 ) -> DataFrame:
     """The turnover mart's rows for every day of ``period``, in one pass over the postings."""
-    sums = account_day_sums(legs(postings.where(period.covers("oper_date"))))
+    sums = mart_sums(legs(postings.where(period.covers("oper_date"))))
     return in_roubles(sums, accounts, rates, period.days(), match)
 
 
 def account_day_sums(posting_legs: DataFrame, **aggregates: str) -> DataFrame:
-    """``credit_amount``, ``debet_amount`` and further ``aggregates`` per ``on_date`` and ``account_rk``.
-
-    Legs without an account need not belong together, so their two sides stay separate rows.
-    """
-    return (
-        posting_legs.groupBy(
-            *named(on_date="oper_date", account_rk="account_rk", lone_side="IF(account_rk IS NULL, side, NULL)")
-        )
-        .agg(
-            *named(
-                credit_amount=sum_or_zero("amount", where="side = 'credit'"),
-                debet_amount=sum_or_zero("amount", where="side = 'debit'"),
-                **aggregates,
-            )
+    """``credit_amount``, ``debet_amount`` and further ``aggregates`` per ``on_date`` and ``account_rk``."""
+    return posting_legs.groupBy(*named(on_date="oper_date"), "account_rk").agg(
+        *named(
+            credit_amount=sum_or_zero("amount", where="side = 'credit'"),
+            debet_amount=sum_or_zero("amount", where="side = 'debit'"),
+            **aggregates,
         )
-        .drop("lone_side")
+    )
+
+
+def mart_sums(posting_legs: DataFrame, **aggregates: str) -> DataFrame:
+    """Like ``account_day_sums``, but legs without an account, which need not belong together, get a row per side."""
+    sums = account_day_sums(posting_legs, sides="bit_or(IF(side = 'debit', 1, 2))", **aggregates)
+    shown = "IF(account_rk IS NULL AND sides = 3, array('debit', 'credit'), array('both'))"
+    return sums.selectExpr("*", f"explode({shown}) AS shown").select(
+        "on_date",
+        "account_rk",
+        *named(
+            credit_amount="IF(shown = 'debit', 0, credit_amount)", debet_amount="IF(shown = 'credit', 0, debet_amount)"
+        ),
+        *aggregates,
     )
 
 

@@ -9,6 +9,8 @@ account is padded with the habits of the whole bank.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Row
 
 from saldo.functions.columns import first_label, listed, named
@@ -24,7 +26,8 @@ _PAIR = [f"{side}_account_rk" for side in _SIDES]
 
 # Timing is one of six four-hour blocks of the booking day (UTC), or a seventh class for any other day.
 _TIMINGS = 7
-_TIMING = f"IF({utc_date('received_at')} = oper_date, pmod({time_slot('received_at', 4 * MICROS_PER_HOUR)}, 6), 6)"
+_BLOCK = f"CAST(pmod({time_slot('received_at', 4 * MICROS_PER_HOUR)}, 6) AS int)"
+_TIMING = f"IF({utc_date('received_at')} = oper_date, {_BLOCK}, 6)"
 
 # The number of average postings that pad each profile, and the least variance of its log amounts.
 _PRIOR_POSTINGS = 3
@@ -36,24 +39,22 @@ def anomaly_scores(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
 
     Each surprise is the mean over the two accounts. Unknown (null) accounts share one profile.
     """
-    amount_rub = roubles("debet_amount", "debet_rate")
-    observed = checkpoint(
-        LegLookup.prepare(postings)
-        .with_account_and_rate(postings, accounts, rates, "debet_")
-        .select(*postings.columns, *named(amount_rub=amount_rub, timing=f"CAST({_TIMING} AS int)"))
+    spark = postings.sparkSession
+    pairs = postings.groupBy(*_PAIR).agg(*named(one_off="count(*) = 1"))
+    lookup, (one_offs, one_off_count) = together(
+        spark, lambda: LegLookup.prepare(postings), lambda: checkpoint_counted(pairs.where("one_off"))
+    )
+    valued = (
+        lookup.with_account_and_rate(postings, accounts, rates, "debet_")
+        .select(*postings.columns, *named(amount_rub=roubles("debet_amount", "debet_rate"), timing=_TIMING))
         .selectExpr("*", "log1p(abs(amount_rub)) AS size")
     )
-    # As structs, null accounts compare equal in the joins below.
-    keyed = observed.select("*", *named(**{side: f"struct({side}_account_rk AS rk)" for side in _SIDES}))
-    (one_offs, one_off_count), bank = together(
-        postings.sparkSession,
-        lambda: checkpoint_counted(keyed.groupBy(*_SIDES).agg(*named(one_off="count(*) = 1")).where("one_off")),
-        lambda: observed.agg(*named(**_habits())).first(),
+    scored = checkpoint(join_counted(valued, one_offs, one_off_count, _PAIR, equal="<=>"))
+    bank, *profiles = together(
+        spark, scored.agg(*named(**_habits())).first, *(partial(_profiles, scored, side) for side in _SIDES)
     )
-    scored = checkpoint(join_counted(keyed, one_offs, one_off_count, _SIDES))
-    profiles = together(postings.sparkSession, *(lambda side=side: _profiles(scored, side) for side in _SIDES))
-    for side, profile in zip(_SIDES, profiles):
-        scored = join_counted(scored, *profile, [side])
+    for account, profile in zip(_PAIR, profiles):
+        scored = join_counted(scored, *profile, [account], equal="<=>")
 
     per_side = [_surprises(f"{side}_profile", bank, one_off_count) for side in _SIDES]
     parts = {name: f"({' + '.join(side[name] for side in per_side)}) / 2" for name in per_side[0]}
@@ -83,7 +84,7 @@ def _habits() -> dict[str, str]:
 def _profiles(postings: DataFrame, side: str) -> tuple[DataFrame, int]:
     habits = _habits() | {"one_offs": "count(one_off)"}
     profile = f"struct({listed(f'{value} AS {name}' for name, value in habits.items())})"
-    return checkpoint_counted(postings.groupBy(side).agg(*named(**{f"{side}_profile": profile})))
+    return checkpoint_counted(postings.groupBy(f"{side}_account_rk").agg(*named(**{f"{side}_profile": profile})))
 
 
 def _surprises(profile: str, bank: Row, bank_one_offs: int) -> dict[str, str]:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from saldo.functions.columns import named
-from saldo.operators.skew import find_hot_keys, join_counted, salted_join
-from saldo.session import checkpoint, checkpoint_counted
+from saldo.operators.skew import find_hot_keys, join_counted
+from saldo.session import checkpoint, checkpoint_counted, shuffle_partitions
 
 _ITERATIONS_PER_CHECKPOINT = 5
+_MIN_EDGES_PER_TASK = 30_000
 
 
 def flow_rank(postings: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -16,46 +19,59 @@ def flow_rank(postings: DataFrame, iterations: int = 20, damping: float = 0.85)
 
     Accounts that pay nobody spread their score over all accounts. They are lumped into one *pool* node
     with an edge to every account (Ipsen and Selee, 2007) and told apart again in the last step. So a step
-    needs no global sum, only a join and an aggregate, and several steps run as one plan.
+    needs no global sum, and several run as one plan. The edges are shuffled once; only scores move.
+    """
+    if iterations < 1:
+        raise ValueError("at least one iteration is needed")
+    edges, edge_count, scores = _transitions(postings, damping)
+    hot = find_hot_keys(edges, ["source"])
+    keys = ["source", "salt"] if hot else ["source"]
+    tasks = min(shuffle_partitions(postings.sparkSession), math.ceil((edge_count + 1) / _MIN_EDGES_PER_TASK))
+    edges = hot.spread(edges, ["source"]).repartition(tasks, *keys).persist()
+
+    def step(scores: DataFrame, **receiver: str) -> DataFrame:
+        return (
+            edges.join(hot.repeat(scores, ["source"]).hint("shuffle_hash"), keys, "left")
+            .groupBy(*named(**receiver))
+            .agg(*named(score="sum(share * coalesce(score, 0) + teleport)"))
+        )
+
+    try:
+        for iteration in range(1, iterations):
+            scores = step(scores, source="target")
+            if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+                scores = checkpoint(scores)
+        return checkpoint(step(scores, account_rk="account_rk"))
+    finally:
+        edges.unpersist()
+
+
+def _transitions(postings: DataFrame, damping: float) -> tuple[DataFrame, int, DataFrame]:
+    """The edges, their number, and the first scores.
+
+    An edge passes a damped ``share`` of its ``source`` node's score to ``account_rk``, whose node is
+    ``target``. The pool goes by the key of one of its members. Its edges also carry the even ``teleport``.
     """
-    edges, scores = _transitions(postings, damping)
-    hot = find_hot_keys(edges, ["source", "from_pool"])
-    for iteration in range(1, iterations + 1):
-        passed = salted_join(edges, scores.hint("shuffle_hash"), ["source", "from_pool"], hot)
-        received = named(score="sum(share * coalesce(score, 0) + teleport)")
-        if iteration == iterations:
-            return passed.groupBy("account_rk").agg(*received)
-        scores = passed.groupBy(*_node("account_rk", "to_pool")).agg(*received)
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = checkpoint(scores)
-    raise ValueError("at least one iteration is needed")
-
-
-def _node(account: str, pooled: str) -> list:
-    """The key under which an account's score is kept: its own, or the pool's."""
-    return named(source=f"IF({pooled}, 0, {account})", from_pool=pooled)
-
-
-def _transitions(postings: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
-    """The edges, with the damped ``share`` of its source's score that each passes on, and the first scores."""
     flows = checkpoint(
         postings.where("debet_account_rk <> credit_account_rk")
         .groupBy(*named(source="debet_account_rk", account_rk="credit_account_rk"))
         .agg(*named(weight="count(*)"))
     )
-    accounts, size = checkpoint_counted(
+    accounts = checkpoint(
         flows.selectExpr("stack(2, source, weight, account_rk, 0L) AS (account_rk, weight)")
         .groupBy("account_rk")
         .agg(*named(paid="sum(weight)"))
     )
-    even = f"{1 / max(size, 1)!r}D"
-    targets = accounts.selectExpr("account_rk", "paid = 0 AS to_pool")
+    size, pool_key = accounts.agg(*named(size="count(*)", pool="min(account_rk) FILTER (WHERE paid = 0)")).first()
+    even, pool = f"{1 / max(size, 1)!r}D", f"CAST({'NULL' if pool_key is None else pool_key} AS bigint)"
+
+    targets = accounts.selectExpr("account_rk", f"IF(paid = 0, {pool}, account_rk) AS target")
     weighed = join_counted(flows, accounts.withColumnRenamed("account_rk", "source"), size, ["source"])
     own_edges = join_counted(weighed, targets, size, ["account_rk"]).select(
-        "account_rk", "to_pool", *named(source="source", from_pool="false", share=f"{damping}D * weight / paid", teleport="0D")
+        "account_rk", "target", "source", *named(share=f"{damping}D * weight / paid", teleport="0D")
     )
     pool_edges = targets.select(
-        "*", *named(source="0L", from_pool="true", share=f"{damping}D * {even}", teleport=f"(1 - {damping}) * {even}")
+        "*", *named(source=pool, share=f"{damping}D * {even}", teleport=f"(1 - {damping}) * {even}")
     )
-    scores = targets.groupBy(*_node("account_rk", "to_pool")).agg(*named(score=f"count(*) * {even}"))
-    return checkpoint(own_edges.unionByName(pool_edges)), scores
+    scores = targets.groupBy(*named(source="target")).agg(*named(score=f"count(*) * {even}"))
+    return *checkpoint_counted(own_edges.unionByName(pool_edges)), scores

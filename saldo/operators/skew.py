@@ -43,13 +43,28 @@ class HotKeys:
         """SQL predicate: the row's key is hot."""
         return among(_fingerprint(keys), (f"{value}L" for value in self.pieces_by_hash))
 
-    def pieces(self, keys: Sequence[str]) -> str:
+    def _pieces(self, keys: Sequence[str]) -> str:
         """SQL expression: the number of pieces of the row's key, 1 for an ordinary key."""
         hashes_by_pieces = defaultdict(list)
         for value, pieces in self.pieces_by_hash.items():
             hashes_by_pieces[pieces].append(f"{value}L")
         cases = (f"WHEN {among(_fingerprint(keys), hashes)} THEN {n}" for n, hashes in hashes_by_pieces.items())
-        return f"CASE {' '.join(cases)} ELSE 1 END" if self else "1"
+        return f"CASE {' '.join(cases)} ELSE 1 END"
+
+    def spread(self, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Give each fact the ``salt`` of one of its key's pieces. Without hot keys, do nothing.
+
+        The salt mixes in the input partition, so that even identical facts are spread, and nothing that
+        depends on row order, so that a retried task salts its rows the same way.
+        """
+        if not self:
+            return facts
+        piece = f"pmod(hash(spark_partition_id(), {listed(facts.columns)}), {self._pieces(keys)})"
+        return facts.selectExpr("*", f"IF({self.contains(keys)}, {piece}, 0) AS salt")
+
+    def repeat(self, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Repeat each row once per ``salt`` that its key can have. Without hot keys, do nothing."""
+        return lookup.selectExpr("*", f"explode(sequence(0, {self._pieces(keys)} - 1)) AS salt") if self else lookup
 
 
 NO_HOT_KEYS = HotKeys()
@@ -85,24 +100,17 @@ def salted_join(
     how: str = "left",
     also_on: Sequence[str] = (),
     condition: str = "true",
+    equal: str = "=",
 ) -> DataFrame:
     """Join on ``keys``, spreading the facts of each hot key over many tasks.
 
     The columns ``also_on`` must be equal too, and ``condition`` must hold. ``how`` is ``inner`` or a
-    left join. Only the lookup rows of hot keys are repeated, once per piece.
-
-    The salt mixes in the input partition, so that even identical facts are spread, and nothing that
-    depends on row order, so that a retried task salts its rows the same way.
+    left join. With ``equal="<=>"`` null keys match. Only the lookup rows of hot keys are repeated.
     """
-    if hot:
-        spread = f"pmod(hash(spark_partition_id(), {listed(facts.columns)}), {hot.pieces(keys)})"
-        facts = facts.selectExpr("*", f"IF({hot.contains(keys)}, {spread}, 0) AS salt")
-        lookup = lookup.selectExpr("*", f"explode(sequence(0, {hot.pieces(keys)} - 1)) AS salt")
-        keys = [*keys, "salt"]
-    lookup_keys = {key: f"lookup_{key}" for key in (*keys, *also_on)}
-    equal = " AND ".join(f"{key} = {lookup_key}" for key, lookup_key in lookup_keys.items())
-    joined = facts.join(lookup.withColumnsRenamed(lookup_keys), F.expr(f"{equal} AND {condition}"), how)
-    return joined.drop("salt", *lookup_keys.values())
+    renamed = {key: f"lookup_{key}" for key in (*keys, *also_on, *(["salt"] if hot else []))}
+    matching = " AND ".join([*(f"{key} {equal} {other}" for key, other in renamed.items()), condition])
+    repeated = hot.repeat(lookup, keys).withColumnsRenamed(renamed)
+    return hot.spread(facts, keys).join(repeated, F.expr(matching), how).drop("salt", *renamed.values())
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
@@ -110,10 +118,12 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return rows.hint("broadcast" if _is_small(rows, row_count) else "merge")
 
 
-def join_counted(facts: DataFrame, lookup: DataFrame, lookup_rows: int, keys: Sequence[str]) -> DataFrame:
+def join_counted(
+    facts: DataFrame, lookup: DataFrame, lookup_rows: int, keys: Sequence[str], equal: str = "="
+) -> DataFrame:
     """Left join with a narrow lookup of known size: a broadcast if it is small, else a salted shuffle."""
     hot = NO_HOT_KEYS if _is_small(lookup, lookup_rows) else find_hot_keys(facts, keys)
-    return salted_join(facts, broadcast_if_small(lookup, lookup_rows), keys, hot)
+    return salted_join(facts, broadcast_if_small(lookup, lookup_rows), keys, hot, equal=equal)
 
 
 def _is_small(rows: DataFrame, row_count: int) -> bool:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from saldo.marts import jobs
 from saldo.marts.turnover import AccountMatch
 from saldo.periods import Period
 from saldo.schema import BALANCES, REPORT, TURNOVER
+from saldo.session import together
 from saldo.sources import files
 from saldo.sources.tables import local_table
 from saldo.sources.warehouse import Warehouse
@@ -35,19 +37,20 @@ def close_months(
     if period != Period(months[0].first, months[-1].last):
         raise ValueError(f"{period} is not a range of whole months")
 
-    stages = {"opening": partial(jobs.fill_opening_balance, warehouse, period.day_before)} if from_snapshot else {}
-    stages["turnover"] = partial(jobs.fill_turnover, warehouse, period, match)
-    stages["balances"] = partial(jobs.fill_balances, warehouse, period)
-    for month in months:
-        stages[f"report-{month.first}"] = partial(jobs.fill_trial_balance, warehouse, month.day_after)
-
     progress = f"{warehouse.root}/runs/{run_id}/{period}"
     finished = files.names_in(warehouse.spark, progress) if run_id else []
-    for name, stage in stages.items():
-        if name not in finished:
-            rows = stage()
+
+    def run(job: Callable[..., int], *arguments: object) -> None:
+        if job.__name__ not in finished:
+            rows = job(warehouse, *arguments)
             if run_id:
-                files.create_text(warehouse.spark, progress, name, f"{rows} rows\n")
+                files.create_text(warehouse.spark, progress, job.__name__, f"{rows} rows\n")
+
+    # The opening balance and the turnover do not depend on each other.
+    opening = [partial(run, jobs.fill_opening_balance, period.day_before)] if from_snapshot else []
+    together(warehouse.spark, *opening, partial(run, jobs.fill_turnover, period, match))
+    run(jobs.fill_balances, period)
+    run(jobs.fill_trial_balances, period)
 
 
 def control_totals(warehouse: Warehouse, period: Period) -> DataFrame:

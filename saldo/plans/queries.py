@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from saldo.defaults import MONTH, QUARTER
+from saldo.marts.turnover import AccountMatch
 from saldo.periods import Period
 from saldo.plans.closing import close_months, control_totals
 from saldo.plans.end_to_end import run_warehouse
@@ -27,6 +28,13 @@ def quarter_trial_balances(spark: SparkSession, data_dir: str, *, period: Period
     return warehouse.read(REPORT)
 
 
+def trial_balance_valid_on(spark: SparkSession, data_dir: str, *, period: Period = MONTH) -> DataFrame:
+    """Close a month with foreign accounts converted on every day, to show what the report should say."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    close_months(warehouse, period, match=AccountMatch.VALID_ON)
+    return warehouse.read(REPORT)
+
+
 def files_to_report(spark: SparkSession, data_dir: str, *, period: Period = MONTH) -> DataFrame:
     """Run the whole warehouse, from the landed files to the exported and re-imported trial balance."""
     warehouse = Warehouse.scratch(spark, data_dir)

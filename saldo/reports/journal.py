@@ -13,7 +13,6 @@ from saldo.functions.money import TOTAL, exact_roubles, money, or_zero, rate_or_
 from saldo.marts.legs import LegLookup, busy_accounts, legs
 from saldo.marts.opening import snapshot_on
 from saldo.operators.ordered import running_totals
-from saldo.operators.skew import salted_join
 from saldo.operators.versions import ACCOUNT, latest
 from saldo.periods import Period
 from saldo.schema import JOURNAL
@@ -34,7 +33,7 @@ def fill_journal(warehouse: Warehouse, period: Period | None = None) -> int:
     with warehouse.log.step(JOURNAL, f"journal {period or 'of all days'}") as step:
         postings = warehouse.postings.where(period.covers("oper_date") if period else "true")
         rows = journal(postings, warehouse.accounts, warehouse.rates)
-        step.rows = warehouse.mart(JOURNAL).replace(rows, period.days() if period else None)
+        step.rows = warehouse.mart(JOURNAL).replace(rows, period.days() if period else None)["rows"]
     return step.rows
 
 
@@ -43,21 +42,29 @@ def statements(postings: DataFrame, snapshots: DataFrame, accounts: DataFrame, o
 
     Credits add on an account whose newest version is a liability; on all others debits do. Unlike in the
     balance mart, validity plays no part and nothing resets the balance.
+
+    Type and opening balance travel as an undated row that sorts before the account's entries, so the
+    legs are shuffled for the running sums only, not again for a join.
     """
+    types = latest(accounts.select("*", *named(is_liability=is_liability("char_type"))), ACCOUNT, "is_liability")
+    heads = (
+        snapshot_on(snapshots, opening_day)
+        .join(types, "account_rk", "full")
+        .selectExpr("account_rk", "IF(is_liability, 'credit', 'debit') AS side", f"{or_zero('balance_out')} AS amount")
+    )
     booked = postings.where(f"oper_date > {date_literal(opening_day)}")
-    hot = busy_accounts(booked)
-    entries = running_totals(
-        legs(booked, "received_at").where("account_rk IS NOT NULL AND amount IS NOT NULL"),
+    entries = legs(booked, "received_at").where("account_rk IS NOT NULL AND amount IS NOT NULL")
+    totalled = running_totals(
+        entries.unionByName(heads, allowMissingColumns=True),
         ["account_rk"],
         ["oper_date", "received_at", "side", "amount", "other_account_rk IS NULL", "other_account_rk"],
-        hot,
-        entry_no="1",
+        busy_accounts(booked),
+        entry_no="IF(oper_date IS NULL, 0, 1)",
+        credits_add="IF(oper_date IS NULL AND side = 'credit', 1, 0)",
         net_debit="IF(side = 'debit', amount, -amount)",
     )
-    types = latest(accounts.select("*", *named(is_liability=is_liability("char_type"))), ACCOUNT, "is_liability")
-    starts = snapshot_on(snapshots, opening_day).drop("on_date").join(types, "account_rk", "full")
-    balance = money(f"{or_zero('balance_out')} + IF(is_liability, -net_debit, net_debit)")
-    return salted_join(entries, starts, ["account_rk"], hot).select(
+    balance = money("IF(credits_add > 0, -net_debit, net_debit)")
+    return totalled.where("entry_no > 0").select(
         "account_rk", "entry_no", "oper_date", "side", "other_account_rk", "amount", *named(balance_after=balance)
     )
 

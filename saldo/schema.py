@@ -119,6 +119,9 @@ CHART = TableSpec(
 # In the order in which a delivery is loaded.
 DETAIL_TABLES = (SNAPSHOTS, POSTINGS, CURRENCIES, ACCOUNTS, RATES, CHART)
 
+# Postings that came through the stream rather than in an extract, one partition per micro-batch.
+STREAMED_POSTINGS = TableSpec("ds", "ft_posting_streamed_f", {**POSTINGS.columns, "batch": "bigint"}, partition="batch")
+
 TURNOVER = TableSpec(
     "dm",
     "dm_account_turnover_f",

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -20,7 +21,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Ledger rows compress well but are costly to window, so small partitions are still worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Jobs share most of their stages; these let them share the compiled code too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -47,21 +53,26 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="saldo-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="saldo-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/saldo-{uuid.uuid4().hex}"
+    """A new path in this application's part of the shared folder."""
+    return f"{shared_folder(spark)}/saldo-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    They are written as Parquet. Unlike with ``DataFrame.checkpoint``, readers then skip the columns and
+    rows they do not need, and the optimiser sees the real size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def checkpoint_counted(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
@@ -71,8 +82,14 @@ def checkpoint_counted(rows: DataFrame, where: str = "true") -> tuple[DataFrame,
     return saved, observation.get["rows"]
 
 
+@contextmanager
+def in_background(spark: SparkSession, *jobs: Callable[[], Any]) -> Iterator[list[Future]]:
+    """Start independent jobs at once and give their futures. Leaving the block waits for all of them."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        yield [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+
+
 def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent jobs at once, so that small ones fill the slots a large one leaves idle."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    return [future.result() for future in futures]
+    with in_background(spark, *jobs) as futures:
+        return [future.result() for future in futures]

@@ -26,11 +26,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
-def is_committed(spark: SparkSession, folder: str) -> bool:
-    """True once a Spark write into ``folder`` has finished."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
     system, location = _locate(spark, folder)

@@ -6,8 +6,9 @@ Loaded tables hold data that exists nowhere else, so they are never overwritten
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +20,7 @@ from saldo.schema import TableSpec
 from saldo.sources import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_COMMITTED = "_COMMITTED"
 
 
 def local_table(spark: SparkSession, rows: Sequence[Sequence[Any]], ddl: str) -> DataFrame:
@@ -53,18 +55,16 @@ def _read(spark: SparkSession, spec: TableSpec, base: str, folders: Sequence[str
     return spark.read.schema(spec.ddl).option("basePath", base).parquet(*folders).selectExpr(*spec.columns)
 
 
-def _write(rows: DataFrame, spec: TableSpec, folder: str, in_place: bool, **metrics: str) -> dict[str, Any]:
+def _by_partition(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Gather a quiet day into one file, and split a busy one over many tasks."""
+    return rows.hint("rebalance", spec.partition) if spec.partition else rows
+
+
+def _write(rows: DataFrame, spec: TableSpec, folder: str, mode: str, **metrics: str) -> dict[str, Any]:
     """Write ``rows``, measuring their number (``rows``) and the given aggregates on the way."""
-    if spec.partition:
-        # Gathers a quiet day into one file and splits a busy one over many tasks.
-        rows = rows.hint("rebalance", spec.partition)
     observation = Observation()
-    writer = rows.observe(observation, *named(rows="count(*)", **metrics)).selectExpr(*spec.columns).write
-    if in_place:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(folder, partitionBy=spec.partition)
+    measured = rows.observe(observation, *named(rows="count(*)", **metrics)).selectExpr(*spec.columns)
+    measured.write.option("partitionOverwriteMode", "dynamic").parquet(folder, mode, spec.partition)
     return observation.get
 
 
@@ -89,18 +89,19 @@ class PartitionedTable:
         """The whole table, or the given partitions without listing the files of the others."""
         return _read(self.spark, self.spec, self.path, list(self.partitions(partitions).values()))
 
-    def replace(self, rows: DataFrame, partitions: Iterable[object] | None = None) -> int:
-        """Make ``rows`` the content of the given partitions (default: of the table), and count them.
+    def replace(self, rows: DataFrame, partitions: Sequence[object] | None = None, **metrics: str) -> dict[str, Any]:
+        """Make ``rows`` the content of the given partitions (default: of the table).
 
-        Dynamic overwrite alone would keep a partition that gets no new rows; it is emptied here.
+        Dynamic overwrite alone would keep a partition that gets no new rows; it is emptied here. Returns
+        the number of rows as ``rows``, and the given aggregates.
         """
-        before = self.partitions(partitions)
-        metrics = {"filled": f"collect_set({_partition_of_row(self.spec)})"} if before else {}
-        written = _write(rows, self.spec, self.path, in_place=True, **metrics)
+        if before := self.partitions(partitions):
+            metrics["filled"] = f"collect_set({_partition_of_row(self.spec)})"
+        arranged = rows if partitions and len(partitions) == 1 else _by_partition(rows, self.spec)
+        written = _write(arranged, self.spec, self.path, "overwrite", **metrics)
         for name in before.keys() - set(written.get("filled", ())):
-            nothing = empty_table(self.spark, self.spec).drop(self.spec.partition)
-            nothing.write.mode("overwrite").parquet(before[name])
-        return written["rows"]
+            self.put(empty_table(self.spark, self.spec), name)
+        return written
 
     def put(self, rows: DataFrame, partition: object) -> None:
         """Write ``rows``, which lack the partition column, as one partition, without shuffling them."""
@@ -112,12 +113,18 @@ class PartitionedTable:
         self.replace(empty_table(self.spark, self.spec))
 
 
+class StagedVersion(NamedTuple):
+    """A written version that takes effect on ``commit()``, and the aggregates measured while writing it."""
+
+    commit: Callable[[], None]
+    metrics: dict[str, Any]
+
+
 class VersionedTable:
     """A table that is written to a new numbered folder each time.
 
-    A folder counts once Spark has put its ``_SUCCESS`` marker there, so a write takes effect wholly or
-    not at all, wherever it is stopped, and may read the table it replaces. Until its first write the
-    table reads as ``initial``.
+    A folder counts once it has a marker file, so a write takes effect wholly or not at all, wherever it
+    is stopped, and may read the table it replaces. Until its first write the table reads as ``initial``.
     """
 
     def __init__(
@@ -128,9 +135,7 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The newest whole version, overlaid with the partitions that were rewritten after it."""
         rewritten: dict[str, str] = {}
-        for folder in reversed(self._versions()):
-            if not files.is_committed(self.spark, folder):
-                continue
+        for folder in self._committed_newest_first():
             if folder.endswith("-whole"):
                 rows = _read(self.spark, self.spec, folder, [folder])
                 break
@@ -143,17 +148,27 @@ class VersionedTable:
         newer = _read(self.spark, self.spec, self.path, list(rewritten.values()))
         return rows.where(f"NOT {outdated}").unionByName(newer)
 
-    def replace(self, rows: DataFrame, **metrics: str) -> dict[str, Any]:
-        """Make ``rows`` the whole table. Returns their number as ``rows``, and the given aggregates."""
-        return _write(rows, self.spec, self._next_version("whole"), in_place=False, **metrics)
+    def stage(self, rows: DataFrame, whole: bool = True, **metrics: str) -> StagedVersion:
+        """Write the next version: the ``whole`` table, or else only the partitions that ``rows`` reach."""
+        folder = self._next_version("whole" if whole else "partial")
+        written = _write(_by_partition(rows, self.spec), self.spec, folder, "errorifexists", **metrics)
+        return StagedVersion(partial(files.create_text, self.spark, folder, _COMMITTED, ""), written)
 
-    def replace_partitions(self, rows: DataFrame, **metrics: str) -> dict[str, Any]:
-        """Like ``replace``, but partitions that ``rows`` do not reach stay as they are."""
-        return _write(rows, self.spec, self._next_version("partial"), in_place=False, **metrics)
+    def replace(self, rows: DataFrame) -> int:
+        """Make ``rows`` the whole table, and count them."""
+        version = self.stage(rows)
+        version.commit()
+        return version.metrics["rows"]
 
     def clear(self) -> None:
         self.replace(empty_table(self.spark, self.spec))
 
+    def newest_version(self) -> str | None:
+        return next(self._committed_newest_first(), None)
+
+    def _committed_newest_first(self) -> Iterator[str]:
+        return (folder for folder in reversed(self._versions()) if files.exists(self.spark, f"{folder}/{_COMMITTED}"))
+
     def _versions(self) -> list[str]:
         names = files.names_in(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith("version=")]

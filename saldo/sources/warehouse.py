@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,24 +64,38 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def report_findings(self, name: str, findings: DataFrame, affects: TableSpec) -> None:
+    def published(self, name: str, layer: str = "dm") -> DataFrame:
+        """The latest result that a job stored as ``name``, such as findings in the layer ``dq``."""
+        folder = self.table(TableSpec(layer, name, {})).newest_version()
+        if folder is None:
+            raise FileNotFoundError(f"nothing is published as {layer}/{name}")
+        return self.spark.read.parquet(folder)
+
+    def report_findings(self, name: str, findings: Callable[[], DataFrame], affects: TableSpec) -> None:
         """Store data-quality findings as ``dq/<name>`` and, if there are any, log a WARNING.
 
         Findings accompany a job without being part of its result, so they never fail it.
         """
-        spec = TableSpec("dq", name, dict(findings.dtypes))
         try:
-            count = self.table(spec).replace(findings)["rows"]
+            rows = findings()
+            count = self.table(TableSpec("dq", name, dict(rows.dtypes))).replace(rows)
         except Exception as error:
-            logger.exception("could not store %s", spec.log_name)
-            self.log.record(affects, "WARNING", details=f"could not store {spec.log_name}: {error}")
+            logger.exception("could not store dq/%s", name)
+            self.log.record(affects, "WARNING", details=f"could not store dq/{name}: {error}")
             return
         if count:
-            self.log.record(affects, "WARNING", count, f"see {spec.log_name}")
+            self.log.record(affects, "WARNING", count, f"see dq/{name}")
 
     @property
     def postings(self) -> DataFrame:
-        return self.read(schema.POSTINGS)
+        """The last loaded extract, and whatever the ingest stream has appended."""
+        rows, source = self.read(schema.POSTINGS), self
+        while source:
+            streamed = source.mart(schema.STREAMED_POSTINGS)
+            if streamed.partitions():
+                rows = rows.unionByName(streamed.read().drop("batch"))
+            source = source.base
+        return rows
 
     @property
     def snapshots(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from saldo.functions.columns import named
-from saldo.functions.dates import MICROS_PER_MINUTE, time_slot, utc_date
+from saldo.functions.dates import MICROS_PER_MINUTE, date_literal, time_slot, utc_date
 from saldo.functions.money import MONEY, sum_or_zero
 from saldo.monitoring.runs import JOB, START, job_events
 from saldo.operators.intervals import merge_intervals
@@ -22,10 +22,9 @@ _RUN_COLUMNS = {
     "ended_at": "timestamp",
     "postings": "bigint",
     "debet_amount": MONEY,
-    "end_date": "date",
 }
-DEBIT_RUNS = TableSpec("state", "debit_runs", _RUN_COLUMNS, partition="end_date")
-DEBIT_BURSTS = TableSpec("alerts", "debit_bursts", _RUN_COLUMNS, partition="end_date")
+DEBIT_RUNS = TableSpec("state", "debit_runs", {**_RUN_COLUMNS, "end_date": "date"}, partition="end_date")
+DEBIT_BURSTS = TableSpec("alerts", "debit_bursts", _RUN_COLUMNS)
 
 _JOB_COLUMNS = dict.fromkeys(JOB, "string")
 JOB_ENDINGS = TableSpec(
@@ -46,20 +45,19 @@ def detect_debit_bursts(
     slot as long as the gap always share a run, so a batch is first reduced to slots, and the busiest
     account is as cheap to merge as any other. Runs that ended on earlier days are not touched.
     """
-    runs, bursts = warehouse.mart(DEBIT_RUNS), warehouse.mart(DEBIT_BURSTS)
+    runs, bursts = warehouse.mart(DEBIT_RUNS), warehouse.table(DEBIT_BURSTS)
     gap = f"INTERVAL {gap_minutes} MINUTES"
     amount = sum_or_zero("debet_amount")
 
     def apply(batch: Batch) -> None:
-        debits = batch.rows.where("debet_account_rk IS NOT NULL AND received_at IS NOT NULL")
-        (earliest,) = debits.agg(*named(day=utc_date(f"min(received_at) - {gap}"))).first()
+        (earliest,) = batch.rows.agg(*named(day=utc_date(f"min(received_at) - {gap}"))).first()
         if earliest is None:
             return
         reachable = [day for day in runs.partitions() if day >= str(earliest)]
 
         def merged() -> DataFrame:
             slot = time_slot("received_at", gap_minutes * MICROS_PER_MINUTE)
-            slots = debits.groupBy(*named(account_rk="debet_account_rk", slot=slot)).agg(
+            slots = batch.rows.groupBy("account_rk", *named(slot=slot)).agg(
                 *named(started_at="min(received_at)", ended_at="max(received_at)", postings="count(*)", debet_amount=amount)
             )
             known = runs.read(reachable).unionByName(slots, allowMissingColumns=True)
@@ -68,13 +66,16 @@ def detect_debit_bursts(
             ).selectExpr("*", f"{utc_date('ended_at')} AS end_date")
 
         settled = batch.settle(DEBIT_RUNS, merged)
+        older = bursts.read().where(f"{utc_date('ended_at')} < {date_literal(earliest)}")
+        newer = settled.where(f"postings >= {min_postings}").drop("end_date")
         together(
-            warehouse.spark,
-            lambda: runs.replace(settled, reachable),
-            lambda: bursts.replace(settled.where(f"postings >= {min_postings}"), reachable),
+            warehouse.spark, lambda: runs.replace(settled, reachable), lambda: bursts.replace(older.unionByName(newer))
         )
 
-    return start(warehouse, "debit-bursts", postings, apply, every)
+    debits = postings.where("debet_account_rk IS NOT NULL AND received_at IS NOT NULL").selectExpr(
+        "debet_account_rk AS account_rk", "received_at", "debet_amount"
+    )
+    return start(warehouse, "debit-bursts", debits, apply, every)
 
 
 def detect_stalled_runs(
@@ -94,7 +95,7 @@ def detect_stalled_runs(
         return f"{time_slot(instant, patience_minutes * MICROS_PER_MINUTE)} AS slot"
 
     def apply(batch: Batch) -> None:
-        events = job_events(batch.rows).selectExpr("*", slot_of("at"))
+        events = batch.rows.selectExpr("*", slot_of("at"))
         new_endings = events.where(f"phase <> {START}").groupBy(*job_slot).agg(*named(first_at="min(at)", last_at="max(at)"))
         new_starts = events.where(f"phase = {START}").selectExpr(*JOB, "at AS started_at")
         starts = stalled.read().unionByName(new_starts).selectExpr("*", slot_of("started_at"))
@@ -116,4 +117,4 @@ def detect_stalled_runs(
         answered = f"(own >= started_at OR following <= started_at + {patience})"
         stalled.replace(salted_join(starts, answers, job_slot, hot, "left_anti", condition=answered).distinct())
 
-    return start(warehouse, "stalled-runs", log, apply, every)
+    return start(warehouse, "stalled-runs", job_events(log), apply, every)

@@ -9,11 +9,10 @@ from saldo.functions.columns import any_of, first_label, listed, named
 from saldo.functions.money import TOTAL, sum_or_zero
 from saldo.marts.legs import LegLookup
 from saldo.operators.versions import ACCOUNT
-from saldo.schema import ACCOUNTS, POSTINGS, TableSpec
+from saldo.schema import ACCOUNTS, POSTINGS, STREAMED_POSTINGS, TableSpec
 from saldo.sources.warehouse import Warehouse
 from saldo.streaming.batches import Batch, start
 
-ACCEPTED = TableSpec("ds", "ft_posting_accepted_f", {**POSTINGS.columns, "batch": "bigint"}, partition="batch")
 QUARANTINED = TableSpec(
     "quarantine", "postings", {**POSTINGS.columns, "status": "string", "batch": "bigint"}, partition="batch"
 )
@@ -40,7 +39,7 @@ def with_status(postings: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def ingest_postings(warehouse: Warehouse, postings: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append each arriving posting to the accepted postings or, with its status, to the quarantine.
+    """Append each arriving posting to the warehouse's postings or, with its status, to the quarantine.
 
     A batch has its own partition in both tables, so repeating it cannot add a row twice.
     """
@@ -48,7 +47,7 @@ def ingest_postings(warehouse: Warehouse, postings: DataFrame, every: str | None
     def apply(batch: Batch) -> None:
         judged = with_status(batch.rows, warehouse.accounts).persist()
         try:
-            warehouse.mart(ACCEPTED).put(judged.where("status = 'accepted'"), batch.number)
+            warehouse.mart(STREAMED_POSTINGS).put(judged.where("status = 'accepted'"), batch.number)
             warehouse.mart(QUARANTINED).put(judged.where("status <> 'accepted'"), batch.number)
         finally:
             judged.unpersist()
@@ -57,8 +56,8 @@ def ingest_postings(warehouse: Warehouse, postings: DataFrame, every: str | None
 
 
 def ingest_summary(warehouse: Warehouse) -> DataFrame:
-    """What has been written to the accepted postings and the quarantine, per booking day and status."""
-    accepted = warehouse.mart(ACCEPTED).read().selectExpr("*", "'accepted' AS status")
+    """What has been written to the postings and the quarantine, per booking day and status."""
+    accepted = warehouse.mart(STREAMED_POSTINGS).read().selectExpr("*", "'accepted' AS status")
     amounts = {name: sum_or_zero(name, TOTAL) for name in ("debet_amount", "credit_amount")}
     return (
         accepted.unionByName(warehouse.mart(QUARANTINED).read())

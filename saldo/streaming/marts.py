@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -15,7 +14,7 @@ from saldo.marts.jobs import fill_balances, fill_opening_balance
 from saldo.marts.legs import booking_days
 from saldo.marts.turnover import AccountMatch, account_day_sums, attributable_legs, in_roubles
 from saldo.periods import Period
-from saldo.schema import TURNOVER
+from saldo.schema import POSTINGS, TURNOVER
 from saldo.sources.warehouse import Warehouse
 from saldo.streaming.batches import Batch, start
 
@@ -26,7 +25,8 @@ def maintain_turnover(
     warehouse: Warehouse, postings: DataFrame, match: AccountMatch = AccountMatch.START_DATE, every: str | None = None
 ) -> StreamingQuery:
     """Add each arriving leg with a date and an account to the turnover mart."""
-    return start(warehouse, "turnover", postings, partial(_add_turnover, warehouse, match), every)
+    dated = postings.where("oper_date IS NOT NULL").select(*POSTINGS.file_columns)
+    return start(warehouse, "turnover", dated, partial(_add_turnover, warehouse, match), every)
 
 
 def maintain_balances(
@@ -42,13 +42,13 @@ def maintain_balances(
     """
 
     def apply(batch: Batch) -> None:
-        in_period = replace(batch, rows=batch.rows.where(period.covers("oper_date")))
-        if days := _add_turnover(warehouse, match, in_period):
+        if days := _add_turnover(warehouse, match, batch):
             fill_balances(warehouse, Period(days[0], period.last))
 
     fill_opening_balance(warehouse, period.day_before)
     fill_balances(warehouse, period)
-    return start(warehouse, f"balances-{period}", postings, apply, every)
+    in_period = postings.where(period.covers("oper_date")).select(*POSTINGS.file_columns)
+    return start(warehouse, f"balances-{period}", in_period, apply, every)
 
 
 def _add_turnover(warehouse: Warehouse, match: AccountMatch, batch: Batch) -> list[date]:

@@ -44,7 +44,7 @@ def stream_debit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect bursts of ten or more debits on one account, each within ten minutes of the one before."""
     warehouse, postings = _feed(spark, data_dir, POSTINGS)
     alerts.detect_debit_bursts(warehouse, postings).awaitTermination()
-    return warehouse.mart(alerts.DEBIT_BURSTS).read().drop("end_date")
+    return warehouse.read(alerts.DEBIT_BURSTS)
 
 
 def stream_stalled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
