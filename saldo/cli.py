@@ -34,6 +34,11 @@ _MATCH = {
 }
 _QUERY_OPTIONS = {"day": _DAY, "report_date": _DAY, "period": _PERIOD, "cut_off": _CUT_OFF}
 
+_STREAM_ARGUMENTS = {
+    "source": {"help": "the folder in which files arrive"},
+    "--format": {"dest": "file_format", "choices": ["parquet", "json"], "default": "parquet"},
+    "--every": {"help": "poll at this interval, such as '1 minute'; default: catch up once"},
+}
 _STREAMS = {
     "postings": (schema.POSTINGS, detail.ingest_postings),
     "turnover": (schema.POSTINGS, marts.maintain_turnover),
@@ -82,9 +87,11 @@ def _restate(warehouse: Warehouse, period: Period, cut_off: datetime, match: Acc
     late_postings.restate_balances(warehouse, period, late)
 
 
-def _stream(warehouse: Warehouse, spec: schema.TableSpec, start: Callable, source: str, **options: object) -> None:
-    """Keep tables current from Parquet files that arrive in a folder."""
-    start(warehouse, batches.read_stream(warehouse.spark, spec, source), **options).awaitTermination()
+def _stream(
+    warehouse: Warehouse, spec: schema.TableSpec, start: Callable, source: str, file_format: str, **options: object
+) -> None:
+    """Keep tables current from files that arrive in a folder."""
+    start(warehouse, batches.read_stream(warehouse.spark, spec, source, file_format), **options).awaitTermination()
 
 
 def _query(warehouse: Warehouse, query: Callable, output: str | None, **options: object) -> None:
@@ -114,7 +121,8 @@ def _parser() -> ArgumentParser:
 
     multiline = {"--multiline": {"action": "store_true", "help": "allow line breaks inside quoted fields"}}
     command("load", _load, {"folder": {"nargs": "?"}, **multiline})
-    command("load-table", loader.load_file, {"spec": {"type": schema.spec_named, "metavar": "table"}, "path": {}, **multiline})
+    table = {"type": schema.spec_named, "metavar": "table"}
+    command("load-table", loader.load_file, {"spec": table, "path": {}, **multiline})
     command("clear", Warehouse.clear, {"table_name": {}})
     command("opening", jobs.fill_opening_balance, {"day": _DAY})
     command("turnover", jobs.fill_turnover, {"period": _PERIOD, "--match": _MATCH, "--cut-off": _CUT_OFF})
@@ -137,14 +145,13 @@ def _parser() -> ArgumentParser:
 
     streams = command("stream", _stream, {}).add_subparsers(required=True, metavar="stream")
     for name, (spec, start) in _STREAMS.items():
-        arguments = {"source": {}, "--every": {"help": "poll at this interval, such as '1 minute'; default: catch up once"}}
         parameters = inspect.signature(start).parameters
-        arguments |= {flag: how for flag, how in (("period", _PERIOD), ("--match", _MATCH)) if flag.strip("-") in parameters}
-        add(streams, name, start, arguments, spec=spec, start=start)
+        own = {flag: how for flag, how in (("period", _PERIOD), ("--match", _MATCH)) if flag.strip("-") in parameters}
+        add(streams, name, start, _STREAM_ARGUMENTS | own, spec=spec, start=start)
 
     queries = command("query", _query, {}).add_subparsers(required=True, metavar="query")
     for name, query in all_queries().items():
-        arguments = {"--output": {"help": "a new folder to write the result to as Parquet; default: show its first rows"}}
+        arguments = {"--output": {"help": "a new folder for the result, as Parquet; default: show its first rows"}}
         for option, default in (query.__kwdefaults__ or {}).items():
             arguments[f"--{option.replace('_', '-')}"] = {**_QUERY_OPTIONS[option], "default": default}
         add(queries, name, query, arguments, query=query)

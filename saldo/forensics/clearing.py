@@ -1,189 +1,218 @@
 """Open-item clearing: matching each debit on an account with the credits that settle it.
 
 Postings carry no payment id, and on a busy account some subset of credits adds up to any amount by
-chance. A match therefore needs a *bundle* of credits that belong together, in order of preference:
+chance. A match therefore needs a *bundle* of open credits that belong together, in order of preference:
 
 - ``single``: one credit;
-- ``payer``: everything that one counterparty paid in on a run of days, such as instalments;
-- ``sweep``: everything that the account received on a run of days.
+- ``payer``: all that one counterparty paid in on a run of days, such as instalments;
+- ``sweep``: all that the account received on a run of days.
 
 A credit lies in a fixed number of bundles, so their number grows only linearly with the postings.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from saldo.functions.accounts import ledger_number
 from saldo.functions.columns import among, listed, named
-from saldo.functions.money import SUBTOTAL
+from saldo.functions.money import MONEY, SUBTOTAL
 from saldo.marts.legs import LegLookup, legs
 from saldo.operators.ordered import SO_FAR, over, running_totals
-from saldo.operators.skew import HotKeys, find_hot_keys, salted_join
+from saldo.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join
 from saldo.session import checkpoint, checkpoint_counted, together
+from saldo.sources.tables import local_table
 
 RULES = ("single", "payer", "sweep")
 _SINGLE, _PAYER, _SWEEP = range(3)
 
 # Amounts are comparable within one account for as long as its currency stays the same.
-_BOOK = ["account_rk", "currency_rk"]
-_NO_CURRENCY = -1
+_BOOK = ["account_rk", "currency"]
 # ``owner`` is the credit's id for a single, the counterparty for a payer bundle and 0 for a sweep.
 _SCOPE = [*_BOOK, "rule", "owner"]
+_SCOPE_DAY = [*_SCOPE, "oper_date"]
 _BUNDLE = [*_SCOPE, "first_date", "last_date"]
-_DEMAND = [*_BOOK, "amount", "debit_date"]
+_AMOUNT = [*_BOOK, "amount"]
+_DEMAND = [*_AMOUNT, "debit_date"]
+_TIE_BREAKS = ["received_at", "other_account_rk"]
+_MATCH = ["match_id", "rule", "credits"]
+
+
+class _Skew(NamedTuple):
+    """The hot keys of the three groupings in which alike postings pile up."""
+
+    amounts: HotKeys = NO_HOT_KEYS
+    demands: HotKeys = NO_HOT_KEYS
+    scope_days: HotKeys = NO_HOT_KEYS
 
 
 def clear_open_items(
-    postings: DataFrame, accounts: DataFrame, within_days: int = 3, ledger_accounts: Sequence[int] | None = None
+    postings: DataFrame,
+    accounts: DataFrame,
+    within_days: int = 3,
+    ledger_accounts: Sequence[int] | None = None,
+    rebundle: bool = False,
 ) -> DataFrame:
     """Every leg on the accounts of ``ledger_accounts`` (default: on all), as ``cleared`` or ``open``.
 
     A cleared debit and its credits share a ``match_id``. The ``credits`` add up to the debit exactly, each
-    is booked at most ``within_days`` from it, and no leg is used twice. When this ends, no open debit has
-    a bundle of open credits left that would clear it.
+    is booked at most ``within_days`` from it, and no leg is used twice. A debit stays open only if every
+    bundle that would clear it has lost a credit to another debit.
+
+    With ``rebundle``, the credits left over are bundled anew until that clears nothing more. This finds
+    bundles that an unrelated, since cleared credit had spoiled, at the cost of several more passes.
     """
-    items = checkpoint(_items(postings, accounts, ledger_accounts))
-    clearable = items.where("oper_date IS NOT NULL AND amount > 0").selectExpr(
-        *_BOOK, "side", "item_id", "oper_date", "received_at", "other_account_rk", f"CAST(amount AS {SUBTOTAL}) AS amount"
+    spark, lookup = postings.sparkSession, LegLookup.prepare(postings)
+    items = checkpoint(_items(postings, accounts, lookup, ledger_accounts))
+    open_items = items.where("oper_date IS NOT NULL AND amount > 0")
+    skew = _find_skew(open_items) if lookup.hot_accounts else _Skew()
+
+    cleared, attempts = local_table(spark, [], "item_id bigint, match_id string, rule int, credits bigint"), count(1)
+    while matches := list(_clear(open_items, within_days, skew, attempts)):
+        cleared = reduce(DataFrame.union, matches, cleared)
+        if not rebundle:
+            break
+        open_items = checkpoint(open_items.join(cleared, "item_id", "left_anti"))
+
+    outcome = named(
+        status="IF(match_id IS NULL, 'open', 'cleared')",
+        match_id="match_id",
+        rule=f"elt(rule + 1, {listed(map(repr, RULES))})",
+        credits="credits",
     )
-    debits = clearable.where("side = 'debit'").withColumnRenamed("oper_date", "debit_date")
-    credits = clearable.where("side = 'credit'")
-
-    offers = checkpoint(_offers(_bundles(credits, within_days), debits, within_days))
-    wanted, members, hot = together(
-        postings.sparkSession,
-        lambda: checkpoint(debits.join(offers, _DEMAND, "left_semi")),
-        lambda: checkpoint(_members(offers, credits)),
-        lambda: find_hot_keys(debits.select(*_DEMAND).union(offers.select(*_DEMAND)), _DEMAND),
+    return items.join(cleared, "item_id", "left").select(
+        "account_rk", "currency_rk", "oper_date", "side", "other_account_rk", "amount", *outcome
     )
 
-    cleared = []
-    for attempt in count(1):
-        matches, matched = checkpoint_counted(_accept(_propose(wanted, offers, hot, attempt), members))
-        cleared.append(matches)
-        if not matched:
-            break
-        spoiled = members.join(matches, "item_id", "left_semi")
+
+def _clear(items: DataFrame, within_days: int, skew: _Skew, attempts: Iterator[int]) -> Iterator[DataFrame]:
+    """Bundle the credits once and yield the matches.
+
+    Bundles overlap, so they are handed out in attempts. Each proposes one bundle per debit and accepts the
+    proposals that win all of their credits. The best one always does, so every attempt clears a debit until
+    none has a bundle left. Attempts see only the items that have a counterpart at all.
+    """
+    spark = items.sparkSession
+    debits, credits = _debits(items), _credits_by_scope(items)
+    offers = checkpoint(_offers(_bundles(credits, within_days), debits, within_days, skew))
+    wanted = salted_join(debits, offers.select(*_DEMAND).distinct(), _DEMAND, skew.demands, "left_semi")
+    wanted, members = together(spark, partial(checkpoint, wanted), partial(checkpoint, _members(offers, credits, skew)))
+    for attempt in attempts:
+        granted, claimed = checkpoint_counted(_grant(_propose(wanted, offers, skew, attempt), members))
+        if not claimed:
+            return
+        yield (matches := checkpoint(_complete(granted)))
+        spoiled = members.join(matches, "item_id", "left_semi").select(*_BUNDLE).distinct()
         wanted, offers = together(
-            postings.sparkSession,
-            lambda: checkpoint(wanted.join(matches, "item_id", "left_anti")),
-            lambda: checkpoint(offers.join(spoiled, _BUNDLE, "left_anti")),
+            spark,
+            partial(checkpoint, wanted.join(matches, "item_id", "left_anti")),
+            partial(checkpoint, offers.join(spoiled, _BUNDLE, "left_anti")),
         )
 
-    return items.join(reduce(DataFrame.union, cleared), "item_id", "left").select(
-        "account_rk",
-        *named(currency_rk=f"nullif(currency_rk, {_NO_CURRENCY})"),
-        "oper_date",
-        "side",
-        "other_account_rk",
-        "amount",
-        *named(
-            status="IF(match_id IS NULL, 'open', 'cleared')",
-            match_id="match_id",
-            rule=f"elt(rule + 1, {listed(map(repr, RULES))})",
-            credits="credits",
-        ),
-    )
-
 
-def _items(postings: DataFrame, accounts: DataFrame, ledger_accounts: Sequence[int] | None) -> DataFrame:
-    described = LegLookup.prepare(postings).with_account(
+def _items(
+    postings: DataFrame, accounts: DataFrame, lookup: LegLookup, ledger_accounts: Sequence[int] | None
+) -> DataFrame:
+    described = lookup.with_account(
         legs(postings, "received_at").where("account_rk IS NOT NULL"),
         accounts,
-        currency="currency_rk",
+        currency_rk="currency_rk",
         ledger_no=f"CAST({ledger_number('account_number')} AS int)",
     )
     return (
         described.where("true" if ledger_accounts is None else among("ledger_no", map(int, ledger_accounts)))
-        .selectExpr("*", f"coalesce(currency, {_NO_CURRENCY}) AS currency_rk", "monotonically_increasing_id() AS item_id")
-        .drop("currency", "ledger_no")
+        .drop("ledger_no")
+        .selectExpr("*", "coalesce(currency_rk, -1) AS currency", "monotonically_increasing_id() AS item_id")
     )
 
 
-def _by_scope(credits: DataFrame) -> DataFrame:
+def _debits(items: DataFrame) -> DataFrame:
+    return items.where("side = 'debit'").selectExpr(*_AMOUNT, *_TIE_BREAKS, "item_id", "oper_date AS debit_date")
+
+
+def _credits_by_scope(items: DataFrame) -> DataFrame:
     """Each credit once per rule, with the ``owner`` that it is bundled under."""
     scopes = f"stack(3, {_SINGLE}, item_id, {_PAYER}, other_account_rk, {_SWEEP}, 0L) AS (rule, owner)"
-    return credits.selectExpr("*", scopes).where("owner IS NOT NULL")
+    credits = items.where("side = 'credit'").selectExpr(*_AMOUNT, *_TIE_BREAKS, "item_id", "oper_date", scopes)
+    return credits.where("owner IS NOT NULL")
+
+
+def _find_skew(items: DataFrame) -> _Skew:
+    groupings = (items, _AMOUNT), (items, [*_AMOUNT, "oper_date"]), (_credits_by_scope(items), _SCOPE_DAY)
+    return _Skew(*together(items.sparkSession, *(partial(find_hot_keys, *grouping) for grouping in groupings)))
 
 
 def _bundles(credits: DataFrame, within_days: int) -> DataFrame:
     """All bundles with their ``amount`` and number of ``credits``. Runs are built from daily sums."""
-    singles = credits.select(
-        *_BOOK,
-        *named(rule=str(_SINGLE), owner="item_id", first_date="oper_date", last_date="oper_date", credits="1L"),
-        "amount",
-        "received_at",
-        "other_account_rk",
+    singles = credits.where(f"rule = {_SINGLE}").select(
+        *_SCOPE, *_TIE_BREAKS, "amount", *named(first_date="oper_date", last_date="oper_date", credits="1L")
     )
-    by_date, so_far = over(_SCOPE, ["oper_date"]), over(_SCOPE, ["oper_date"], SO_FAR)
-    run_ends = listed(f"lead(reached, {ahead}) {by_date}" for ahead in range(1, 2 * within_days + 1))
+    so_far = over(_SCOPE, ["day"], SO_FAR)
+    in_reach = over(_SCOPE, ["day"], f"RANGE BETWEEN CURRENT ROW AND {2 * within_days} FOLLOWING")
+    reached = f"struct(oper_date, CAST(sum(amount) {so_far} AS {SUBTOTAL}) AS amount, sum(credits) {so_far} AS credits)"
     runs = (
-        _by_scope(credits)
-        .where(f"rule <> {_SINGLE}")
-        .groupBy(*_SCOPE, "oper_date")
-        .agg(*named(amount=f"CAST(sum(amount) AS {SUBTOTAL})", credits="count(*)"))
-        .selectExpr(
-            "*",
-            f"""struct(oper_date, CAST(sum(amount) {so_far} AS {SUBTOTAL}) AS amount,
-                sum(credits) {so_far} AS credits) AS reached""",
-        )
-        .selectExpr("*", f"array({listed(filter(None, ['reached', run_ends]))}) AS run_ends")
+        credits.where(f"rule <> {_SINGLE}")
+        .groupBy(*_SCOPE_DAY)
+        .agg(*named(day="unix_date(oper_date)", amount="sum(amount)", credits="count(*)"))
+        .selectExpr("*", f"{reached} AS reached")
+        .selectExpr("*", f"collect_list(reached) {in_reach} AS run_ends")
+        .where("credits > 1 OR size(run_ends) > 1")
         .selectExpr("*", "explode(run_ends) AS run_end")
-        .where(f"datediff(run_end.oper_date, oper_date) <= {2 * within_days}")
         .select(
             *_SCOPE,
             *named(
                 first_date="oper_date",
                 last_date="run_end.oper_date",
                 credits="run_end.credits - reached.credits + credits",
-                amount=f"CAST(run_end.amount - reached.amount + amount AS {SUBTOTAL})",
+                amount=f"try_cast(run_end.amount - reached.amount + amount AS {MONEY})",
             ),
         )
     )
     return singles.unionByName(runs.where("credits > 1"), allowMissingColumns=True)
 
 
-def _offers(bundles: DataFrame, debits: DataFrame, within_days: int) -> DataFrame:
+def _offers(bundles: DataFrame, debits: DataFrame, within_days: int, skew: _Skew) -> DataFrame:
     """Each bundle once per nearby day on which its amount was debited, however many such debits there are."""
-    same_amount = [*_BOOK, "amount"]
-    near = f"debit_date BETWEEN date_sub(last_date, {within_days}) AND date_add(first_date, {within_days})"
-    hot = find_hot_keys(bundles.where(f"rule = {_SINGLE}"), same_amount)
-    return salted_join(bundles, debits.select(*_DEMAND).distinct(), same_amount, hot, "inner", condition=near)
+    distance = "greatest(datediff(last_date, debit_date), datediff(debit_date, first_date))"
+    demands = debits.select(*_DEMAND).distinct()
+    near = salted_join(bundles, demands, _AMOUNT, skew.amounts, "inner", condition=f"{distance} <= {within_days}")
+    return near.selectExpr("*", f"{distance} AS distance")
 
 
-def _members(offers: DataFrame, credits: DataFrame) -> DataFrame:
+def _members(offers: DataFrame, credits: DataFrame, skew: _Skew) -> DataFrame:
     """The credits (``item_id``) of each bundle on offer."""
     days = offers.select(*_BUNDLE).distinct().selectExpr("*", "explode(sequence(first_date, last_date)) AS oper_date")
-    scoped, cell = _by_scope(credits).select(*_SCOPE, "oper_date", "item_id"), [*_SCOPE, "oper_date"]
-    return salted_join(scoped, days, cell, find_hot_keys(scoped, cell), "inner").select(*_BUNDLE, "item_id")
+    dated = credits.select(*_SCOPE_DAY, "item_id")
+    return salted_join(dated, days, _SCOPE_DAY, skew.scope_days, "inner").select(*_BUNDLE, "item_id")
 
 
-def _propose(debits: DataFrame, offers: DataFrame, hot: HotKeys, attempt: int) -> DataFrame:
+def _propose(debits: DataFrame, offers: DataFrame, skew: _Skew, attempt: int) -> DataFrame:
     """Pair the n-th debit of an amount and day with the n-th best bundle for it."""
-    distance = "greatest(datediff(last_date, debit_date), datediff(debit_date, first_date))"
-    tie_breaks = ["received_at", "other_account_rk"]
-    preference = ["rule", "distance", "first_date", "last_date", *tie_breaks, "owner"]
-    queued = running_totals(debits, _DEMAND, [*tie_breaks, "item_id"], hot, turn="1")
-    ranked = running_totals(offers.selectExpr("*", f"{distance} AS distance"), _DEMAND, preference, hot, turn="1")
+    queued = running_totals(debits, _DEMAND, [*_TIE_BREAKS, "item_id"], skew.demands, turn="1")
+    preference = ["rule", "distance", "first_date", "last_date", *_TIE_BREAKS, "owner"]
     match_id = f"concat_ws('/', {listed(_DEMAND)}, {attempt}, turn)"
+    # Equal claims are decided by lot. A fixed order would settle a chain of them one link per attempt.
+    claim = f"struct(rule, distance, xxhash64({match_id}) AS lot, {match_id} AS match_id, debit_id, credits)"
     return (
-        queued.selectExpr(*_DEMAND, "turn", "item_id AS debit_id")
-        .join(ranked, [*_DEMAND, "turn"])
-        .selectExpr(*_BUNDLE, f"struct(rule, distance, {match_id} AS match_id, debit_id, credits) AS claim")
+        running_totals(offers, _DEMAND, preference, skew.demands, turn="1")
+        .join(queued.selectExpr(*_DEMAND, "turn", "item_id AS debit_id"), [*_DEMAND, "turn"])
+        .selectExpr(*_BUNDLE, f"{claim} AS claim")
     )
 
 
-def _accept(proposals: DataFrame, members: DataFrame) -> DataFrame:
-    """Give each credit to its best claim, and return the items of the proposals that got all of theirs."""
-    granted = proposals.join(members, _BUNDLE).groupBy("item_id").agg(*named(claim="min(claim)"))
-    complete = granted.groupBy("claim").agg(*named(granted="count(*)")).where("granted = claim.credits")
-    return (
-        granted.join(complete, "claim", "left_semi")
-        .unionByName(complete.selectExpr("claim", "claim.debit_id AS item_id"))
-        .select("item_id", "claim.match_id", "claim.rule", "claim.credits")
-    )
+def _grant(proposals: DataFrame, members: DataFrame) -> DataFrame:
+    """Give each credit to the best of the proposals that claim it."""
+    best_claims = members.join(proposals, _BUNDLE).groupBy("item_id").agg(*named(claim="min(claim)"))
+    return best_claims.select("item_id", "claim.*")
+
+
+def _complete(granted: DataFrame) -> DataFrame:
+    """The debits and credits of the proposals that were granted all of their credits."""
+    complete = granted.groupBy("debit_id", *_MATCH).agg(*named(granted="count(*)")).where("granted = credits")
+    won = granted.join(complete, "debit_id", "left_semi")
+    return won.select("item_id", *_MATCH).union(complete.select("debit_id", *_MATCH))

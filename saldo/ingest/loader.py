@@ -105,7 +105,7 @@ def load_deliveries(warehouse: Warehouse, inbox: Inbox, deliveries: Sequence[int
         return warehouse.read(files.spec).count(), _stage(warehouse, files, good)
 
     steps = []
-    with in_background(spark, *map(partial(partial, stage), tables, attempts)) as writes:
+    with in_background(spark, *(partial(stage, *table) for table in zip(tables, attempts))) as writes:
         for spec, attempted, write in zip(DETAIL_TABLES, attempts, writes):
             with _logged(warehouse, spec, [file.label for file in attempted]) as outcomes:
                 rows_before, staged = write.result()

@@ -64,8 +64,9 @@ class LegLookup:
         self, facts: DataFrame, accounts: DataFrame, key: str = "account_rk", how: str = "left", **attributes: str
     ) -> DataFrame:
         """Add ``attributes``, which are expressions over the version of the account in column ``key``."""
+        days, hot = self.days, self.hot_accounts
         return join_in_force(
-            facts, accounts, ACCOUNT, attributes, key=key, day="oper_date", days=self.days, hot=self.hot_accounts, how=how
+            facts, accounts, ACCOUNT, attributes, key=key, day="oper_date", days=days, hot=hot, how=how
         )
 
     def with_account_and_rate(

@@ -59,9 +59,9 @@ def anomaly_scores(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
     per_side = [_surprises(f"{side}_profile", bank, one_off_count) for side in _SIDES]
     parts = {name: f"({' + '.join(side[name] for side in per_side)}) / 2" for name in per_side[0]}
     largest = f"greatest({listed(f'{name}_surprise' for name in parts)})"
-    return scored.select(
-        *postings.columns, "amount_rub", *named(**{f"{name}_surprise": f"rint({part} * 1e4) / 1e4" for name, part in parts.items()})
-    ).select(
+    # Four decimals hide the last digits, which vary with the order of summation.
+    surprises = {f"{name}_surprise": f"rint({part} * 1e4) / 1e4" for name, part in parts.items()}
+    return scored.select(*postings.columns, "amount_rub", *named(**surprises)).select(
         "*",
         *named(
             score=" + ".join(f"{name}_surprise" for name in parts),
@@ -90,8 +90,9 @@ def _profiles(postings: DataFrame, side: str) -> tuple[DataFrame, int]:
 def _surprises(profile: str, bank: Row, bank_one_offs: int) -> dict[str, str]:
     """SQL for a posting's three surprises under one account's ``profile``."""
 
-    def padded_mean(others_sum: str, others: str, bank_mean: str) -> str:
-        return f"(({profile}.{others_sum} + {_PRIOR_POSTINGS} * {bank_mean}) / ({profile}.{others} - 1 + {_PRIOR_POSTINGS}))"
+    def padded_mean(others_sum: str, count: str, bank_mean: str) -> str:
+        padded_sum = f"({profile}.{others_sum} + {_PRIOR_POSTINGS} * {bank_mean})"
+        return f"({padded_sum} / ({profile}.{count} - 1 + {_PRIOR_POSTINGS}))"
 
     def bank_share(part: float, whole: int) -> str:
         return double_literal(part / max(whole, 1))

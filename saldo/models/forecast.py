@@ -35,7 +35,8 @@ def forecast(series: DataFrame, training: Period, horizon: Period) -> DataFrame:
     dense = checkpoint(
         learned.selectExpr("*", f"explode({date_array(sorted({*training.days(), *horizon.days()}))}) AS on_date")
         .join(series, ["ledger_account", "on_date"], "left")
-        .select("ledger_account", "on_date", *named(weekday="weekday(on_date)", actual_rub=or_zero("actual_rub", TOTAL)))
+        .select("ledger_account", "on_date", *named(actual_rub=or_zero("actual_rub", TOTAL)))
+        .selectExpr("*", "weekday(on_date) AS weekday")
     )
     history = dense.where(training.covers("on_date")).selectExpr("*", "CAST(actual_rub AS double) AS value")
     # Summed as decimals, so that the order of the rows cannot change a digit.

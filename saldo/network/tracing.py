@@ -43,7 +43,7 @@ def trace(postings: DataFrame, origins: DataFrame) -> DataFrame:
     reached, size = checkpoint_counted(origins.groupBy("account_rk").agg(*named(day="unix_date(min(reached_on))")))
     useful = transfers(postings).selectExpr(
         "debet_account_rk AS payer", "credit_account_rk AS payee", "unix_date(oper_date) AS day"
-    )
+    ).distinct()
     while True:
         useful = useful.select("payer", "payee", "day")
         for role in ("payee", "payer"):

@@ -39,7 +39,7 @@ def running_totals(
 
     chunk_totals = chunks.groupBy(*keys, "chunk").agg(*named(**_sums(terms)))
     before = {f"before_{name}": f"sum({name}) {over(keys, ['chunk'], EARLIER)}" for name in terms}
-    within = chunks.select("*", *named(**_sums(terms, over([*keys, "chunk"], order, SO_FAR))))
+    within = _kept_apart(chunks, keys).select("*", *named(**_sums(terms, over([*keys, "chunk"], order, SO_FAR))))
     kinds = dict(result.dtypes)
     carried = {
         name: f"CAST({name} + coalesce(CAST(before_{name} AS {kinds[name]}), 0) AS {kinds[name]})"
@@ -64,7 +64,7 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     ends = chunks.groupBy(*keys, "chunk").agg(*named(head=f"min({position})", tail=f"max({position})"))
     by_chunk = over(keys, ["chunk"])
     across = {"previous_tail": f"lag(tail) {by_chunk}", "next_head": f"lead(head) {by_chunk}"}
-    within = chunks.select("*", *adjacent(over([*keys, "chunk"], order)))
+    within = _kept_apart(chunks, keys).select("*", *adjacent(over([*keys, "chunk"], order)))
     stitched = _join_chunk_values(within, ends, keys, across).select(
         *rows.columns, *named(previous="coalesce(previous, previous_tail)", next="coalesce(next, next_head)")
     )
@@ -88,6 +88,14 @@ def _split_hot_groups(
     return rows.where(f"NOT {hot.contains(keys)}"), chunks
 
 
+def _kept_apart(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread the chunks over a fixed number of tasks.
+
+    Left to itself, adaptive execution would merge them again: near-identical rows take next to no bytes.
+    """
+    return chunks.repartition(shuffle_partitions(chunks.sparkSession), *keys, "chunk")
+
+
 def _join_chunk_values(
     rows: DataFrame, summaries: DataFrame, keys: Sequence[str], values: dict[str, str]
 ) -> DataFrame:

@@ -31,10 +31,9 @@ def unchanged_periods(spans: DataFrame) -> DataFrame:
 
 def negative_spells(spans: DataFrame, period: Period) -> DataFrame:
     """Each account's longest runs of consecutive days below zero, with their lowest point."""
-    spells = merge_intervals(
-        spans.where("balance_out < 0"), ["account_rk"], "from_date", "to_date", low="min(struct(balance_out, from_date))"
-    )
-    return spells.select(
+    negative = spans.where("balance_out < 0")
+    runs = merge_intervals(negative, ["account_rk"], "from_date", "to_date", low="min(struct(balance_out, from_date))")
+    return runs.select(
         "account_rk",
         "from_date",
         "to_date",

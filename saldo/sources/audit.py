@@ -60,6 +60,6 @@ class AuditLog:
         try:
             yield step
         except BaseException as error:
-            self.record(table, f"{prefix}ERROR", details=f"{subject}: {error or type(error).__name__}")
+            self.record(table, f"{prefix}ERROR", details=f"{subject}: {type(error).__name__}: {error}")
             raise
         self.record(table, f"{prefix}FINISH", step.rows, f"{subject}: {time.monotonic() - started:.2f} s")

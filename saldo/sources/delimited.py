@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from saldo.functions.columns import named
 from saldo.functions.text import SEPARATOR, split_records
 from saldo.schema import EDITED_REPORT_LINES, LANDED_FILES, LANDED_LINES, REPORT, TableSpec
+from saldo.session import checkpoint
 from saldo.sources import files
 from saldo.sources.tables import empty_table, local_table
 from saldo.sources.warehouse import Warehouse
@@ -111,14 +112,17 @@ def number_in_file_order(scanned: DataFrame) -> DataFrame:
     """Number the rows of a file scan from 1: ``row_no`` over all files by name, ``row_in_file`` per file.
 
     A task reads its split in order, so a row's number is its place in the split plus the sizes of the
-    splits before. Only that list of splits is sorted; the rows stay where they are.
+    splits before. Only that list of splits is sorted; the rows are not shuffled.
     """
-    split = ["part", "split_start"]
-    placed = scanned.selectExpr(
-        "*",
-        "_metadata.file_path AS part",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS place",
+    split, columns = ["part", "split_start"], [name for name in scanned.columns if name != "_metadata"]
+    # Spark cuts splits to suit the executors it has at the moment, so places must be taken only once.
+    placed = checkpoint(
+        scanned.selectExpr(
+            *columns,
+            "_metadata.file_path AS part",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS place",
+        )
     )
     splits = placed.groupBy(*split).agg(*named(first_place="min(place)", rows="count(*)")).collect()
     shifts, rows_before, part_starts = [], 0, {}
@@ -129,7 +133,7 @@ def number_in_file_order(scanned: DataFrame) -> DataFrame:
         scanned.sparkSession, shifts, "part string, split_start bigint, shift bigint, part_start bigint"
     )
     return placed.join(lookup, split, "left").selectExpr(
-        "place + shift AS row_no", "place + shift - part_start AS row_in_file", *scanned.columns
+        "place + shift AS row_no", "place + shift - part_start AS row_in_file", *columns
     )
 
 
@@ -140,7 +144,8 @@ def _numbered_lines(spark: SparkSession, parts: Sequence[str], multiline: bool)
     if multiline:
         # Latin-1 gives every byte a character, so records can be cut out before the encoding matters.
         records = split_records(f"decode({raw_line}, 'ISO-8859-1')")
-        scanned, raw_line = scanned.selectExpr("_metadata", f"explode({records}) AS value"), "encode(value, 'ISO-8859-1')"
+        scanned = scanned.selectExpr("_metadata", f"explode({records}) AS value")
+        raw_line = "encode(value, 'ISO-8859-1')"
     numbered = number_in_file_order(scanned).where("row_in_file > 1")
     return numbered.selectExpr("row_no AS line_no", f"{raw_line} AS raw_line")
 

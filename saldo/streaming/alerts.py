@@ -58,7 +58,8 @@ def detect_debit_bursts(
         def merged() -> DataFrame:
             slot = time_slot("received_at", gap_minutes * MICROS_PER_MINUTE)
             slots = batch.rows.groupBy("account_rk", *named(slot=slot)).agg(
-                *named(started_at="min(received_at)", ended_at="max(received_at)", postings="count(*)", debet_amount=amount)
+                *named(started_at="min(received_at)", ended_at="max(received_at)"),
+                *named(postings="count(*)", debet_amount=amount),
             )
             known = runs.read(reachable).unionByName(slots, allowMissingColumns=True)
             return merge_intervals(
@@ -96,7 +97,8 @@ def detect_stalled_runs(
 
     def apply(batch: Batch) -> None:
         events = batch.rows.selectExpr("*", slot_of("at"))
-        new_endings = events.where(f"phase <> {START}").groupBy(*job_slot).agg(*named(first_at="min(at)", last_at="max(at)"))
+        ended = events.where(f"phase <> {START}")
+        new_endings = ended.groupBy(*job_slot).agg(*named(first_at="min(at)", last_at="max(at)"))
         new_starts = events.where(f"phase = {START}").selectExpr(*JOB, "at AS started_at")
         starts = stalled.read().unionByName(new_starts).selectExpr("*", slot_of("started_at"))
         _, (first, last), hot = together(

@@ -13,12 +13,14 @@ from saldo.sources import files
 from saldo.sources.warehouse import Warehouse
 
 
-def read_stream(spark: SparkSession, spec: TableSpec, path: str, batch_bytes: int = 2**36) -> DataFrame:
-    """The Parquet files at ``path`` as a stream. A backlog is worked off ``batch_bytes`` at a time."""
+def read_stream(
+    spark: SparkSession, spec: TableSpec, path: str, file_format: str = "parquet", batch_bytes: int = 2**36
+) -> DataFrame:
+    """The files at ``path`` as a stream. A backlog is worked off ``batch_bytes`` at a time."""
     if files.exists(spark, path) and not files.is_folder(spark, path):
         # The file source takes a single file only if it is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(spec.ddl).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return spark.readStream.schema(spec.ddl).option("maxBytesPerTrigger", batch_bytes).load(path, file_format)
 
 
 @dataclass(frozen=True)

@@ -59,10 +59,11 @@ def _add_turnover(warehouse: Warehouse, match: AccountMatch, batch: Batch) -> li
     mart, days = warehouse.mart(TURNOVER), booking_days(batch.rows)
 
     def updated_days() -> DataFrame:
-        added = account_day_sums(attributable_legs(batch.rows))
+        renamed = {name: f"new_{name}" for name in _AMOUNTS}
+        added = account_day_sums(attributable_legs(batch.rows)).withColumnsRenamed(renamed)
         sums = (
             mart.read(days)
-            .join(added.withColumnsRenamed({name: f"new_{name}" for name in _AMOUNTS}), ["on_date", "account_rk"], "full")
+            .join(added, ["on_date", "account_rk"], "full")
             .select(
                 "on_date",
                 "account_rk",

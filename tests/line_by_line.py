@@ -148,7 +148,8 @@ class Table:
 def run_deliveries(data_dir: str) -> tuple[list[tuple], list[Table]]:
     """The steps of all deliveries, and the tables that they leave."""
     tables = [Table(spec, read_table(data_dir, spec)) for spec in schema.DETAIL_TABLES]
-    files = {(file.delivery_no, spec): file for spec in schema.DETAIL_TABLES for file in delivered_files(data_dir, spec)}
+    delivered = (file for table in tables for file in delivered_files(data_dir, table.spec))
+    files = {(file.delivery_no, file.spec): file for file in delivered}
     steps = []
     for delivery_no in sorted({row[1] for row in read_table(data_dir, schema.LANDED_FILES)}):
         status = "loaded"

@@ -128,10 +128,11 @@ def _postings(draw: random.Random) -> list[tuple]:
 def _events(draw: random.Random) -> list[tuple]:
     types = ["START"] * 5 + ["FINISH"] * 4 + ["ERROR", "start", "WARNING", "EXPORT_START", "EXPORT_FINISH"]
     types += ["IMPORT_START", "IMPORT_ERROR"]
+    minutes = [0, 30, 60, 90, 120.0001, 600, 1420]
     names = ["DS.FT_POSTING_F"] * 3 + ["ds.ft_posting_f", "DS.FT_POSTING_F ", "dm.отчёт", "DM.OTHER"]
     rows = [
         (
-            at(draw.randint(1, 12), draw.choice([0, 30, 60, 90, 120.0001, 600, 1420])) if draw.random() < 0.97 else None,
+            at(draw.randint(1, 12), draw.choice(minutes)) if draw.random() < 0.97 else None,
             draw.choice(types),
             draw.choice(names),
             draw.choice([None, 0, 7, 7, draw.randint(1, 500)]),

@@ -52,7 +52,10 @@ _BALANCES = {
     6: [(3, 3), None, None, None],
 }
 BALANCES = [
-    (jan(day), key, *stages[min(day, 3)]) for key, stages in _BALANCES.items() for day in range(32) if stages[min(day, 3)]
+    (jan(day), key, *stages[min(day, 3)])
+    for key, stages in _BALANCES.items()
+    for day in range(32)
+    if stages[min(day, 3)]
 ]
 
 REPORT = [
@@ -74,6 +77,7 @@ def write_files(folder):
 
     folder.mkdir(exist_ok=True)
     for spec, rows in TABLES.items():
-        lines = [";".join(spec.file_columns).upper(), *(";".join(map(field, row[: len(spec.file_columns)])) for row in rows)]
+        lines = [";".join(spec.file_columns).upper()]
+        lines += [";".join(map(field, row[: len(spec.file_columns)])) for row in rows]
         (folder / f"{spec.name}.csv").write_text("\n".join(lines) + "\n", spec.encoding)
     return str(folder)

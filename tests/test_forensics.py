@@ -6,9 +6,10 @@ from datetime import timedelta
 
 import pytest
 
+from saldo import Warehouse
 from saldo.forensics import clearing, patterns, queries, sampling
 from saldo.schema import ACCOUNTS, POSTINGS, RATES
-from tests.helpers import account, assert_same_rows, defined_result, frame, jan, posting, read_table, rows_of
+from tests.helpers import account, assert_same_rows, defined_result, frame, jan, posting, rows_of
 
 
 def cleared_on_account_1(spark, postings, versions=(account(1),), **options):
@@ -43,20 +44,27 @@ def test_clearing_can_be_limited_to_some_ledger_accounts(spark):
     assert_same_rows(items.select("account_rk", "status"), [(1, "cleared")] * 2)
 
 
-def test_matches_add_up_and_none_is_left_undone(spark, data_dir):
-    items = queries.split_payment_matching(spark, data_dir).toArrow()
-    legs = defined_result(data_dir, "posting_legs").select(["account_rk", "oper_date", "side", "other_account_rk", "amount"])
-    assert_same_rows(items.select(legs.column_names), [leg for leg in rows_of(legs) if leg[0] is not None])
+def test_matches_add_up_and_no_intact_bundle_is_left(spark, data_dir):
+    items = checked_matches(queries.split_payment_matching(spark, data_dir), data_dir)
+    assert_nothing_left_to_clear(items)
 
-    matches, open_debits, open_credits = defaultdict(list), [], defaultdict(list)
-    for item in items.to_pylist():
+
+def test_after_rebundling_the_leftovers_clear_nothing_either(spark, data_dir):
+    tables = Warehouse(spark, data_dir)
+    items = checked_matches(clearing.clear_open_items(tables.postings, tables.accounts, rebundle=True), data_dir)
+    assert_nothing_left_to_clear([item for item in items if item["status"] == "open"])
+
+
+def checked_matches(result, data_dir):
+    table, columns = result.toArrow(), ["account_rk", "oper_date", "side", "other_account_rk", "amount"]
+    legs = rows_of(defined_result(data_dir, "posting_legs").select(columns))
+    assert_same_rows(table.select(columns), [leg for leg in legs if leg[0] is not None])
+
+    items, matches = table.to_pylist(), defaultdict(list)
+    for item in items:
         assert (item["status"] == "cleared") == (item["match_id"] is not None)
-        book = item["account_rk"], item["currency_rk"]
         if item["match_id"]:
             matches[item["match_id"]].append(item)
-        elif item["oper_date"] and (item["amount"] or 0) > 0:
-            (open_debits if item["side"] == "debit" else open_credits[book, item["oper_date"]]).append(item)
-
     assert any(len(match) > 2 for match in matches.values())
     for match in matches.values():
         (debit,), credits = ([item for item in match if item["side"] == side] for side in ("debit", "credit"))
@@ -64,25 +72,33 @@ def test_matches_add_up_and_none_is_left_undone(spark, data_dir):
         assert sum(credit["amount"] for credit in credits) == debit["amount"]
         assert all(credit["account_rk"] == debit["account_rk"] for credit in credits)
         assert all(abs((credit["oper_date"] - debit["oper_date"]).days) <= 3 for credit in credits)
+    return items
+
 
-    amounts_on_offer = {}
-    for debit in open_debits:
-        book, day = (debit["account_rk"], debit["currency_rk"]), debit["oper_date"]
-        if (book, day) not in amounts_on_offer:
-            nearby = [open_credits[book, day + timedelta(days=offset)] for offset in range(-3, 4)]
-            amounts_on_offer[book, day] = set(bundle_amounts(nearby))
-        assert debit["amount"] not in amounts_on_offer[book, day]
+def assert_nothing_left_to_clear(items):
+    """No open debit equals a bundle of these items whose credits are all open."""
+    by_day = defaultdict(list)
+    for item in items:
+        if item["oper_date"] and (item["amount"] or 0) > 0:
+            by_day[item["side"], item["account_rk"], item["currency_rk"], item["oper_date"]].append(item)
+    for (side, *book, day), debits in list(by_day.items()):
+        if side == "debit":
+            nearby = [by_day["credit", *book, day + timedelta(days=offset)] for offset in range(-3, 4)]
+            intact = (bundle for bundle in bundles(nearby) if all(credit["status"] == "open" for credit in bundle))
+            on_offer = {sum(credit["amount"] for credit in bundle) for bundle in intact}
+            assert not on_offer & {debit["amount"] for debit in debits if debit["status"] == "open"}
 
 
-def bundle_amounts(credits_by_day):
+def bundles(credits_by_day):
     for first in range(len(credits_by_day)):
-        by_payer = Counter()
+        run, by_payer = [], defaultdict(list)
         for credits in credits_by_day[first:]:
             for credit in credits:
-                by_payer[credit["other_account_rk"]] += credit["amount"]
-                yield credit["amount"]
-            yield from (amount for payer, amount in by_payer.items() if payer is not None)
-            yield by_payer.total()
+                run.append(credit)
+                by_payer[credit["other_account_rk"]].append(credit)
+                yield [credit]
+            yield from (paid for payer, paid in by_payer.items() if payer is not None)
+            yield run
 
 
 def test_a_hub_with_one_amount_is_not_searched_pair_by_pair(spark):

@@ -35,13 +35,15 @@ def random_texts(alphabet, length):
 
 def test_fields_are_split_like_the_csv_module_does(spark):
     lines = [*random_texts(';;""aя \\', 10), '"' + 'long ""text""; ' * 5000 + '";b']
-    found = evaluate(spark, f"transform({text.split_fields('line')}, f -> {text.unquote('f')})", "line string", zip(lines))
+    fields = f"transform({text.split_fields('line')}, field -> {text.unquote('field')})"
+    found = evaluate(spark, fields, "line string", zip(lines))
     assert found == [line_by_line.split(line) for line in lines]
 
 
 def test_records_are_split_like_the_csv_module_does(spark):
     contents = random_texts(';""a\n\r', 12)
-    for content, records in zip(contents, evaluate(spark, text.split_records("content"), "content string", zip(contents))):
+    found = evaluate(spark, text.split_records("content"), "content string", zip(contents))
+    for content, records in zip(contents, found):
         expected = [row for row in csv.reader(io.StringIO(content, newline=""), delimiter=";") if row]
         assert [line_by_line.split(record) for record in records if record] == expected
 
@@ -86,7 +88,8 @@ def test_products_are_rounded_once_with_halves_away_from_zero(spark, convert, ki
         pairs += [(sign * tiny, Decimal(rate)) for sign in (1, -1) for rate in ("0.5", "0.49999999", "1.5")]
         expected = [(amount * rate).quantize(tiny, ROUND_HALF_UP) for amount, rate in pairs]
     ddl = listed([f"amount {kind}", f"rate {money.RATE}"])
-    assert evaluate(spark, convert("amount", "rate"), ddl, [*pairs, (tiny, None), (None, tiny)]) == [*expected, tiny, None]
+    found = evaluate(spark, convert("amount", "rate"), ddl, [*pairs, (tiny, None), (None, tiny)])
+    assert found == [*expected, tiny, None]
 
 
 def test_utc_dates_ignore_the_session_zone(spark):

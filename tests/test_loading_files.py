@@ -30,7 +30,8 @@ def test_a_delivery_fills_an_empty_warehouse_and_can_be_repeated(warehouse, tmp_
     expected = [(1, spec.name, "loaded", len(rows), len(rows)) for spec, rows in small_bank.TABLES.items()]
     assert load_folder(warehouse, folder) == load_folder(warehouse, folder) == expected
     for spec, rows in small_bank.TABLES.items():
-        assert_same_rows(warehouse.read(spec).select(*spec.file_columns), (row[: len(spec.file_columns)] for row in rows))
+        columns = spec.file_columns
+        assert_same_rows(warehouse.read(spec).select(*columns), (row[: len(columns)] for row in rows))
 
 
 def test_a_missing_file_ends_the_delivery(warehouse, tmp_path):
@@ -60,7 +61,8 @@ def test_a_write_that_breaks_down_keeps_its_own_and_all_later_tables(warehouse,
 def test_nulls_overwrite_but_absent_columns_keep_their_values(warehouse, load):
     load(SNAPSHOTS, HEADER + "31.12.2017;1;7;1\n31.12.2017;2;7;2\n30.11.2017;1;7;3\n")
     november = [path for path in warehouse.snapshots.inputFiles() if "2017-11-30" in path]
-    assert load(SNAPSHOTS, " balance_out ;Account_Rk;on_date\n9;1;2017-12-31\n\n\t;1;31.12.2017;extra\n4;3;31.12.2017") == 3
+    corrections = " balance_out ;Account_Rk;on_date\n9;1;2017-12-31\n\n\t;1;31.12.2017;extra\n4;3;31.12.2017"
+    assert load(SNAPSHOTS, corrections) == 3
     expected = [(jan(0), 1, 7, None), (jan(0), 2, 7, 2), (jan(0), 3, None, 4), (date(2017, 11, 30), 1, 7, 3)]
     assert_same_rows(warehouse.snapshots, expected)
     assert set(november) < set(warehouse.snapshots.inputFiles())

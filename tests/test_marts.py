@@ -39,7 +39,8 @@ def test_closing_the_month_twice_gives_the_worked_example(bank):
         assert_same_rows(bank.read(BALANCES), small_bank.BALANCES)
         assert_same_rows(bank.read(REPORT), small_bank.REPORT)
     finishes = [(BALANCES, 6), (TURNOVER, 8), (BALANCES, 154), (REPORT, 2)] * 2
-    expected = [event for spec, rows in finishes for event in (("START", spec.log_name, 0), ("FINISH", spec.log_name, rows))]
+    expected = [("START", spec.log_name, 0) for spec, _ in finishes]
+    expected += [("FINISH", spec.log_name, rows) for spec, rows in finishes]
     assert_same_rows(events_of(bank), expected)
 
 

@@ -49,9 +49,8 @@ def test_forecast_beats_the_mean(spark, data_root):
 def test_forecast_learns_the_week_and_ignores_the_future(spark):
     week = [100, 100, 100, 100, 200, 0, 0]
     history = [("40101", jan(day), Decimal(week[jan(day).weekday()])) for day in range(1, 29)]
-    series = local_table(
-        spark, [*history, ("40101", jan(30), Decimal(10**9))], "ledger_account string, on_date date, actual_rub decimal(33,8)"
-    )
+    future = ("40101", jan(30), Decimal(10**9))
+    series = local_table(spark, [*history, future], "ledger_account string, on_date date, actual_rub decimal(33,8)")
     result = forecast.forecast(series, Period(jan(1), jan(28)), Period(jan(29), jan(35)))
     assert_same_rows(result.select("on_date", "forecast_rub"), [(jan(29 + n), float(week[n])) for n in range(7)])
 
@@ -140,8 +139,7 @@ def test_planted_anomalies_score_highest(spark):
         "timing": posting(11, 2, 102, 2000, received=at(11, 90)),
         "counterparty": posting(12, 3, 104, 3500, received=at(12, 600)),
     }
-    scored = anomalies.anomaly_scores(
-        frame(spark, POSTINGS, usual + list(planted.values())), frame(spark, ACCOUNTS, [account(1)]), frame(spark, RATES, [])
-    )
+    postings = frame(spark, POSTINGS, [*usual, *planted.values()])
+    scored = anomalies.anomaly_scores(postings, frame(spark, ACCOUNTS, [account(1)]), frame(spark, RATES, []))
     top = scored.orderBy("score", ascending=False).limit(3).select("main_reason", *POSTINGS.columns)
     assert_same_rows(top, [(reason, *row) for reason, row in planted.items()])

@@ -60,7 +60,9 @@ def test_running_totals_cross_the_cuts_in_a_hot_group(skewed):
 def test_neighbours_cross_the_cuts_in_a_hot_group(skewed):
     table, groups = skewed
     linked = ordered.with_neighbours(table, ["key"], ["value"], skew.find_hot_keys(table, ["key"]))
-    expected = [(key, *row) for key, values in groups.items() for row in zip([None, *values], values, [*values[1:], None])]
+    expected = [
+        (key, *row) for key, values in groups.items() for row in zip([None, *values], values, [*values[1:], None])
+    ]
     assert_same_rows(linked.selectExpr("key", "previous.value AS before", "value", "next.value AS after"), expected)
 
 

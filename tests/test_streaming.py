@@ -93,3 +93,11 @@ def test_an_alert_is_withdrawn_when_its_ending_arrives(warehouse, tmp_path):
     assert_same_rows(first, [("DS.T", "load", at(1, 30)), ("DS.T", "load", at(1, 200))])
     second = feed.deliver([event(90, "FINISH"), event(260.001, "FINISH"), event(400, "START")])
     assert_same_rows(second, [("DS.T", "load", at(1, 200))])
+
+
+def test_the_warehouse_can_watch_its_own_log(warehouse):
+    with warehouse.log.step(TURNOVER, "ends in time"):
+        warehouse.log.record(BALANCES, "START")
+    log = batches.read_stream(warehouse.spark, AUDIT_EVENTS, warehouse.log.path, "json")
+    alerts.detect_stalled_runs(warehouse, log).awaitTermination()
+    assert_same_rows(warehouse.read(alerts.STALLED_RUNS).drop("started_at"), [(BALANCES.log_name, "load")])
