@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from saldo.functions import text
@@ -23,7 +25,7 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITTEN_BY_SPARK = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
+_EXPORT_ENTRY = re.compile(r"\.?(part-.*\.csv|_SUCCESS)(\.crc)?|_temporary")
 
 
 def export_report(warehouse: Warehouse, folder: str, name: str = EXPORT_NAME, single_file: bool = False) -> str:
@@ -34,7 +36,7 @@ def export_report(warehouse: Warehouse, folder: str, name: str = EXPORT_NAME, si
     """
     target = f"{folder}/{name}"
     with warehouse.log.step(REPORT, target, prefix="EXPORT_") as step:
-        if not all(entry.startswith(_WRITTEN_BY_SPARK) for entry in files.names_in(warehouse.spark, target)):
+        if not all(map(_EXPORT_ENTRY.fullmatch, files.names_in(warehouse.spark, target))):
             raise FileExistsError(f"{target} exists and is not an earlier export")
         report = warehouse.read(REPORT)
         # Left to itself, the writer would spell small amounts like 0E-8.

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from saldo import Warehouse
+from saldo.session import SETTINGS
 from tests import messy_bank
 
 
@@ -15,11 +16,11 @@ from tests import messy_bank
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
         # Far from UTC and with daylight saving, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
