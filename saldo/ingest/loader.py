@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import time
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import partial
+from itertools import repeat
 from typing import NamedTuple
 
 from saldo.functions.columns import among
@@ -53,9 +54,9 @@ class _Staged(NamedTuple):
 
 def load_table(warehouse: Warehouse, files: FileSet, event_prefix: str = "") -> dict[DeliveredFile, Verdict]:
     """Load one table's files in order. A bad file does not hold up those after it."""
-    with _logged(warehouse, files.spec, [file.label for file in files.files], event_prefix) as outcomes:
+    with _logged(warehouse, files.spec, [file.label for file in files.files], event_prefix) as finish:
         _stage(warehouse, files, files.good).commit()
-        outcomes += files.verdicts.values()
+        finish(files.verdicts.values())
     return files.verdicts
 
 
@@ -69,8 +70,9 @@ def load_or_raise(warehouse: Warehouse, files: FileSet, path: str, event_prefix:
     if files.files:
         (verdict,) = load_table(warehouse, files, event_prefix).values()
     else:
-        with _logged(warehouse, files.spec, [path], event_prefix) as outcomes:
-            outcomes.append(verdict := _MISSING)
+        verdict = _MISSING
+        with _logged(warehouse, files.spec, [path], event_prefix) as finish:
+            finish([verdict])
     if verdict.fault:
         raise LoadError(f"{path}: {verdict.fault}")
     return verdict.rows
@@ -105,12 +107,16 @@ def load_deliveries(warehouse: Warehouse, inbox: Inbox, deliveries: Sequence[int
         return warehouse.read(files.spec).count(), _stage(warehouse, files, good)
 
     steps = []
-    with in_background(spark, *(partial(stage, *table) for table in zip(tables, attempts))) as writes:
-        for spec, attempted, write in zip(DETAIL_TABLES, attempts, writes):
-            with _logged(warehouse, spec, [file.label for file in attempted]) as outcomes:
-                rows_before, staged = write.result()
-                staged.commit()
-                outcomes += attempted.values()
+    with ExitStack() as stack:
+        finishers = [
+            stack.enter_context(_logged(warehouse, spec, [file.label for file in attempted]))
+            for spec, attempted in zip(DETAIL_TABLES, attempts)
+        ]
+        writes = stack.enter_context(in_background(spark, *(partial(stage, *each) for each in zip(tables, attempts))))
+        for spec, attempted, write, finish in zip(DETAIL_TABLES, attempts, writes, finishers):
+            rows_before, staged = write.result()
+            staged.commit()
+            finish(attempted.values())
             steps += _steps(spec, deliveries, attempted, rows_before, staged.new_keys)
     return sorted(steps, key=lambda step: step.delivery_no)
 
@@ -164,19 +170,26 @@ def _stage(warehouse: Warehouse, files: FileSet, good: Sequence[DeliveredFile])
 
 
 @contextmanager
-def _logged(warehouse: Warehouse, spec: TableSpec, labels: Sequence[str], prefix: str = "") -> Iterator[list[Verdict]]:
-    """Log START for each file, then FINISH or ERROR by the verdicts that the block adds to the list."""
-    record, started, outcomes = partial(warehouse.log.record, spec), time.monotonic(), []
+def _logged(
+    warehouse: Warehouse, spec: TableSpec, labels: Sequence[str], prefix: str = ""
+) -> Iterator[Callable[[Iterable[Verdict]], None]]:
+    """Log START for each file, and give a function that logs FINISH or ERROR by their verdicts.
+
+    If the block fails before calling it, every file gets an ERROR.
+    """
+    record, started, unfinished = partial(warehouse.log.record, spec), time.monotonic(), iter(labels)
+
+    def finish(verdicts: Iterable[Verdict]) -> None:
+        for label, verdict in zip(unfinished, verdicts):
+            if verdict.fault:
+                record(f"{prefix}ERROR", details=f"{label}: {verdict.fault}")
+            else:
+                record(f"{prefix}FINISH", verdict.rows, f"{label}: {time.monotonic() - started:.2f} s")
+
     for label in labels:
         record(f"{prefix}START", details=label)
     try:
-        yield outcomes
+        yield finish
     except BaseException as error:
-        outcomes = [Verdict(fault=f"{type(error).__name__}: {error}")] * len(labels)
+        finish(repeat(Verdict(fault=f"{type(error).__name__}: {error}")))
         raise
-    finally:
-        for label, verdict in zip(labels, outcomes, strict=True):
-            if verdict.fault:
-                record(f"{prefix}ERROR", details=f"{label}: {verdict.fault}")
-            else:
-                record(f"{prefix}FINISH", verdict.rows, f"{label}: {time.monotonic() - started:.2f} s")

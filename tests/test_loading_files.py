@@ -39,7 +39,9 @@ def test_a_missing_file_ends_the_delivery(warehouse, tmp_path):
     (tmp_path / "md_currency_d.csv").write_text("currency_rk;data_actual_date\n1;1.1.2018\n")
     assert [step.status for step in load_folder(warehouse, str(tmp_path))] == ["loaded", "failed", *["skipped"] * 4]
     assert [warehouse.read(spec).count() for spec in DETAIL_TABLES] == [1, 0, 0, 0, 0, 0]
-    assert [event for event, _, _ in events_of(warehouse)] == ["START", "FINISH", "START", "ERROR"]
+    balances, postings = SNAPSHOTS.log_name, POSTINGS.log_name
+    expected = [("START", balances, 0), ("START", postings, 0), ("FINISH", balances, 1), ("ERROR", postings, 0)]
+    assert events_of(warehouse) == expected
 
 
 def test_a_write_that_breaks_down_keeps_its_own_and_all_later_tables(warehouse, tmp_path, monkeypatch):
@@ -55,7 +57,8 @@ def test_a_write_that_breaks_down_keeps_its_own_and_all_later_tables(warehouse,
     with pytest.raises(OSError):
         load_folder(warehouse, small_bank.write_files(tmp_path / "delivery"))
     assert [warehouse.read(spec).count() for spec in DETAIL_TABLES] == [6, 4, 2, 0, 0, 0]
-    assert events_of(warehouse)[-1] == ("ERROR", ACCOUNTS.log_name, 0)
+    endings = [(table, event) for event, table, _ in events_of(warehouse) if event != "START"]
+    assert_same_rows(endings, zip((spec.log_name for spec in DETAIL_TABLES), ["FINISH"] * 3 + ["ERROR"] * 3))
 
 
 def test_nulls_overwrite_but_absent_columns_keep_their_values(warehouse, load):
