@@ -1,21 +1,11 @@
-"""Groups of accounts that are linked by any chain of postings.
-
-The graph is contracted step by step. Each task joins up the links that it happens to hold, every account
-is renamed to the leader with the best ticket that any task found for it, and links within a leader
-vanish. Tickets are drawn anew in each step, so even a long chain scattered over all tasks shrinks by a
-constant factor per step (randomised contraction; Boegeholz, Brand and Todor, 2020).
-"""
+"""Groups of accounts that are linked by any chain of postings."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import count
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from saldo.functions.columns import named
+from saldo.operators.components import leaders_of
 from saldo.operators.skew import join_counted
 from saldo.session import checkpoint_counted
 
@@ -24,65 +14,10 @@ def components(postings: DataFrame) -> DataFrame:
     """Each account with ``component_rk``, the smallest account of its group, and ``component_size``."""
     # An account that meets no other is linked to itself, so that it is not lost.
     links = postings.selectExpr(
-        "coalesce(debet_account_rk, credit_account_rk) AS a", "coalesce(credit_account_rk, debet_account_rk) AS b"
-    ).where("a IS NOT NULL")
-
-    renamings = []
-    for step in count():
-        elected = links.mapInArrow(_local_leaders(step), "node bigint, leader bigint, ticket bigint")
-        renaming = checkpoint_counted(elected.groupBy("node").agg(*named(leader="min_by(leader, ticket)")))
-        renamings.append(renaming)
-        contracted = (
-            _renamed(_renamed(links, "a", *renaming), "b", *renaming)
-            .where("a <> b")
-            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        )
-        links, remaining = checkpoint_counted(contracted.distinct())
-        if not remaining:
-            break
-
-    leaders, size = renamings.pop()
-    for earlier, _ in reversed(renamings):
-        leaders, size = checkpoint_counted(_renamed(earlier, "leader", leaders, size))
+        "least(debet_account_rk, credit_account_rk) AS a", "greatest(debet_account_rk, credit_account_rk) AS b"
+    )
+    leaders, _ = leaders_of(links.where("a IS NOT NULL").distinct())
     groups = leaders.groupBy("leader").agg(*named(component_rk="min(node)", component_size="count(*)"))
     return join_counted(leaders, *checkpoint_counted(groups), ["leader"]).selectExpr(
         "node AS account_rk", "component_rk", "component_size"
     )
-
-
-def _renamed(rows: DataFrame, column: str, leaders: DataFrame, size: int) -> DataFrame:
-    """Replace the accounts in ``column`` by their leaders; one without a leader stays."""
-    lookup = leaders.selectExpr(f"node AS {column}", "leader AS new_name")
-    columns = {name: name for name in rows.columns} | {column: f"coalesce(new_name, {column})"}
-    return join_counted(rows, lookup, size, [column]).select(*named(**columns))
-
-
-def _local_leaders(step: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that gives each of its accounts the one with the lowest ticket that its own links reach."""
-
-    def elect(batches):
-        held = list(batches)
-        if not held:
-            return
-        ends = np.concatenate([batch[side].to_numpy() for side in ("a", "b") for batch in held])
-        nodes, positions = np.unique(ends, return_inverse=True)
-
-        # The SplitMix64 finaliser: it scrambles, but never gives two accounts the same ticket.
-        tickets = nodes.view(np.uint64) + np.uint64((step + 1) * 0x9E3779B97F4A7C15 % 2**64)
-        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-            tickets = (tickets ^ (tickets >> np.uint64(shift))) * np.uint64(factor)
-        tickets = tickets.view(np.int64)
-        by_ticket = np.argsort(tickets)
-        nodes, tickets = nodes[by_ticket], tickets[by_ticket]
-        a, b = np.argsort(by_ticket)[positions].reshape(2, -1)
-
-        leader = np.arange(len(nodes))
-        while (apart := a != b).any():
-            a, b = a[apart], b[apart]
-            np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(above := leader[leader], leader):
-                leader = above
-            a, b = leader[a], leader[b]
-        yield pa.record_batch([nodes, nodes[leader], tickets[leader]], ["node", "leader", "ticket"])
-
-    return elect
