@@ -1,7 +1,14 @@
 """A bank's ledger warehouse on Spark: file loads, daily marts, the monthly trial balance and checks."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from saldo.periods import Period
 from saldo.sources.warehouse import Warehouse
 
 __all__ = ["Period", "Warehouse"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"
+
+# Code that runs in tasks travels with them, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

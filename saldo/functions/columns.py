@@ -38,3 +38,18 @@ def each_label(**conditions: str) -> str:
     """A generator with one row for the name of each condition that holds."""
     labels = listed(f"IF({test}, '{label}', NULL)" for label, test in conditions.items())
     return f"explode(array_compact(array({labels})))"
+
+
+def quoted(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def let(body: str, **values: str) -> str:
+    """``body`` with names for ``values``, each of which is computed once per row and may use those before it.
+
+    A projected column gives no such guarantee: the optimiser may move it into a lambda that runs per element.
+    """
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body

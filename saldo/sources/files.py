@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location) and system.getFileStatus(location).isDirectory()
