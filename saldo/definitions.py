@@ -17,11 +17,15 @@ def has_definition(name: str) -> bool:
     return name in _FILES
 
 
-def definition(name: str) -> str:
-    """One self-contained statement over the warehouse tables."""
+def definition(name: str, **stand_ins: str) -> str:
+    """One self-contained statement over the warehouse tables.
+
+    ``stand_ins`` are statements to read in place of the tables or definitions of those names.
+    """
     *needed, _ = _in_dependency_order(name)
-    tables = ",\n".join(f"{each} AS MATERIALIZED (\n{_text(each)})" for each in needed)
-    return f"WITH {tables}\nSELECT * FROM (\n{_text(name)})" if needed else _text(name)
+    statements = stand_ins | {each: _text(each) for each in needed if each not in stand_ins}
+    tables = ",\n".join(f"{each} AS MATERIALIZED (\n{text})" for each, text in statements.items())
+    return f"WITH {tables}\nSELECT * FROM (\n{_text(name)})" if statements else _text(name)
 
 
 def _text(name: str) -> str:

@@ -40,6 +40,11 @@ def each_label(**conditions: str) -> str:
     return f"explode(array_compact(array({labels})))"
 
 
+def each_between(values: str, low: str, high: str) -> str:
+    """A generator with one row for each element of the array ``values`` from ``low`` to ``high``."""
+    return f"explode(filter({values}, element -> element >= {low} AND element <= {high}))"
+
+
 def quoted(text: str) -> str:
     """``text`` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

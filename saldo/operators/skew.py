@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from saldo.functions.columns import among, listed, named
@@ -70,26 +70,33 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys()
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: float = math.inf) -> HotKeys:
     """The keys that would fill more than half of an average shuffle partition on their own.
 
     There can be at most twice as many of them as partitions. A frequent-items sketch finds them in one
-    pass over the key columns, without a shuffle of the rows.
+    pass over the key columns, without a shuffle of the rows. Where rows are costly, ``min_rows`` lowers
+    the size from which a key is worth splitting.
     """
+    return find_hot_keys_with(rows, keys, min_rows)[0]
+
+
+def find_hot_keys_with(
+    rows: DataFrame, keys: Sequence[str], min_rows: float = math.inf, **aggregates: str
+) -> tuple[HotKeys, Row]:
+    """Like ``find_hot_keys``, and further ``aggregates`` of all rows from the same pass."""
     spark = rows.sparkSession
     most = 2 * shuffle_partitions(spark)
     tracked = min(max(8 * most, 1000), 1_000_000)
     sketch = f"approx_top_k({_fingerprint(keys)}, {min(most, tracked)}, {tracked})"
-    summary = rows.agg(*named(rows="count(*)", frequent=sketch)).first()
+    summary = rows.agg(*named(rows="count(*)", frequent=sketch, **aggregates)).first()
     piece_rows = summary["rows"] / most
-    threshold = max(piece_rows, int(spark.conf.get(*HOT_KEY_ROWS)))
-    return HotKeys(
-        {
-            value: 2 ** math.ceil(math.log2(2 * count / piece_rows))
-            for value, count in summary["frequent"]
-            if count > threshold
-        }
-    )
+    threshold = max(piece_rows, min(min_rows, int(spark.conf.get(*HOT_KEY_ROWS))))
+    pieces = {
+        value: 2 ** math.ceil(math.log2(2 * count / piece_rows))
+        for value, count in summary["frequent"]
+        if count > threshold
+    }
+    return HotKeys(pieces), summary
 
 
 def salted_join(

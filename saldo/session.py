@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
 from typing import Any
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -30,6 +31,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PARTS_PER_PLAN = 12
+
 
 def build_session(app_name: str = "saldo") -> SparkSession:
     """The running session, or a new one. Its master and sizing come from ``spark-submit``."""
@@ -82,6 +85,17 @@ def checkpoint_counted(rows: DataFrame, where: str = "true") -> tuple[DataFrame,
     return saved, observation.get["rows"]
 
 
+def gathered(spark: SparkSession, parts: Iterable[DataFrame], ddl: str) -> DataFrame:
+    """The rows of any number of ``parts`` with the columns ``ddl``, without a plan that grows with their number."""
+    folder, stored, waiting = scratch_folder(spark), spark.createDataFrame([], ddl).limit(0), []
+    for part in parts:
+        waiting.append(part.toDF(*stored.columns))
+        if len(waiting) == _PARTS_PER_PLAN:
+            reduce(DataFrame.union, waiting).write.parquet(folder, "append")
+            stored, waiting = spark.read.schema(ddl).parquet(folder), []
+    return reduce(DataFrame.union, waiting, stored)
+
+
 @contextmanager
 def in_background(spark: SparkSession, *jobs: Callable[[], Any]) -> Iterator[list[Future]]:
     """Start independent jobs at once and give their futures. Leaving the block waits for all of them."""

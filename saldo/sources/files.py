@@ -40,6 +40,19 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def sizes_in(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size of the file at ``path``, or of each entry of that folder, by full path; nothing if it is missing."""
+    system, location = _locate(spark, path)
+    entries = system.listStatus(location) if system.exists(location) else ()
+    return {status.getPath().toString(): status.getLen() for status in entries}
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
 def first_line(spark: SparkSession, path: str) -> bytes:
     """The bytes of a file's first line, without reading the rest."""
     system, location = _locate(spark, path)
