@@ -8,7 +8,7 @@ from saldo.functions.columns import listed, named
 from saldo.functions.money import roubles
 from saldo.marts.legs import LegLookup
 from saldo.operators.skew import join_counted
-from saldo.session import checkpoint_counted
+from saldo.session import checkpoint, checkpoint_counted
 
 _DRAWS = 2**40
 _BUCKETS_PER_DRAW = 32
@@ -28,7 +28,7 @@ def monetary_unit_sample(
     """
     identity = ["oper_date", "debet_account_rk", "credit_account_rk", "debet_amount"]
     debits = postings.select(*identity)
-    members = (
+    members = checkpoint(
         LegLookup.prepare(debits)
         .with_account_and_rate(debits, accounts, rates, "debet_")
         .select(

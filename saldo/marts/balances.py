@@ -17,7 +17,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from saldo.functions.accounts import has_known_type, movement
-from saldo.functions.columns import named
+from saldo.functions.columns import each_between, named
 from saldo.functions.dates import date_array, date_literal
 from saldo.functions.money import or_zero
 from saldo.operators.ordered import SO_FAR, over
@@ -122,8 +122,5 @@ def daily_balances(spans: DataFrame) -> DataFrame:
 
 def balances_on(spans: DataFrame, days: Sequence[date]) -> DataFrame:
     """The balance mart's rows for a few chosen days."""
-    return (
-        spans.selectExpr("*", f"explode({date_array(days)}) AS on_date")
-        .where("on_date BETWEEN from_date AND to_date")
-        .select("on_date", "account_rk", "balance_out", "balance_out_rub")
-    )
+    on_date = each_between(date_array(days), "from_date", "to_date")
+    return spans.select(*named(on_date=on_date), "account_rk", "balance_out", "balance_out_rub")

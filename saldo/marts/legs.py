@@ -8,9 +8,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from saldo.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
+from saldo.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, find_hot_keys_with
 from saldo.operators.versions import ACCOUNT, EXCHANGE_RATE, distinct_days, join_in_force
-from saldo.session import together
 
 
 def legs(postings: DataFrame, *carried: str) -> DataFrame:
@@ -53,12 +52,8 @@ class LegLookup:
 
     @classmethod
     def prepare(cls, postings: DataFrame) -> LegLookup:
-        days, hot_accounts = together(
-            postings.sparkSession,
-            lambda: booking_days(postings),
-            lambda: busy_accounts(postings),
-        )
-        return cls(days, hot_accounts)
+        hot, summary = find_hot_keys_with(account_mentions(postings), ["account_rk"], days="collect_set(oper_date)")
+        return cls(sorted(summary["days"]), hot)
 
     def with_account(
         self, facts: DataFrame, accounts: DataFrame, key: str = "account_rk", how: str = "left", **attributes: str

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from saldo.functions.accounts import is_foreign, is_rouble, ledger_number
 from saldo.functions.columns import named
-from saldo.functions.dates import date_array, month_start
+from saldo.functions.dates import date_literal, month_start
 from saldo.functions.money import sum_or_zero
 from saldo.operators.versions import ACCOUNT, LEDGER_ACCOUNT, Dimension, overlapping
 from saldo.periods import Period
@@ -103,9 +103,12 @@ def unnumbered_accounts(accounts: DataFrame, period: Period) -> DataFrame:
 
 def _by_month(versions: DataFrame, dimension: Dimension, period: Period) -> DataFrame:
     """Repeat each version for every month of ``period`` that it overlaps."""
-    months = date_array(month.first for month in period.months())
+    first = f"greatest({dimension.start}, {date_literal(period.first)})"
+    last = f"least({dimension.last_day}, {date_literal(period.last)})"
+    later_months = f"12 * (year({last}) - year({first})) + month({last}) - month({first})"
     return (
         overlapping(versions, dimension, period)
-        .selectExpr("*", f"explode({months}) AS from_date")
-        .where(f"{dimension.start} <= last_day(from_date) AND {dimension.last_day} >= from_date")
+        .where(f"{later_months} >= 0")
+        .selectExpr("*", f"explode(sequence(0, {later_months})) AS months_on")
+        .selectExpr(*versions.columns, f"add_months({month_start(first)}, months_on) AS from_date")
     )

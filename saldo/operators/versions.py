@@ -14,7 +14,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from saldo.functions.columns import listed, named
+from saldo.functions.columns import each_between, listed, named
 from saldo.functions.dates import EPOCH, OPEN_END, date_literal
 from saldo.operators.ordered import EARLIER, over
 from saldo.operators.skew import NO_HOT_KEYS, HotKeys, broadcast_if_small, salted_join
@@ -159,11 +159,11 @@ def join_in_force(
     key = key or dimension.key
     width = dimension.block_days
     blocks = sorted({(each - EPOCH).days // width * width for each in days or [EPOCH]})
+    own_blocks = each_between(f"array({listed(blocks)})", f"unix_date(valid_from) - {width - 1}", "unix_date(valid_to)")
     spans = (
         in_force_spans(versions, dimension, Period.around(days), attributes)
         .withColumnRenamed(dimension.key, key)
-        .selectExpr("*", f"explode(array({listed(blocks)})) AS block")
-        .where(f"block BETWEEN unix_date(valid_from) - {width - 1} AND unix_date(valid_to)")
+        .selectExpr("*", f"{own_blocks} AS block")
     )
     if len(blocks) > _BLOCKS_WITHOUT_COUNT:
         spans = broadcast_if_small(spans, spans.count())

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from saldo.functions.accounts import ROUBLE_CODES, has_known_type, is_rouble, ledger_number
-from saldo.functions.columns import each_label, named
+from saldo.functions.columns import each_between, each_label, named
 from saldo.functions.dates import OPEN_END, date_array
 from saldo.functions.text import matches
 from saldo.operators.intervals import merge_intervals
@@ -97,11 +97,9 @@ def master_data_issues(accounts: DataFrame, currencies: DataFrame, chart: DataFr
 def snapshot_issues(snapshots: DataFrame, accounts: DataFrame) -> DataFrame:
     """Where a snapshot and the account versions in force on its day disagree, in either direction."""
     days = distinct_days(snapshots, "on_date")
-    open_accounts = (
-        in_force_spans(accounts, ACCOUNT, Period.around(days), {"account_currency_rk": "currency_rk"})
-        .selectExpr("*", "true AS is_open", f"explode({date_array(days)}) AS on_date")
-        .where("on_date BETWEEN valid_from AND valid_to")
-    )
+    spans = in_force_spans(accounts, ACCOUNT, Period.around(days), {"account_currency_rk": "currency_rk"})
+    on_date = each_between(date_array(days), "valid_from", "valid_to")
+    open_accounts = spans.select("*", *named(is_open="true", on_date=on_date))
     issues = each_label(
         no_account="is_open IS NULL",
         currency_mismatch="currency_rk <> account_currency_rk",

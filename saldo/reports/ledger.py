@@ -12,6 +12,7 @@ from saldo.operators.ordered import over
 from saldo.operators.versions import ACCOUNT, LEDGER_ACCOUNT, latest, overlapping
 from saldo.periods import Period
 from saldo.schema import REPORT_FIGURES
+from saldo.session import checkpoint
 
 
 def current_ledgers(accounts: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def top_accounts(turnover: DataFrame, accounts: DataFrame, places: int = 10) ->
     best few accounts from each task to the final ranking.
     """
     group = ["month_start", "ledger_account"]
-    monthly = (
+    monthly = checkpoint(
         turnover.groupBy(*named(month_start=month_start("on_date")), "account_rk")
         .agg(*named(turnover_rub=money("sum(debet_amount_rub + credit_amount_rub)")))
         .where("turnover_rub > 0")
