@@ -1,23 +1,28 @@
 """Which accounts the money of a suspect posting could have reached, and how early.
 
-Money moves on only through transfers dated on or after the day it arrived. Each step lets every task
-follow the transfers that it holds as far as they lead, not just one hop. Transfers that can no longer
-bring money anywhere earlier are then dropped for good, so the work shrinks quickly.
+Money moves on only through transfers dated on or after the day it arrived. The transfers from the suspect's date on
+are stored once, in the order of their payers. Each step joins them with just the accounts that the step before has
+reached, or reached earlier than was known.
+
+That gains one hop per step, which suits the bulk of a payment graph but not a long chain. So after 2, 4, 8, ...
+steps, the transfers that can still improve anything are cut by date into portions, and a task follows each portion as
+far as it leads.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from saldo.functions.columns import named
-from saldo.functions.dates import EPOCH
-from saldo.operators.skew import join_counted
+from saldo.operators.components import LINKS_AT_ONCE, in_portions
+from saldo.operators.skew import broadcast_if_small, find_hot_keys, join_counted, salted_join
 from saldo.periods import Period
-from saldo.session import checkpoint_counted
+from saldo.session import checkpoint, checkpoint_counted
 
 # Later than any day number.
 _NEVER = 2**31 - 1
@@ -40,42 +45,52 @@ def largest_transfer(postings: DataFrame, period: Period) -> DataFrame:
 
 def trace(postings: DataFrame, origins: DataFrame) -> DataFrame:
     """Every account that money at the ``origins`` could reach, with the earliest day, ``reached_on``."""
-    reached, size = checkpoint_counted(origins.groupBy("account_rk").agg(*named(day="unix_date(min(reached_on))")))
-    useful = transfers(postings).selectExpr(
-        "debet_account_rk AS payer", "credit_account_rk AS payee", "unix_date(oper_date) AS day"
-    ).distinct()
-    while True:
-        useful = useful.select("payer", "payee", "day")
-        for role in ("payee", "payer"):
-            since = reached.selectExpr(f"account_rk AS {role}", f"day AS {role}_since")
-            useful = join_counted(useful, since, size, [role]).where("(payee_since <= day) IS NOT TRUE")
-        # Keeping a day's transfers together lets one task follow a whole same-day chain.
-        useful, usable_now = checkpoint_counted(
-            useful.selectExpr("payer", "payee", "day", f"coalesce(payer_since, {_NEVER}) AS payer_since").hint(
-                "rebalance", "day"
-            ),
-            where="payer_since <= day",
+    starts = origins.groupBy("account_rk").agg(*named(day="unix_date(min(reached_on))", is_new="true"))
+    reached, new = checkpoint_counted(starts)
+    if new:
+        (first_day,) = reached.selectExpr("min(day)").first()
+        edges = transfers(postings.where(f"oper_date >= date_from_unix_date({first_day})")).selectExpr(
+            "debet_account_rk AS payer", "credit_account_rk AS payee", "unix_date(oper_date) AS day"
         )
-        if not usable_now:
-            return reached.selectExpr("account_rk", f"date_add(DATE'{EPOCH}', day) AS reached_on")
-        arrivals = useful.mapInArrow(_follow_locally(_NEVER), "account_rk bigint, day int")
-        reached, size = checkpoint_counted(reached.union(arrivals).groupBy("account_rk").agg(*named(day="min(day)")))
-
-
-def _follow_locally(never: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that finds the earliest arrivals that its own transfers allow."""
-
-    def follow(batches):
-        held = list(batches)
-        if not held:
-            return
-        table = pa.Table.from_batches(held).sort_by("payer")
-        payer, payee, day, payer_since = (column.to_numpy() for column in table.columns)
+        edges = checkpoint(edges.distinct().orderBy("payer", "day", "payee"))
+        hot_payers = find_hot_keys(edges, ["payer"])
+
+    steps = count(1)
+    while new:
+        step = next(steps)
+        if step > 2 and (step - 1).bit_count() == 1:
+            arrivals = _follow_chains(edges, reached)
+        else:
+            frontier = reached.where("is_new").selectExpr("account_rk AS payer", "day AS since")
+            frontier = broadcast_if_small(frontier, new)
+            onward = salted_join(edges, frontier, ["payer"], hot_payers, "inner", condition="day >= since")
+            arrivals = onward.select("payee", "day")
+        candidates = reached.selectExpr("account_rk", "day", "true AS known").union(arrivals.selectExpr("*", "false"))
+        earliest = named(day="min(day)", is_new="(min(day) FILTER (WHERE known) = min(day)) IS NOT TRUE")
+        reached, new = checkpoint_counted(candidates.groupBy("account_rk").agg(*earliest), "is_new")
+    return reached.selectExpr("account_rk", "date_from_unix_date(day) AS reached_on")
+
+
+def _follow_chains(edges: DataFrame, reached: DataFrame) -> DataFrame:
+    """The arrivals that tasks find within their portions of the transfers that are still of use."""
+    useful, size = edges, reached.count()
+    for role in ("payee", "payer"):
+        since = reached.selectExpr(f"account_rk AS {role}", f"day AS {role}_since")
+        useful = join_counted(useful, since, size, [role]).where("(payee_since <= day) IS NOT TRUE")
+    useful = useful.selectExpr("payer", "payee", "day", f"coalesce(payer_since, {_NEVER}) AS payer_since")
+    portions = useful.repartitionByRange(useful.count() // LINKS_AT_ONCE + 1, "day", "payer", "payee")
+    return portions.mapInArrow(_follow_locally, "account_rk bigint, day int")
+
+
+def _follow_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The earliest arrivals that each portion of a task's own transfers allows."""
+    for portion in in_portions(batches, 2 * LINKS_AT_ONCE):
+        payer, payee, day, payer_since = (column.to_numpy() for column in portion.sort_by("payer").columns)
         accounts, payee_at = np.unique(payee, return_inverse=True)
         first_out = np.searchsorted(payer, accounts, "left")
         out_count = np.searchsorted(payer, accounts, "right") - first_out
 
-        arrival = np.full(len(accounts), never, np.int32)
+        arrival = np.full(len(accounts), _NEVER, np.int32)
         usable = np.flatnonzero(payer_since <= day)
         while len(usable := usable[day[usable] < arrival[payee_at[usable]]]):
             np.minimum.at(arrival, payee_at[usable], day[usable])
@@ -83,7 +98,5 @@ def _follow_locally(never: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
             counts = out_count[improved]
             onward = np.repeat(first_out[improved] - (counts.cumsum() - counts), counts) + np.arange(counts.sum())
             usable = onward[day[onward] >= np.repeat(arrival[improved], counts)]
-        found = arrival < never
+        found = arrival < _NEVER
         yield pa.record_batch([accounts[found], arrival[found]], ["account_rk", "day"])
-
-    return follow

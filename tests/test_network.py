@@ -94,3 +94,15 @@ def test_a_long_same_day_chain_is_followed_to_its_end(spark):
     postings = frame(spark, POSTINGS, rows, partitions=8)
     reached = tracing.trace(postings, tracing.largest_transfer(postings, Period.parse("2018-01")))
     assert_same_rows(reached, [(key, jan(5)) for key in chain])
+
+
+def test_a_chain_scattered_over_many_tasks_ends_right_and_edges_are_stored_once(spark, as_if_huge, monkeypatch):
+    stored, checkpoint = [], tracing.checkpoint
+    monkeypatch.setattr(tracing, "checkpoint", lambda rows: stored.append(rows.count()) or checkpoint(rows))
+    monkeypatch.setattr(tracing, "LINKS_AT_ONCE", 2)
+    chain = random.Random(4).sample(range(100), 14)
+    rows = [posting(5, -1, chain[0], 99), *(posting(5, payer, payee, 1) for payer, payee in zip(chain, chain[1:]))]
+    postings = frame(spark, POSTINGS, [*rows, *(posting(4, key, 500, 1) for key in chain)])
+    reached = tracing.trace(postings, tracing.largest_transfer(postings, Period.parse("2018-01")))
+    assert_same_rows(reached, [(key, jan(5)) for key in chain])
+    assert stored == [len(rows)]
