@@ -1,4 +1,4 @@
-"""The marts of a period as lazy plans over the detail tables, for analyses that store nothing."""
+"""The marts of a period as plans over the detail tables, for analyses that fill no mart."""
 
 from __future__ import annotations
 
@@ -7,15 +7,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from saldo.marts.balances import balance_spans, balances_on
-from saldo.marts.opening import opening_balances
+from saldo.marts.seed import closing_balances
 from saldo.marts.trial_balance import trial_balances
 from saldo.marts.turnover import account_day_sums, attributable_legs, in_roubles
 from saldo.periods import Period
+from saldo.session import checkpoint
 from saldo.sources.warehouse import Warehouse
 
 
 class ComputedMarts:
-    """What closing ``period`` would store for each account, starting from the snapshot of the day before."""
+    """What closing ``period`` would store for each account."""
 
     def __init__(self, warehouse: Warehouse, period: Period) -> None:
         self.warehouse, self.period = warehouse, period
@@ -23,14 +24,14 @@ class ComputedMarts:
 
     @cached_property
     def opening(self) -> DataFrame:
-        return opening_balances(self.warehouse.snapshots, self.accounts, self.rates, self.period.day_before)
+        return closing_balances(self.warehouse, self.period.day_before)
 
     @cached_property
     def turnover(self) -> DataFrame:
-        """The turnover mart, less its rows without an account."""
+        """The turnover mart, less its rows without an account. The postings are read once, whoever uses it."""
         postings = self.warehouse.postings.where(self.period.covers("oper_date"))
         sums = account_day_sums(attributable_legs(postings))
-        return in_roubles(sums, self.accounts, self.rates, self.period.days())
+        return checkpoint(in_roubles(sums, self.accounts, self.rates, self.period.days()))
 
     def balance_spans(self, **attributes: str) -> DataFrame:
         return balance_spans(self.opening, self.turnover, self.accounts, self.period, **attributes)

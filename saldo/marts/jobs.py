@@ -6,29 +6,44 @@ short period. Each logs START and then FINISH or ERROR, and returns the number o
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, ExitStack
 from datetime import date, datetime
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
-from saldo.functions.dates import instant_literal
-from saldo.marts import balances, opening, trial_balance, turnover
+from saldo.functions.columns import among
+from saldo.functions.dates import date_literal, instant_literal
+from saldo.marts import balances, opening, seed, trial_balance, turnover
 from saldo.marts.legs import booking_days
 from saldo.marts.turnover import AccountMatch
 from saldo.operators.versions import ACCOUNT, EXCHANGE_RATE, overlaps_in
 from saldo.periods import Period
 from saldo.schema import BALANCES, REPORT, TURNOVER, TableSpec
-from saldo.session import in_background
+from saldo.session import in_background, together
 from saldo.sources.warehouse import Warehouse
 
 
 def fill_opening_balance(warehouse: Warehouse, day: date) -> int:
-    """Set ``day`` of the balance mart from that day's snapshot."""
+    """Set ``day`` of the balance mart from that day's snapshot. Without one, it refuses to empty a stored day."""
+    mart = warehouse.mart(BALANCES)
     with warehouse.log.step(BALANCES, f"opening balance {day}") as step:
+        if mart.filled([day]) and seed.latest_snapshot_day(warehouse, day) != day:
+            raise ValueError(f"there is no snapshot of {day} to replace the stored balances with")
         rows = opening.opening_balances(warehouse.snapshots, warehouse.accounts, warehouse.rates, day)
-        step.rows = warehouse.mart(BALANCES).replace(rows, [day])["rows"]
+        step.rows = mart.replace(rows, [day])["rows"]
+    return step.rows
+
+
+def seed_balances(warehouse: Warehouse, day: date, match: AccountMatch = AccountMatch.START_DATE) -> int:
+    """Make sure that the balance mart has ``day``, by the rule in ``seed``. A stored day is never replaced."""
+    mart = warehouse.mart(BALANCES)
+    if mart.filled([day]):
+        return 0
+    with warehouse.log.step(BALANCES, f"opening balance {day}") as step:
+        step.rows = mart.replace(seed.closing_balances(warehouse, day, match), [day])["rows"]
     return step.rows
 
 
@@ -37,18 +52,44 @@ def fill_turnover(
     period: Period,
     match: AccountMatch = AccountMatch.START_DATE,
     cut_off: datetime | None = None,
+    only: Sequence[date] | None = None,
 ) -> int:
-    """Fill the turnover mart for ``period``; with a ``cut_off``, from the postings received before it."""
+    """Fill the turnover mart for ``period``; with a ``cut_off``, from the postings received before it.
+
+    With ``only``, the other days of the period stay as they are.
+    """
     with warehouse.log.step(TURNOVER, f"turnover {period}") as step:
         postings, rates = warehouse.postings, warehouse.rates
+        days = [day for day in period.days() if only is None or day in only]
         if cut_off:
             postings = postings.where(f"NOT {received_late(cut_off)}")
+        if len(days) < period.length:
+            postings = postings.where(among("oper_date", map(date_literal, days)))
         with _checking(warehouse, TURNOVER, "overlapping_rates", partial(overlaps_in, rates, EXCHANGE_RATE, period)):
             rows = turnover.daily_turnover(postings, warehouse.accounts, rates, period, match)
-            step.rows = warehouse.mart(TURNOVER).replace(rows, period.days())["rows"]
+            step.rows = warehouse.mart(TURNOVER).replace(rows, days)["rows"]
     return step.rows
 
 
+def fill_missing_inputs(warehouse: Warehouse, period: Period) -> None:
+    """Add what the balances of ``period`` need and the marts lack: the day before, and days of turnover."""
+
+    def fill_missing_turnover() -> None:
+        if missing := sorted(set(period.days()) - warehouse.mart(TURNOVER).filled(period.days())):
+            fill_turnover(warehouse, Period.around(missing), only=missing)
+
+    together(warehouse.spark, partial(seed_balances, warehouse, period.day_before), fill_missing_turnover)
+
+
+def fill_missing_days(warehouse: Warehouse, period: Period) -> None:
+    """Complete both daily marts for ``period`` and the day before it. Days that they have stay as they are."""
+    fill_missing_inputs(warehouse, period)
+    stored = warehouse.mart(BALANCES).filled(period.days())
+    for is_stored, days in groupby(period.days(), stored.__contains__):
+        if not is_stored:
+            fill_balances(warehouse, Period.around(list(days)))
+
+
 def rebuild_converted_turnover(warehouse: Warehouse) -> int:
     """Refill the whole turnover mart, converting foreign accounts on every day."""
     with warehouse.log.step(TURNOVER, "turnover of all days") as step:

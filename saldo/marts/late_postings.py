@@ -7,26 +7,39 @@ can therefore be repeated, or stopped and restarted, without ever being applied
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from saldo.functions.columns import among
+from saldo.functions.columns import among, named, quoted
 from saldo.functions.dates import date_literal
+from saldo.functions.money import MONEY
 from saldo.marts.balances import by_day
 from saldo.marts.jobs import fill_balances, received_late, rolled_forward
 from saldo.marts.legs import booking_days, legs
 from saldo.marts.turnover import AccountMatch, in_roubles, mart_sums
 from saldo.periods import Period
-from saldo.schema import BALANCES, TURNOVER
+from saldo.schema import BALANCES, TURNOVER, TableSpec
 from saldo.session import checkpoint
 from saldo.sources.warehouse import Warehouse
 
+_VALUES = [f"{age}_{name}" for name in BALANCES.value_columns for age in ("old", "new")]
+_DIFFERS = "NOT (old_balance_out <=> new_balance_out AND old_balance_out_rub <=> new_balance_out_rub)"
+
+# One partition per period and cut-off.
+RESTATEMENTS = TableSpec(
+    "dm",
+    "dm_balance_restatement_f",
+    {"on_date": "date", "account_rk": "bigint", **dict.fromkeys(_VALUES, MONEY), "restatement": "string"},
+    partition="restatement",
+)
+
 
 class LateTurnover(NamedTuple):
-    """The ``days`` that had late postings, and the mart ``rows`` that these touched."""
+    """The ``days`` that had postings received from ``cut_off`` on, and the mart ``rows`` that these touched."""
 
+    cut_off: datetime
     days: Sequence[date]
     rows: DataFrame
 
@@ -49,14 +62,15 @@ def merge_late_turnover(
     touched = rebuilt.where("late_legs > 0 AND account_rk IS NOT NULL").selectExpr(
         *TURNOVER.columns, "late_legs", "IF(late_legs = legs, 'inserted', 'updated') AS change"
     )
-    return LateTurnover(days, touched)
+    return LateTurnover(cut_off, days, touched)
 
 
 def restate_balances(warehouse: Warehouse, period: Period, late: LateTurnover) -> DataFrame:
     """Correct the stored balances from the first day of ``late`` to the end of ``period``.
 
-    Returns the account-days that changed, with old and new values. They are stored as
-    ``dm_balance_restatement_f`` before the mart is touched, since the old values are then gone.
+    Returns the account-days that changed, with old and new values. They are stored in ``RESTATEMENTS`` before
+    the mart is touched, since the old values are then gone. Restating the same period from the same cut-off again
+    keeps that list, and adds to it only what further postings have changed.
     """
     restated = Period(min(late.days, default=period.last), period.last)
     spans = checkpoint(
@@ -71,10 +85,22 @@ def restate_balances(warehouse: Warehouse, period: Period, late: LateTurnover) -
     changes = (
         of_touched(warehouse.mart(BALANCES).read(restated.days()), "old")
         .join(by_day(of_touched(spans, "new")).hint("merge"), list(BALANCES.keys))
-        .where("NOT (old_balance_out <=> new_balance_out AND old_balance_out_rub <=> new_balance_out_rub)")
-        .select(*BALANCES.keys, "old_balance_out", "new_balance_out", "old_balance_out_rub", "new_balance_out_rub")
+        .where(_DIFFERS)
     )
-    stored_changes = warehouse.publish("dm_balance_restatement_f", changes)
+    label = f"{period}_from_{late.cut_off.astimezone(timezone.utc):%Y%m%dT%H%M%S%fZ}"
+    stored_changes = _add_to_restatement(warehouse, label, changes)
     if late.days:
         fill_balances(warehouse, restated, spans)
     return stored_changes
+
+
+def _add_to_restatement(warehouse: Warehouse, label: str, changes: DataFrame) -> DataFrame:
+    """Store each account-day with the first old and the last new values that the restatement has seen."""
+    table, own = warehouse.table(RESTATEMENTS), f"restatement = {quoted(label)}"
+    columns = [*BALANCES.keys, *_VALUES]
+    if table.newest_version():
+        turns = table.read().where(own).selectExpr(*columns, "0 AS turn").union(changes.selectExpr(*columns, "1"))
+        kept = {name: f"{'min_by' if name.startswith('old') else 'max_by'}({name}, turn)" for name in _VALUES}
+        changes = turns.groupBy(*BALANCES.keys).agg(*named(**kept))
+    table.stage(changes.select(*columns, *named(restatement=quoted(label))), whole=False).commit()
+    return table.read().where(own).where(_DIFFERS).select(*columns)

@@ -1,4 +1,7 @@
-"""The mart jobs as queries: each runs in a scratch warehouse over ``data_dir`` and returns what it stored."""
+"""The mart jobs as queries: each runs in a scratch warehouse over ``data_dir`` and returns what it stored.
+
+Those that build on other marts read the days that ``data_dir`` has stored, and compute the days that it lacks.
+"""
 
 from __future__ import annotations
 
@@ -47,20 +50,24 @@ def turnover_valid_on(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_balance(spark: SparkSession, data_dir: str, *, day: date = MONTH.first) -> DataFrame:
-    """Roll every valid account's balance forward by one day from the snapshot of the day before."""
+    """Roll every valid account's balance forward by one day."""
     return balance_backfill(spark, data_dir, period=Period.day(day))
 
 
 def balance_backfill(spark: SparkSession, data_dir: str, *, period: Period = MONTH) -> DataFrame:
-    """Fill the balance mart for every day of a period, from the snapshot of the day before."""
-    return _with_daily_marts(spark, data_dir, period).mart(BALANCES).read(period.days())
+    """Fill the balance mart for every day of a period, from the stored day before and the stored turnover."""
+    warehouse = Warehouse.scratch(spark, data_dir, shares_marts=True)
+    jobs.fill_missing_inputs(warehouse, period)
+    jobs.fill_balances(warehouse, period)
+    return warehouse.mart(BALANCES).read(period.days())
 
 
 def trial_balance(spark: SparkSession, data_dir: str, *, report_date: date = MONTH.day_after) -> DataFrame:
-    """Fill the daily marts for the month before the report date and draw up its trial balance."""
-    warehouse = _with_daily_marts(spark, data_dir, Period.month_before(report_date))
+    """Draw up the trial balance of the month before the report date from the stored daily marts."""
+    warehouse, month = Warehouse.scratch(spark, data_dir, shares_marts=True), Period.month_before(report_date)
+    jobs.fill_missing_days(warehouse, month)
     jobs.fill_trial_balance(warehouse, report_date)
-    return warehouse.read(REPORT)
+    return warehouse.mart(REPORT).read([month.first])
 
 
 def late_posting_turnover_merge(
@@ -76,19 +83,12 @@ def late_posting_balance_restatement(
     spark: SparkSession, data_dir: str, *, period: Period = MONTH, cut_off: datetime = CUT_OFF
 ) -> DataFrame:
     """Fill the daily marts as of a cut-off, restate them for later postings and list changed balances."""
-    warehouse = _with_daily_marts(spark, data_dir, period, cut_off)
-    late = late_postings.merge_late_turnover(warehouse, period, cut_off)
-    return late_postings.restate_balances(warehouse, period, late)
-
-
-def _with_daily_marts(
-    spark: SparkSession, data_dir: str, period: Period, cut_off: datetime | None = None
-) -> Warehouse:
     warehouse = Warehouse.scratch(spark, data_dir)
     together(
         spark,
-        lambda: jobs.fill_opening_balance(warehouse, period.day_before),
+        lambda: jobs.seed_balances(warehouse, period.day_before),
         lambda: jobs.fill_turnover(warehouse, period, cut_off=cut_off),
     )
     jobs.fill_balances(warehouse, period)
-    return warehouse
+    late = late_postings.merge_late_turnover(warehouse, period, cut_off)
+    return late_postings.restate_balances(warehouse, period, late)

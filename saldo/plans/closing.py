@@ -3,62 +3,70 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from saldo.functions.columns import named
 from saldo.functions.money import TOTAL, sum_or_zero
 from saldo.marts import jobs
+from saldo.marts.seed import latest_snapshot_day
 from saldo.marts.turnover import AccountMatch
 from saldo.periods import Period
 from saldo.schema import BALANCES, REPORT, TURNOVER
-from saldo.session import together
 from saldo.sources import files
 from saldo.sources.tables import local_table
 from saldo.sources.warehouse import Warehouse
 
 
+class Stages:
+    """Runs the jobs of a run in order. Given a ``name`` for the run, a restart skips those that have finished."""
+
+    def __init__(self, warehouse: Warehouse, name: str | None) -> None:
+        self._warehouse, self._folder = warehouse, name and f"{warehouse.root}/runs/{name}"
+        self._finished = files.names_in(warehouse.spark, self._folder) if name else []
+
+    def run(self, job: Callable[..., int], *arguments: object, **options: object) -> None:
+        if job.__name__ not in self._finished:
+            rows = job(self._warehouse, *arguments, **options)
+            if self._folder:
+                files.create_text(self._warehouse.spark, self._folder, job.__name__, f"{rows} rows\n")
+
+
 def close_months(
     warehouse: Warehouse,
     period: Period,
     *,
-    from_snapshot: bool = True,
+    from_snapshot: bool = False,
     match: AccountMatch = AccountMatch.START_DATE,
     run_id: str | None = None,
 ) -> None:
     """Fill the daily marts for the whole months of ``period`` and draw up each month's report.
 
-    The balances start from the snapshot of the day before or, without ``from_snapshot``, from what an
-    earlier close left in the mart. A failed stage stops the later ones. Every stage replaces its own
+    The balances carry on from the day before, as ``marts.seed`` finds it. With ``from_snapshot``, a snapshot of that
+    day replaces what is stored, if there is one. A failed stage stops the later ones. Every stage replaces its own
     days, so a stopped close is simply run again; given the same ``run_id``, it skips the finished stages.
     """
     months = period.months()
     if period != Period(months[0].first, months[-1].last):
         raise ValueError(f"{period} is not a range of whole months")
 
-    progress = f"{warehouse.root}/runs/{run_id}/{period}"
-    finished = files.names_in(warehouse.spark, progress) if run_id else []
-
-    def run(job: Callable[..., int], *arguments: object) -> None:
-        if job.__name__ not in finished:
-            rows = job(warehouse, *arguments)
-            if run_id:
-                files.create_text(warehouse.spark, progress, job.__name__, f"{rows} rows\n")
-
-    # The opening balance and the turnover do not depend on each other.
-    opening = [partial(run, jobs.fill_opening_balance, period.day_before)] if from_snapshot else []
-    together(warehouse.spark, *opening, partial(run, jobs.fill_turnover, period, match))
-    run(jobs.fill_balances, period)
-    run(jobs.fill_trial_balances, period)
+    stages = Stages(warehouse, run_id and f"{run_id}/{period}")
+    if from_snapshot and latest_snapshot_day(warehouse, period.day_before) == period.day_before:
+        stages.run(jobs.fill_opening_balance, period.day_before)
+    else:
+        stages.run(jobs.seed_balances, period.day_before, match)
+    stages.run(jobs.fill_turnover, period, match)
+    stages.run(jobs.fill_balances, period)
+    stages.run(jobs.fill_trial_balances, period)
 
 
 def control_totals(warehouse: Warehouse, period: Period) -> DataFrame:
-    """Row count and control sum of every stored slice that closing ``period`` writes, empty ones too."""
+    """Row count and control sum of the stored days of ``period`` and its finished months, empty ones too."""
     slices = {
         BALANCES: ([period.day_before, *period.days()], "balance_out_rub"),
         TURNOVER: (period.days(), "debet_amount_rub"),
-        REPORT: ([month.first for month in period.months()], "balance_out_total"),
+        REPORT: ([month.first for month in period.months() if month.last <= period.last], "balance_out_total"),
     }
     expected = local_table(
         warehouse.spark,

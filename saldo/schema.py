@@ -119,8 +119,13 @@ CHART = TableSpec(
 # In the order in which a delivery is loaded.
 DETAIL_TABLES = (SNAPSHOTS, POSTINGS, CURRENCIES, ACCOUNTS, RATES, CHART)
 
-# Postings that came through the stream rather than in an extract, one partition per micro-batch.
-STREAMED_POSTINGS = TableSpec("ds", "ft_posting_streamed_f", {**POSTINGS.columns, "batch": "bigint"}, partition="batch")
+# Kept beside the ledger; no mart is filled from them. They are the source system's own month-end balances, the
+# journal of payments through settlement accounts, and the ledger accounts whose accounts are cleared item by item.
+REPORTED_BALANCES = replace(SNAPSHOTS, name="ft_reported_balance_f")
+CLEARING_POSTINGS = replace(POSTINGS, name="ft_clearing_posting_f")
+SETTLEMENT_LEDGERS = TableSpec(
+    "ds", "md_settlement_ledger_s", {"ledger_account": "int", "clearing_name": "string"}, keys=("ledger_account",)
+)
 
 TURNOVER = TableSpec(
     "dm",
@@ -133,6 +138,7 @@ TURNOVER = TableSpec(
         "debet_amount": MONEY,
         "debet_amount_rub": MONEY,
     },
+    keys=("on_date", "account_rk"),
     partition="on_date",
 )
 BALANCES = TableSpec(
@@ -210,7 +216,7 @@ EDITED_REPORT_LINES = TableSpec(
 
 def spec_named(name: str) -> TableSpec:
     """Find a table by its plain or layer-qualified name, in any case."""
-    for spec in (*DETAIL_TABLES, *MARTS, REPORT_COPY):
+    for spec in (*DETAIL_TABLES, REPORTED_BALANCES, CLEARING_POSTINGS, SETTLEMENT_LEDGERS, *MARTS, REPORT_COPY):
         if name.upper() in (spec.name.upper(), spec.log_name):
             return spec
     raise ValueError(f"unknown table {name!r}")

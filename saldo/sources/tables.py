@@ -1,13 +1,16 @@
 """The two ways in which a table is kept as Parquet. Both assume one writer per table at a time.
 
-Marts can always be recomputed, so they are plain partitioned folders, replaced a few days at a time.
+Marts can always be recomputed, so they are plain partitioned folders, replaced a few days at a time
+or, by streams, a few rows at a time.
 Loaded tables hold data that exists nowhere else, so they are never overwritten at all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import takewhile
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -15,12 +18,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from saldo.functions.columns import among, named
+from saldo.functions.columns import among, listed, named, quoted
 from saldo.schema import TableSpec
 from saldo.sources import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COMMITTED = "_COMMITTED"
+_CHANGED = "_changed-"
+
+# Once so many small writes have piled up, the partitions that they reached are written anew.
+COMPACT_AFTER = 32
 
 
 def local_table(spark: SparkSession, rows: Sequence[Sequence[Any]], ddl: str) -> DataFrame:
@@ -60,34 +67,60 @@ def _by_partition(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.hint("rebalance", spec.partition) if spec.partition else rows
 
 
-def _write(rows: DataFrame, spec: TableSpec, folder: str, mode: str, **metrics: str) -> dict[str, Any]:
-    """Write ``rows``, measuring their number (``rows``) and the given aggregates on the way."""
+def _write(
+    rows: DataFrame, spec: TableSpec, folder: str, mode: str, keep: str = "true", **metrics: str
+) -> dict[str, Any]:
+    """Write the ``rows`` to ``keep``, measuring the number of all (``rows``) and the given aggregates on the way."""
     observation = Observation()
-    measured = rows.observe(observation, *named(rows="count(*)", **metrics)).selectExpr(*spec.columns)
+    measured = rows.observe(observation, *named(rows="count(*)", **metrics)).where(keep).selectExpr(*spec.columns)
     measured.write.option("partitionOverwriteMode", "dynamic").parquet(folder, mode, spec.partition)
     return observation.get
 
 
 class PartitionedTable:
-    """A partitioned Parquet folder, changed through Spark's dynamic partition overwrite.
+    """A partitioned Parquet folder. A partition that it lacks is read from the table ``base``, if there is one.
 
-    Spark stages the new partitions and swaps them in only when the whole job has succeeded, so a failed
-    run leaves the table as it was.
+    Whole partitions are changed through Spark's dynamic overwrite, which swaps them in only when the job has
+    succeeded, so a failed run leaves the table as it was. Single rows are changed by appending them with a higher
+    ``revision``; a marker file tells readers of such a partition to keep the highest of each key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
-        self.spark, self.path, self.spec = spark, path, spec
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, base: PartitionedTable | None = None) -> None:
+        self.spark, self.path, self.spec, self.base = spark, path, spec, base
 
     def partitions(self, only: Iterable[object] | None = None) -> dict[str, str]:
-        """The folders of the stored partitions, or of those among ``only``, by partition name."""
+        """The folders of the table's own partitions, or of those among ``only``, by partition name."""
         stored = _partition_folders(self.spark, self.spec, self.path)
         if only is None:
             return stored
         return {name: stored[name] for name in map(_partition_name, only) if name in stored}
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The whole table, or the given partitions without listing the files of the others."""
-        return _read(self.spark, self.spec, self.path, list(self.partitions(partitions).values()))
+    def partition_names(self) -> set[str]:
+        """The partitions that can be read, empty ones included."""
+        return self.partitions().keys() | (self.base.partition_names() if self.base else set())
+
+    def filled(self, partitions: Iterable[object]) -> set:
+        """The values of those of the ``partitions`` that have rows."""
+        stored = self.partition_names() & set(map(_partition_name, partitions))
+        values = self.read(stored).select(self.spec.partition).distinct().collect() if stored else ()
+        return {value for (value,) in values}
+
+    def read(self, partitions: Iterable[object] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The whole table, or the given partitions alone; with ``keys``, only the rows that match one of those."""
+        wanted = self.partition_names() if partitions is None else set(map(_partition_name, partitions))
+        own = self.partitions(sorted(wanted))
+        changed = self._revisions(own)
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+
+        parts = [narrowed(_read(self.spark, self.spec, self.path, [own[name] for name in own if name not in changed]))]
+        if changed:
+            reader = self.spark.read.schema(f"{self.spec.ddl}, revision int, removed boolean")
+            parts.append(self._latest(narrowed(reader.option("basePath", self.path).parquet(*map(own.get, changed)))))
+        if self.base and (inherited := wanted & self.base.partition_names() - own.keys()):
+            parts.append(self.base.read(inherited, keys))
+        return reduce(DataFrame.unionByName, parts)
 
     def replace(self, rows: DataFrame, partitions: Sequence[object] | None = None, **metrics: str) -> dict[str, Any]:
         """Make ``rows`` the content of the given partitions (default: of the table).
@@ -95,14 +128,43 @@ class PartitionedTable:
         Dynamic overwrite alone would keep a partition that gets no new rows; it is emptied here. Returns
         the number of rows as ``rows``, and the given aggregates.
         """
-        if before := self.partitions(partitions):
+        before = self.partition_names()
+        if partitions is not None:
+            before &= set(map(_partition_name, partitions))
+        if before:
             metrics["filled"] = f"collect_set({_partition_of_row(self.spec)})"
         arranged = rows if partitions and len(partitions) == 1 else _by_partition(rows, self.spec)
         written = _write(arranged, self.spec, self.path, "overwrite", **metrics)
-        for name in before.keys() - set(written.get("filled", ())):
+        for name in before - set(written.get("filled", ())):
             self.put(empty_table(self.spark, self.spec), name)
         return written
 
+    def upsert(self, changes: DataFrame) -> None:
+        """Set the rows with the keys of ``changes``, or drop those marked ``removed``. No other row is written.
+
+        A key that is both set and removed is set. Applying the same changes again does no harm. They are read
+        twice, so they should be stored.
+        """
+        partition = _partition_of_row(self.spec)
+        existing = self.partitions(name for (name,) in changes.selectExpr(partition).distinct().collect())
+        earlier = self._revisions(existing)
+        revision = 1 + max(map(max, earlier.values()), default=0)
+        for folder in existing.values():
+            files.create_text(self.spark, folder, f"{_CHANGED}{revision}", "")
+
+        is_change = among(partition, map(quoted, existing))
+        removed = "removed" if "removed" in changes.columns else "false"
+        rows = changes.where(f"{is_change} OR NOT {removed}").select(
+            *self.spec.columns, *named(revision=f"IF({is_change}, {revision}, NULL)", removed=removed)
+        )
+        _by_partition(rows, self.spec).write.parquet(self.path, "append", self.spec.partition)
+        self.compact(name for name in existing if len(earlier.get(name, ())) + 1 >= COMPACT_AFTER)
+
+    def compact(self, partitions: Iterable[object] | None = None) -> None:
+        """Fold the changed rows into their partitions, after which any Parquet reader sees one row per key."""
+        if changed := list(self._revisions(self.partitions(partitions))):
+            self.replace(self.read(changed), changed)
+
     def put(self, rows: DataFrame, partition: object) -> None:
         """Write ``rows``, which lack the partition column, as one partition, without shuffling them."""
         columns = [name for name in self.spec.columns if name != self.spec.partition]
@@ -112,6 +174,25 @@ class PartitionedTable:
     def clear(self) -> None:
         self.replace(empty_table(self.spark, self.spec))
 
+    def _revisions(self, names: Collection[str]) -> dict[str, list[int]]:
+        """For those of the partitions that have changed rows, their revisions."""
+        found = defaultdict(list)
+        pattern = f"{self.path}/{self.spec.partition}={{{','.join(names)}}}/{_CHANGED}*"
+        for marker in files.matching(self.spark, pattern) if names else ():
+            folder, _, revision = marker.rpartition(f"/{_CHANGED}")
+            found[folder.rpartition("=")[2]].append(int(revision))
+        return dict(found)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        key = listed(dict.fromkeys([self.spec.partition, *self.spec.keys]))
+        age = f"rank() OVER (PARTITION BY {key} ORDER BY revision DESC NULLS LAST, removed)"
+        return rows.selectExpr("*", f"{age} AS age").where("age = 1 AND removed IS NOT TRUE").select(*self.spec.columns)
+
+
+def _extent(version: str) -> str:
+    """What a version's folder holds: the ``whole`` table, ``partial`` or ``merged`` partitions, ``appended`` rows."""
+    return version.rpartition("=")[2].split("-")[1]
+
 
 class StagedVersion(NamedTuple):
     """A written version that takes effect on ``commit()``, and the aggregates measured while writing it."""
@@ -133,26 +214,38 @@ class VersionedTable:
         self.spark, self.path, self.spec, self._initial = spark, path, spec, initial
 
     def read(self) -> DataFrame:
-        """The newest whole version, overlaid with the partitions that were rewritten after it."""
-        rewritten: dict[str, str] = {}
-        for folder in self._committed_newest_first():
-            if folder.endswith("-whole"):
-                rows = _read(self.spark, self.spec, folder, [folder])
-                break
-            rewritten = _partition_folders(self.spark, self.spec, folder) | rewritten
-        else:
-            rows = self._initial()
-        if not rewritten:
-            return rows
-        outdated = among(_partition_of_row(self.spec), (f"'{name}'" for name in rewritten))
-        newer = _read(self.spark, self.spec, self.path, list(rewritten.values()))
-        return rows.where(f"NOT {outdated}").unionByName(newer)
-
-    def stage(self, rows: DataFrame, whole: bool = True, **metrics: str) -> StagedVersion:
-        """Write the next version: the ``whole`` table, or else only the partitions that ``rows`` reach."""
-        folder = self._next_version("whole" if whole else "partial")
-        written = _write(_by_partition(rows, self.spec), self.spec, folder, "errorifexists", **metrics)
-        return StagedVersion(partial(files.create_text, self.spark, folder, _COMMITTED, ""), written)
+        """The newest whole version, with the partitions that were rewritten and the rows appended after it."""
+        whole, newer = self._live_versions()
+        rewritten, folders = set(), []
+        for version in newer:
+            partitions = _partition_folders(self.spark, self.spec, version)
+            folders += [folder for name, folder in partitions.items() if name not in rewritten]
+            if _extent(version) != "appended":
+                rewritten |= partitions.keys()
+        rows = _read(self.spark, self.spec, whole, [whole]) if whole else self._initial()
+        if rewritten:
+            rows = rows.where(f"NOT {among(_partition_of_row(self.spec), map(quoted, sorted(rewritten)))}")
+        return rows.unionByName(_read(self.spark, self.spec, self.path, folders)) if folders else rows
+
+    def stage(self, rows: DataFrame, whole: bool = True, keep: str = "true", **metrics: str) -> StagedVersion:
+        """Write the next version: the ``whole`` table, or else only the partitions that the rows to ``keep`` reach."""
+        return self._stage(rows, "whole" if whole else "partial", keep, **metrics)
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add ``rows`` to a partitioned table, unless that was done under this ``label`` before."""
+        extent = f"appended-{label}"
+        if any(self._is_committed(folder) for folder in self._versions() if folder.endswith(extent)):
+            return
+        self._stage(rows, extent).commit()
+        piled_up = [version for version in self._live_versions()[1] if _extent(version) == "appended"]
+        if len(piled_up) >= COMPACT_AFTER:
+            reached = {name for version in piled_up for name in _partition_folders(self.spark, self.spec, version)}
+            self._stage(self.read().where(among(_partition_of_row(self.spec), map(quoted, reached))), "merged").commit()
+
+    def appended(self) -> DataFrame:
+        """The rows appended since the table was last replaced."""
+        since = takewhile(lambda version: _extent(version) != "whole", self._committed_newest_first())
+        return _read(self.spark, self.spec, self.path, [version for version in since if _extent(version) == "appended"])
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, and count them."""
@@ -166,8 +259,29 @@ class VersionedTable:
     def newest_version(self) -> str | None:
         return next(self._committed_newest_first(), None)
 
+    def _stage(self, rows: DataFrame, extent: str, keep: str = "true", **metrics: str) -> StagedVersion:
+        folder = self._next_version(extent)
+        written = _write(_by_partition(rows, self.spec), self.spec, folder, "errorifexists", keep, **metrics)
+        return StagedVersion(partial(files.create_text, self.spark, folder, _COMMITTED, ""), written)
+
+    def _live_versions(self) -> tuple[str | None, list[str]]:
+        """The newest whole version, and those after it, newest first, but for appended ones that have been merged."""
+        newer, merged = [], False
+        for version in reversed(self._versions()):
+            extent = _extent(version)
+            if (merged and extent == "appended") or not self._is_committed(version):
+                continue
+            if extent == "whole":
+                return version, newer
+            newer.append(version)
+            merged |= extent == "merged"
+        return None, newer
+
+    def _is_committed(self, version: str) -> bool:
+        return files.exists(self.spark, f"{version}/{_COMMITTED}")
+
     def _committed_newest_first(self) -> Iterator[str]:
-        return (folder for folder in reversed(self._versions()) if files.exists(self.spark, f"{folder}/{_COMMITTED}"))
+        return filter(self._is_committed, reversed(self._versions()))
 
     def _versions(self) -> list[str]:
         names = files.names_in(self.spark, self.path)

@@ -23,20 +23,27 @@ class Warehouse:
 
     A table that has not been written yet starts from ``<root>/<name>.parquet`` if that exists, so data
     exported from elsewhere is used where it lies. Failing that it starts from the ``base`` warehouse,
-    which is only ever read, or else empty. Marts always start empty.
+    which is only ever read, or else empty. Marts start empty, unless the warehouse ``shares_marts``: then they
+    read as the base's in every partition that they have not written themselves.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: Warehouse | None = None) -> None:
-        self.spark, self.root, self.base = spark, str(root).rstrip("/"), base
+    def __init__(
+        self, spark: SparkSession, root: str, base: Warehouse | None = None, shares_marts: bool = False
+    ) -> None:
+        self.spark, self.root, self.base, self.shares_marts = spark, str(root).rstrip("/"), base, shares_marts
         events = schema.AUDIT_EVENTS
         self.log = AuditLog(spark, self.path(events), partial(self._initial, events))
 
     @classmethod
-    def scratch(cls, spark: SparkSession, data_dir: str) -> Warehouse:
+    def scratch(cls, spark: SparkSession, data_dir: str, shares_marts: bool = False) -> Warehouse:
         """A new warehouse in the shared scratch folder that starts from the tables in ``data_dir``."""
         if not files.exists(spark, str(data_dir)):
             raise FileNotFoundError(data_dir)
-        return cls(spark, scratch_folder(spark), base=cls(spark, data_dir))
+        return cls(spark, scratch_folder(spark), cls(spark, data_dir), shares_marts)
+
+    def sharing_marts(self) -> Warehouse:
+        """The same warehouse, with the marts of its base showing through."""
+        return Warehouse(self.spark, self.root, self.base, shares_marts=True)
 
     def path(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.layer}/{spec.name}"
@@ -47,7 +54,8 @@ class Warehouse:
 
     def mart(self, spec: TableSpec) -> PartitionedTable:
         """A computed table, which is replaced partition by partition."""
-        return PartitionedTable(self.spark, self.path(spec), spec)
+        base = self.base.mart(spec) if self.base and self.shares_marts else None
+        return PartitionedTable(self.spark, self.path(spec), spec, base)
 
     def read(self, spec: TableSpec) -> DataFrame:
         return (self.log if spec is schema.AUDIT_EVENTS else self._stored(spec)).read()
@@ -88,14 +96,8 @@ class Warehouse:
 
     @property
     def postings(self) -> DataFrame:
-        """The last loaded extract, and whatever the ingest stream has appended."""
-        rows, source = self.read(schema.POSTINGS), self
-        while source:
-            streamed = source.mart(schema.STREAMED_POSTINGS)
-            if streamed.partitions():
-                rows = rows.unionByName(streamed.read().drop("batch"))
-            source = source.base
-        return rows
+        """The last loaded extract, and whatever the ingest stream has appended since."""
+        return self.read(schema.POSTINGS)
 
     @property
     def snapshots(self) -> DataFrame:

@@ -2,5 +2,5 @@
 
 A ledger may never drop a row for being late, so no job uses a watermark. Nor does any keep state in
 Spark's state store, which would then grow forever. Each micro-batch is merged into stored tables
-instead, touching only the partitions that it concerns, in a way that is safe to repeat after a stop.
+instead, writing only the rows that it changes, in a way that is safe to repeat after a stop.
 """

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from saldo.functions.columns import named
-from saldo.functions.dates import MICROS_PER_MINUTE, date_literal, time_slot, utc_date
+from saldo.functions.dates import MICROS_PER_MINUTE, time_slot, utc_date
 from saldo.functions.money import MONEY, sum_or_zero
 from saldo.monitoring.runs import JOB, START, job_events
 from saldo.operators.intervals import merge_intervals
 from saldo.operators.skew import find_hot_keys, salted_join
+from saldo.operators.versions import distinct_days
 from saldo.schema import TableSpec
 from saldo.session import together
 from saldo.sources.warehouse import Warehouse
-from saldo.streaming.batches import Batch, start
+from saldo.streaming.batches import Batch, differences, start, touched
 
 _RUN_COLUMNS = {
     "account_rk": "bigint",
@@ -23,17 +26,34 @@ _RUN_COLUMNS = {
     "postings": "bigint",
     "debet_amount": MONEY,
 }
-DEBIT_RUNS = TableSpec("state", "debit_runs", {**_RUN_COLUMNS, "end_date": "date"}, partition="end_date")
-DEBIT_BURSTS = TableSpec("alerts", "debit_bursts", _RUN_COLUMNS)
+# A run lies under the day on which it ends. The few that reach over three or more days lie under null, so a debit
+# finds every run that it can touch there or within a day or two of its own.
+_END_DATE = f"IF(datediff({utc_date('ended_at')}, {utc_date('started_at')}) <= 1, {utc_date('ended_at')}, NULL)"
+DEBIT_RUNS, DEBIT_BURSTS = (
+    TableSpec(layer, name, {**_RUN_COLUMNS, "end_date": "date"}, ("account_rk", "started_at"), "end_date")
+    for layer, name in (("state", "debit_runs"), ("alerts", "debit_bursts"))
+)
 
 _JOB_COLUMNS = dict.fromkeys(JOB, "string")
 JOB_ENDINGS = TableSpec(
     "state",
     "job_endings",
-    {**_JOB_COLUMNS, "slot": "bigint", "first_at": "timestamp", "last_at": "timestamp", "batch": "bigint"},
-    partition="batch",
+    {**_JOB_COLUMNS, "slot": "bigint", "first_at": "timestamp", "last_at": "timestamp", "event_date": "date"},
+    keys=(*JOB, "slot", "event_date"),
+    partition="event_date",
+)
+STALLED_RUNS = TableSpec(
+    "alerts",
+    "stalled_runs",
+    {**_JOB_COLUMNS, "started_at": "timestamp", "event_date": "date"},
+    keys=(*JOB, "started_at"),
+    partition="event_date",
 )
-STALLED_RUNS = TableSpec("alerts", "stalled_runs", {**_JOB_COLUMNS, "started_at": "timestamp"})
+
+
+def read_alerts(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    """The current ``DEBIT_BURSTS`` or ``STALLED_RUNS``."""
+    return warehouse.mart(spec).read().drop(spec.partition)
 
 
 def detect_debit_bursts(
@@ -43,35 +63,37 @@ def detect_debit_bursts(
 
     Shorter runs are remembered too, since a late posting can extend one or join two. Debits within one
     slot as long as the gap always share a run, so a batch is first reduced to slots, and the busiest
-    account is as cheap to merge as any other. Runs that ended on earlier days are not touched.
+    account is as cheap to merge as any other. Only the runs that a batch changes are written.
     """
-    runs, bursts = warehouse.mart(DEBIT_RUNS), warehouse.table(DEBIT_BURSTS)
+    runs, bursts = warehouse.mart(DEBIT_RUNS), warehouse.mart(DEBIT_BURSTS)
     gap = f"INTERVAL {gap_minutes} MINUTES"
     amount = sum_or_zero("debet_amount")
 
-    def apply(batch: Batch) -> None:
-        (earliest,) = batch.rows.agg(*named(day=utc_date(f"min(received_at) - {gap}"))).first()
-        if earliest is None:
-            return
-        reachable = [day for day in runs.partitions() if day >= str(earliest)]
-
-        def merged() -> DataFrame:
-            slot = time_slot("received_at", gap_minutes * MICROS_PER_MINUTE)
-            slots = batch.rows.groupBy("account_rk", *named(slot=slot)).agg(
-                *named(started_at="min(received_at)", ended_at="max(received_at)"),
-                *named(postings="count(*)", debet_amount=amount),
-            )
-            known = runs.read(reachable).unionByName(slots, allowMissingColumns=True)
-            return merge_intervals(
-                known, ["account_rk"], "started_at", "ended_at", gap, postings="sum(postings)", debet_amount=amount
-            ).selectExpr("*", f"{utc_date('ended_at')} AS end_date")
-
-        settled = batch.settle(DEBIT_RUNS, merged)
-        older = bursts.read().where(f"{utc_date('ended_at')} < {date_literal(earliest)}")
-        newer = settled.where(f"postings >= {min_postings}").drop("end_date")
-        together(
-            warehouse.spark, lambda: runs.replace(settled, reachable), lambda: bursts.replace(older.unionByName(newer))
+    def changed_runs(debits: DataFrame) -> DataFrame:
+        slot = time_slot("received_at", gap_minutes * MICROS_PER_MINUTE)
+        slots = debits.groupBy("account_rk", *named(slot=slot)).agg(
+            *named(started_at="min(received_at)", ended_at="max(received_at)"),
+            *named(postings="count(*)", debet_amount=amount),
+        )
+        days, accounts = together(
+            warehouse.spark, lambda: _days_near(debits, "received_at", gap), lambda: touched(debits, "account_rk")
         )
+        known = runs.read([None, *days, *(day + timedelta(days=1) for day in days)], accounts)
+        merged = merge_intervals(
+            known.unionByName(slots, allowMissingColumns=True),
+            ["account_rk"],
+            "started_at",
+            "ended_at",
+            gap,
+            postings="sum(postings)",
+            debet_amount=amount,
+        )
+        return differences(known, merged.selectExpr("*", f"{_END_DATE} AS end_date"))
+
+    def apply(batch: Batch) -> None:
+        changes = batch.settle(DEBIT_RUNS, lambda: changed_runs(batch.rows))
+        alerts = changes.where(f"postings >= {min_postings}")
+        together(warehouse.spark, lambda: runs.upsert(changes), lambda: bursts.upsert(alerts))
 
     debits = postings.where("debet_account_rk IS NOT NULL AND received_at IS NOT NULL").selectExpr(
         "debet_account_rk AS account_rk", "received_at", "debet_amount"
@@ -88,35 +110,43 @@ def detect_stalled_runs(
     cut into slots as long as the patience, a start is answered only by the last ending of its own slot or
     the first of the next, so nothing else of the endings is kept.
     """
-    endings, stalled = warehouse.mart(JOB_ENDINGS), warehouse.table(STALLED_RUNS)
+    endings, stalled = warehouse.mart(JOB_ENDINGS), warehouse.mart(STALLED_RUNS)
     patience = f"INTERVAL {patience_minutes} MINUTES"
     job_slot = [*JOB, "slot"]
 
     def slot_of(instant: str) -> str:
         return f"{time_slot(instant, patience_minutes * MICROS_PER_MINUTE)} AS slot"
 
-    def apply(batch: Batch) -> None:
-        events = batch.rows.selectExpr("*", slot_of("at"))
-        ended = events.where(f"phase <> {START}")
-        new_endings = ended.groupBy(*job_slot).agg(*named(first_at="min(at)", last_at="max(at)"))
-        new_starts = events.where(f"phase = {START}").selectExpr(*JOB, "at AS started_at")
-        starts = stalled.read().unionByName(new_starts).selectExpr("*", slot_of("started_at"))
-        _, (first, last), hot = together(
-            warehouse.spark,
-            lambda: endings.put(new_endings, batch.number),
-            lambda: events.agg(*named(first="min(slot)", last="max(slot)")).first(),
-            lambda: find_hot_keys(starts, job_slot),
-        )
-        if first is None:
-            return
+    def changed_endings(events: DataFrame, known: DataFrame) -> DataFrame:
+        ended = events.where(f"phase <> {START}").selectExpr("*", slot_of("at"), "at AS first_at", "at AS last_at")
+        both = known.unionByName(ended.select(*known.columns)).groupBy(*JOB_ENDINGS.keys)
+        return differences(known, both.agg(*named(first_at="min(first_at)", last_at="max(last_at)")))
+
+    def changed_alerts(events: DataFrame, known: DataFrame, ended: DataFrame) -> DataFrame:
+        started = events.where(f"phase = {START}").selectExpr(*JOB, "at AS started_at", "event_date")
+        starts = known.unionByName(started).selectExpr("*", slot_of("started_at"))
         answers = (
-            endings.read()
-            .where(f"slot BETWEEN {first} AND {last + 1}")
-            .selectExpr(*JOB, "stack(2, slot, last_at, NULL, slot - 1, NULL, first_at) AS (slot, own, following)")
+            ended.selectExpr(*JOB, "stack(2, slot, last_at, NULL, slot - 1, NULL, first_at) AS (slot, own, following)")
             .groupBy(*job_slot)
             .agg(*named(own="max(own)", following="min(following)"))
         )
         answered = f"(own >= started_at OR following <= started_at + {patience})"
-        stalled.replace(salted_join(starts, answers, job_slot, hot, "left_anti", condition=answered).distinct())
+        hot = find_hot_keys(starts, job_slot)
+        return differences(known, salted_join(starts, answers, job_slot, hot, "left_anti", condition=answered))
+
+    def apply(batch: Batch) -> None:
+        events = batch.rows.selectExpr("*", f"{utc_date('at')} AS event_date")
+        nearby = together(warehouse.spark, lambda: _days_near(events, "at", patience), lambda: touched(events, *JOB))
+        endings.upsert(batch.settle(JOB_ENDINGS, lambda: changed_endings(events, endings.read(*nearby))))
+        stalled.upsert(
+            batch.settle(STALLED_RUNS, lambda: changed_alerts(events, stalled.read(*nearby), endings.read(*nearby)))
+        )
 
     return start(warehouse, "stalled-runs", job_events(log), apply, every)
+
+
+def _days_near(rows: DataFrame, instant: str, reach: str) -> list[date]:
+    """The UTC days that lie within the interval ``reach`` of any row's ``instant``."""
+    first, last = (f"unix_date({utc_date(f'{instant} {sign} {reach}')})" for sign in "-+")
+    numbers = rows.selectExpr(f"explode(sequence({first}, {last})) AS number")
+    return distinct_days(numbers.selectExpr("date_from_unix_date(number) AS day"), "day")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from saldo.functions.columns import named
+from saldo.operators.skew import broadcast_if_small
 from saldo.schema import TableSpec
+from saldo.session import checkpoint_counted
 from saldo.sources import files
 from saldo.sources.warehouse import Warehouse
 
@@ -31,18 +35,38 @@ class Batch:
     number: int
     folder: str
 
+    @property
+    def label(self) -> str:
+        """Names this batch among those of all streams, also of ones that were begun anew in the same folder."""
+        stream = json.loads(files.first_line(self.rows.sparkSession, f"{self.folder}/metadata"))["id"]
+        return f"{stream}-{self.number}"
+
     def settle(self, spec: TableSpec, compute: Callable[[], DataFrame]) -> DataFrame:
-        """The rows that ``compute`` gave the first time this batch was run.
+        """The changes to a table that ``compute`` gave the first time this batch was run.
 
-        New table contents that depend on the old ones are put aside here before the table is changed. A
-        repeated batch then writes the same rows again instead of adding itself a second time.
+        New rows that depend on the old ones are put aside here before the table is changed. A repeated batch then
+        writes the same rows again instead of adding itself a second time.
         """
         spark = self.rows.sparkSession
         folder, marker = f"{self.folder}/settled/{spec.name}", f"_batch-{self.number}"
         if not files.exists(spark, f"{folder}/{marker}"):
-            compute().selectExpr(*spec.columns).write.mode("overwrite").parquet(folder)
+            changes = compute()
+            removed = "removed" if "removed" in changes.columns else "false AS removed"
+            changes.selectExpr(*spec.columns, removed).write.mode("overwrite").parquet(folder)
             files.create_text(spark, folder, marker, "")
-        return spark.read.schema(spec.ddl).parquet(folder)
+        return spark.read.schema(f"{spec.ddl}, removed boolean").parquet(folder)
+
+
+def touched(rows: DataFrame, *keys: str) -> DataFrame:
+    """The distinct ``keys`` of a batch. If they are few, stored rows are filtered by them without a shuffle."""
+    return broadcast_if_small(*checkpoint_counted(rows.select(*keys).distinct()))
+
+
+def differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that only ``new`` has and, marked ``removed``, those that only ``old`` has."""
+    both = old.selectExpr("*", "true AS is_old").unionByName(new.selectExpr(*old.columns, "false AS is_old"))
+    sides = both.groupBy(*old.columns).agg(*named(removed="bool_and(is_old)", was_there="bool_or(is_old)"))
+    return sides.where("removed OR NOT was_there").drop("was_there")
 
 
 def start(

@@ -9,9 +9,9 @@ from saldo.functions.columns import any_of, first_label, listed, named
 from saldo.functions.money import TOTAL, sum_or_zero
 from saldo.marts.legs import LegLookup
 from saldo.operators.versions import ACCOUNT
-from saldo.schema import ACCOUNTS, POSTINGS, STREAMED_POSTINGS, TableSpec
+from saldo.schema import ACCOUNTS, POSTINGS, TableSpec
 from saldo.sources.warehouse import Warehouse
-from saldo.streaming.batches import Batch, start
+from saldo.streaming.batches import Batch, start, touched
 
 QUARANTINED = TableSpec(
     "quarantine", "postings", {**POSTINGS.columns, "status": "string", "batch": "bigint"}, partition="batch"
@@ -41,13 +41,14 @@ def with_status(postings: DataFrame, accounts: DataFrame) -> DataFrame:
 def ingest_postings(warehouse: Warehouse, postings: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each arriving posting to the warehouse's postings or, with its status, to the quarantine.
 
-    A batch has its own partition in both tables, so repeating it cannot add a row twice.
+    Both tables know which batches they hold, so repeating one cannot add a row twice. The postings are one table:
+    a later extract replaces the streamed rows too, and clearing it clears them.
     """
 
     def apply(batch: Batch) -> None:
         judged = with_status(batch.rows, warehouse.accounts).persist()
         try:
-            warehouse.mart(STREAMED_POSTINGS).put(judged.where("status = 'accepted'"), batch.number)
+            warehouse.table(POSTINGS).append(judged.where("status = 'accepted'"), batch.label)
             warehouse.mart(QUARANTINED).put(judged.where("status <> 'accepted'"), batch.number)
         finally:
             judged.unpersist()
@@ -57,10 +58,10 @@ def ingest_postings(warehouse: Warehouse, postings: DataFrame, every: str | None
 
 def ingest_summary(warehouse: Warehouse) -> DataFrame:
     """What has been written to the postings and the quarantine, per booking day and status."""
-    accepted = warehouse.mart(STREAMED_POSTINGS).read().selectExpr("*", "'accepted' AS status")
+    accepted = warehouse.table(POSTINGS).appended().selectExpr("*", "'accepted' AS status")
     amounts = {name: sum_or_zero(name, TOTAL) for name in ("debet_amount", "credit_amount")}
     return (
-        accepted.unionByName(warehouse.mart(QUARANTINED).read())
+        accepted.unionByName(warehouse.mart(QUARANTINED).read().drop("batch"))
         .groupBy("oper_date", "status")
         .agg(*named(postings="count(*)", **amounts))
     )
@@ -71,26 +72,26 @@ def maintain_current_accounts(
 ) -> StreamingQuery:
     """Keep each account's newest version and its number of ``versions``, whatever the order of arrival.
 
-    Only the hash buckets that a batch reaches are rewritten. Their number must stay the same for the
-    life of the table; choose it so that a bucket holds a few million accounts.
+    A batch writes only its own accounts. The table is read and compacted by hash bucket; their number must stay
+    the same for its life.
     """
     table = warehouse.mart(CURRENT_ACCOUNTS)
     described = [name for name in ACCOUNTS.columns if name != ACCOUNT.key]
 
     def apply(batch: Batch) -> None:
         arrived = batch.rows.selectExpr("*", "1L AS versions", f"pmod(hash(account_rk), {buckets}) AS bucket")
-        touched = [bucket for (bucket,) in arrived.select("bucket").distinct().collect()]
+        reached = [bucket for (bucket,) in arrived.select("bucket").distinct().collect()]
 
         def merged() -> DataFrame:
             newest = f"max_by(struct({listed(described)}), {ACCOUNT.start})"
             return (
-                table.read(touched)
+                table.read(reached, touched(arrived, "account_rk"))
                 .unionByName(arrived)
                 .groupBy("account_rk", "bucket")
                 .agg(*named(newest=newest, versions="sum(versions)"))
                 .select("*", "newest.*")
             )
 
-        table.replace(batch.settle(CURRENT_ACCOUNTS, merged), touched)
+        table.upsert(batch.settle(CURRENT_ACCOUNTS, merged))
 
     return start(warehouse, "current-accounts", versions, apply, every)

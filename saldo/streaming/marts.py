@@ -1,23 +1,29 @@
-"""Keeping the turnover and balance marts current as postings arrive, however late."""
+"""Keeping the turnover and balance marts current as postings arrive, however late.
 
-from __future__ import annotations
+One stream owns both marts, so a posting is counted once whichever of the two functions starts it. It always keeps
+the turnover, and the balances of the periods that it has been asked for.
+"""
 
-from datetime import date
-from functools import partial
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from saldo.functions.columns import named
-from saldo.functions.money import money, or_zero
-from saldo.marts.jobs import fill_balances, fill_opening_balance
-from saldo.marts.legs import booking_days
+from saldo.functions.money import sum_or_zero
+from saldo.marts.balances import balance_spans, daily_balances
+from saldo.marts.jobs import fill_balances, seed_balances
 from saldo.marts.turnover import AccountMatch, account_day_sums, attributable_legs, in_roubles
+from saldo.operators.skew import broadcast_if_small
+from saldo.operators.versions import distinct_days
 from saldo.periods import Period
-from saldo.schema import POSTINGS, TURNOVER
+from saldo.schema import BALANCES, POSTINGS, TURNOVER
+from saldo.session import checkpoint_counted
+from saldo.sources import files
 from saldo.sources.warehouse import Warehouse
 from saldo.streaming.batches import Batch, start
 
+_STREAM = "turnover"
 _AMOUNTS = ("credit_amount", "debet_amount")
 
 
@@ -25,8 +31,15 @@ def maintain_turnover(
     warehouse: Warehouse, postings: DataFrame, match: AccountMatch = AccountMatch.START_DATE, every: str | None = None
 ) -> StreamingQuery:
     """Add each arriving leg with a date and an account to the turnover mart."""
+
+    def apply(batch: Batch) -> None:
+        changed = batch.settle(TURNOVER, lambda: _new_turnover(warehouse, batch.rows, match))
+        warehouse.mart(TURNOVER).upsert(changed)
+        if (period := _live_period(warehouse)) and not (moved := changed.where(period.covers("on_date"))).isEmpty():
+            warehouse.mart(BALANCES).upsert(batch.settle(BALANCES, lambda: _new_balances(warehouse, moved, period)))
+
     dated = postings.where("oper_date IS NOT NULL").select(*POSTINGS.file_columns)
-    return start(warehouse, "turnover", dated, partial(_add_turnover, warehouse, match), every)
+    return start(warehouse, _STREAM, dated, apply, every)
 
 
 def maintain_balances(
@@ -36,42 +49,56 @@ def maintain_balances(
     match: AccountMatch = AccountMatch.START_DATE,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep both daily marts current for ``period``, starting from the snapshot of the day before.
+    """Keep the turnover mart current, and from now on also the balances of ``period``.
 
-    Each batch is added to the turnover, and the balances are rolled forward again from its earliest day.
+    The period is filled from the stored turnover once, with any days between it and those asked for earlier. After
+    that, a batch rolls forward only its own accounts, each from its own earliest day.
     """
+    live = _live_period(warehouse)
+    wider = Period(min(period.first, live.first), max(period.last, live.last)) if live else period
+    if wider != live:
+        seed_balances(warehouse, wider.day_before, match)
+        fill_balances(warehouse, wider)
+        files.create_text(warehouse.spark, _periods_folder(warehouse), str(wider), "")
+    return maintain_turnover(warehouse, postings, match, every)
+
+
+def _periods_folder(warehouse: Warehouse) -> str:
+    return f"{warehouse.root}/streams/{_STREAM}/balance-periods"
 
-    def apply(batch: Batch) -> None:
-        if days := _add_turnover(warehouse, match, batch):
-            fill_balances(warehouse, Period(days[0], period.last))
 
-    fill_opening_balance(warehouse, period.day_before)
-    fill_balances(warehouse, period)
-    in_period = postings.where(period.covers("oper_date")).select(*POSTINGS.file_columns)
-    return start(warehouse, f"balances-{period}", in_period, apply, every)
+def _live_period(warehouse: Warehouse) -> Period | None:
+    """The days whose balances the stream keeps."""
+    names = [name for name in files.names_in(warehouse.spark, _periods_folder(warehouse)) if not name.startswith("_")]
+    return max(map(Period.parse, names), key=lambda period: period.length, default=None)
 
 
-def _add_turnover(warehouse: Warehouse, match: AccountMatch, batch: Batch) -> list[date]:
-    """Rewrite the mart's days that the batch has postings for, and return them.
+def _new_turnover(warehouse: Warehouse, postings: DataFrame, match: AccountMatch) -> DataFrame:
+    """The account-days that ``postings`` have legs on, with those added.
 
     Roubles are converted anew from the updated sums, so they are rounded once however legs are batched.
     """
-    mart, days = warehouse.mart(TURNOVER), booking_days(batch.rows)
-
-    def updated_days() -> DataFrame:
-        renamed = {name: f"new_{name}" for name in _AMOUNTS}
-        added = account_day_sums(attributable_legs(batch.rows)).withColumnsRenamed(renamed)
-        sums = (
-            mart.read(days)
-            .join(added, ["on_date", "account_rk"], "full")
-            .select(
-                "on_date",
-                "account_rk",
-                *named(**{name: money(f"{or_zero(name)} + {or_zero(f'new_{name}')}") for name in _AMOUNTS}),
-            )
-        )
-        return in_roubles(sums, warehouse.accounts, warehouse.rates, days, match)
-
-    if days:
-        mart.replace(batch.settle(TURNOVER, updated_days), days)
-    return days
+    added, count = checkpoint_counted(account_day_sums(attributable_legs(postings)))
+    days = distinct_days(added, "on_date")
+    stored = warehouse.mart(TURNOVER).read(days, broadcast_if_small(added.select(*TURNOVER.keys), count))
+    sums = (
+        added.unionByName(stored.select(*added.columns))
+        .groupBy(*TURNOVER.keys)
+        .agg(*named(**{name: sum_or_zero(name) for name in _AMOUNTS}))
+    )
+    return in_roubles(sums, warehouse.accounts, warehouse.rates, days, match)
+
+
+def _new_balances(warehouse: Warehouse, changed_turnover: DataFrame, period: Period) -> DataFrame:
+    """The balances of each account with changed turnover, from its first such day to the end of ``period``."""
+    moved, count = checkpoint_counted(changed_turnover.groupBy("account_rk").agg(*named(since="min(on_date)")))
+    restated = Period(moved.selectExpr("min(since)").first()[0], period.last)
+    accounts = broadcast_if_small(moved.select("account_rk"), count)
+    spans = balance_spans(
+        warehouse.mart(BALANCES).read([restated.day_before], accounts),
+        warehouse.mart(TURNOVER).read(restated.days(), accounts),
+        warehouse.accounts.join(accounts, "account_rk", "left_semi"),
+        restated,
+    )
+    # A day with turnover always starts a span.
+    return daily_balances(spans.join(broadcast_if_small(moved, count), "account_rk").where("from_date >= since"))

@@ -44,14 +44,14 @@ def stream_debit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect bursts of ten or more debits on one account, each within ten minutes of the one before."""
     warehouse, postings = _feed(spark, data_dir, POSTINGS)
     alerts.detect_debit_bursts(warehouse, postings).awaitTermination()
-    return warehouse.read(alerts.DEBIT_BURSTS)
+    return alerts.read_alerts(warehouse, alerts.DEBIT_BURSTS)
 
 
 def stream_stalled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert from the audit stream when a job starts and does not end within an hour."""
     warehouse, log = _feed(spark, data_dir, AUDIT_EVENTS)
     alerts.detect_stalled_runs(warehouse, log).awaitTermination()
-    return warehouse.read(alerts.STALLED_RUNS)
+    return alerts.read_alerts(warehouse, alerts.STALLED_RUNS)
 
 
 def _feed(spark: SparkSession, data_dir: str, spec: TableSpec) -> tuple[Warehouse, DataFrame]:

@@ -63,7 +63,7 @@ def test_single_days_in_order_equal_the_backfill(spark, messy_dir):
 def test_later_months_carry_on_from_the_last_close(spark, messy_dir):
     warehouse = Warehouse.scratch(spark, messy_dir)
     close_months(warehouse, MONTH)
-    close_months(warehouse, Period.parse("2018-02..2018-03"), from_snapshot=False)
+    close_months(warehouse, Period.parse("2018-02..2018-03"))
     expected = rows_of(defined_result(messy_dir, "quarter_trial_balances"))
     assert_same_rows(warehouse.read(REPORT), expected)
     logged = [rows for event, table, rows in events_of(warehouse) if (event, table) == ("FINISH", REPORT.log_name)]
@@ -118,7 +118,8 @@ def test_late_postings_touch_only_their_days_and_count_once(bank):
     untouched = early_files()
     changes = [(jan(day), key, old, old + 5, old, old + 5) for day in (30, 31) for key, old in ((1, 1050), (3, 750))]
     assert_same_rows(restate(), changes)
-    assert_same_rows(restate(), [])
+    assert_same_rows(restate(), changes)
+    assert_same_rows(bank.read(late_postings.RESTATEMENTS).drop("restatement"), changes)
     assert early_files() == untouched
     assert_same_rows(bank.read(TURNOVER), [*small_bank.TURNOVER, (jan(30), 1, 0, 0, 5, 5), (jan(30), 3, 5, 5, 0, 0)])
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from saldo import Period, Warehouse
+from saldo.catalog import all_queries
 from saldo.defaults import MONTH, QUARTER
 from saldo.marts import jobs
 from saldo.marts.computed import ComputedMarts
@@ -69,3 +70,29 @@ def test_large_dimensions_are_joined_with_salt_instead_of_broadcast(tables, plan
 
 def test_top_accounts_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
     assert "10, Partial" in plan_of(queries.top_accounts_by_turnover(spark, sample_dir))
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("account_turnover_sheet", 1),
+        ("trial_balance_check", 1),
+        ("top_accounts_by_turnover", 2),
+        ("ledger_correspondence", 2),
+        ("monetary_unit_sample", 2),
+        ("approx_amount_quantiles", 2),
+    ],
+)
+def test_postings_are_read_once_after_at_most_one_pass_for_days_and_hot_accounts(spark, sample_dir, name, scans):
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList
+    settle = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
+    spark.range(1).collect()
+    settle()
+    last = executions().last().executionId()
+
+    all_queries()[name](spark, sample_dir).collect()
+    settle()
+    newest_first, found = executions().reverseIterator(), 0
+    while (execution := newest_first.next()).executionId() > last:
+        found += len(re.findall(r"Location: .*/ft_posting_f", execution.physicalPlanDescription()))
+    assert found == scans

@@ -1,12 +1,14 @@
 """What the tables, the warehouse and the shared folder guarantee."""
 
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from saldo import Warehouse, session
-from saldo.schema import POSTINGS, SNAPSHOTS, TURNOVER
+from saldo.ingest.loader import load_file
+from saldo.schema import BALANCES, POSTINGS, SNAPSHOTS, TURNOVER
 from saldo.streaming import batches, detail
 from tests import small_bank
 from tests.helpers import assert_same_rows, frame, jan, posting, write_table
@@ -54,13 +56,49 @@ def test_a_scratch_warehouse_never_writes_to_its_base(warehouse):
     assert sorted(Path(warehouse.root).rglob("*")) == before
 
 
-def test_streamed_postings_join_the_loaded_ones(warehouse, tmp_path):
+def test_streamed_postings_join_the_loaded_ones_and_go_with_them(warehouse, tmp_path):
     small_bank.write_tables(warehouse.root)
     write_table(tmp_path, POSTINGS, [arrived := posting(9, 1, 3, 5), posting(9, 1, 6, 5)])
     stream = batches.read_stream(warehouse.spark, POSTINGS, f"{tmp_path}/{POSTINGS.name}.parquet")
     detail.ingest_postings(warehouse, stream).awaitTermination()
     seen = Warehouse.scratch(warehouse.spark, warehouse.root).postings
     assert_same_rows(seen, [*small_bank.TABLES[POSTINGS], arrived])
+    assert any("oper_date=2018-01-09" in path for path in seen.inputFiles())
+
+    warehouse.clear(POSTINGS.name)
+    assert warehouse.postings.count() == 0
+    warehouse.table(POSTINGS).append(frame(warehouse.spark, POSTINGS, [arrived]), "later")
+    (tmp_path / "extract.csv").write_text("oper_date\n5.1.2018\n")
+    load_file(warehouse, str(tmp_path / "extract.csv"), POSTINGS)
+    assert_same_rows(warehouse.postings.select("oper_date"), [(jan(5),)])
+
+
+def test_appended_rows_count_once_also_after_they_are_merged(warehouse, monkeypatch):
+    monkeypatch.setattr("saldo.sources.tables.COMPACT_AFTER", 2)
+    small_bank.write_tables(warehouse.root)
+    table, arrivals = warehouse.table(POSTINGS), {name: posting(3, 1, 3, n) for n, name in enumerate("abc")}
+    for name in "abbc":
+        table.append(frame(warehouse.spark, POSTINGS, [arrivals[name]]), name)
+    assert_same_rows(table.read(), [*small_bank.TABLES[POSTINGS], *arrivals.values()])
+    assert sum("-appended-" in path for path in table.read().inputFiles()) == 1
+    assert_same_rows(table.appended(), arrivals.values())
+
+
+def test_changed_rows_are_merged_on_reading_until_their_day_is_compacted_or_replaced(warehouse, monkeypatch):
+    def change(*rows, removed="false"):
+        balances = [(jan(day), key, Decimal(value), None) for day, key, value in rows]
+        mart.upsert(frame(warehouse.spark, BALANCES, balances).selectExpr("*", f"{removed} AS removed"))
+        return mart.read().selectExpr("day(on_date)", "account_rk", "balance_out")
+
+    monkeypatch.setattr("saldo.sources.tables.COMPACT_AFTER", 3)
+    mart = warehouse.mart(BALANCES)
+    for _ in range(2):
+        assert_same_rows(change((1, 1, 10), (1, 2, 20), (2, 1, 30)), [(1, 1, 10), (1, 2, 20), (2, 1, 30)])
+    assert_same_rows(change((1, 1, 11), (1, 2, 20), removed="account_rk = 2"), [(1, 1, 11), (2, 1, 30)])
+    assert_same_rows(change((1, 3, 5)), [(1, 1, 11), (1, 3, 5), (2, 1, 30)])
+    assert warehouse.spark.read.parquet(mart.partitions()["2018-01-01"]).count() == 2
+    mart.replace(frame(warehouse.spark, BALANCES, []), [jan(2)])
+    assert mart.filled([jan(1), jan(2)]) == {jan(1)}
 
 
 def test_a_cluster_must_name_its_shared_folder():

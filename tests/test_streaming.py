@@ -1,16 +1,19 @@
 """Every stream reaches the batch answer from shuffled batches, a stop and a batch that is delivered twice."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from saldo import Warehouse
+from saldo import Period, Warehouse
 from saldo.defaults import MONTH
 from saldo.schema import ACCOUNTS, AUDIT_EVENTS, BALANCES, POSTINGS, TURNOVER
 from saldo.streaming import alerts, batches, detail, marts
-from tests.helpers import assert_same_rows, at, defined_result, posting, read_table, write_table
+from tests import small_bank
+from tests.helpers import account, assert_same_rows, at, defined_result, jan, posting, read_table, write_table
 
 STREAMS = {
     "stream_posting_ingest": (POSTINGS, detail.ingest_postings, detail.ingest_summary),
@@ -28,15 +31,25 @@ STREAMS = {
     "stream_debit_bursts": (
         POSTINGS,
         alerts.detect_debit_bursts,
-        lambda warehouse: warehouse.read(alerts.DEBIT_BURSTS),
+        lambda warehouse: alerts.read_alerts(warehouse, alerts.DEBIT_BURSTS),
     ),
     "stream_stalled_runs": (
         AUDIT_EVENTS,
         alerts.detect_stalled_runs,
-        lambda warehouse: warehouse.read(alerts.STALLED_RUNS),
+        lambda warehouse: alerts.read_alerts(warehouse, alerts.STALLED_RUNS),
     ),
 }
 
+# A single further row for each stream, and the number of rows that it may write to each table.
+ONE_MORE = {
+    "stream_posting_ingest": (posting(30, 3000, 3001, 5), {"ft_posting_f": 1}),
+    "stream_daily_turnover": (posting(30, 3000, 3001, 5), {TURNOVER.name: 2}),
+    "stream_daily_balances": (posting(30, 3000, 3001, 5), {TURNOVER.name: 2, BALANCES.name: 4}),
+    "stream_current_accounts": (account(3000, start=9), {"md_account_current_d": 1}),
+    "stream_debit_bursts": (posting(16, 1, 2, 5, received=at(16, 5)), {"debit_runs": 2, "debit_bursts": 2}),
+    "stream_stalled_runs": ((at(1, 5), "START", "ds.new", None, None), {"stalled_runs": 1}),
+}
+
 
 class Feed:
     """Delivers rows to a stream and runs it until it has caught up."""
@@ -74,6 +87,32 @@ def test_stream_resumes_without_losing_or_doubling_rows(spark, messy_dir, tmp_pa
         feed.deliver(rows[1::3])
     assert_same_rows(feed.deliver(rows[2::3]), defined_result(messy_dir, name))
 
+    # After all that, one more row writes only the keys that it touches.
+    row, expected = ONE_MORE[name]
+    root = Path(feed.warehouse.root.removeprefix("file:"))
+    before, written = set(root.rglob("*.parquet")), Counter()
+    feed.deliver([row])
+    for path in set(root.rglob("*.parquet")) - before:
+        layer, table, *_ = path.relative_to(root).parts
+        written[table] += pq.read_metadata(path).num_rows * (layer != "streams")
+    assert +written == expected
+
+
+def test_both_mart_streams_on_one_feed_count_each_posting_once(warehouse, tmp_path):
+    small_bank.write_tables(warehouse.root)
+    feed, postings = Feed(warehouse, tmp_path, "stream_daily_turnover"), small_bank.TABLES[POSTINGS]
+    feed.deliver(postings[2:])
+    feed.start = STREAMS["stream_daily_balances"][1]
+    feed.deliver(postings[1:2])
+    feed.start = marts.maintain_turnover
+    assert_same_rows(feed.deliver(postings[:1]), small_bank.TURNOVER)
+    assert_same_rows(warehouse.read(BALANCES), small_bank.BALANCES)
+
+    feed.start = lambda warehouse, stream: marts.maintain_balances(warehouse, stream, Period.parse("2018-02"))
+    feed.deliver([])
+    carried = [(jan(59), *row[1:]) for row in small_bank.BALANCES if row[0] == jan(31)]
+    assert_same_rows(warehouse.mart(BALANCES).read([jan(0), *MONTH.days(), jan(59)]), small_bank.BALANCES + carried)
+
 
 def test_a_late_debit_joins_two_runs_across_midnight(warehouse, tmp_path):
     def debits(*minutes):
@@ -100,4 +139,5 @@ def test_the_warehouse_can_watch_its_own_log(warehouse):
         warehouse.log.record(BALANCES, "START")
     log = batches.read_stream(warehouse.spark, AUDIT_EVENTS, warehouse.log.path, "json")
     alerts.detect_stalled_runs(warehouse, log).awaitTermination()
-    assert_same_rows(warehouse.read(alerts.STALLED_RUNS).drop("started_at"), [(BALANCES.log_name, "load")])
+    stalled = alerts.read_alerts(warehouse, alerts.STALLED_RUNS)
+    assert_same_rows(stalled.drop("started_at"), [(BALANCES.log_name, "load")])
