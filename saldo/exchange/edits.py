@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame
 from saldo.exchange.transfer import edited_files
 from saldo.functions.accounts import movement
 from saldo.functions.columns import among, any_of, each_label, listed, named
-from saldo.schema import REPORT, REPORT_FIGURES, REPORT_MEASURES
+from saldo.functions.text import read_spreadsheet
+from saldo.ingest.parsing import FileSet, last_good
+from saldo.schema import REPORT, REPORT_COPY, REPORT_FIGURES, REPORT_MEASURES
 from saldo.sources.delimited import Inbox
 
 
 def latest_revisions(revisions: Inbox, count: int) -> DataFrame:
     """The typed lines of the last ``count`` importable files, those of the last marked ``is_newest``."""
-    files = edited_files(revisions)
-    is_newest = among("file_id", (file.file_id for file in files.good[-1:]))
-    return files.lines(files.good[-count:]).selectExpr(
+    latest = last_good(edited_files(revisions), count)
+    is_newest = among("file_id", (file.file_id for file in latest[-1:]))
+    lines = FileSet(revisions, REPORT_COPY, latest, read_spreadsheet).lines()
+    return lines.selectExpr(
         "CAST(file_id AS int) AS file_no", "line_no", f"{is_newest} AS is_newest", *REPORT.columns
     )
 

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from saldo.functions import text
 from saldo.functions.columns import named
-from saldo.ingest.loader import load_or_raise, load_table
-from saldo.ingest.parsing import FileSet, Verdict
+from saldo.ingest.loader import load_files, load_or_raise
+from saldo.ingest.parsing import FileSet, file_sets
 from saldo.schema import DETAIL_TABLES, MARTS, REPORT, REPORT_COPY, REPORT_MEASURES, TableSpec
 from saldo.sources import files
-from saldo.sources.delimited import DeliveredFile, Inbox, number_in_file_order, read_files
+from saldo.sources.delimited import FolderInbox, Inbox, number_in_file_order
 from saldo.sources.warehouse import Warehouse
 
 EXPORT_NAME = "f101_report"
@@ -62,20 +63,19 @@ def import_report(warehouse: Warehouse, path: str, target: str = REPORT_COPY.nam
     nothing, if the file is missing or bad.
     """
     spec = report_copy(target)
-    inbox = read_files(warehouse.spark, {spec: path}, multiline=True)
-    return load_or_raise(warehouse, edited_files(inbox, spec), path, "IMPORT_")
+    inbox = FolderInbox(warehouse.spark, {spec: path}, multiline=True)
+    return load_or_raise(warehouse, next(edited_files(inbox, spec)), "IMPORT_")
 
 
-def import_revisions(
-    warehouse: Warehouse, revisions: Inbox, target: str = REPORT_COPY.name
-) -> dict[DeliveredFile, Verdict]:
+def import_revisions(warehouse: Warehouse, revisions: Inbox, target: str = REPORT_COPY.name) -> None:
     """Import several edited files in order. The table ends up holding the last good one."""
-    return load_table(warehouse, edited_files(revisions, report_copy(target)), "IMPORT_")
+    for some in edited_files(revisions, report_copy(target)):
+        load_files(warehouse, some, "IMPORT_")
 
 
-def edited_files(inbox: Inbox, spec: TableSpec = REPORT_COPY) -> FileSet:
+def edited_files(inbox: Inbox, spec: TableSpec = REPORT_COPY) -> Iterator[FileSet]:
     """The inbox's files, read as reports that went through a spreadsheet."""
-    return FileSet(inbox, spec, inbox.files, text.read_spreadsheet)
+    return file_sets(inbox, spec, inbox.files(), text.read_spreadsheet)
 
 
 def report_copy(name: str) -> TableSpec:

@@ -1,37 +1,45 @@
 """The load jobs. A keyed table is upserted; a keyless one is replaced.
 
-Every file is judged in full before anything is written, and a bad file changes nothing. When several
-files wait for one table, the good ones are folded into a single write: the outcome is that of loading
-them in turn, but the table is rewritten once. Loading the same files again changes nothing.
+A file takes effect wholly or not at all, and gets its own START and its own FINISH or ERROR in the log. When
+several files wait for one table, the good ones are folded into a single write: the outcome is that of loading
+them in turn, but the table is rewritten once. Should that break down, they are loaded one by one, so that the
+error falls on the file that causes it. Loading the same files again changes nothing.
 """
 
 from __future__ import annotations
 
-import time
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
-from functools import partial
-from itertools import repeat
+import logging
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from functools import cache, partial
+from itertools import batched, groupby
 from typing import NamedTuple
 
 from saldo.functions.columns import among
 from saldo.functions.dates import date_literal
-from saldo.ingest.parsing import FileSet, Verdict
+from saldo.ingest.parsing import FileSet, Verdict, file_sets
 from saldo.operators.upsert import upsert
 from saldo.schema import DETAIL_TABLES, TableSpec
-from saldo.session import in_background, together
-from saldo.sources.delimited import DeliveredFile, Inbox, read_files
+from saldo.session import in_background
+from saldo.sources import delimited
+from saldo.sources.delimited import MISSING, DeliveredFile, FolderInbox, Inbox
 from saldo.sources.tables import empty_table
 from saldo.sources.warehouse import Warehouse
 
-_MISSING = Verdict(fault="the file is missing")
+logger = logging.getLogger(__name__)
 
 
 class LoadError(Exception):
     """A file was missing or bad, and its table was left as it was."""
 
 
+class Outcome(NamedTuple):
+    """What became of one file: the ``rows`` read and the ``new_keys`` added, or the ``error`` that stopped it."""
+
+    rows: int = 0
+    new_keys: int = 0
+    error: Exception | None = None
+
+
 class LoadStep(NamedTuple):
     """What became of one table in one delivery: ``loaded``, ``failed`` or ``skipped``."""
 
@@ -46,150 +54,181 @@ LOAD_STEP_DDL = "delivery_no int, table_name string, status string, rows_read bi
 
 
 class _Staged(NamedTuple):
-    """A table's next version, written but not yet in effect, and the number of keys that each file adds."""
+    """Judged files, and their table's next version, which is written but not yet in effect."""
 
-    commit: Callable[[], None]
+    verdicts: Mapping[DeliveredFile, Verdict]
     new_keys: Mapping[DeliveredFile, int]
+    commit: Callable[[], None] = lambda: None
+
+
+def load_table(warehouse: Warehouse, inbox: Inbox, spec: TableSpec) -> None:
+    """Load all of one table's files in order. A bad file does not hold up those after it."""
+    for files in file_sets(inbox, spec):
+        load_files(warehouse, files)
 
 
-def load_table(warehouse: Warehouse, files: FileSet, event_prefix: str = "") -> dict[DeliveredFile, Verdict]:
-    """Load one table's files in order. A bad file does not hold up those after it."""
-    with _logged(warehouse, files.spec, [file.label for file in files.files], event_prefix) as finish:
-        _stage(warehouse, files, files.good).commit()
-        finish(files.verdicts.values())
-    return files.verdicts
+def load_files(warehouse: Warehouse, files: FileSet, event_prefix: str = "") -> list[Outcome]:
+    """Load ``files`` in order. A bad one is passed over, but an error in reading or writing is raised."""
+    outcomes = []
+    for _, outcome in _load(warehouse, files, partial(_stage, warehouse, files), event_prefix):
+        if outcome.error and not isinstance(outcome.error, LoadError):
+            raise outcome.error
+        outcomes.append(outcome)
+    return outcomes
 
 
 def load_file(warehouse: Warehouse, path: str, spec: TableSpec, multiline: bool = False) -> int:
     """Load one file and return the number of rows read. Raises ``LoadError`` if it is missing or bad."""
-    return load_or_raise(warehouse, FileSet(read_files(warehouse.spark, {spec: path}, multiline), spec), path)
+    inbox = FolderInbox(warehouse.spark, {spec: path}, multiline)
+    return load_or_raise(warehouse, FileSet(inbox, spec, inbox.files()))
 
 
-def load_or_raise(warehouse: Warehouse, files: FileSet, path: str, event_prefix: str = "") -> int:
-    """Load the one file expected at ``path`` and return the number of rows read."""
-    if files.files:
-        (verdict,) = load_table(warehouse, files, event_prefix).values()
-    else:
-        verdict = _MISSING
-        with _logged(warehouse, files.spec, [path], event_prefix) as finish:
-            finish([verdict])
-    if verdict.fault:
-        raise LoadError(f"{path}: {verdict.fault}")
-    return verdict.rows
+def load_or_raise(warehouse: Warehouse, single: FileSet, event_prefix: str = "") -> int:
+    """Load a set of one file and return the number of rows read."""
+    (outcome,) = load_files(warehouse, single, event_prefix)
+    if outcome.error:
+        raise LoadError(f"{single.files[0].label}: {outcome.error}")
+    return outcome.rows
 
 
 def load_folder(warehouse: Warehouse, folder: str, multiline: bool = False) -> list[LoadStep]:
     """Load one delivery from ``<folder>/<table name>.csv``."""
     paths = {spec: f"{folder}/{spec.name}.csv" for spec in DETAIL_TABLES}
-    return load_deliveries(warehouse, read_files(warehouse.spark, paths, multiline), [1])
+    (steps,) = run_deliveries(warehouse, FolderInbox(warehouse.spark, paths, multiline))
+    return steps
 
 
-def load_deliveries(warehouse: Warehouse, inbox: Inbox, deliveries: Sequence[int] | None = None) -> list[LoadStep]:
-    """Run the given deliveries (default: all in the inbox) in ascending order.
+def load_deliveries(warehouse: Warehouse, inbox: Inbox) -> int:
+    """Run all deliveries of the inbox, and return the number of those that failed."""
+    return sum(step.status == "failed" for steps in run_deliveries(warehouse, inbox) for step in steps)
 
-    A delivery loads the six detail tables in their fixed order and stops at the first missing or bad
-    file. What it loaded until then stays, and the next delivery still runs.
 
-    The tables are checked and written side by side, but take effect strictly in order. So a write that
-    breaks down also keeps all later tables as they were.
+def run_deliveries(warehouse: Warehouse, inbox: Inbox) -> Iterator[list[LoadStep]]:
+    """Run the deliveries in ascending order, a few at a time, and yield the steps of each few.
+
+    A delivery loads the six detail tables in their fixed order and stops at the first file that is missing, bad,
+    or cannot be read or written. What it loaded until then stays, and the next delivery still runs.
     """
-    spark = warehouse.spark
-    deliveries = sorted({file.delivery_no for file in inbox.files} if deliveries is None else deliveries)
-    tables = [
-        FileSet(inbox, spec, [file for file in inbox.files_for(spec) if file.delivery_no in deliveries])
-        for spec in DETAIL_TABLES
-    ]
-    together(spark, *(partial(getattr, files, "verdicts") for files in tables))
-    attempts = list(_attempts(tables, deliveries))
-
-    def stage(files: FileSet, attempted: Mapping[DeliveredFile, Verdict]) -> tuple[int, _Staged]:
-        good = [file for file, verdict in attempted.items() if not verdict.fault]
-        return warehouse.read(files.spec).count(), _stage(warehouse, files, good)
-
-    steps = []
-    with ExitStack() as stack:
-        finishers = [
-            stack.enter_context(_logged(warehouse, spec, [file.label for file in attempted]))
-            for spec, attempted in zip(DETAIL_TABLES, attempts)
-        ]
-        writes = stack.enter_context(in_background(spark, *(partial(stage, *each) for each in zip(tables, attempts))))
-        for spec, attempted, write, finish in zip(DETAIL_TABLES, attempts, writes, finishers):
-            rows_before, staged = write.result()
-            staged.commit()
-            finish(attempted.values())
-            steps += _steps(spec, deliveries, attempted, rows_before, staged.new_keys)
+    names = {spec.name for spec in DETAIL_TABLES}
+    by_delivery = groupby(inbox.files(), lambda file: file.delivery_no)
+    deliveries = ((number, [file for file in files if file.table_name in names]) for number, files in by_delivery)
+    for some in batched(deliveries, max(delimited.FILES_AT_ONCE // len(names), 1)):
+        yield _run(warehouse, inbox, dict(some))
+
+
+def _run(warehouse: Warehouse, inbox: Inbox, deliveries: Mapping[int, Sequence[DeliveredFile]]) -> list[LoadStep]:
+    """The tables are judged and written side by side, but take effect and are logged strictly in order."""
+    tables = [FileSet(inbox, spec, _expected_files(deliveries, spec)) for spec in DETAIL_TABLES]
+    planned = _plan(warehouse, tables, deliveries)
+    jobs = [partial(_stage, warehouse, files) for files in planned]
+    jobs += [warehouse.read(spec).count for spec in DETAIL_TABLES]
+
+    steps, running = [], set(deliveries)
+    with in_background(warehouse.spark, *jobs) as futures:
+        for files, plan, staged, size in zip(tables, planned, futures, futures[len(tables) :]):
+            attempted = files.only(file for file in files.files if file.delivery_no in running)
+            if attempted.files == plan.files:
+                outcomes = dict(_load(warehouse, plan, staged.result))
+            else:
+                # A table takes one writer at a time, so the version that is no longer wanted must be finished first.
+                staged.exception()
+                outcomes = dict(_load(warehouse, attempted, partial(_stage, warehouse, attempted)))
+            running -= {file.delivery_no for file, outcome in outcomes.items() if outcome.error}
+            steps += _steps(files.spec, deliveries, outcomes, size.result())
     return sorted(steps, key=lambda step: step.delivery_no)
 
 
-def _attempts(tables: Sequence[FileSet], deliveries: Sequence[int]) -> Iterator[dict[DeliveredFile, Verdict]]:
-    """Per table, the files of the deliveries that get this far. A missing one is given a stand-in."""
-    running = set(deliveries)
-    for files in tables:
-        name = files.spec.name
-        attempted = {file: verdict for file, verdict in files.verdicts.items() if file.delivery_no in running}
-        for delivery_no in running - {file.delivery_no for file in attempted}:
-            attempted[DeliveredFile(delivery_no, 0, name, "", f"{name} of delivery {delivery_no}")] = _MISSING
-        running -= {file.delivery_no for file, verdict in attempted.items() if verdict.fault}
-        yield {file: attempted[file] for file in sorted(attempted)}
+def _expected_files(deliveries: Mapping[int, Sequence[DeliveredFile]], spec: TableSpec) -> Iterator[DeliveredFile]:
+    """Each delivery's file for a table, or a stand-in for it."""
+    for number, files in deliveries.items():
+        stand_in = DeliveredFile(number, 0, spec.name, f"{spec.name} of delivery {number}", fault=MISSING)
+        yield from [file for file in files if file.table_name == spec.name] or [stand_in]
+
+
+def _plan(warehouse: Warehouse, tables: Sequence[FileSet], deliveries: Collection[int]) -> list[FileSet]:
+    """Per table, the files that their deliveries will get to unless a write breaks down."""
+    planned, running = [], set(deliveries)
+    with in_background(warehouse.spark, *(files.judge for files in tables)) as judged:
+        for files, verdicts in zip(tables, judged):
+            planned.append(files.only(file for file in files.files if file.delivery_no in running))
+            if verdicts.exception():
+                running = set()
+            else:
+                running -= {file.delivery_no for file, verdict in verdicts.result().items() if verdict.fault}
+    return planned
 
 
 def _steps(
-    spec: TableSpec,
-    deliveries: Sequence[int],
-    attempted: Mapping[DeliveredFile, Verdict],
-    table_rows: int,
-    new_keys: Mapping[DeliveredFile, int],
+    spec: TableSpec, deliveries: Collection[int], outcomes: Mapping[DeliveredFile, Outcome], table_rows: int
 ) -> Iterator[LoadStep]:
     for delivery_no in deliveries:
-        own = {file: verdict for file, verdict in attempted.items() if file.delivery_no == delivery_no}
-        loaded = Counter({file: verdict.rows for file, verdict in own.items() if not verdict.fault})
-        for file, rows in loaded.items():
-            table_rows = table_rows + new_keys[file] if spec.keys else rows
+        own = [outcome for file, outcome in outcomes.items() if file.delivery_no == delivery_no]
+        loaded = [outcome for outcome in own if not outcome.error]
+        for outcome in loaded:
+            table_rows = table_rows + outcome.new_keys if spec.keys else outcome.rows
         status = "skipped" if not own else "loaded" if len(loaded) == len(own) else "failed"
-        yield LoadStep(delivery_no, spec.name, status, loaded.total(), table_rows)
-
-
-def _stage(warehouse: Warehouse, files: FileSet, good: Sequence[DeliveredFile]) -> _Staged:
-    """Write the table as the ``good`` files would leave it."""
-    spec, table = files.spec, warehouse.table(files.spec)
+        yield LoadStep(delivery_no, spec.name, status, sum(outcome.rows for outcome in loaded), table_rows)
+
+
+def _load(
+    warehouse: Warehouse, files: FileSet, stage_all: Callable[[], _Staged], event_prefix: str = ""
+) -> Iterator[tuple[DeliveredFile, Outcome]]:
+    """Let each file take effect between its own two log events."""
+
+    def committed(stage: Callable[[], _Staged]) -> _Staged:
+        staged = stage()
+        staged.commit()
+        return staged
+
+    @cache
+    def all_at_once() -> _Staged | None:
+        try:
+            return committed(stage_all)
+        except Exception:
+            if len(files.files) == 1:
+                raise
+            logger.exception("could not load the files for %s together; loading them one by one", files.spec.name)
+            return None
+
+    for file in files.files:
+        try:
+            with warehouse.log.step(files.spec, file.label, event_prefix) as step:
+                done = all_at_once() or committed(partial(_stage, warehouse, files.only([file])))
+                if fault := done.verdicts[file].fault:
+                    raise LoadError(fault)
+                step.rows = done.verdicts[file].rows
+            outcome = Outcome(step.rows, done.new_keys.get(file, 0))
+        except Exception as error:
+            outcome = Outcome(error=error)
+        yield file, outcome
+
+
+def _stage(warehouse: Warehouse, files: FileSet) -> _Staged:
+    """Write the table as the good ones of ``files`` would leave it."""
+    return _stage_upsert(warehouse, files) if files.spec.keys else _stage_replacement(warehouse, files)
+
+
+def _stage_replacement(warehouse: Warehouse, files: FileSet) -> _Staged:
+    """Each file would replace the one before, so only the last good one is written. A lone one is judged meanwhile."""
+    lone = len(files.files) == 1 and files.unjudged()
+    verdicts = {} if lone else files.judge()
+    if not (last := lone or files.good[-1:]):
+        return _Staged(verdicts, {})
+    rows = empty_table(warehouse.spark, files.spec).unionByName(files.marked_lines(last), allowMissingColumns=True)
+    version = warehouse.table(files.spec).stage(rows, keep="NOT is_header", **FileSet.TALLY)
+    verdicts |= {last[0]: files.verdict(last[0], version.metrics)}
+    return _Staged(verdicts, {}) if verdicts[last[0]].fault else _Staged(verdicts, {}, version.commit)
+
+
+def _stage_upsert(warehouse: Warehouse, files: FileSet) -> _Staged:
+    spec, table, verdicts, good = files.spec, warehouse.table(files.spec), files.judge(), files.good
     if not good:
-        return _Staged(lambda: None, {})
-    if not spec.keys:
-        # Each file would replace the one before, so only the last is written.
-        rows = empty_table(warehouse.spark, spec).unionByName(files.lines(good[-1:]), allowMissingColumns=True)
-        return _Staged(table.stage(rows.select(*spec.columns)).commit, {})
-
+        return _Staged(verdicts, {})
     stored = table.read()
     if spec.partition:
-        touched = sorted({day for file in good for day in files.verdicts[file].partitions})
+        touched = sorted({day for file in good for day in verdicts[file].partitions})
         stored = stored.where(among(spec.partition, map(date_literal, touched)))
     inserts = {f"inserts_{at}": f"count_if(inserted_by = {files.batch_of[file]})" for at, file in enumerate(good)}
     merged = upsert(stored, files.lines(good), spec.keys, spec.value_columns)
     version = table.stage(merged, whole=not spec.partition, **inserts)
-    return _Staged(version.commit, {file: version.metrics[name] for file, name in zip(good, inserts)})
-
-
-@contextmanager
-def _logged(
-    warehouse: Warehouse, spec: TableSpec, labels: Sequence[str], prefix: str = ""
-) -> Iterator[Callable[[Iterable[Verdict]], None]]:
-    """Log START for each file, and give a function that logs FINISH or ERROR by their verdicts.
-
-    If the block fails before calling it, every file gets an ERROR.
-    """
-    record, started, unfinished = partial(warehouse.log.record, spec), time.monotonic(), iter(labels)
-
-    def finish(verdicts: Iterable[Verdict]) -> None:
-        for label, verdict in zip(unfinished, verdicts):
-            if verdict.fault:
-                record(f"{prefix}ERROR", details=f"{label}: {verdict.fault}")
-            else:
-                record(f"{prefix}FINISH", verdict.rows, f"{label}: {time.monotonic() - started:.2f} s")
-
-    for label in labels:
-        record(f"{prefix}START", details=label)
-    try:
-        yield finish
-    except BaseException as error:
-        finish(repeat(Verdict(fault=f"{type(error).__name__}: {error}")))
-        raise
+    return _Staged(verdicts, {file: version.metrics[name] for file, name in zip(good, inserts)}, version.commit)

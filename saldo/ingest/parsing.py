@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Callable, Sequence
+from collections import Counter, deque
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cache, partial
+from itertools import batched
+from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from saldo.functions import text
 from saldo.functions.columns import among, any_of, first_label, listed, named
 from saldo.schema import TableSpec
+from saldo.sources import delimited
 from saldo.sources.delimited import DeliveredFile, Inbox
 from saldo.sources.tables import local_table
 
@@ -29,56 +33,86 @@ class Verdict:
 
 
 class FileSet:
-    """Files for one table, in the order in which they take effect. By default, all in the inbox."""
+    """A few files for one table, in the order in which they take effect."""
+
+    # The aggregates of a file's ``marked_lines`` that its verdict rests on.
+    TALLY = {
+        "lines": "count_if(NOT is_header)",
+        "headers": "count_if(is_header)",
+        "faulty": "count(fault)",
+        "first_fault": "min(fault)",
+    }
 
     def __init__(
-        self,
-        inbox: Inbox,
-        spec: TableSpec,
-        files: Sequence[DeliveredFile] | None = None,
-        read: FieldReader = text.read_plain,
+        self, inbox: Inbox, spec: TableSpec, files: Iterable[DeliveredFile], read: FieldReader = text.read_plain
     ) -> None:
-        self.spec, self._inbox, self._read = spec, inbox, read
-        self.files = inbox.files_for(spec) if files is None else sorted(files)
+        self.spec, self.files, self._inbox, self._read = spec, sorted(files), inbox, read
         self.batch_of = {file: batch for batch, file in enumerate(self.files)}
+        faults = {file: file.fault or self._header_fault(file) for file in self.files}
+        self._verdicts = {file: Verdict(fault=fault) for file, fault in faults.items() if fault}
+        self._parsed = cache(partial(self._parse, [file for file in self.files if not file.fault]))
+
+    def only(self, files: Iterable[DeliveredFile]) -> FileSet:
+        """Some of the files. Both sets share what either has found out."""
+        fewer = copy(self)
+        fewer.files = sorted(files)
+        return fewer
 
     def lines(self, files: Sequence[DeliveredFile] | None = None) -> DataFrame:
-        """One typed row per non-empty line of some or all files, in one scan however their headers differ.
+        """One typed row per non-empty data line of some or all files, in one scan however their headers differ.
 
         Beside the table's columns a row has ``file_id``, ``batch`` (the file's place in the set),
         ``supplied`` (its header), ``line_no``, ``line_text`` and ``reason``. The reason is null for a sound
         line, else the first of ``bad_header``, ``short_line``, ``bad_number`` and ``null_key`` that applies.
         Extra fields are ignored, and columns that the header lacks are null.
         """
-        return self._parsed.where(among("file_id", (file.file_id for file in (self.files if files is None else files))))
-
-    @cached_property
-    def verdicts(self) -> dict[DeliveredFile, Verdict]:
-        """Every line is checked, in one job, before any file takes effect."""
-        tallies = (
-            self.lines()
-            .groupBy("file_id", "reason", *named(partition=self.spec.partition or "NULL"))
-            .agg(*named(lines="count(*)", first_line="min(line_no)"))
-        )
-        by_file = defaultdict(list)
-        for tally in tallies.collect():
-            by_file[tally.file_id].append(tally)
-        return {file: self._verdict(file, by_file[file.file_id]) for file in self.files}
+        return self._lines_of(self.files if files is None else files).where("NOT is_header")
+
+    def marked_lines(self, files: Sequence[DeliveredFile]) -> DataFrame:
+        """The typed rows with the headers still among them: ``is_header``, or else a line's ``fault`` if it has one."""
+        fault = "IF(is_header OR reason IS NULL, NULL, struct(line_no, reason))"
+        return self._lines_of(files).select("file_id", "is_header", *self.spec.file_columns, *named(fault=fault))
+
+    def unjudged(self) -> list[DeliveredFile]:
+        return [file for file in self.files if file not in self._verdicts]
+
+    def judge(self) -> dict[DeliveredFile, Verdict]:
+        """Every file's verdict. The lines of those that have none yet are checked in one job."""
+        if unjudged := self.unjudged():
+            aggregates = named(**self.TALLY, partitions=f"collect_set({self.spec.partition or 'NULL'})")
+            tallies = self.marked_lines(unjudged).groupBy("file_id").agg(*aggregates)
+            by_id = {tally.file_id: tally.asDict() for tally in tallies.collect()}
+            self._verdicts.update({file: self.verdict(file, by_id.get(file.file_id, {})) for file in unjudged})
+        return {file: self._verdicts[file] for file in self.files}
+
+    def verdict(self, file: DeliveredFile, tally: Mapping[str, Any]) -> Verdict:
+        """What follows from a file's ``TALLY``."""
+        fault = None
+        if (headers := tally.get("headers", 0)) != file.headers:
+            fault = f"the header stands in {headers} line(s), but there are {file.headers} part(s)"
+        elif tally.get("faulty"):
+            line_no, reason = tally["first_fault"]
+            number = self._inbox.line_number(file, line_no)
+            fault = f"{reason} in line {number}, {tally['faulty']} faulty line(s) in all"
+        return Verdict(tally.get("lines", 0), fault, frozenset(tally.get("partitions", ())))
 
     @property
     def good(self) -> list[DeliveredFile]:
-        return [file for file, verdict in self.verdicts.items() if not verdict.fault]
+        return [file for file, verdict in self.judge().items() if not verdict.fault]
+
+    def _lines_of(self, files: Sequence[DeliveredFile]) -> DataFrame:
+        return self._parsed().where(among("file_id", (file.file_id for file in files if not file.fault)))
 
-    @cached_property
-    def _parsed(self) -> DataFrame:
+    def _parse(self, files: Sequence[DeliveredFile]) -> DataFrame:
         spec, columns = self.spec, self.spec.file_columns
         layouts = local_table(
-            self._inbox.lines.sparkSession,
-            [self._layout(file) for file in self.files],
+            self._inbox.spark,
+            [self._layout(file) for file in files],
             "file_id bigint, batch int, supplied array<string>, positions array<int>, bad_header boolean",
         )
         decoded = (
-            self._inbox.lines.where("length(raw_line) > 0")
+            self._inbox.lines(files)
+            .where("length(raw_line) > 0")
             .join(layouts, "file_id")
             .selectExpr("*", f"{text.decode('raw_line', spec.encoding)} AS line_text")
         )
@@ -93,7 +127,7 @@ class FileSet:
             null_key=any_of(f"{key} IS NULL" for key in spec.keys),
         )
         return _evaluate_once(_evaluate_once(split, **fields), **values).selectExpr(
-            "file_id", "batch", "supplied", "line_no", "line_text", *columns, f"{reason} AS reason"
+            "file_id", "batch", "supplied", "line_no", "is_header", "line_text", *columns, f"{reason} AS reason"
         )
 
     def _layout(self, file: DeliveredFile) -> tuple:
@@ -109,13 +143,17 @@ class FileSet:
                 return f"repeated column {name!r}"
         return None
 
-    def _verdict(self, file: DeliveredFile, tallies: Sequence[Row]) -> Verdict:
-        fault = self._header_fault(file)
-        if not fault and (faulty := [tally for tally in tallies if tally.reason]):
-            first = min(faulty, key=lambda tally: tally.first_line)
-            count = sum(tally.lines for tally in faulty)
-            fault = f"{first.reason} in line {first.first_line}, {count} faulty line(s) in all"
-        return Verdict(sum(tally.lines for tally in tallies), fault, frozenset(tally.partition for tally in tallies))
+
+def file_sets(
+    inbox: Inbox, spec: TableSpec, files: Iterable[DeliveredFile] | None = None, read: FieldReader = text.read_plain
+) -> Iterator[FileSet]:
+    """Any number of ``files``, by default all of the inbox for this table, as one small set after another."""
+    for some in batched(inbox.files(spec) if files is None else files, delimited.FILES_AT_ONCE):
+        yield FileSet(inbox, spec, some, read)
+
+
+def last_good(sets: Iterable[FileSet], count: int) -> list[DeliveredFile]:
+    return list(deque((file for files in sets for file in files.good), maxlen=count))
 
 
 def _evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:

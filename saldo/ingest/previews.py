@@ -6,11 +6,11 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from saldo.functions.columns import named
-from saldo.ingest.parsing import FileSet
-from saldo.operators.upsert import upsert_effects
+from saldo.functions.columns import named, quoted
+from saldo.ingest.parsing import FileSet, file_sets, last_good
+from saldo.operators.upsert import upsert, upsert_effects
 from saldo.schema import DETAIL_TABLES, POSTINGS, TableSpec
-from saldo.session import together
+from saldo.session import checkpoint, gathered, together
 from saldo.sources.delimited import Inbox
 from saldo.sources.tables import local_table
 from saldo.sources.warehouse import Warehouse
@@ -25,29 +25,36 @@ _CHANGE_COUNTS = {
 
 def rejected_lines(inbox: Inbox) -> DataFrame:
     """Every line that makes its file fail, with the reason, so that the sender can fix all at once."""
-    per_table = (
-        FileSet(inbox, spec)
-        .lines()
+    rejects = (
+        files.lines()
         .where("reason IS NOT NULL")
-        .selectExpr("file_id", "line_no", f"'{spec.name}' AS table_name", "reason", "line_text")
+        .selectExpr("file_id", "line_no", quoted(spec.name), "reason", "line_text")
         for spec in DETAIL_TABLES
+        for files in file_sets(inbox, spec)
     )
-    return reduce(DataFrame.union, per_table)
+    ddl = "file_id bigint, line_no bigint, table_name string, reason string, line_text string"
+    return gathered(inbox.spark, rejects, ddl)
 
 
 def change_counts(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
     """Per good file of a keyed table: the keys it would insert, update or leave, and its superseded lines."""
+    spark = warehouse.spark
+    ddl = "file_id bigint, table_name string" + "".join(f", {name} bigint" for name in _CHANGE_COUNTS)
 
-    def per_file(spec: TableSpec) -> list[tuple]:
-        files = FileSet(inbox, spec)
-        effects = upsert_effects(warehouse.read(spec), files.lines(files.good), spec.keys, spec.value_columns)
-        counts = {batch: counts for batch, *counts in effects.groupBy("batch").agg(*named(**_CHANGE_COUNTS)).collect()}
-        nothing = [0] * len(_CHANGE_COUNTS)
-        return [(file.file_id, spec.name, *counts.get(files.batch_of[file], nothing)) for file in files.good]
+    def per_file(spec: TableSpec) -> Iterator[DataFrame]:
+        stored, lines = warehouse.read(spec), None
+        for files in file_sets(inbox, spec):
+            if lines is not None:
+                stored = checkpoint(upsert(stored, lines, spec.keys, spec.value_columns).select(*spec.columns))
+            lines = files.lines(files.good)
+            effects = upsert_effects(stored, lines, spec.keys, spec.value_columns)
+            numbers = [(files.batch_of[file], file.file_id, spec.name) for file in files.good]
+            listing = local_table(spark, numbers, "batch int, file_id bigint, table_name string")
+            counts = effects.groupBy("batch").agg(*named(**_CHANGE_COUNTS))
+            yield listing.join(counts, "batch", "left").drop("batch").fillna(0)
 
-    tables = together(warehouse.spark, *(partial(per_file, spec) for spec in DETAIL_TABLES if spec.keys))
-    ddl = "file_id bigint, table_name string" + "".join(f", {name} bigint" for name in _CHANGE_COUNTS)
-    return local_table(warehouse.spark, [row for rows in tables for row in rows], ddl)
+    tables = (partial(gathered, spark, per_file(spec), ddl) for spec in DETAIL_TABLES if spec.keys)
+    return reduce(DataFrame.union, together(spark, *tables))
 
 
 def extract_differences(inbox: Inbox) -> DataFrame:
@@ -55,11 +62,11 @@ def extract_differences(inbox: Inbox) -> DataFrame:
 
     Postings have no key, so equal postings are counted on both sides and the counts compared.
     """
-    extracts = FileSet(inbox, POSTINGS)
-    latest_two = extracts.good[-2:]
+    latest_two = last_good(file_sets(inbox, POSTINGS), 2)
     is_new = f"file_id = {latest_two[-1].file_id}" if latest_two else "true"
     return (
-        extracts.lines(latest_two)
+        FileSet(inbox, POSTINGS, latest_two)
+        .lines()
         .groupBy(*POSTINGS.file_columns)
         .agg(*named(in_new=f"count_if({is_new})", in_old=f"count_if(NOT {is_new})"))
         .groupBy("oper_date")

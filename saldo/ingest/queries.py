@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldo import schema
 from saldo.ingest import loader, previews
-from saldo.ingest.parsing import FileSet
+from saldo.session import gathered
 from saldo.sources.delimited import landed_deliveries
 from saldo.sources.tables import local_table
 from saldo.sources.warehouse import Warehouse
@@ -52,8 +52,8 @@ def clear_and_reload_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every delivery, each stopping at its first failure, and list what became of each table."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    steps = loader.load_deliveries(warehouse, landed_deliveries(warehouse))
-    return local_table(spark, steps, loader.LOAD_STEP_DDL)
+    runs = loader.run_deliveries(warehouse, landed_deliveries(warehouse))
+    return gathered(spark, (local_table(spark, steps, loader.LOAD_STEP_DDL) for steps in runs), loader.LOAD_STEP_DDL)
 
 
 def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,5 +82,5 @@ def posting_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _loaded(warehouse: Warehouse, spec: schema.TableSpec) -> DataFrame:
-    loader.load_table(warehouse, FileSet(landed_deliveries(warehouse), spec))
+    loader.load_table(warehouse, landed_deliveries(warehouse), spec)
     return warehouse.read(spec).select(*spec.file_columns)

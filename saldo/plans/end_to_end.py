@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from saldo.exchange.transfer import export_report, import_report
-from saldo.ingest.loader import LoadStep, load_deliveries
+from saldo.ingest.loader import load_deliveries
 from saldo.periods import Period
 from saldo.plans.closing import close_months
 from saldo.sources.delimited import Inbox
 from saldo.sources.warehouse import Warehouse
 
 
-def run_warehouse(warehouse: Warehouse, inbox: Inbox, period: Period, export_folder: str) -> list[LoadStep]:
+def run_warehouse(warehouse: Warehouse, inbox: Inbox, period: Period, export_folder: str) -> int:
     """Load the deliveries, close ``period``, export the report and import it into the editable copy.
 
-    A bad file ends only its own delivery; the returned steps tell which did. Each stage can be repeated,
-    so running everything again after a stop gives the same tables.
+    A bad file ends only its own delivery; the number of such deliveries is returned. Each stage can be
+    repeated, so running everything again after a stop gives the same tables.
     """
-    steps = load_deliveries(warehouse, inbox)
-    close_months(warehouse, period)
+    failed = load_deliveries(warehouse, inbox)
+    close_months(warehouse, period, from_snapshot=True)
     import_report(warehouse, export_report(warehouse, export_folder))
-    return steps
+    return failed

@@ -1,4 +1,4 @@
-"""Semicolon-separated files as numbered raw lines, from the landing tables or from a file system.
+"""Semicolon-separated files as ordered raw lines, from the landing tables or from a file system.
 
 Spark's CSV reader cannot tell a short line from a long one, knows no line order and hides the line it
 failed on. A load needs all three, so files are read as lines and parsed with column expressions.
@@ -8,33 +8,41 @@ from __future__ import annotations
 
 import codecs
 import csv
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from saldo.functions.columns import named
+from saldo.functions.columns import among, named, quoted
 from saldo.functions.text import SEPARATOR, split_records
 from saldo.schema import EDITED_REPORT_LINES, LANDED_FILES, LANDED_LINES, REPORT, TableSpec
 from saldo.session import checkpoint
 from saldo.sources import files
-from saldo.sources.tables import empty_table, local_table
+from saldo.sources.tables import local_table
 from saldo.sources.warehouse import Warehouse
 
-# Only the list of files is held in memory, never their lines. A longer list is refused, not cut short.
-MAX_FILES = 100_000
+# However many files wait, only so many are listed, judged and loaded at a time.
+FILES_AT_ONCE = 100
+
+MISSING = "the file is missing"
 
 
 @dataclass(frozen=True, order=True)
 class DeliveredFile:
-    """One file and the table it is meant for. Files sort in the order in which they take effect."""
+    """One file and the table it is meant for. Files sort in the order in which they take effect.
+
+    ``headers`` is the number of its lines that must be the header. ``fault`` says why it has no lines to read.
+    """
 
     delivery_no: int
     file_id: int
     table_name: str
-    header_line: str
     label: str
+    header_line: str = ""
+    headers: int = 0
+    fault: str = ""
 
     @property
     def header(self) -> list[str]:
@@ -43,69 +51,120 @@ class DeliveredFile:
         return [name.strip().lower() for name in names]
 
 
-@dataclass(frozen=True)
-class Inbox:
-    """Files waiting to be loaded, and their data ``lines``: ``file_id``, ``line_no`` and ``raw_line``."""
+class Inbox(Protocol):
+    """Files waiting to be loaded."""
+
+    spark: SparkSession
+
+    def files(self, *specs: TableSpec) -> Iterator[DeliveredFile]:
+        """The files for the given tables (default: all) in order."""
+
+    def lines(self, chosen: Sequence[DeliveredFile]) -> DataFrame:
+        """Their ``file_id``, ``raw_line``, ``is_header``, and a ``line_no`` that sorts in file order."""
+
+    def line_number(self, file: DeliveredFile, line_no: Any) -> int:
+        """The number by which a person finds that line."""
+
+
+class LandedInbox:
+    """Files that are stored line by line, with a ``listing`` that has the fields of ``DeliveredFile``."""
+
+    def __init__(self, listing: DataFrame, lines: DataFrame) -> None:
+        self.spark, self._listing, self._lines = listing.sparkSession, listing, lines
+
+    def files(self, *specs: TableSpec) -> Iterator[DeliveredFile]:
+        wanted = self._listing.where(among("table_name", (quoted(spec.name) for spec in specs)) if specs else "true")
+        later = "true"
+        while True:
+            page = wanted.where(later).orderBy("delivery_no", "file_id").take(FILES_AT_ONCE)
+            yield from (DeliveredFile(**row.asDict()) for row in page)
+            if len(page) < FILES_AT_ONCE:
+                return
+            later = f"(delivery_no, file_id) > ({page[-1].delivery_no}, {page[-1].file_id}L)"
+
+    def lines(self, chosen: Sequence[DeliveredFile]) -> DataFrame:
+        return self._lines.where(among("file_id", (file.file_id for file in chosen)))
+
+    def line_number(self, file: DeliveredFile, line_no: int) -> int:
+        return line_no
+
+
+class FolderInbox:
+    """One delivery, from a file per table, read where it lies.
 
-    files: Sequence[DeliveredFile]
-    lines: DataFrame
+    A path may also be a folder of parts that all start with the same header; they count as one file, in the order of
+    their names. Only the first part is opened here; tasks find the header in the others. ``multiline`` allows line
+    breaks inside quotes in the tables that have text, at the price that each of their parts is read whole by one task.
+    """
 
-    def files_for(self, spec: TableSpec) -> list[DeliveredFile]:
-        return sorted(file for file in self.files if file.table_name == spec.name)
+    def __init__(self, spark: SparkSession, paths: Mapping[TableSpec, str], multiline: bool = False) -> None:
+        self.spark, self._files, self._lines = spark, [], {}
+        for file_id, (spec, path) in enumerate(paths.items(), start=1):
+            try:
+                header, parts = self._header_and_parts(str(path))
+                self._lines[file_id] = self._scan(str(path), header, multiline and "string" in spec.columns.values())
+                found = {"header_line": header.decode(spec.encoding, errors="replace"), "headers": parts}
+            except Exception as error:
+                found = {"fault": str(error)}
+            self._files.append(DeliveredFile(1, file_id, spec.name, str(path), **found))
+
+    def files(self, *specs: TableSpec) -> Iterator[DeliveredFile]:
+        return (file for file in self._files if not specs or file.table_name in (spec.name for spec in specs))
+
+    def lines(self, chosen: Sequence[DeliveredFile]) -> DataFrame:
+        scans = [self._lines[file.file_id].selectExpr(f"{file.file_id}L AS file_id", "*") for file in chosen]
+        if not scans:
+            return local_table(self.spark, [], f"{LANDED_LINES.ddl}, is_header boolean")
+        return reduce(DataFrame.unionByName, scans)
+
+    def line_number(self, file: DeliveredFile, line_no: tuple[str, int, int]) -> int:
+        part, split_start, place = line_no
+        return self._lines[file.file_id].where(f"line_no <= ({quoted(part)}, {split_start}L, {place}L)").count()
+
+    def _header_and_parts(self, path: str) -> tuple[bytes, int]:
+        sizes = files.sizes_in(self.spark, path)
+        parts = sorted(part for part in sizes if not part.rpartition("/")[2].startswith(("_", ".")))
+        if not parts:
+            raise FileNotFoundError(MISSING)
+        return files.first_line(self.spark, parts[0]).removeprefix(codecs.BOM_UTF8), len(parts)
+
+    def _scan(self, path: str, header: bytes, multiline: bool) -> DataFrame:
+        """The text reader passes bytes on undecoded, and a task reads its split in order."""
+        scanned, raw_line = self.spark.read.text(path, wholetext=multiline), "CAST(value AS binary)"
+        if multiline:
+            # Latin-1 gives every byte a character, so records can be cut out before the encoding matters.
+            records = split_records(f"decode({raw_line}, 'ISO-8859-1')")
+            scanned = scanned.selectExpr("_metadata", f"explode({records}) AS value")
+            raw_line = "encode(value, 'ISO-8859-1')"
+        return scanned.select(
+            *named(
+                line_no="struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id())",
+                raw_line=raw_line,
+                is_header=among(raw_line, (f"X'{line.hex()}'" for line in (header, codecs.BOM_UTF8 + header))),
+            )
+        )
 
 
 def landed_deliveries(warehouse: Warehouse) -> Inbox:
     """The deliveries in the landing tables ``csv_files`` and ``csv_lines``."""
-    listed = [
-        DeliveredFile(
-            row.delivery_no,
-            row.file_id,
-            row.table_name,
-            row.header_line,
-            f"file {row.file_id} of delivery {row.delivery_no}",
-        )
-        for row in _file_list(warehouse.read(LANDED_FILES))
-    ]
-    return Inbox(sorted(listed), warehouse.read(LANDED_LINES))
+    label = "concat('file ', file_id, ' of delivery ', delivery_no)"
+    listing = warehouse.read(LANDED_FILES).select("*", *named(label=label))
+    return LandedInbox(listing, warehouse.read(LANDED_LINES).selectExpr("*", "false AS is_header"))
 
 
 def landed_report_edits(warehouse: Warehouse) -> Inbox:
     """The revisions of the edited report in the landing table, where a file's first line is its header."""
-    lines = warehouse.read(EDITED_REPORT_LINES).selectExpr(
-        "CAST(file_no AS bigint) AS file_id", "line_no", "line_text"
+    lines = warehouse.read(EDITED_REPORT_LINES).selectExpr("BIGINT(file_no) AS file_id", "line_no", "line_text")
+    headers = lines.groupBy("file_id").agg(*named(header_no="min(line_no)", header_line="min_by(line_text, line_no)"))
+    listing = headers.select(
+        "file_id",
+        "header_line",
+        *named(delivery_no="INT(file_id)", table_name=quoted(REPORT.name), label="'revision ' || file_id", headers="1"),
     )
-    headers = _file_list(
-        lines.groupBy("file_id").agg(*named(line_no="min(line_no)", line_text="min_by(line_text, line_no)"))
+    marked = lines.join(headers, "file_id").selectExpr(
+        "file_id", "line_no", "CAST(line_text AS binary) AS raw_line", "line_no = header_no AS is_header"
     )
-    listed = [
-        DeliveredFile(row.file_id, row.file_id, REPORT.name, row.line_text, f"revision {row.file_id}")
-        for row in headers
-    ]
-    header_lines = local_table(warehouse.spark, [row[:2] for row in headers], "file_id bigint, line_no bigint")
-    data_lines = lines.join(header_lines, ["file_id", "line_no"], "left_anti")
-    return Inbox(sorted(listed), data_lines.selectExpr("file_id", "line_no", "CAST(line_text AS binary) AS raw_line"))
-
-
-def read_files(spark: SparkSession, paths: Mapping[TableSpec, str], multiline: bool = False) -> Inbox:
-    """One delivery, from a file per table. Tables whose file is missing are left out.
-
-    A path may also be a folder of parts that all start with the same header; they count as one file, in
-    the order of their names. ``multiline`` allows line breaks inside quotes, at the price that each part
-    is read by a single task.
-    """
-    listed, lines = [], [empty_table(spark, LANDED_LINES)]
-    for file_id, (spec, path) in enumerate(paths.items(), start=1):
-        parts = _parts(spark, str(path))
-        if not parts:
-            continue
-        headers = {files.first_line(spark, part).removeprefix(codecs.BOM_UTF8) for part in parts}
-        if len(headers) > 1:
-            raise ValueError(f"the parts of {path} have different headers")
-        header_line = headers.pop().decode(spec.encoding, errors="replace")
-        listed.append(DeliveredFile(1, file_id, spec.name, header_line, str(path)))
-        data_lines = _numbered_lines(spark, parts, multiline)
-        lines.append(data_lines.selectExpr(f"{file_id}L AS file_id", "line_no", "raw_line"))
-    return Inbox(listed, reduce(DataFrame.unionByName, lines))
+    return LandedInbox(listing, marked)
 
 
 def number_in_file_order(scanned: DataFrame) -> DataFrame:
@@ -135,29 +194,3 @@ def number_in_file_order(scanned: DataFrame) -> DataFrame:
     return placed.join(lookup, split, "left").selectExpr(
         "place + shift AS row_no", "place + shift - part_start AS row_in_file", *columns
     )
-
-
-def _numbered_lines(spark: SparkSession, parts: Sequence[str], multiline: bool) -> DataFrame:
-    """The parts' lines without their headers. The text reader passes bytes on undecoded."""
-    scanned = spark.read.text(list(parts), wholetext=multiline)
-    raw_line = "CAST(value AS binary)"
-    if multiline:
-        # Latin-1 gives every byte a character, so records can be cut out before the encoding matters.
-        records = split_records(f"decode({raw_line}, 'ISO-8859-1')")
-        scanned = scanned.selectExpr("_metadata", f"explode({records}) AS value")
-        raw_line = "encode(value, 'ISO-8859-1')"
-    numbered = number_in_file_order(scanned).where("row_in_file > 1")
-    return numbered.selectExpr("row_no AS line_no", f"{raw_line} AS raw_line")
-
-
-def _parts(spark: SparkSession, path: str) -> list[str]:
-    if files.is_folder(spark, path):
-        return [f"{path}/{name}" for name in files.names_in(spark, path) if not name.startswith(("_", "."))]
-    return [path] if files.exists(spark, path) else []
-
-
-def _file_list(listing: DataFrame) -> list[Row]:
-    rows = listing.take(MAX_FILES + 1)
-    if len(rows) > MAX_FILES:
-        raise ValueError(f"more than {MAX_FILES} files are waiting; load them in several runs")
-    return rows

@@ -87,3 +87,20 @@ def test_files_to_report_reports_on_the_loaded_tables(spark, data_dir, tmp_path)
     for table in run_deliveries(data_dir)[1]:
         write_table(tmp_path, table.spec, table.rows(table.spec.columns))
     assert_same_table(files_to_report(spark, data_dir), defined_result(tmp_path, "trial_balance"))
+
+
+@pytest.mark.parametrize(
+    ("query", "at_once"),
+    [
+        (queries.load_balances, 2),
+        (queries.load_detail_layer, 18),
+        (queries.load_rejects, 2),
+        (queries.load_change_counts, 3),
+        (queries.posting_refresh_diff, 1),
+    ],
+    ids=lambda value: getattr(value, "__name__", value),
+)
+def test_any_number_of_files_is_taken_a_few_at_a_time(spark, messy_dir, monkeypatch, query, at_once):
+    expected = rows_of(query(spark, messy_dir))
+    monkeypatch.setattr("saldo.sources.delimited.FILES_AT_ONCE", at_once)
+    assert_same_rows(query(spark, messy_dir), expected)

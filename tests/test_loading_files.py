@@ -2,15 +2,19 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
-from saldo.ingest.loader import LoadError, load_file, load_folder
-from saldo.schema import ACCOUNTS, CURRENCIES, DETAIL_TABLES, POSTINGS, SNAPSHOTS
+from saldo.ingest.loader import LoadError, load_file, load_folder, run_deliveries
+from saldo.monitoring.runs import run_history
+from saldo.schema import ACCOUNTS, CURRENCIES, DETAIL_TABLES, LANDED_FILES, LANDED_LINES, POSTINGS, SNAPSHOTS
+from saldo.session import shared_folder
 from saldo.sources import files
+from saldo.sources.delimited import landed_deliveries
 from saldo.sources.tables import VersionedTable
 from tests import small_bank
-from tests.helpers import assert_same_rows, events_of, jan
+from tests.helpers import assert_same_rows, events_of, jan, write_table
 
 HEADER = "ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT\n"
 
@@ -40,7 +44,7 @@ def test_a_missing_file_ends_the_delivery(warehouse, tmp_path):
     assert [step.status for step in load_folder(warehouse, str(tmp_path))] == ["loaded", "failed", *["skipped"] * 4]
     assert [warehouse.read(spec).count() for spec in DETAIL_TABLES] == [1, 0, 0, 0, 0, 0]
     balances, postings = SNAPSHOTS.log_name, POSTINGS.log_name
-    expected = [("START", balances, 0), ("START", postings, 0), ("FINISH", balances, 1), ("ERROR", postings, 0)]
+    expected = [("START", balances, 0), ("FINISH", balances, 1), ("START", postings, 0), ("ERROR", postings, 0)]
     assert events_of(warehouse) == expected
 
 
@@ -54,11 +58,53 @@ def test_a_write_that_breaks_down_keeps_its_own_and_all_later_tables(warehouse,
         return version
 
     monkeypatch.setattr(VersionedTable, "stage", stage_then_break)
-    with pytest.raises(OSError):
-        load_folder(warehouse, small_bank.write_files(tmp_path / "delivery"))
+    steps = load_folder(warehouse, small_bank.write_files(tmp_path / "delivery"))
+    assert [step.status for step in steps] == ["loaded"] * 3 + ["failed"] + ["skipped"] * 2
     assert [warehouse.read(spec).count() for spec in DETAIL_TABLES] == [6, 4, 2, 0, 0, 0]
-    endings = [(table, event) for event, table, _ in events_of(warehouse) if event != "START"]
-    assert_same_rows(endings, zip((spec.log_name for spec in DETAIL_TABLES), ["FINISH"] * 3 + ["ERROR"] * 3))
+    endings = zip(DETAIL_TABLES, ["FINISH"] * 3 + ["ERROR"])
+    expected = [(event, spec.log_name) for spec, ending in endings for event in ("START", ending)]
+    assert [event[:2] for event in events_of(warehouse)] == expected
+
+
+def test_a_failed_write_ends_only_its_own_delivery_and_every_run_is_complete(warehouse, monkeypatch):
+    delivered = [(SNAPSHOTS.name, "on_date;account_rk"), (POSTINGS.name, "oper_date;debet_amount")]
+    listing = [(10 * n + at, n, *file) for n in (1, 2) for at, file in enumerate(delivered)]
+    write_table(warehouse.root, LANDED_FILES, listing)
+    write_table(warehouse.root, LANDED_LINES, [(file_id, 2, b"1.1.2018;%d" % n) for file_id, n, *_ in listing])
+    stage = VersionedTable.stage
+
+    def break_on_account_1(table, rows, *arguments, **options):
+        sound = "assert_true(account_rk <> 1, 'disk full') IS NULL" if table.spec is SNAPSHOTS else "true"
+        return stage(table, rows.where(sound), *arguments, **options)
+
+    monkeypatch.setattr(VersionedTable, "stage", break_on_account_1)
+    (steps,) = run_deliveries(warehouse, landed_deliveries(warehouse))
+    attempted = [(step.delivery_no, step.status) for step in steps if step.status != "skipped"]
+    assert attempted == [(1, "failed"), (2, "loaded"), (2, "loaded"), (2, "failed")]
+    assert_same_rows(warehouse.snapshots.select("account_rk"), warehouse.postings.select("debet_amount"))
+    runs = run_history(warehouse.log.read()).where("seconds IS NOT NULL").select("outcome")
+    assert_same_rows(runs, [("failed",), ("finished",)] * 2)
+
+
+@pytest.mark.parametrize("part", ["", "debet_amount;oper_date\n"], ids=["empty part", "other header"])
+def test_a_bad_part_fails_only_its_own_file(warehouse, tmp_path, part):
+    (tmp_path / "ft_balance_f.csv").write_text(HEADER + "31.12.2017;1;1;5\n")
+    (folder := tmp_path / "ft_posting_f.csv").mkdir()
+    (folder / "part-0").write_text("oper_date;debet_amount\n5.1.2018;1\n")
+    (folder / "part-1").write_text(part)
+    assert [step.status for step in load_folder(warehouse, str(tmp_path))] == ["loaded", "failed", *["skipped"] * 4]
+    assert (warehouse.snapshots.count(), warehouse.postings.count()) == (1, 0)
+    assert [event for event, _, _ in events_of(warehouse)] == ["START", "FINISH", "START", "ERROR"]
+
+
+def test_an_extract_is_judged_while_it_is_written_and_never_copied(warehouse, load):
+    scratch = Path(shared_folder(warehouse.spark).removeprefix("file:"))
+    before = set(scratch.glob("*/*"))
+    assert load(POSTINGS, "oper_date;debet_amount\n5.1.2018;1\n") == 1
+    with pytest.raises(LoadError, match="bad_number in line 4, 1 faulty"):
+        load(POSTINGS, "oper_date;debet_amount\n5.1.2018;2\n\n5.1.2018;x\n")
+    assert_same_rows(warehouse.postings.select("debet_amount"), [(1,)])
+    assert set(scratch.glob("*/*")) == before
 
 
 def test_nulls_overwrite_but_absent_columns_keep_their_values(warehouse, load):
