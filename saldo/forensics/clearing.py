@@ -1,83 +1,59 @@
-"""Open-item clearing: matching each debit on an account with the credits that settle it.
+"""Open-item clearing: matching each debit on a settlement account with the credits that settle it.
 
-Postings carry no payment id, and on a busy account some subset of credits adds up to any amount by
-chance. A match therefore needs a *bundle* of open credits that belong together, in order of preference:
-
-- ``single``: one credit;
-- ``payer``: all that one counterparty paid in on a run of days, such as instalments;
-- ``sweep``: all that the account received on a run of days.
-
-A credit lies in a fixed number of bundles, so their number grows only linearly with the postings.
+A *settlement account* is one whose ledger number is on a given list. Clearing goes in passes. Each finds the bundles
+of open credits that add up to an open debit (see ``bundles``) and hands them out so that no item is used twice.
+Runs go first, again and again, since clearing one credit can make a run of the others. When they clear no more,
+pairs and triples are tried. It ends only when no open debit has a bundle of either kind left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import reduce
 from itertools import count
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from saldo.forensics.bundles import LOT, RULES, TIE_BREAKS, Combinations, Runs, Skew
 from saldo.functions.accounts import ledger_number
 from saldo.functions.columns import among, listed, named
-from saldo.functions.money import MONEY, SUBTOTAL
 from saldo.marts.legs import LegLookup, legs
-from saldo.operators.ordered import SO_FAR, over, running_totals
-from saldo.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join
-from saldo.session import checkpoint, checkpoint_counted, together
+from saldo.operators.ordered import running_totals
+from saldo.operators.skew import NO_HOT_KEYS, find_hot_keys, salted_join
+from saldo.session import checkpoint, checkpoint_counted
 from saldo.sources.tables import local_table
 
-RULES = ("single", "payer", "sweep")
-_SINGLE, _PAYER, _SWEEP = range(3)
-
-# Amounts are comparable within one account for as long as its currency stays the same.
-_BOOK = ["account_rk", "currency"]
-# ``owner`` is the credit's id for a single, the counterparty for a payer bundle and 0 for a sweep.
-_SCOPE = [*_BOOK, "rule", "owner"]
-_SCOPE_DAY = [*_SCOPE, "oper_date"]
-_BUNDLE = [*_SCOPE, "first_date", "last_date"]
-_AMOUNT = [*_BOOK, "amount"]
-_DEMAND = [*_AMOUNT, "debit_date"]
-_TIE_BREAKS = ["received_at", "other_account_rk"]
-_MATCH = ["match_id", "rule", "credits"]
-
-
-class _Skew(NamedTuple):
-    """The hot keys of the three groupings in which alike postings pile up."""
-
-    amounts: HotKeys = NO_HOT_KEYS
-    demands: HotKeys = NO_HOT_KEYS
-    scope_days: HotKeys = NO_HOT_KEYS
+_LEDGER_NO = f"CAST({ledger_number('account_number')} AS int)"
 
 
 def clear_open_items(
-    postings: DataFrame,
-    accounts: DataFrame,
-    within_days: int = 3,
-    ledger_accounts: Sequence[int] | None = None,
-    rebundle: bool = False,
+    postings: DataFrame, accounts: DataFrame, within_days: int = 3, ledger_accounts: Sequence[int] | None = None
 ) -> DataFrame:
     """Every leg on the accounts of ``ledger_accounts`` (default: on all), as ``cleared`` or ``open``.
 
-    A cleared debit and its credits share a ``match_id``. The ``credits`` add up to the debit exactly, each
-    is booked at most ``within_days`` from it, and no leg is used twice. A debit stays open only if every
-    bundle that would clear it has lost a credit to another debit.
+    A cleared debit and its credits share a ``match_id``. The ``credits`` add up to the debit exactly, each is booked
+    at most ``within_days`` from it, and no leg is used twice. The ``rule`` tells how strong the evidence is.
 
-    With ``rebundle``, the credits left over are bundled anew until that clears nothing more. This finds
-    bundles that an unrelated, since cleared credit had spoiled, at the cost of several more passes.
+    An account that ever has a listed number counts on all days but those on which it has another. Legs without a
+    date or a positive amount stay open.
     """
-    spark, lookup = postings.sparkSession, LegLookup.prepare(postings)
+    lookup = LegLookup.prepare(postings)
     items = checkpoint(_items(postings, accounts, lookup, ledger_accounts))
-    open_items = items.where("oper_date IS NOT NULL AND amount > 0")
-    skew = _find_skew(open_items) if lookup.hot_accounts else _Skew()
-
-    cleared, attempts = local_table(spark, [], "item_id bigint, match_id string, rule int, credits bigint"), count(1)
-    while matches := list(_clear(open_items, within_days, skew, attempts)):
-        cleared = reduce(DataFrame.union, matches, cleared)
-        if not rebundle:
+    open_items = items.where("day IS NOT NULL AND amount > 0").select(*LOT, *TIE_BREAKS, "side", "item_id")
+    skew = Skew.of(open_items, bool(lookup.hot_accounts))
+
+    cleared = [local_table(postings.sparkSession, [], "item_id bigint, match_id string, rule int, credits bigint")]
+    for pass_no in count(1):
+        queue = checkpoint(_queued(open_items, skew))
+        for search in (Runs(queue, within_days, skew), Combinations(queue, within_days, skew)):
+            proposals, proposed = checkpoint_counted(_propose(search.offers(), queue, skew, pass_no))
+            if proposed:
+                break
+        else:
             break
-        open_items = checkpoint(open_items.join(cleared, "item_id", "left_anti"))
+        claims = search.members(proposals).union(proposals.select("claim", "item_id"))
+        cleared.append(reduce(DataFrame.union, _winners(claims, bool(lookup.hot_accounts))))
+        open_items = queue.drop("turn").join(cleared[-1], "item_id", "left_anti")
 
     outcome = named(
         status="IF(match_id IS NULL, 'open', 'cleared')",
@@ -85,134 +61,60 @@ def clear_open_items(
         rule=f"elt(rule + 1, {listed(map(repr, RULES))})",
         credits="credits",
     )
-    return items.join(cleared, "item_id", "left").select(
+    return items.join(reduce(DataFrame.union, cleared), "item_id", "left").select(
         "account_rk", "currency_rk", "oper_date", "side", "other_account_rk", "amount", *outcome
     )
 
 
-def _clear(items: DataFrame, within_days: int, skew: _Skew, attempts: Iterator[int]) -> Iterator[DataFrame]:
-    """Bundle the credits once and yield the matches.
-
-    Bundles overlap, so they are handed out in attempts. Each proposes one bundle per debit and accepts the
-    proposals that win all of their credits. The best one always does, so every attempt clears a debit until
-    none has a bundle left. Attempts see only the items that have a counterpart at all.
-    """
-    spark = items.sparkSession
-    debits, credits = _debits(items), _credits_by_scope(items)
-    offers = checkpoint(_offers(_bundles(credits, within_days), debits, within_days, skew))
-    wanted = salted_join(debits, offers.select(*_DEMAND).distinct(), _DEMAND, skew.demands, "left_semi")
-    wanted, members = together(spark, partial(checkpoint, wanted), partial(checkpoint, _members(offers, credits, skew)))
-    for attempt in attempts:
-        granted, claimed = checkpoint_counted(_grant(_propose(wanted, offers, skew, attempt), members))
-        if not claimed:
-            return
-        yield (matches := checkpoint(_complete(granted)))
-        spoiled = members.join(matches, "item_id", "left_semi").select(*_BUNDLE).distinct()
-        wanted, offers = together(
-            spark,
-            partial(checkpoint, wanted.join(matches, "item_id", "left_anti")),
-            partial(checkpoint, offers.join(spoiled, _BUNDLE, "left_anti")),
-        )
-
-
 def _items(
     postings: DataFrame, accounts: DataFrame, lookup: LegLookup, ledger_accounts: Sequence[int] | None
 ) -> DataFrame:
-    described = lookup.with_account(
-        legs(postings, "received_at").where("account_rk IS NOT NULL"),
-        accounts,
-        currency_rk="currency_rk",
-        ledger_no=f"CAST({ledger_number('account_number')} AS int)",
+    own, is_listed = legs(postings, "received_at").where("account_rk IS NOT NULL"), "true"
+    if ledger_accounts is not None:
+        is_listed = f"{among(_LEDGER_NO, map(int, ledger_accounts))} IS TRUE"
+        settlement = accounts.where(is_listed).select("account_rk").distinct()
+        own = salted_join(own, settlement, ["account_rk"], lookup.hot_accounts, "left_semi")
+    described = lookup.with_account(own, accounts, currency_rk="currency_rk", is_listed=is_listed)
+    return described.where("is_listed IS NOT FALSE").select(
+        "*",
+        *named(currency="coalesce(currency_rk, -1)", day="unix_date(oper_date)"),
+        *named(item_id="monotonically_increasing_id()"),
     )
-    return (
-        described.where("true" if ledger_accounts is None else among("ledger_no", map(int, ledger_accounts)))
-        .drop("ledger_no")
-        .selectExpr("*", "coalesce(currency_rk, -1) AS currency", "monotonically_increasing_id() AS item_id")
-    )
-
-
-def _debits(items: DataFrame) -> DataFrame:
-    return items.where("side = 'debit'").selectExpr(*_AMOUNT, *_TIE_BREAKS, "item_id", "oper_date AS debit_date")
 
 
-def _credits_by_scope(items: DataFrame) -> DataFrame:
-    """Each credit once per rule, with the ``owner`` that it is bundled under."""
-    scopes = f"stack(3, {_SINGLE}, item_id, {_PAYER}, other_account_rk, {_SWEEP}, 0L) AS (rule, owner)"
-    credits = items.where("side = 'credit'").selectExpr(*_AMOUNT, *_TIE_BREAKS, "item_id", "oper_date", scopes)
-    return credits.where("owner IS NOT NULL")
+def _queued(items: DataFrame, skew: Skew) -> DataFrame:
+    """Give the items of each lot their ``turn``, the earliest first."""
+    sides = (items.where(f"side = '{side}'") for side in ("debit", "credit"))
+    numbered = (running_totals(side, LOT, [*TIE_BREAKS, "item_id"], skew.lots, turn="1") for side in sides)
+    return reduce(DataFrame.unionByName, numbered)
 
 
-def _find_skew(items: DataFrame) -> _Skew:
-    groupings = (items, _AMOUNT), (items, [*_AMOUNT, "oper_date"]), (_credits_by_scope(items), _SCOPE_DAY)
-    return _Skew(*together(items.sparkSession, *(partial(find_hot_keys, *grouping) for grouping in groupings)))
-
-
-def _bundles(credits: DataFrame, within_days: int) -> DataFrame:
-    """All bundles with their ``amount`` and number of ``credits``. Runs are built from daily sums."""
-    singles = credits.where(f"rule = {_SINGLE}").select(
-        *_SCOPE, *_TIE_BREAKS, "amount", *named(first_date="oper_date", last_date="oper_date", credits="1L")
-    )
-    so_far = over(_SCOPE, ["day"], SO_FAR)
-    in_reach = over(_SCOPE, ["day"], f"RANGE BETWEEN CURRENT ROW AND {2 * within_days} FOLLOWING")
-    reached = f"struct(oper_date, CAST(sum(amount) {so_far} AS {SUBTOTAL}) AS amount, sum(credits) {so_far} AS credits)"
-    runs = (
-        credits.where(f"rule <> {_SINGLE}")
-        .groupBy(*_SCOPE_DAY)
-        .agg(*named(day="unix_date(oper_date)", amount="sum(amount)", credits="count(*)"))
-        .selectExpr("*", f"{reached} AS reached")
-        .selectExpr("*", f"collect_list(reached) {in_reach} AS run_ends")
-        .where("credits > 1 OR size(run_ends) > 1")
-        .selectExpr("*", "explode(run_ends) AS run_end")
-        .select(
-            *_SCOPE,
-            *named(
-                first_date="oper_date",
-                last_date="run_end.oper_date",
-                credits="run_end.credits - reached.credits + credits",
-                amount=f"try_cast(run_end.amount - reached.amount + amount AS {MONEY})",
-            ),
-        )
-    )
-    return singles.unionByName(runs.where("credits > 1"), allowMissingColumns=True)
-
-
-def _offers(bundles: DataFrame, debits: DataFrame, within_days: int, skew: _Skew) -> DataFrame:
-    """Each bundle once per nearby day on which its amount was debited, however many such debits there are."""
-    distance = "greatest(datediff(last_date, debit_date), datediff(debit_date, first_date))"
-    demands = debits.select(*_DEMAND).distinct()
-    near = salted_join(bundles, demands, _AMOUNT, skew.amounts, "inner", condition=f"{distance} <= {within_days}")
-    return near.selectExpr("*", f"{distance} AS distance")
-
-
-def _members(offers: DataFrame, credits: DataFrame, skew: _Skew) -> DataFrame:
-    """The credits (``item_id``) of each bundle on offer."""
-    days = offers.select(*_BUNDLE).distinct().selectExpr("*", "explode(sequence(first_date, last_date)) AS oper_date")
-    dated = credits.select(*_SCOPE_DAY, "item_id")
-    return salted_join(dated, days, _SCOPE_DAY, skew.scope_days, "inner").select(*_BUNDLE, "item_id")
-
-
-def _propose(debits: DataFrame, offers: DataFrame, skew: _Skew, attempt: int) -> DataFrame:
-    """Pair the n-th debit of an amount and day with the n-th best bundle for it."""
-    queued = running_totals(debits, _DEMAND, [*_TIE_BREAKS, "item_id"], skew.demands, turn="1")
-    preference = ["rule", "distance", "first_date", "last_date", *_TIE_BREAKS, "owner"]
-    match_id = f"concat_ws('/', {listed(_DEMAND)}, {attempt}, turn)"
+def _propose(offers: DataFrame, queue: DataFrame, skew: Skew, pass_no: int) -> DataFrame:
+    """Deal the offers for a lot to its debits, the best first, each with a ``claim`` that ranks it among all."""
+    ranked = running_totals(offers, LOT, ["rule", "distance", "choice"], skew.lots, place="1")
+    dealt = ranked.selectExpr("*", "1 + (place - 1) % debits AS turn")
+    debits = queue.where("side = 'debit'").select(*LOT, "turn", "item_id")
+    match_id = f"concat_ws('/', account_rk, currency, amount, date_from_unix_date(day), {pass_no}, turn)"
     # Equal claims are decided by lot. A fixed order would settle a chain of them one link per attempt.
-    claim = f"struct(rule, distance, xxhash64({match_id}) AS lot, {match_id} AS match_id, debit_id, credits)"
-    return (
-        running_totals(offers, _DEMAND, preference, skew.demands, turn="1")
-        .join(queued.selectExpr(*_DEMAND, "turn", "item_id AS debit_id"), [*_DEMAND, "turn"])
-        .selectExpr(*_BUNDLE, f"{claim} AS claim")
-    )
-
+    claim = f"struct(rule, distance, xxhash64({match_id}, place) AS draw, {match_id} AS match_id, place, credits)"
+    return dealt.join(debits, [*LOT, "turn"]).selectExpr("*", f"{claim} AS claim")
 
-def _grant(proposals: DataFrame, members: DataFrame) -> DataFrame:
-    """Give each credit to the best of the proposals that claim it."""
-    best_claims = members.join(proposals, _BUNDLE).groupBy("item_id").agg(*named(claim="min(claim)"))
-    return best_claims.select("item_id", "claim.*")
 
+def _winners(claims: DataFrame, may_be_hot: bool) -> Iterator[DataFrame]:
+    """The items of the claims that get all of theirs, in as many attempts as it takes.
 
-def _complete(granted: DataFrame) -> DataFrame:
-    """The debits and credits of the proposals that were granted all of their credits."""
-    complete = granted.groupBy("debit_id", *_MATCH).agg(*named(granted="count(*)")).where("granted = credits")
-    won = granted.join(complete, "debit_id", "left_semi")
-    return won.select("item_id", *_MATCH).union(complete.select("debit_id", *_MATCH))
+    An item goes to its best claim, so the best of all always wins. Those that lost an item to a winner drop out,
+    and the rest try again. A claim can cover a busy account's whole week, so both joins on it are salted.
+    """
+    claims, key = checkpoint(claims), ["claim"]
+    hot = find_hot_keys(claims, key) if may_be_hot else NO_HOT_KEYS
+    undecided = True
+    while undecided:
+        granted = claims.groupBy("item_id").agg(*named(claim="min(claim)"))
+        complete = granted.groupBy("claim").count().where("count = claim.credits + 1").select("claim")
+        taken = salted_join(granted, complete, key, hot, "left_semi").selectExpr("item_id", "claim AS winner")
+        decided = claims.join(taken, "item_id").groupBy("claim").agg(*named(won="bool_or(claim = winner)"))
+        remaining = salted_join(claims, decided, key, hot).where("won IS NOT FALSE")
+        remaining, undecided = checkpoint_counted(remaining, "won IS NULL")
+        yield remaining.where("won").select("item_id", "claim.match_id", "claim.rule", "claim.credits")
+        claims = remaining.where("won IS NULL").drop("won")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from saldo.forensics import clearing, patterns, sampling
+from saldo.schema import CLEARING_POSTINGS, SETTLEMENT_LEDGERS
 from saldo.sources.warehouse import Warehouse
 
 
@@ -24,9 +25,11 @@ def circular_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_payment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clear each debit against the credits that add up to it within three days, and list the open items."""
+    """Clear the settlement accounts: match each debit with credits that add up to it within three days."""
     tables = Warehouse.scratch(spark, data_dir)
-    return clearing.clear_open_items(tables.postings, tables.accounts)
+    # Ledger numbers have five digits, which bounds the list.
+    ledgers = [number for (number,) in tables.read(SETTLEMENT_LEDGERS).select("ledger_account").collect()]
+    return clearing.clear_open_items(tables.read(CLEARING_POSTINGS), tables.accounts, ledger_accounts=ledgers)
 
 
 def monetary_unit_sample(spark: SparkSession, data_dir: str) -> DataFrame:

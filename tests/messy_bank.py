@@ -42,13 +42,25 @@ def write(folder: Path, seed: int) -> str:
             for day in (jan(-31), jan(0), jan(20), jan(120))
             for key in draw.sample([*ACCOUNT_KEYS, 900], 33)
         ],
-        schema.POSTINGS: _postings(draw),
+        schema.POSTINGS: (postings := _postings(draw)),
         schema.AUDIT_EVENTS: _events(draw),
         schema.EDITED_REPORT_LINES: _edited_reports(draw),
     }
     tables[schema.LANDED_FILES], tables[schema.LANDED_LINES] = _deliveries(draw, tables)
     for spec, rows in tables.items():
         write_table(folder, spec, draw.sample(rows, len(rows)), parts=3)
+
+    reported = [
+        (jan(day), key, None, _decimal(draw.choice(["0", *AMOUNTS])))
+        for day in (31, 45, 59, 90)
+        for key in draw.sample([*ACCOUNT_KEYS, 900], 30)
+    ]
+    write_table(folder, schema.REPORTED_BALANCES, reported)
+    # The clearing journal is the same dirt, with the busiest account's postings on a settlement account.
+    settlement = next(key for _, _, key, number, *_ in tables[schema.ACCOUNTS] if (number or "")[:5] in LEDGERS[1:])
+    journal = [(row[0], *({1: settlement}.get(key, key) for key in row[1:3]), *row[3:]) for row in postings]
+    write_table(folder, schema.CLEARING_POSTINGS, journal, parts=3)
+    write_table(folder, schema.SETTLEMENT_LEDGERS, [(int(ledger), None) for ledger in LEDGERS[1:]])
     return str(folder)
 
 

@@ -1,12 +1,13 @@
 """Open-item clearing and the audit sample, whose results have properties rather than one right answer."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import chain, combinations
 
 import pytest
 
-from saldo import Warehouse
 from saldo.forensics import clearing, patterns, queries, sampling
 from saldo.schema import ACCOUNTS, POSTINGS, RATES
 from tests.helpers import account, assert_same_rows, defined_result, frame, jan, posting, rows_of
@@ -44,21 +45,35 @@ def test_clearing_can_be_limited_to_some_ledger_accounts(spark):
     assert_same_rows(items.select("account_rk", "status"), [(1, "cleared")] * 2)
 
 
-def test_matches_add_up_and_no_intact_bundle_is_left(spark, data_dir):
-    items = checked_matches(queries.split_payment_matching(spark, data_dir), data_dir)
-    assert_nothing_left_to_clear(items)
+def test_clearing_one_credit_makes_a_bundle_of_the_others(spark):
+    credits = [posting(5, payer, 1, amount) for payer, amount in enumerate((100, 200, 300, 400, 55), 20)]
+    found = cleared_on_account_1(spark, [posting(5, 1, 10, 1000), posting(5, 1, 10, 55), *credits])
+    assert_same_rows(found.select("rule"), [("single",)] * 2 + [("sweep",)] * 5)
+
 
+def test_splits_are_found_among_unrelated_credits_on_a_hot_account(spark, as_if_huge):
+    # Planted amounts are multiples of 10. The noise ends in 1, so no two or three credits add up to one by chance.
+    draw, postings, expected = random.Random(1), [], []
+    for pieces in [[draw.randrange(10, 10**9, 10) for _ in range(2 + n % 2)] for n in range(20)] + [[70, 70, 10]] * 3:
+        day, rule = draw.randint(8, 12), "pair" if len(pieces) == 2 else "triple"
+        postings += [posting(day + draw.randint(-3, 3), draw.randrange(10, 10**9), 1, piece) for piece in pieces]
+        postings.append(posting(day, 1, 2, sum(pieces)))
+        expected += [("debit", rule), *[("credit", rule)] * len(pieces)]
+    postings[-12:] = [(jan(10), *row[1:]) for row in postings[-12:]]
+    noise = [posting(draw.randint(5, 15), draw.randrange(10, 99), 1, draw.randrange(1, 10**9, 10)) for _ in range(300)]
+    tables = frame(spark, POSTINGS, postings + noise), frame(spark, ACCOUNTS, [account(1, ledger="30110")])
+    found = clearing.clear_open_items(*tables, ledger_accounts=[30110])
+    assert_same_rows(found.select("side", "rule"), expected + [("credit", None)] * len(noise))
 
-def test_after_rebundling_the_leftovers_clear_nothing_either(spark, data_dir):
-    tables = Warehouse(spark, data_dir)
-    items = checked_matches(clearing.clear_open_items(tables.postings, tables.accounts, rebundle=True), data_dir)
+
+def test_matches_add_up_and_the_open_items_clear_nothing_more(spark, data_dir):
+    items = checked_matches(queries.split_payment_matching(spark, data_dir), data_dir)
     assert_nothing_left_to_clear([item for item in items if item["status"] == "open"])
 
 
 def checked_matches(result, data_dir):
     table, columns = result.toArrow(), ["account_rk", "oper_date", "side", "other_account_rk", "amount"]
-    legs = rows_of(defined_result(data_dir, "posting_legs").select(columns))
-    assert_same_rows(table.select(columns), [leg for leg in legs if leg[0] is not None])
+    assert_same_rows(table.select(columns), defined_result(data_dir, "settlement_legs"))
 
     items, matches = table.to_pylist(), defaultdict(list)
     for item in items:
@@ -90,6 +105,11 @@ def assert_nothing_left_to_clear(items):
 
 
 def bundles(credits_by_day):
+    by_amount = defaultdict(list)
+    for credit in chain.from_iterable(credits_by_day):
+        by_amount[credit["amount"]].append(credit)
+    for size in (2, 3):
+        yield from combinations([credit for equal in by_amount.values() for credit in equal[:size]], size)
     for first in range(len(credits_by_day)):
         run, by_payer = [], defaultdict(list)
         for credits in credits_by_day[first:]:
