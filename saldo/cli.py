@@ -8,6 +8,7 @@ import sys
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from itertools import chain
 
 from saldo import schema
 from saldo.catalog import all_queries
@@ -16,7 +17,8 @@ from saldo.ingest import loader
 from saldo.marts import jobs, late_postings
 from saldo.marts.turnover import AccountMatch
 from saldo.periods import Period
-from saldo.plans import closing
+from saldo.plans import closing, corrections, updates
+from saldo.quality.marts import audit_marts
 from saldo.reports.journal import fill_journal
 from saldo.session import build_session
 from saldo.sources.delimited import landed_deliveries
@@ -65,13 +67,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _load(warehouse: Warehouse, folder: str | None, multiline: bool) -> None:
     """Load the six detail tables from <folder>/<table>.csv or, without a folder, from the landing tables."""
     if folder:
-        steps = loader.load_folder(warehouse, folder, multiline)
+        runs = [loader.load_folder(warehouse, folder, multiline)]
     else:
-        steps = loader.load_deliveries(warehouse, landed_deliveries(warehouse))
-    for step in steps:
+        runs = loader.run_deliveries(warehouse, landed_deliveries(warehouse))
+    failed = 0
+    for step in chain.from_iterable(runs):
         print(*step, sep="\t")
-    if failed := [f"{step.table_name} of delivery {step.delivery_no}" for step in steps if step.status == "failed"]:
-        raise loader.LoadError(f"not loaded: {', '.join(failed)}; the audit log says why")
+        failed += step.status == "failed"
+    if failed:
+        raise loader.LoadError(f"{failed} file(s) not loaded; the audit log says why")
 
 
 def _close(warehouse: Warehouse, period: Period, **options: object) -> None:
@@ -87,6 +91,23 @@ def _restate(warehouse: Warehouse, period: Period, cut_off: datetime, match: Acc
     late_postings.restate_balances(warehouse, period, late)
 
 
+def _correct(warehouse: Warehouse, period: Period) -> None:
+    """Load the landed corrections, restate the closed months of a period and show the figures that changed."""
+    corrections.restate_corrections(warehouse, landed_deliveries(warehouse), period).show(truncate=False)
+
+
+def _audit(warehouse: Warehouse, period: Period) -> None:
+    """Check a month's stored marts against their stored inputs, and print the slices that need a rerun."""
+    for row in sorted(audit_marts(warehouse, period).where("needs_rerun").drop("needs_rerun").collect()):
+        print(*row, sep="\t")
+
+
+def _compact(warehouse: Warehouse) -> None:
+    """Fold the rows that streams have changed into the partitions of the daily marts."""
+    for spec in (schema.TURNOVER, schema.BALANCES):
+        warehouse.mart(spec).compact()
+
+
 def _stream(
     warehouse: Warehouse, spec: schema.TableSpec, start: Callable, source: str, file_format: str, **options: object
 ) -> None:
@@ -135,10 +156,14 @@ def _parser() -> ArgumentParser:
             "period": _PERIOD,
             "--match": _MATCH,
             "--run-id": {"help": "skip the stages that an earlier attempt with this id finished"},
-            "--carry-on": {"dest": "from_snapshot", "action": "store_false", "help": "start from the last close"},
+            "--from-snapshot": {"action": "store_true", "help": "prefer the day before's snapshot to stored balances"},
         },
     )
     command("restate", _restate, {"period": _PERIOD, "cut_off": _CUT_OFF, "--match": _MATCH})
+    command("update", updates.update_marts, {"run_date": _DAY, "--opening-day": _DAY})
+    command("correct", _correct, {"period": _PERIOD})
+    command("audit", _audit, {"period": _PERIOD})
+    command("compact", _compact, {})
     command("journal", fill_journal, {"period": {**_PERIOD, "nargs": "?"}})
     command("export", transfer.export_report, {"folder": {}, "--single-file": {"action": "store_true"}})
     command("import", transfer.import_report, {"path": {}, "--target": {"default": schema.REPORT_COPY.name}})

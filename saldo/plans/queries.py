@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from saldo.defaults import MONTH, QUARTER
+from saldo.defaults import MONTH, QUARTER, RUN_DATES, YEAR_END
+from saldo.functions.dates import date_literal
 from saldo.marts.turnover import AccountMatch
 from saldo.periods import Period
 from saldo.plans.closing import close_months, control_totals
+from saldo.plans.corrections import restate_corrections
 from saldo.plans.end_to_end import run_warehouse
+from saldo.plans.updates import update_marts
 from saldo.schema import REPORT
+from saldo.session import checkpoint
 from saldo.sources.delimited import landed_deliveries
 from saldo.sources.warehouse import Warehouse
 
@@ -40,3 +46,20 @@ def files_to_report(spark: SparkSession, data_dir: str, *, period: Period = MONT
     warehouse = Warehouse.scratch(spark, data_dir)
     run_warehouse(warehouse, landed_deliveries(warehouse), period, f"{warehouse.root}/exports")
     return warehouse.read(REPORT)
+
+
+def incremental_mart_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update one warehouse on each run date of the calendar, and return its control totals after every run."""
+    warehouse, totals = Warehouse.scratch(spark, data_dir), []
+    for run_date in RUN_DATES:
+        update_marts(warehouse, run_date, opening_day=YEAR_END)
+        stored = control_totals(warehouse, Period(MONTH.first, Period.day(run_date).day_before))
+        totals.append(checkpoint(stored.selectExpr(f"{date_literal(run_date)} AS run_date", "*")))
+    return reduce(DataFrame.union, totals)
+
+
+def correction_restatement(spark: SparkSession, data_dir: str, *, period: Period = QUARTER) -> DataFrame:
+    """Close some months, carry the landed corrections into them and list every report figure that changed."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    close_months(warehouse, period)
+    return restate_corrections(warehouse, landed_deliveries(warehouse), period)

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldo.defaults import MONTH, QUARTER
 from saldo.marts.computed import ComputedMarts
+from saldo.marts.jobs import fill_missing_days
 from saldo.periods import Period
 from saldo.quality import dimensions, postings, profile, trial_balance
-from saldo.schema import DETAIL_TABLES
+from saldo.quality.marts import reconcile_month_ends
+from saldo.schema import BALANCES, DETAIL_TABLES, REPORTED_BALANCES
 from saldo.session import together
 from saldo.sources.warehouse import Warehouse
 
@@ -86,6 +88,15 @@ def trial_balance_check(spark: SparkSession, data_dir: str, *, period: Period =
     return trial_balance.row_gaps(ComputedMarts(Warehouse.scratch(spark, data_dir), period).report)
 
 
+def snapshot_rollforward_check(spark: SparkSession, data_dir: str, *, period: Period = QUARTER) -> DataFrame:
+    """Reconcile the balance mart's month ends with the source system's own balances of the same days."""
+    warehouse = Warehouse.scratch(spark, data_dir, shares_marts=True)
+    month_ends = [month.last for month in period.months()]
+    fill_missing_days(warehouse, Period(period.first, month_ends[-1]))
+    computed = warehouse.mart(BALANCES).read(month_ends)
+    return reconcile_month_ends(computed, warehouse.read(REPORTED_BALANCES), month_ends)
+
+
 def detail_layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the six detail tables: rows, nulls, distinct values and skew."""
     tables = Warehouse.scratch(spark, data_dir)

@@ -9,7 +9,11 @@ from tests.helpers import rows_of, write_table
 QUERIES = all_queries()
 
 # These list every slice or column, whether or not it holds anything.
-ZERO_COUNTS = {"month_close": [(0, 0)] * 64, "detail_layer_profile": [(0, 0, 0, 0)] * 36}
+ZERO_COUNTS = {
+    "month_close": [(0, 0)] * 64,
+    "incremental_mart_update": [(0, 0)] * 373,
+    "detail_layer_profile": [(0, 0, 0, 0)] * 36,
+}
 
 
 @pytest.fixture(scope="module")
@@ -23,5 +27,5 @@ def empty_dir(tmp_path_factory):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_on_empty_tables(spark, empty_dir, name):
-    rows = rows_of(QUERIES[name](spark, empty_dir))
+    rows = rows_of(QUERIES[name](spark, empty_dir).drop("run_date"))
     assert [row[2:] for row in rows] == ZERO_COUNTS.get(name, [])
