@@ -94,5 +94,8 @@ def test_postings_are_read_once_after_at_most_one_pass_for_days_and_hot_accounts
     settle()
     newest_first, found = executions().reverseIterator(), 0
     while (execution := newest_first.next()).executionId() > last:
-        found += len(re.findall(r"Location: .*/ft_posting_f", execution.physicalPlanDescription()))
+        plan = execution.physicalPlanDescription()
+        numbers = [node.split()[0] for node in plan.split("\n\n") if re.search("Location: .*/ft_posting_f", node)]
+        as_run = plan.split("\n\n")[0].partition("== Initial Plan ==")[0]
+        found += sum(map(as_run.count, numbers))
     assert found == scans
