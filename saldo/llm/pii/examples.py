@@ -6,7 +6,6 @@ Nothing here is real. Every value is drawn at random in the format of its kind.
 from __future__ import annotations
 
 import math
-import re
 import string
 from collections.abc import Iterator
 from functools import partial
