@@ -40,10 +40,11 @@ def fill_opening_balance(warehouse: Warehouse, day: date) -> int:
 def seed_balances(warehouse: Warehouse, day: date, match: AccountMatch = AccountMatch.START_DATE) -> int:
     """Make sure that the balance mart has ``day``, by the rule in ``seed``. A stored day is never replaced."""
     mart = warehouse.mart(BALANCES)
-    if mart.filled([day]):
-        return 0
     with warehouse.log.step(BALANCES, f"opening balance {day}") as step:
-        step.rows = mart.replace(seed.closing_balances(warehouse, day, match), [day])["rows"]
+        if mart.filled([day]):
+            step.rows = mart.read([day]).count()
+        else:
+            step.rows = mart.replace(seed.closing_balances(warehouse, day, match), [day])["rows"]
     return step.rows
 
 
