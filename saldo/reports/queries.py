@@ -10,6 +10,7 @@ from saldo.defaults import BUSINESS_DAY, MONTH, QUARTER, YEAR_END
 from saldo.functions.accounts import ledger_number
 from saldo.marts.computed import ComputedMarts
 from saldo.marts.legs import booking_days
+from saldo.marts.seed import closing_balances
 from saldo.marts.turnover import fully_converted_turnover
 from saldo.periods import Period
 from saldo.reports import accounts, balances, journal, ledger
@@ -32,7 +33,7 @@ def dormant_accounts(spark: SparkSession, data_dir: str, *, day: date = QUARTER.
 def asset_balance_aging(spark: SparkSession, data_dir: str, *, period: Period = QUARTER) -> DataFrame:
     """Age what is still outstanding on each asset account, settling the oldest debits first."""
     tables = Warehouse.scratch(spark, data_dir)
-    return accounts.asset_aging(tables.postings, tables.snapshots, tables.accounts, period)
+    return accounts.asset_aging(tables.postings, closing_balances(tables, period.day_before), tables.accounts, period)
 
 
 def account_turnover_sheet(spark: SparkSession, data_dir: str, *, period: Period = MONTH) -> DataFrame:
@@ -49,9 +50,9 @@ def ledger_journal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_statement(spark: SparkSession, data_dir: str, *, day: date = YEAR_END) -> DataFrame:
-    """Store every account's statement from a day's snapshot on: its entries, with the balance after each."""
+    """Store every account's statement from the end of a day on: its entries, with the balance after each."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    entries = journal.statements(warehouse.postings, warehouse.snapshots, warehouse.accounts, day)
+    entries = journal.statements(warehouse.postings, closing_balances(warehouse, day), warehouse.accounts, day)
     return warehouse.publish("dm_account_statement_f", entries)
 
 
