@@ -13,15 +13,18 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from saldo.functions.columns import among, listed, named
 from saldo.session import shuffle_partitions
 
 # Session settings, with their defaults: a key with fewer rows than the first is never worth splitting,
-# and a table with more rows than the second is never broadcast.
+# and a table with more rows than the second is never broadcast. A wide row counts as several.
 HOT_KEY_ROWS = ("spark.saldo.hotKeyRows", "100000")
 BROADCAST_ROWS = ("spark.saldo.broadcastRows", "1000000")
 
+_NARROW_ROW_VALUES, _ARRAY_LENGTH = 4, 16
+
 
 def _fingerprint(keys: Sequence[str]) -> str:
     return f"xxhash64({listed(keys)})"
@@ -121,17 +124,24 @@ def salted_join(
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow ``rows`` of a known number for a broadcast join, or for a shuffle join if too many."""
+    """Mark ``rows`` of a known number for a broadcast join, or for a shuffle join if too many."""
     return rows.hint("broadcast" if _is_small(rows, row_count) else "merge")
 
 
 def join_counted(
     facts: DataFrame, lookup: DataFrame, lookup_rows: int, keys: Sequence[str], equal: str = "="
 ) -> DataFrame:
-    """Left join with a narrow lookup of known size: a broadcast if it is small, else a salted shuffle."""
+    """Left join with a lookup of known size: a broadcast if it is small, else a salted shuffle."""
     hot = NO_HOT_KEYS if _is_small(lookup, lookup_rows) else find_hot_keys(facts, keys)
     return salted_join(facts, broadcast_if_small(lookup, lookup_rows), keys, hot, equal=equal)
 
 
 def _is_small(rows: DataFrame, row_count: int) -> bool:
-    return row_count <= int(rows.sparkSession.conf.get(*BROADCAST_ROWS))
+    weight = max(_values_in(rows.schema) / _NARROW_ROW_VALUES, 1)
+    return row_count * weight <= int(rows.sparkSession.conf.get(*BROADCAST_ROWS))
+
+
+def _values_in(kind: DataType) -> int:
+    if isinstance(kind, StructType):
+        return sum(_values_in(member.dataType) for member in kind)
+    return _ARRAY_LENGTH * _values_in(kind.elementType) if isinstance(kind, ArrayType) else 1
