@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from saldo.functions.columns import named
 from saldo.llm.documents import computed_from_text, limit_arrow_batches
 from saldo.llm.ppm import MAX_ORDER, ContextTree, code_lengths, count_grams
+from saldo.operators.ordered import SO_FAR, over
 from saldo.operators.skew import join_counted
 from saldo.session import checkpoint_counted
 
@@ -23,6 +24,7 @@ UNDETERMINED = "und"
 
 # Neighbouring bytes are far from independent, so a text counts as no more evidence than this many.
 _EVIDENCE_BYTES = 100
+_BANDS_PER_DOUBLING = 16
 
 
 @dataclass(frozen=True)
@@ -49,19 +51,18 @@ def learn_languages(
 ) -> LanguageModel:
     """Count byte contexts of up to ``order`` bytes in the whole ``text`` of documents with a ``lang``.
 
-    Each language is learned from the ``docs_per_language`` documents whose ids hash lowest; copies among them
-    count once. The model keeps the ``max_grams`` most frequent grams, which bounds what is sent to every task.
+    Each language is learned from up to ``docs_per_language`` documents, those whose ids hash lowest; copies among
+    them count once. The model keeps the ``max_grams`` most frequent grams, which bounds what is sent to every task.
     Rows with a null ``lang`` or a null or empty ``text`` teach nothing.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order is between 0 and {MAX_ORDER}")
     limit_arrow_batches(docs.sparkSession)
+    ticket = "shiftrightunsigned(IF(doc_id IS NULL, xxhash64(text), xxhash64(doc_id)), 1)"
     labelled = docs.where("lang IS NOT NULL AND text <> ''").select(
-        *named(lang="lang", ticket="IF(doc_id IS NULL, xxhash64(text), xxhash64(doc_id))", text="CAST(text AS BINARY)")
+        *named(lang="lang", band=f"floor({_BANDS_PER_DOUBLING} * log2(1D + {ticket}))", text="CAST(text AS BINARY)")
     )
-    lowest = labelled.selectExpr("lang", "ticket", "row_number() OVER (PARTITION BY lang ORDER BY ticket) AS place")
-    cutoffs = lowest.where(f"place <= {docs_per_language}").groupBy("lang").agg(*named(cutoff="max(ticket)"))
-    sample = join_counted(labelled, *checkpoint_counted(cutoffs), ["lang"]).where("ticket <= cutoff")
+    sample = join_counted(labelled, *_last_bands(labelled, docs_per_language), ["lang"]).where("band <= last_band")
     counts = (
         sample.select("lang", "text")
         .distinct()
@@ -101,6 +102,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     )
 
 
+def _last_bands(labelled: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """Per language, the last band of hashes that keeps its sample within ``size``. Only counts are shuffled."""
+    so_far = f"sum(count) {over(['lang'], ['band'], SO_FAR)}"
+    bands = labelled.groupBy("lang", "band").count().select("*", *named(so_far=so_far))
+    taken = bands.where(f"so_far <= {size} OR so_far = count")
+    return checkpoint_counted(taken.groupBy("lang").agg(*named(last_band="max(band)")))
+
+
 def _count(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = defaultdict(list)
