@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions.columns import named
 from saldo.llm.documents import computed_from_text, limit_arrow_batches
-from saldo.llm.ppm import MAX_ORDER, ContextTree, code_lengths, count_grams
+from saldo.llm.ppm import MAX_ORDER, Coder, ContextTree, count_grams
 from saldo.operators.ordered import SO_FAR, over
 from saldo.operators.skew import join_counted
 from saldo.session import checkpoint_counted
@@ -29,8 +29,8 @@ _BANDS_PER_DOUBLING = 16
 
 @dataclass(frozen=True)
 class LanguageModel:
-    trees: dict[str, ContextTree]
-    order: int
+    languages: Sequence[str]
+    coder: Coder
 
     def predict(self, texts: Sequence[bytes]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """For each text: the language with the shortest code, its probability and its bits per byte.
@@ -38,12 +38,11 @@ class LanguageModel:
         Raw bytes compete as one more "language", so that text in an unknown script scores near 0.
         """
         sizes = np.array([max(len(text), 1) for text in texts])[:, None]
-        rates = code_lengths(list(self.trees.values()), texts, self.order) / sizes
+        rates = self.coder.code_lengths(texts) / sizes
         costs = np.column_stack([rates, np.full(len(texts), 8.0)]) * np.minimum(sizes, _EVIDENCE_BYTES)
         odds = np.exp2(costs.min(axis=1, keepdims=True) - costs)
         scores = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
-        names = list(self.trees)
-        return [names[best] for best in rates.argmin(axis=1)], scores.round(6), rates.min(axis=1).round(6)
+        return [self.languages[best] for best in rates.argmin(axis=1)], scores.round(6), rates.min(axis=1).round(6)
 
 
 def learn_languages(
@@ -78,7 +77,7 @@ def learn_languages(
     for lang in sorted(counts["lang"].unique().to_pylist()):
         own = counts.filter(pc.equal(counts["lang"], lang))
         trees[lang] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
-    return LanguageModel(trees, order)
+    return LanguageModel(list(trees), Coder(list(trees.values())))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
@@ -90,7 +89,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     """
     fields = "lang_pred string, score double, bits_per_byte double"
     predicted = F.lit(None).cast(f"struct<{fields}>")
-    if model.trees:
+    if model.languages:
         predicted = F.when(F.col("text").rlike(r"\p{L}"), computed_from_text(docs, fields, model.predict))
     return docs.withColumns(
         {

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
 
+from saldo.llm.memo import Memo
 from saldo.llm.pieces.viterbi import FOREIGN, Segmenter
 
 # Number 0 is the empty piece: the start of a string, the end of a chain of output links, or "no piece ends here".
@@ -16,23 +16,6 @@ NO_PIECE = 0
 _LONGEST_IN_STEP = 256
 
 
-class _Memo:
-    """A function from 40-bit to 22-bit numbers, with a table that remembers the latest result per hash."""
-
-    def __init__(self, function: Callable[[np.ndarray], np.ndarray], slot_bits: int) -> None:
-        self._function, self._shift = function, 64 - slot_bits
-        self._table = np.full(1 << slot_bits, -1, np.int64)
-
-    def __call__(self, keys: np.ndarray) -> np.ndarray:
-        slots = (keys * 0x61C8864680B583EB) >> self._shift
-        entries = self._table[slots]
-        missing = np.flatnonzero(entries >> 22 != keys)
-        if len(missing):
-            new, which = np.unique(keys[missing], return_inverse=True)
-            entries[missing] = self._table[slots[missing]] = (new << 22 | self._function(new))[which]
-        return entries & (1 << 22) - 1
-
-
 class _SortedMap:
     """A dictionary with integer keys that answers for many keys at once."""
 
@@ -105,7 +88,7 @@ class Lockstep:
                 better = scores > best[here]
                 shorter = self._shorter[pieces]
                 if self._segmenter.merges:
-                    better &= self._stay_apart(self._pair(last[origin], pieces)) == 1
+                    better &= self._stay_apart(self._pair(last[origin], pieces))
                     shorter[better] = NO_PIECE
                 won, go_on = np.flatnonzero(better), np.flatnonzero(shorter)
                 best[here[won]], last[here[won]] = scores[won], pieces[won]
@@ -116,12 +99,12 @@ class Lockstep:
         return first * len(self.pieces) + piece
 
     @cached_property
-    def _step(self) -> _Memo:
-        return _Memo(self._follow_failure_links, 17)
+    def _step(self) -> Memo:
+        return Memo(self._follow_failure_links, 17)
 
     @cached_property
-    def _stay_apart(self) -> _Memo:
-        return _Memo(self._replay_merges, 19)
+    def _stay_apart(self) -> Memo:
+        return Memo(self._replay_merges, 19)
 
     def _follow_failure_links(self, pairs: np.ndarray) -> np.ndarray:
         """The state after a state and a letter. Every letter is a child of the root."""

@@ -11,16 +11,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
+
+from saldo.llm.memo import Memo
 
 MAX_ORDER = 6
 
 # No UTF-8 text holds this byte. A run of it stands before each text as the context of its first bytes.
 _START = 0xFF
 _LEAD = bytes([_START]) * 7
-_BYTES_AT_ONCE = 1 << 21
+_VALUES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -45,70 +47,73 @@ class ContextTree:
             seen, where = np.unique(_last_bytes(grams, depth + 1), return_inverse=True)
             summed = np.bincount(where, counts)
             contexts, node = np.unique(seen >> 8, return_inverse=True)
-            own = np.stack([np.bincount(node, summed), np.bincount(node)], axis=1)
+            own = np.stack([np.bincount(node, summed), np.bincount(node)])
             if depth:
                 shorter = self.levels[-1]
                 excluded = np.bincount(node, shorter.counts[np.searchsorted(shorter.grams, _last_bytes(seen, depth))])
                 parent = np.searchsorted(shorter.contexts, _last_bytes(contexts, depth - 1))
-                after_escape = shorter.own[parent] - np.stack([excluded, own[:, 1]], axis=1)
+                after_escape = shorter.own[:, parent] - np.stack([excluded, own[1]])
             else:
-                after_escape = np.array([[256 - len(seen), 0.0]])
+                after_escape = np.array([[256.0 - len(seen)], [0.0]])
             self.levels.append(_Level(seen, summed, contexts, own, after_escape))
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The code length of each gram's last byte."""
-        bits = np.zeros(len(grams))
-        pending = np.arange(len(grams))
-        left_over = np.full((len(grams), 2), np.nan)
+        bits, pending = np.zeros(len(grams)), np.arange(len(grams))
+        # Per pending gram, what the last escape left of the next context; negative before the first escape.
+        left_over = np.full((2, len(grams)), -1.0)
         for depth, level in reversed(list(enumerate(self.levels))):
             keys = _last_bytes(grams[pending], depth + 1)
             node, known = _find(level.contexts, keys >> 8)
-            here, node = pending[known], node[known]
-            total, escapes = np.where(np.isnan(left_over[here]), level.own[node], left_over[here]).T
-            place, predicted = _find(level.grams, keys[known])
-            # A context with nothing left to offer is passed at no cost.
+            place, predicted = _find(level.grams, keys)
+            total, escapes = np.where(left_over < 0, level.own.take(node, axis=1), left_over)
+            # A context that is unknown, or has nothing left to offer, is passed at no cost.
             count = np.where(predicted, level.counts[place], np.maximum(escapes, 1))
-            bits[here] += np.log2(np.maximum(total + escapes, 1) / count)
-            left_over[here] = level.after_escape[node]
-            pending = np.concatenate([pending[~known], here[~predicted]])
-        bits[pending] += np.log2(left_over[pending, 0])
+            bits[pending] += known * np.log2(np.maximum(total + escapes, 1) / count)
+            go_on = np.flatnonzero(~predicted)
+            pending, left_over = pending[go_on], np.where(known[go_on], level.after_escape.take(node[go_on], 1), -1.0)
+        bits[pending] += np.log2(left_over[0])
         return bits
 
 
+class Coder:
+    """The context trees of several languages, side by side."""
+
+    def __init__(self, trees: Sequence[ContextTree]) -> None:
+        self._trees = trees
+
+    def code_lengths(self, texts: Sequence[bytes]) -> np.ndarray:
+        """The bits that each tree (columns) needs for each whole text (rows)."""
+        lengths = np.zeros((len(texts), len(self._trees)))
+        starts = np.cumsum([0, *(len(_LEAD) + len(text) for text in texts)])
+        order, size = len(self._trees[0].levels) - 1, _VALUES_AT_ONCE // len(self._trees) + 1
+        for offset, grams in _stretches(texts, order, size):
+            first, end = np.searchsorted(starts, offset, "right") - 1, np.searchsorted(starts, offset + len(grams))
+            lengths[first:end] += np.add.reduceat(self._bits(grams), np.maximum(starts[first:end] - offset, 0))
+        return lengths
+
+    @cached_property
+    def _bits(self) -> Memo:
+        """Frozen statistics give a gram the same lengths everywhere, so the trees are walked only for new ones."""
+
+        def walk(grams: np.ndarray) -> np.ndarray:
+            return np.column_stack([tree.bits(grams) for tree in self._trees]) * (grams & 0xFF != _START)[:, None]
+
+        return Memo(walk, max(22 - len(self._trees).bit_length(), 1))
+
+
 def count_grams(texts: Sequence[bytes], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct grams with their counts, for one stretch of ``texts`` after another."""
-    for _, grams in _stretches(texts, order):
+    for _, grams in _stretches(texts, order, _VALUES_AT_ONCE):
         yield np.unique(grams[grams & 0xFF != _START], return_counts=True)
 
 
-def code_lengths(trees: Sequence[ContextTree], texts: Sequence[bytes], order: int) -> np.ndarray:
-    """The bits that each tree (columns) needs for each whole text (rows)."""
-    lengths = np.zeros((len(texts), len(trees)))
-    starts = np.cumsum([0, *(len(_LEAD) + len(text) for text in texts)])
-    for offset, grams in _stretches(texts, order):
-        # Frozen statistics give a gram the same length everywhere, so each is looked up once.
-        coded = pa.array(grams).dictionary_encode()
-        distinct, which = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-        first, end = np.searchsorted(starts, offset, "right") - 1, np.searchsorted(starts, offset + len(grams))
-        cuts = np.maximum(starts[first:end] - offset, 0)
-        real = np.flatnonzero(distinct & 0xFF != _START)
-        real = real[np.argsort(distinct[real])]
-        bits = np.zeros(len(distinct))
-        for column, tree in enumerate(trees):
-            bits[real] = tree.bits(distinct[real])
-            lengths[first:end, column] += np.add.reduceat(bits[which], cuts)
-    return lengths
-
-
-def _stretches(texts: Sequence[bytes], order: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The grams of the texts and their leads, laid end to end, in stretches of bounded size with their offsets."""
+def _stretches(texts: Sequence[bytes], order: int, size: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The grams of the texts and their leads, laid end to end, in stretches of ``size`` with their offsets."""
     data = _LEAD.join([_LEAD, *texts])
     windows = np.ndarray(len(data) - len(_LEAD), ">i8", data, strides=(1,))
-    parts = max(round(len(windows) / _BYTES_AT_ONCE), 1)
-    offset = 0
-    for stretch in np.array_split(windows, parts):
-        yield offset, _last_bytes(stretch.astype(np.int64), order + 1)
-        offset += len(stretch)
+    for offset in range(0, len(windows), size):
+        yield offset, _last_bytes(windows[offset : offset + size].astype(np.int64), order + 1)
 
 
 def _last_bytes(grams: np.ndarray, count: int) -> np.ndarray:

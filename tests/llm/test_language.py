@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from saldo.llm.language import identify_languages, learn_languages
-from saldo.llm.ppm import ContextTree, code_lengths, count_grams
+from saldo.llm.ppm import Coder, ContextTree, count_grams
 from saldo.llm.queries import predicted_languages
 from tests.llm.corpus import by_id, documents, prose, records, with_clashing_columns
 
@@ -40,11 +40,11 @@ def tree_of(training: list[bytes], order: int) -> ContextTree:
 
 @pytest.mark.parametrize("order", [0, 2, 4, 6])
 def test_code_lengths_equal_those_of_a_plain_coder(monkeypatch, order):
-    monkeypatch.setattr("saldo.llm.ppm._BYTES_AT_ONCE", 97)
+    monkeypatch.setattr("saldo.llm.ppm._VALUES_AT_ONCE", 97)
     random = Random(order)
     training = [prose(random, 60, "abcé").encode() for _ in range(5)]
     texts = [b"", b"a", "я😀\x00".encode(), training[0], b"", prose(random, 80, "abcdé").encode()]
-    lengths = code_lengths([tree_of(training, order)], texts, order)[:, 0]
+    lengths = Coder([tree_of(training, order)]).code_lengths(texts)[:, 0]
     assert lengths == pytest.approx([plain_code_length(training, text, order) for text in texts])
 
 
@@ -68,7 +68,7 @@ def test_whole_texts_odd_rows_and_unknown_scripts(spark):
     training = [(n, prose(random, 50, alphabets[lang]), lang) for n, lang in enumerate([*alphabets] * 20)]
     labelled = with_clashing_columns(documents(spark, [*training, (None, None, "cc")]))
     model = learn_languages(labelled, docs_per_language=10)
-    assert list(model.trees) == ["aa", "bb"]
+    assert model.languages == ["aa", "bb"]
 
     mostly_bb = prose(random, 2000, alphabets["aa"]) + prose(random, 200, alphabets["bb"]) * 2500
     texts = [None, "", "12 + 34 😀", "это совсем другой язык", mostly_bb, prose(random, 20, alphabets["aa"])]
