@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -37,11 +37,10 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(*_ARROW_BATCH_BYTES)
 
 
-def computed(docs: DataFrame, source: str, fields: str, kernel: Callable[[pa.Array], Sequence]) -> Column:
-    """A struct column of ``fields``, which ``kernel`` computes from the binary or array expression ``source``.
+def with_computed(docs: DataFrame, source: str, fields: str, kernel: Callable[[pa.Array], Sequence]) -> DataFrame:
+    """``docs`` with the columns ``fields``, which ``kernel`` computes from the binary or array expression ``source``.
 
-    The kernel gets a few megabytes of whole values at a time and returns one sequence per field. It runs once
-    per row, however many fields are used.
+    The kernel gets a few megabytes of whole values at a time and returns one sequence per field.
     """
     limit_arrow_batches(docs.sparkSession)
     schema = DataType.fromDDL(fields)
@@ -53,12 +52,13 @@ def computed(docs: DataFrame, source: str, fields: str, kernel: Callable[[pa.Arr
                 results = zip(kernel(values), arrow_fields, strict=True)
                 yield pa.StructArray.from_arrays([pa.array(a, field.type) for a, field in results], fields=arrow_fields)
 
-    return F.arrow_udf(compute, schema)(F.expr(source))
+    # Through a one-row generator, or a filter on a result would get a second run of the kernel for itself.
+    return docs.drop(*schema.names).select("*", F.inline(F.array(F.arrow_udf(compute, schema)(F.expr(source)))))
 
 
-def computed_from_text(docs: DataFrame, fields: str, kernel: Callable[[list[bytes]], Sequence]) -> Column:
-    """Like ``computed``, for a kernel over texts in UTF-8. A null text reaches it as an empty one."""
-    return computed(docs, "CAST(coalesce(text, '') AS BINARY)", fields, lambda texts: kernel(texts.to_pylist()))
+def with_computed_from_text(docs: DataFrame, fields: str, kernel: Callable[[list[bytes]], Sequence]) -> DataFrame:
+    """Like ``with_computed``, for a kernel over texts in UTF-8. A null text reaches it as an empty one."""
+    return with_computed(docs, "CAST(coalesce(text, '') AS BINARY)", fields, lambda texts: kernel(texts.to_pylist()))
 
 
 def _slices(batch: pa.Array) -> Iterator[pa.Array]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.columns import named
-from saldo.llm.documents import computed_from_text, limit_arrow_batches
+from saldo.llm.documents import limit_arrow_batches, with_computed_from_text
 from saldo.llm.ppm import MAX_ORDER, Coder, ContextTree, count_grams
 from saldo.operators.ordered import SO_FAR, over
 from saldo.operators.skew import join_counted
@@ -32,11 +32,13 @@ class LanguageModel:
     languages: Sequence[str]
     coder: Coder
 
-    def predict(self, texts: Sequence[bytes]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    def predict(self, texts: Sequence[bytes]) -> tuple[Sequence, Sequence, Sequence]:
         """For each text: the language with the shortest code, its probability and its bits per byte.
 
         Raw bytes compete as one more "language", so that text in an unknown script scores near 0.
         """
+        if not self.languages:
+            return ([None] * len(texts),) * 3
         sizes = np.array([max(len(text), 1) for text in texts])[:, None]
         rates = self.coder.code_lengths(texts) / sizes
         costs = np.column_stack([rates, np.full(len(texts), 8.0)]) * np.minimum(sizes, _EVIDENCE_BYTES)
@@ -87,16 +89,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     letter is ``und`` with score 0, and so is every text if the model knows no language. Of equally good
     languages the first by name wins. A text is accepted if it has a language with at least ``min_score``.
     """
-    fields = "lang_pred string, score double, bits_per_byte double"
-    predicted = F.lit(None).cast(f"struct<{fields}>")
-    if model.languages:
-        predicted = F.when(F.col("text").rlike(r"\p{L}"), computed_from_text(docs, fields, model.predict))
-    return docs.withColumns(
+    predicted = with_computed_from_text(docs, "lang_pred string, score double, bits_per_byte double", model.predict)
+    has_language = F.col("text").rlike(r"\p{L}") & F.col("lang_pred").isNotNull()
+    return predicted.withColumns(
         {
-            "lang_pred": F.coalesce(predicted["lang_pred"], F.lit(UNDETERMINED)),
-            "score": F.coalesce(predicted["score"], F.lit(0.0)),
-            "bits_per_byte": predicted["bits_per_byte"],
-            "accepted": F.coalesce(predicted["score"] >= min_score, F.lit(False)),
+            "lang_pred": F.when(has_language, F.col("lang_pred")).otherwise(UNDETERMINED),
+            "score": F.when(has_language, F.col("score")).otherwise(0.0),
+            "bits_per_byte": F.when(has_language, F.col("bits_per_byte")),
+            "accepted": F.when(has_language, F.col("score") >= min_score).otherwise(False),
         }
     )
 

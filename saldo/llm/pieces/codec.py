@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.llm.documents import computed, computed_from_text
+from saldo.llm.documents import with_computed, with_computed_from_text
 from saldo.llm.pieces.lockstep import Lockstep
 from saldo.llm.pieces.model import SPACE_MARK, PieceModel
 from saldo.llm.pieces.viterbi import Segmenter
@@ -30,13 +30,12 @@ def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFram
     """
     codec = Codec(model)
 
-    def kernel(texts: list[bytes]) -> tuple[pa.Array, Sequence]:
+    def kernel(texts: list[bytes]) -> list[Sequence]:
         ids = codec.encode(texts)
-        return ids, [a == b for a, b in zip(texts, codec.decode(ids))] if verify else [None] * len(texts)
+        return [ids, [a == b for a, b in zip(texts, codec.decode(ids))]] if verify else [ids]
 
-    result = computed_from_text(docs, "ids array<int>, round_trip boolean", kernel)
-    columns = {"ids": F.when(F.col("text").isNotNull(), result["ids"]), "n_tokens": F.size(result["ids"])}
-    return docs.withColumns(columns | ({"round_trip": result["round_trip"]} if verify else {}))
+    encoded = with_computed_from_text(docs, "ids array<int>" + ", round_trip boolean" * verify, kernel)
+    return encoded.withColumns({"ids": F.when(F.col("text").isNotNull(), F.col("ids")), "n_tokens": F.size("ids")})
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -46,13 +45,13 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     that form no character give U+FFFD.
     """
     codec = Codec(model)
-    result = computed(
+    decoded = with_computed(
         rows,
         "coalesce(CAST(ids AS ARRAY<BIGINT>), array())",
         "text string",
         lambda ids: [[text.decode(errors="replace") for text in codec.decode(ids)]],
     )
-    return rows.withColumn("text", F.when(F.col("ids").isNotNull(), result["text"]))
+    return decoded.withColumn("text", F.when(F.col("ids").isNotNull(), F.col("text")))
 
 
 class Codec:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.llm.documents import computed_from_text, limit_arrow_batches
+from saldo.llm.documents import limit_arrow_batches, with_computed_from_text
 from saldo.llm.pii.boosting import BoostedTrees, lowest_threshold, platt_scaling, sigmoid
 from saldo.llm.pii.candidates import KINDS, TRIGGER, Span, base_spans, proposals
 from saldo.llm.pii.features import features
@@ -96,8 +96,7 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     A null or empty text has no spans and stays as it is. Rows are judged alone, so repeated rows agree.
     """
     fields = "spans array<struct<kind string, start int, end int, base boolean, probability double>>, redacted string"
-    result = computed_from_text(docs, fields, detector.detect)
-    return docs.withColumns({"spans": result["spans"], "redacted": F.coalesce(result["redacted"], "text")})
+    return with_computed_from_text(docs, fields, detector.detect).withColumn("redacted", F.coalesce("redacted", "text"))
 
 
 def _matrix(rows: list[bytes]) -> np.ndarray:

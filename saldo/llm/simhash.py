@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from saldo.functions.columns import named
-from saldo.llm.documents import computed_from_text, document_key
+from saldo.llm.documents import document_key, with_computed_from_text
 from saldo.llm.groups import salted, summarised, with_group_values
 from saldo.llm.popcount_grid import spanning_links
 from saldo.operators.components import leaders_of
@@ -61,9 +61,12 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     """For each row: the key of its ``doc``, its ``fingerprint`` and the key of the ``first`` of its group."""
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
-    result = computed_from_text(docs, "bits bigint", lambda texts: [[fingerprint(t, shingle_words) for t in texts]])
-    members = docs.select(*named(doc=document_key("text")), result["bits"].alias("fingerprint"))
-    members = salted(checkpoint(members), "doc")
+    members = with_computed_from_text(
+        docs.select("text", *named(doc=document_key("text"))),
+        "fingerprint bigint",
+        lambda texts: [[fingerprint(text, shingle_words) for text in texts]],
+    )
+    members = salted(checkpoint(members.drop("text")), "doc")
 
     # Copies, however many, are one point of the search.
     points = checkpoint(summarised(members, ["fingerprint"], own_first="min(doc)"))

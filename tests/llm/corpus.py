@@ -46,6 +46,9 @@ def by_id(rows: DataFrame, key: str = "doc_id") -> dict[int, dict]:
     return {row[key]: row for row in records(rows)}
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_no_python(rows: DataFrame) -> None:
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
+    assert not any(word in plan_of(rows) for word in ("Python", "Pandas", "Arrow"))

@@ -10,7 +10,7 @@ import pytest
 from saldo.llm.language import identify_languages, learn_languages
 from saldo.llm.ppm import Coder, ContextTree, count_grams
 from saldo.llm.queries import predicted_languages
-from tests.llm.corpus import by_id, documents, prose, records, with_clashing_columns
+from tests.llm.corpus import by_id, documents, plan_of, prose, records, with_clashing_columns
 
 
 def plain_code_length(training: list[bytes], text: bytes, order: int) -> float:
@@ -74,6 +74,7 @@ def test_whole_texts_odd_rows_and_unknown_scripts(spark):
     texts = [None, "", "12 + 34 😀", "это совсем другой язык", mostly_bb, prose(random, 20, alphabets["aa"])]
     result = identify_languages(with_clashing_columns(documents(spark, [*enumerate(texts)] * 2), "score"), model)
     assert result.count() == 2 * len(texts)
+    assert plan_of(result.where("accepted")).count("ArrowEvalPython") == 1
     rows = by_id(result.drop("text"))
     assert [(rows[n]["lang_pred"], rows[n]["score"]) for n in (0, 1, 2)] == [("und", 0)] * 3
     assert [rows[n]["lang_pred"] for n in (4, 5)] == ["bb", "aa"]
