@@ -25,7 +25,12 @@ def summarised(members: DataFrame, keys: Sequence[str], **aggregates: str) -> Da
     return members.groupBy(*keys).agg(*named(salts="collect_set(salt)", **aggregates))
 
 
-def with_group_values(members: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join salted ``members`` with the rows of their ``groups``. Members may be wide: they are not sorted."""
+def with_group_values(
+    members: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left", narrow: bool = True
+) -> DataFrame:
+    """Join salted ``members`` with the rows of their ``groups``.
+
+    A task holds its share of ``narrow`` group rows in memory, so that the members, however wide, need no sorting.
+    """
     per_salt = groups.select("*", *named(salt="explode(salts)")).drop("salts")
-    return members.join(per_salt.hint("shuffle_hash"), [*keys, "salt"], how)
+    return members.join(per_salt.hint("shuffle_hash" if narrow else "merge"), [*keys, "salt"], how)

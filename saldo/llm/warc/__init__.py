@@ -4,7 +4,7 @@ Tasks reach the files through ``pyarrow.fs``, so these can lie on any store that
 mounted shared disk.
 """
 
-from saldo.llm.warc.reader import list_packages, read_index, read_records
+from saldo.llm.warc.reader import list_packages, read_index, read_records, resolve_revisits
 from saldo.llm.warc.writer import write_packages
 
-__all__ = ["list_packages", "read_index", "read_records", "write_packages"]
+__all__ = ["list_packages", "read_index", "read_records", "resolve_revisits", "write_packages"]

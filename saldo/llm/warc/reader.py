@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from saldo.llm.groups import salted, summarised, with_group_values
 from saldo.llm.warc.records import GZIP_MAGIC, parse_record
 from saldo.llm.warc.storage import MANIFEST, locate
 from saldo.llm.warc.zip_directory import STORED, DamagedArchive, Member, open_member, read_members
@@ -75,6 +76,19 @@ def read_records(index: DataFrame, split_bytes: int = 1 << 22) -> DataFrame:
     return splits.sortWithinPartitions("path", "offset").mapInArrow(_read_ranges, from_arrow_schema(_RECORD))
 
 
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """The rows of ``read_records``, with each revisit given the ``payload`` of its original if that is among them.
+
+    The records are used several times, so they should be stored first.
+    """
+    is_revisit = F.expr("record_type <=> 'revisit'")
+    revisits = salted(records.where(is_revisit).drop("payload"), "path, offset")
+    stored = records.where("payload IS NOT NULL").selectExpr("record_id AS refers_to", "payload")
+    originals = stored.join(summarised(revisits, ["refers_to"]), "refers_to").dropDuplicates(["refers_to"])
+    resolved = with_group_values(revisits, originals, ["refers_to"], narrow=False)
+    return records.where(~is_revisit).unionByName(resolved.drop("salt"))
+
+
 def _open(path: str) -> pa.NativeFile:
     system, name = locate(path)
     return system.open_input_file(name)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from saldo.llm.queries import archived_pages
-from saldo.llm.warc import list_packages, read_index, read_records, write_packages
+from saldo.llm.warc import list_packages, read_index, read_records, resolve_revisits, write_packages
 from saldo.llm.warc.writer import page_id_of
 from saldo.llm.warc.zip_directory import DamagedArchive, open_member, read_members
 from saldo.sources.tables import local_table
@@ -74,6 +74,8 @@ def test_odd_pages_make_the_round_trip_and_copies_become_revisits(spark, tmp_pat
     revisits += [] if min_bytes else [(2, 1, 0)]
     expected = [(key, None, len(html.encode()), html.encode()) for key, html in stored] + [(*r, None) for r in revisits]
     assert_same_rows(back, expected)
+    resolved = resolve_revisits(read_all(spark, folder)).selectExpr(page_id_of("record_id"), "payload")
+    assert_same_rows(resolved, [(key, (html or "").encode()) for key, _, html in rows])
 
 
 def test_other_tools_can_open_a_package_and_only_listed_packages_count(spark, tmp_path):
