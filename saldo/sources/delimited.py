@@ -15,7 +15,7 @@ from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saldo.functions.columns import among, named, quoted
+from saldo.functions.columns import among, any_of, named, quoted
 from saldo.functions.text import SEPARATOR, split_records
 from saldo.schema import EDITED_REPORT_LINES, LANDED_FILES, LANDED_LINES, REPORT, TableSpec
 from saldo.session import checkpoint
@@ -33,7 +33,8 @@ MISSING = "the file is missing"
 class DeliveredFile:
     """One file and the table it is meant for. Files sort in the order in which they take effect.
 
-    ``headers`` is the number of its lines that must be the header. ``fault`` says why it has no lines to read.
+    ``headers`` is the number of its lines that must be the header, and ``header_no`` the number of that line where it
+    is known. ``fault`` says why the file has no lines to read.
     """
 
     delivery_no: int
@@ -42,6 +43,7 @@ class DeliveredFile:
     label: str
     header_line: str = ""
     headers: int = 0
+    header_no: int = 0
     fault: str = ""
 
     @property
@@ -83,7 +85,9 @@ class LandedInbox:
             later = f"(delivery_no, file_id) > ({page[-1].delivery_no}, {page[-1].file_id}L)"
 
     def lines(self, chosen: Sequence[DeliveredFile]) -> DataFrame:
-        return self._lines.where(among("file_id", (file.file_id for file in chosen)))
+        headers = (f"file_id = {file.file_id} AND line_no = {file.header_no}" for file in chosen if file.headers)
+        own = self._lines.where(among("file_id", (file.file_id for file in chosen)))
+        return own.select("*", *named(is_header=any_of(headers)))
 
     def line_number(self, file: DeliveredFile, line_no: int) -> int:
         return line_no
@@ -149,7 +153,7 @@ def landed_deliveries(warehouse: Warehouse) -> Inbox:
     """The deliveries in the landing tables ``csv_files`` and ``csv_lines``."""
     label = "concat('file ', file_id, ' of delivery ', delivery_no)"
     listing = warehouse.read(LANDED_FILES).select("*", *named(label=label))
-    return LandedInbox(listing, warehouse.read(LANDED_LINES).selectExpr("*", "false AS is_header"))
+    return LandedInbox(listing, warehouse.read(LANDED_LINES))
 
 
 def landed_report_edits(warehouse: Warehouse) -> Inbox:
@@ -157,14 +161,10 @@ def landed_report_edits(warehouse: Warehouse) -> Inbox:
     lines = warehouse.read(EDITED_REPORT_LINES).selectExpr("BIGINT(file_no) AS file_id", "line_no", "line_text")
     headers = lines.groupBy("file_id").agg(*named(header_no="min(line_no)", header_line="min_by(line_text, line_no)"))
     listing = headers.select(
-        "file_id",
-        "header_line",
+        "*",
         *named(delivery_no="INT(file_id)", table_name=quoted(REPORT.name), label="'revision ' || file_id", headers="1"),
     )
-    marked = lines.join(headers, "file_id").selectExpr(
-        "file_id", "line_no", "CAST(line_text AS binary) AS raw_line", "line_no = header_no AS is_header"
-    )
-    return LandedInbox(listing, marked)
+    return LandedInbox(listing, lines.selectExpr("file_id", "line_no", "CAST(line_text AS binary) AS raw_line"))
 
 
 def number_in_file_order(scanned: DataFrame) -> DataFrame:
