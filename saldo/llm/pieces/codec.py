@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from saldo.llm.documents import with_computed, with_computed_from_text
 from saldo.llm.pieces.lockstep import Lockstep
-from saldo.llm.pieces.model import SPACE_MARK, PieceModel
+from saldo.llm.pieces.model import PieceModel
+from saldo.llm.pieces.normaliser import Normaliser, longest_of
 from saldo.llm.pieces.viterbi import Segmenter
 
 _NO_ID, _UNKNOWN = -1, -2
@@ -24,9 +26,11 @@ def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFram
 
     A null text has null ids and an empty text none; both count 0 tokens. Rows are encoded alone, so repeated
     rows agree. Characters outside the vocabulary become byte pieces if the model has them, else the unknown id.
+    Of two unigram splits with the same score, rounding may pick another than the sentencepiece library does.
 
     With ``verify``, the same task decodes the ids again, and ``round_trip`` tells whether that gave the text.
-    It does not where the format itself loses something: a literal U+2581 comes back as a space.
+    It does not where the format itself loses something: a literal U+2581 comes back as a space, and a model may
+    map characters or squeeze spaces.
     """
     codec = Codec(model)
 
@@ -58,11 +62,13 @@ class Codec:
     """A batch of texts to ids and back.
 
     Where two bytes stand together in no piece, every path passes between them. Texts are cut at all such places,
-    into *units* that are mostly words, and each distinct unit of a batch is split once.
+    into *units* that are mostly words, and each distinct unit of a batch is split once. A user-defined piece of a
+    BPE model is a unit that stays whole.
     """
 
     def __init__(self, model: PieceModel) -> None:
-        self._model = model
+        self._model, self._normalised = model, Normaliser(model)
+        self._whole = model.user_defined if model.merges else {}
         self._lockstep = Lockstep(Segmenter(model))
         self._ids = np.array([model.ids.get(piece, _UNKNOWN if piece else _NO_ID) for piece in self._lockstep.pieces])
         self._byte_ids = np.array([model.byte_ids.get(byte, model.unknown_id) for byte in range(256)])
@@ -81,11 +87,13 @@ class Codec:
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = self._apart.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         cut[text_bounds] = True
+        if self._whole:
+            self._cut_around_whole(cut, data.tobytes(), text_bounds)
         bounds = np.flatnonzero(cut)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
         units = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
 
-        by_unit = self._encode_units(units.dictionary).take(units.indices)
+        by_unit = self._with_whole(units.dictionary, self._encode_units(units.dictionary)).take(units.indices)
         ids, offsets = by_unit.flatten().to_numpy(), by_unit.offsets.to_numpy()[np.searchsorted(bounds, text_bounds)]
         if self._model.byte_ids:
             return pa.ListArray.from_arrays(offsets, ids)
@@ -101,13 +109,19 @@ class Codec:
         texts = pc.binary_join(surfaces, pa.scalar(b"", pa.large_binary())).to_pylist()
         return [text.removeprefix(b" ") for text in texts] if self._model.leading_space else texts
 
-    def _normalised(self, raw: bytes) -> bytes:
-        text = raw.decode(errors="replace")
-        if self._model.squeeze_spaces:
-            text = re.sub(" +", " ", text).strip(" ")
-        if text and self._model.leading_space:
-            text = " " + text
-        return text.replace(SPACE_MARK, " ").encode()
+    def _cut_around_whole(self, cut: np.ndarray, data: bytes, text_bounds: np.ndarray) -> None:
+        pattern = re.compile(longest_of(self._whole).encode())
+        for text in pairwise(text_bounds):
+            for start, end in map(re.Match.span, pattern.finditer(data, *text)):
+                cut[start:end] = False
+                cut[start] = cut[end] = True
+
+    def _with_whole(self, units: pa.Array, ids: pa.ListArray) -> pa.ListArray:
+        """The ``ids`` of the units, but one id for each that stays whole."""
+        if not self._whole:
+            return ids
+        which = pc.index_in(units, pa.array([piece.encode() for piece in self._whole], units.type))
+        return pc.coalesce(pa.array([[number] for number in self._whole.values()], ids.type).take(which), ids)
 
     def _encode_units(self, units: pa.Array) -> pa.ListArray:
         """The ids of each unit. A piece is noted at one of its bytes, an unknown character at each of them."""

@@ -14,13 +14,19 @@ DEFAULT_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 
 # Values of the piece type and the model type in the file's protocol buffer.
-_NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+_NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _BYTE = 1, 2, 3, 4, 6
 _UNIGRAM, _BPE = 1, 2
 
+# What a user-defined piece of a unigram model scores for each byte after its first. Other pieces score below 0.
+_USER_DEFINED_BONUS = 0.1
+
 
 @dataclass(frozen=True)
 class PieceModel:
-    """``ids`` and ``scores`` hold the pieces that can match text, with plain spaces. ``surfaces`` is by id."""
+    """``ids`` and ``scores`` hold the pieces that can match text, with plain spaces. ``surfaces`` is by id.
+
+    The ``character_map``, if there is one, leaves ``user_defined`` pieces alone. They never take part in ``merges``.
+    """
 
     ids: dict[str, int]
     scores: dict[str, float]
@@ -30,6 +36,8 @@ class PieceModel:
     merges: bool
     leading_space: bool
     squeeze_spaces: bool
+    user_defined: dict[str, int]
+    character_map: bytes | None
 
 
 def read_model(path: str | None = None) -> PieceModel:
@@ -42,22 +50,28 @@ def read_model(path: str | None = None) -> PieceModel:
 
 
 def parse_model(data: bytes) -> PieceModel:
-    """Parse a unigram or BPE model. One that rewrites characters or has user-defined pieces is refused."""
+    """Parse a unigram or BPE model. One that ends its pieces with spaces or has unused pieces is refused."""
     # Field numbers of the model: 1 piece, 2 trainer, 3 normaliser. Of a piece: 1 text, 2 score, 3 type.
     # Of the trainer: 3 model type, 24 spaces as suffixes, 44 the text for an unknown piece.
     # Of the normaliser: 2 character map, 3 add a leading space, 4 squeeze spaces.
     fields = list(_fields(data))
-    trainer, normaliser = (dict(_fields(b"".join(value for n, value in fields if n == part))) for part in (2, 3))
+    trainer_spec, normaliser_spec = (b"".join(value for n, value in fields if n == part) for part in (2, 3))
+    trainer, normaliser = dict(_fields(trainer_spec)), dict(_fields(normaliser_spec))
     kind = trainer.get(3, _UNIGRAM)
-    if kind not in (_UNIGRAM, _BPE) or trainer.get(24) or normaliser.get(2):
-        raise ValueError("only unigram and BPE models that leave characters unchanged are supported")
+    if kind not in (_UNIGRAM, _BPE) or trainer.get(24):
+        raise ValueError("only unigram and BPE models that put spaces before words are supported")
 
-    ids, scores, surfaces, byte_ids, unknown_id = {}, {}, [], {}, 0
+    ids, scores, surfaces, byte_ids, user_defined, unknown_id = {}, {}, [], {}, {}, 0
     for number, piece in enumerate(dict(_fields(value)) for n, value in fields if n == 1):
         text, role = piece[1].decode().replace(SPACE_MARK, " "), piece.get(3, _NORMAL)
         if role == _NORMAL:
             ids[text], scores[text] = number, struct.unpack("<f", piece.get(2, bytes(4)))[0]
             surfaces.append(text.encode())
+        elif role == _USER_DEFINED:
+            user_defined[text] = number
+            surfaces.append(text.encode())
+            if kind == _UNIGRAM:
+                ids[text], scores[text] = number, _USER_DEFINED_BONUS * (len(piece[1]) - 1)
         elif role == _BYTE:
             surfaces.append(bytes([int(text[1:-1], 16)]))
             byte_ids[surfaces[-1][0]] = number
@@ -67,9 +81,10 @@ def parse_model(data: bytes) -> PieceModel:
         elif role == _CONTROL:
             surfaces.append(b"")
         else:
-            raise ValueError(f"piece {number} is user-defined or unused, which is not supported")
+            raise ValueError(f"piece {number} is marked as unused, which is not supported")
     spacing = bool(normaliser.get(3, 1)), bool(normaliser.get(4, 1))
-    return PieceModel(ids, scores, surfaces, byte_ids, unknown_id, kind == _BPE, *spacing)
+    character_map = normaliser_spec if normaliser.get(2) else None
+    return PieceModel(ids, scores, surfaces, byte_ids, unknown_id, kind == _BPE, *spacing, user_defined, character_map)
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

@@ -28,15 +28,22 @@ def codec():
     return Codec(read_model())
 
 
-def model_file(scores: dict[str, float], kind: int, squeeze: bool = False, role: int = 1) -> bytes:
-    """A hand-written model file with a made-up vocabulary and no byte pieces."""
+def model_file(
+    scores: dict[str, float], kind: int, squeeze: bool = False, role: int = 1, rule: str = "", own: tuple[str, ...] = ()
+) -> bytes:
+    """A hand-written model file with a made-up vocabulary, the user's ``own`` pieces and no byte pieces."""
+
+    def varint(value: int) -> bytes:
+        return bytes([value]) if value < 0x80 else bytes([value & 0x7F | 0x80]) + varint(value >> 7)
 
     def field(number: int, content: bytes) -> bytes:
-        return bytes([number << 3 | 2, len(content)]) + content
+        return varint(number << 3 | 2) + varint(len(content)) + content
 
-    pieces = [("<unk>", 0.0, 2), *((text, score, role) for text, score in scores.items())]
+    pieces = [("<unk>", 0.0, 2), *((text, score, role) for text, score in scores.items() if text not in own)]
+    pieces += [(text, 0.0, 4) for text in own]
     listed = (field(1, field(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, r)) for text, score, r in pieces)
-    return b"".join(listed) + field(2, bytes([24, kind])) + field(3, bytes([32, squeeze]))
+    mapping = sentencepiece.SentencePieceNormalizer(rule_name=rule).serialized_normalizer_spec() if rule else b""
+    return b"".join(listed) + field(2, bytes([24, kind])) + field(3, mapping + bytes([24, 1, 32, squeeze, 40, 1]))
 
 
 def test_output_links_list_every_piece_that_ends_at_a_position():
@@ -82,8 +89,32 @@ def test_random_vocabularies_with_ties_and_unknown_characters(kind, seed):
     assert Codec(parse_model(data)).encode([text.encode() for text in texts]).to_pylist() == expected
 
 
+@pytest.mark.parametrize("kind", [1, 2], ids=["unigram", "bpe"])
+@pytest.mark.parametrize("rule", ["", "nmt_nfkc", "nfkc_cf"])
+@pytest.mark.parametrize("seed", range(4))
+def test_character_maps_and_user_defined_pieces(kind, rule, seed):
+    random, own = Random(seed), ("<m>", "<m>>", "Ａb", "▁▁", "\n", "bca")
+    pieces = [*"ab▁é", *("".join(random.choices("abc▁<m>", k=random.randint(2, 4))) for _ in range(80))]
+    data = model_file({piece: -random.randint(1, 12) for piece in pieces}, kind, seed % 2 == 0, rule=rule, own=own)
+    parts = [*"aabbc  <>mAＡａﬁ①¨▁\t\x01\u00a0\u200b", "e\u0301", *own]
+    texts = ["".join(random.choices(parts, k=random.randint(0, 12))) for _ in range(500)]
+    library = sentencepiece.SentencePieceProcessor(model_proto=data)
+    found = Codec(parse_model(data)).encode([text.encode() for text in texts]).to_pylist()
+    for ids, expected in zip(found, library.encode(texts), strict=True):
+        # The same pieces in another order have the same unigram score, and only rounding tells them apart.
+        tie = kind == 1 and sorted(ids) == sorted(expected) and library.decode(ids) == library.decode(expected)
+        assert ids == expected or tie
+
+
+def test_a_character_map_reaches_the_tasks(spark):
+    model = parse_model(model_file(dict.fromkeys("▁fia", -1), kind=2, squeeze=True, rule="nfkc_cf", own=("<M>",)))
+    encoded = encode(documents(spark, [(1, " ﬁ  Ａ<M> "), (2, "fia"), (3, None)]), model, verify=True)
+    expected = [("fi a<M>", False), ("fia", True), (None, True)]
+    assert_same_rows(decode(encoded, model).select("text", "round_trip"), expected)
+
+
 def test_models_that_would_be_encoded_wrongly_are_refused():
-    for data in (model_file({"a": 0}, kind=3), model_file({"a": 0}, kind=1, role=4)):
+    for data in (model_file({"a": 0}, kind=3), model_file({"a": 0}, kind=1, role=5)):
         with pytest.raises(ValueError, match="supported"):
             parse_model(data)
 
