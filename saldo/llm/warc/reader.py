@@ -3,12 +3,15 @@
 ``list_packages`` names the files. ``read_index`` parses each file's ZIP directory, streams its indexes and turns
 their entries into byte ranges of the file. ``read_records`` fetches just the ranges that it is given, so a filter
 on the index saves the reading itself, and one large package is read by many tasks. Nothing is extracted.
+
+An archive that no index mentions is walked once to find its ranges, so its records are not lost.
 """
 
 from __future__ import annotations
 
 import gzip
 import json
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
@@ -23,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from saldo.llm.groups import salted, summarised, with_group_values
 from saldo.llm.warc.records import GZIP_MAGIC, parse_record
 from saldo.llm.warc.storage import MANIFEST, locate
+from saldo.llm.warc.walk import walk_records
 from saldo.llm.warc.zip_directory import STORED, DamagedArchive, Member, open_member, read_members
 from saldo.session import shuffle_partitions
 from saldo.sources import files
@@ -42,6 +46,7 @@ _RECORD = pa.schema(
 _DAMAGE = (DamagedArchive, zlib.error, gzip.BadGzipFile, EOFError)
 
 _INDEX_SUFFIXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
+_ARCHIVE_SUFFIXES = (".warc", ".warc.gz")
 _ROWS_AT_ONCE = 5000
 
 # Records this close together are fetched by one request, up to this size.
@@ -56,10 +61,10 @@ def list_packages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_index(packages: DataFrame) -> DataFrame:
-    """One row per indexed record: its ``offset`` and ``length`` in the file ``path``, and what the index says of it.
+    """One row per record: its ``offset`` and ``length`` in the file ``path``, and what the index says of it.
 
-    A package or an index line that cannot be used gives a row with an ``error`` instead. A path that is listed twice
-    is read once, and a null path not at all.
+    A package, an archive or an index line that cannot be used gives a row with an ``error`` instead. A path that is
+    listed twice is read once, and a null path not at all.
     """
     paths = packages.select("path").dropna().repartition(shuffle_partitions(packages.sparkSession), "path").distinct()
     return paths.mapInArrow(_read_indexes, from_arrow_schema(_INDEX))
@@ -97,24 +102,37 @@ def _open(path: str) -> pa.NativeFile:
 def _read_indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
         with _open(path) as file:
-            for entries in batched(_entries(file), _ROWS_AT_ONCE):
+            for entries in batched(_until_damage(_entries(file)), _ROWS_AT_ONCE):
                 yield pa.RecordBatch.from_pylist([entry | {"path": path} for entry in entries], _INDEX)
 
 
 def _entries(file: pa.NativeFile) -> Iterator[dict[str, Any]]:
+    members = {member.name: member for member in read_members(file)}
+    indexes = [name for name in members if name.startswith("indexes/") and name.endswith(_INDEX_SUFFIXES)]
+    unindexed = {name for name in members if name.startswith("archive/") and name.endswith(_ARCHIVE_SUFFIXES)}
+    if not indexes and not unindexed:
+        raise DamagedArchive("the package has neither an index nor an archive")
+    for name in indexes:
+        for entry in _until_damage(_indexed(file, members[name], members)):
+            unindexed.discard(entry.get("archive"))
+            yield entry
+    for name in sorted(unindexed):
+        yield from _until_damage(_walked(file, members[name]))
+
+
+def _until_damage(entries: Iterator[dict[str, Any]]) -> Iterator[dict[str, Any]]:
     try:
-        members = {member.name: member for member in read_members(file)}
-        indexes = [name for name in members if name.startswith("indexes/") and name.endswith(_INDEX_SUFFIXES)]
-        if not indexes:
-            raise DamagedArchive("the package has no index")
-        for name in indexes:
-            stream = open_member(file, members[name])
-            lines = gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(GZIP_MAGIC) else stream
-            yield from (_entry(line, members) for line in lines if line.strip() and not line.startswith(b"!meta "))
+        yield from entries
     except _DAMAGE as damage:
         yield {"error": str(damage)}
 
 
+def _indexed(file: pa.NativeFile, index: Member, members: dict[str, Member]) -> Iterator[dict[str, Any]]:
+    stream = open_member(file, index)
+    lines = gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(GZIP_MAGIC) else stream
+    yield from (_entry(line, members) for line in lines if line.strip() and not line.startswith(b"!meta "))
+
+
 def _entry(line: bytes, members: dict[str, Member]) -> dict[str, Any]:
     """A CDXJ line, with its offset moved from the archive member to the package."""
     try:
@@ -123,12 +141,26 @@ def _entry(line: bytes, members: dict[str, Member]) -> dict[str, Any]:
         archive, offset, length = members[f"archive/{fields['filename']}"], int(fields["offset"]), int(fields["length"])
     except (ValueError, KeyError, TypeError) as problem:
         return {"error": f"unusable index line: {problem!r}"}
-    entry = {name: str(fields[name]) for name in ("url", "mime", "digest") if name in fields} | {"timestamp": timestamp}
+    entry = {name: str(fields[name]) for name in ("url", "mime", "digest") if name in fields}
+    return entry | {"timestamp": timestamp, "archive": archive.name} | _place(archive, offset, length)
+
+
+def _walked(file: pa.NativeFile, archive: Member) -> Iterator[dict[str, Any]]:
+    """Entries from the records' own headers, which do not name the type of a payload."""
+    for offset, length, headers in walk_records(open_member(file, archive)):
+        yield _place(archive, offset, length) | {
+            "url": headers.get("warc-target-uri", "").strip("<>") or None,
+            "timestamp": re.sub("[^0-9]", "", headers.get("warc-date", "").partition(".")[0]) or None,
+            "digest": headers.get("warc-payload-digest"),
+        }
+
+
+def _place(archive: Member, offset: int, length: int) -> dict[str, Any]:
     if archive.method != STORED:
-        return entry | {"error": f"{archive.name} is compressed as a whole, so no range of it can be read"}
+        return {"error": f"{archive.name} is compressed as a whole, so no range of it can be read"}
     if min(offset, length) < 0 or offset + length > archive.size:
-        return entry | {"error": f"the record lies outside {archive.name}"}
-    return entry | {"offset": archive.offset + offset, "length": length}
+        return {"error": f"the record lies outside {archive.name}"}
+    return {"offset": archive.offset + offset, "length": length}
 
 
 def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

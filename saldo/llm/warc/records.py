@@ -12,9 +12,9 @@ from typing import Any
 from saldo.llm.warc.zip_directory import DamagedArchive
 
 GZIP_MAGIC = b"\x1f\x8b"
+GZIP_WINDOW = 16 + zlib.MAX_WBITS
 
 _BLANK_LINE = b"\r\n\r\n"
-_GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -45,7 +45,7 @@ def packed_record(
             "WARC-Refers-To-Target-URI": original[1],
             "WARC-Refers-To-Date": date,
         }
-    return zlib.compress(_head("WARC/1.1", headers) + block + _BLANK_LINE, 1, _GZIP_WINDOW)
+    return zlib.compress(_head("WARC/1.1", headers) + block + _BLANK_LINE, 1, GZIP_WINDOW)
 
 
 def parse_record(data: bytes) -> dict[str, Any]:
@@ -55,7 +55,7 @@ def parse_record(data: bytes) -> dict[str, Any]:
     stores none, so it reports what its headers say of the original's.
     """
     if data.startswith(GZIP_MAGIC):
-        data = zlib.decompress(data, _GZIP_WINDOW)
+        data = zlib.decompress(data, GZIP_WINDOW)
     if not data.startswith(b"WARC/"):
         raise DamagedArchive("no WARC record starts here")
     headers, rest = _split_head(data)
@@ -86,6 +86,15 @@ def parse_record(data: bytes) -> dict[str, Any]:
     }
 
 
+def parse_head(start: bytes) -> tuple[dict[str, str], int]:
+    """From the first bytes of a plain record: its headers, and the size of all of it."""
+    headers, rest = _split_head(start)
+    size = _length(headers)
+    if not start.startswith(b"WARC/") or _BLANK_LINE not in start or size is None:
+        raise DamagedArchive("no WARC record starts here")
+    return headers, len(start) - len(rest) + size + len(_BLANK_LINE)
+
+
 def _head(first_line: str, headers: Mapping[str, object]) -> bytes:
     return "\r\n".join([first_line, *(f"{name}: {value}" for name, value in headers.items())]).encode() + _BLANK_LINE
 

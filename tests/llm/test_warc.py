@@ -4,6 +4,7 @@ import io
 import json
 import shutil
 import zipfile
+from random import Random
 
 import pyarrow as pa
 import pytest
@@ -11,6 +12,7 @@ from pyspark.errors import AnalysisException
 
 from saldo.llm.queries import archived_pages
 from saldo.llm.warc import list_packages, read_index, read_records, resolve_revisits, write_packages
+from saldo.llm.warc.walk import walk_records
 from saldo.llm.warc.writer import page_id_of
 from saldo.llm.warc.zip_directory import DamagedArchive, open_member, read_members
 from saldo.sources.tables import local_table
@@ -107,6 +109,33 @@ def test_foreign_packages_with_several_archives_and_packed_indexes(spark, tmp_pa
     assert_same_rows(read_records(index.where("url <> 'u0'")).select("payload"), [(b"two",)])
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_a_walk_finds_the_range_of_every_record(pack):
+    payloads = [b"", plain_record(b"a record in a payload"), Random(0).randbytes(300_000), bytes(3_000_000), b"last"]
+    stored = [pack(plain_record(payload)) for payload in payloads]
+    archive = b"".join(stored)
+    assert [archive[at : at + size] for at, size, _ in walk_records(io.BytesIO(archive))] == stored
+    # Corrupted on purpose: cut short, followed by junk, and gzipped as a whole.
+    for damaged in (archive[:-6], archive + b"junk", gzip.compress(plain_record(b"a") + plain_record(b"b"))):
+        with pytest.raises(DamagedArchive):
+            list(walk_records(io.BytesIO(damaged)))
+
+
+def test_archives_without_a_usable_index_are_walked(spark, tmp_path):
+    described = plain_record(b"two", "WARC-Target-URI: <http://a/>", "WARC-Date: 2020-01-02T03:04:05.678Z")
+    with zipfile.ZipFile(tmp_path / "partly-indexed.wacz", "w") as archive:
+        archive.writestr("indexes/a.cdx.gz", b"\x1f\x8b corrupted on purpose")
+        archive.writestr("indexes/b.cdxj", index_of("b.warc", [plain_record(b"one")]))
+        archive.writestr("archive/a.warc.gz", gzip.compress(described) + gzip.compress(plain_record(b"three")))
+        archive.writestr("archive/b.warc", plain_record(b"one"))
+    with zipfile.ZipFile(tmp_path / "bare.wacz", "w") as archive:
+        archive.writestr("archive/a.warc", plain_record(b"four") + b"junk")
+    index = read_index(list_packages(spark, str(tmp_path)))
+    assert_same_rows(index.where("url = 'http://a/'").select("timestamp"), [("20200102030405",)])
+    expected = [(payload, False) for payload in (b"one", b"two", b"three", b"four")] + [(None, True)] * 2
+    assert_same_rows(read_records(index).selectExpr("payload", "error IS NOT NULL"), expected)
+
+
 def test_damage_is_reported_and_spares_the_other_records(spark, tmp_path):
     # These records and files are corrupted on purpose.
     stored = [plain_record(b"good"), plain_record(b"altered", "WARC-Payload-Digest: sha1:" + "A" * 32), b"\x1f\x8bjunk"]
