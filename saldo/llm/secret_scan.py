@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from saldo.functions.columns import listed, named, quoted
 from saldo.llm.groups import salted, summarised, with_group_values
 from saldo.llm.secret_rules import DEFAULT_RULES, Rule
+from saldo.llm.spans import masked
 from saldo.operators.ordered import SO_FAR, over
 from saldo.session import checkpoint, checkpoint_counted
 from saldo.sources import files
@@ -22,6 +23,7 @@ from saldo.sources.tables import local_table
 
 _BLOB = "unhex(sha2(coalesce(text, ''), 256))"
 _FEW_BLOBS = 20_000
+_MERGED = "-merged"
 _TABLES = {
     "scanned": "blob binary, rule_versions array<bigint>",
     "findings": "blob binary, rule_version bigint, start int, end int",
@@ -29,27 +31,44 @@ _TABLES = {
 
 
 class BlobLedger:
-    """A folder with two tables per run. A run counts once its marker exists, so one that stops changes nothing."""
+    """A folder with two tables per run. A run counts once its marker exists, so one that stops changes nothing.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._folder = spark, folder.rstrip("/")
+    More than ``max_runs`` runs are merged into one, whose marker names those that it stands for. They are no longer
+    read, but not deleted either: a scan that is under way may still need them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, max_runs: int = 32) -> None:
+        self._spark, self._folder, self._max_runs = spark, folder.rstrip("/"), max_runs
+
+    def runs(self) -> list[str]:
+        """The names of the folders under ``runs`` that make up the ledger now."""
+        markers = f"{self._folder}/committed"
+        committed = [run for run in files.names_in(self._spark, markers) if not run.startswith("_")]
+        merges = (files.first_line(self._spark, f"{markers}/{run}") for run in committed if run.endswith(_MERGED))
+        replaced = {run for merge in merges for run in merge.decode().split()}
+        return [run for run in committed if run not in replaced]
 
     def scanned(self) -> DataFrame:
         """For each run and ``blob``, the ``rule_versions`` that it applied."""
-        return self._read("scanned")
+        return self._read("scanned", self.runs())
 
     def findings(self) -> DataFrame:
         """Each match: ``blob``, ``rule_version``, ``start`` and ``end``."""
-        return self._read("findings")
+        return self._read("findings", self.runs())
 
     def add(self, scanned: DataFrame, findings: DataFrame) -> None:
-        run = uuid.uuid4().hex
+        self._commit(scanned, findings)
+        if len(runs := self.runs()) > self._max_runs:
+            merged = _by_blob(self._read("scanned", runs), "rule_versions")
+            self._commit(merged, self._read("findings", runs).distinct(), replaced=runs)
+
+    def _commit(self, scanned: DataFrame, findings: DataFrame, replaced: Sequence[str] = ()) -> None:
+        run = uuid.uuid4().hex + (_MERGED if replaced else "")
         scanned.write.parquet(f"{self._folder}/runs/{run}/scanned")
         findings.write.parquet(f"{self._folder}/runs/{run}/findings")
-        files.create_text(self._spark, f"{self._folder}/committed", run, "")
+        files.create_text(self._spark, f"{self._folder}/committed", run, " ".join(replaced))
 
-    def _read(self, table: str) -> DataFrame:
-        runs = [run for run in files.names_in(self._spark, f"{self._folder}/committed") if not run.startswith("_")]
+    def _read(self, table: str, runs: Sequence[str]) -> DataFrame:
         if not runs:
             return local_table(self._spark, [], _TABLES[table])
         return self._spark.read.schema(_TABLES[table]).parquet(*(f"{self._folder}/runs/{run}/{table}" for run in runs))
@@ -65,17 +84,51 @@ def scan_history(
     longer given stay in the ledger but are not returned. A null text is the empty blob. Rows with null or repeated
     keys get their findings like any other.
     """
+    places, leaking = _updated(ledger, _addressed(versions, keys), rules)
+    return with_group_values(places, leaking, ["blob"]).selectExpr(
+        "place.*", "lower(hex(blob)) AS blob", "coalesce(findings, array()) AS findings"
+    )
+
+
+def redact_secrets(
+    versions: DataFrame,
+    ledger: BlobLedger,
+    keys: Sequence[str] = ("doc_id",),
+    rules: Sequence[Rule] = DEFAULT_RULES,
+    mark: str = "<SECRET>",
+) -> DataFrame:
+    """``versions`` with ``mark`` in their ``text`` for each finding of ``scan_history``; overlapping ones share one.
+
+    A text without findings, so also a null or empty one, stays as it is, and so do all other columns.
+    """
+    addressed = _addressed(versions, keys, row="struct(*)")
+    _, leaking = _updated(ledger, addressed.drop("row"), rules)
+    joined = with_group_values(salted(addressed.drop("text"), "origin"), leaking, ["blob"])
+    (text,) = named(text=f"IF(findings IS NULL, row.text, {masked('row.text', 'findings', mark)})")
+    return joined.select(joined["row"].withField("text", text).alias("row")).select("row.*")
+
+
+def _addressed(versions: DataFrame, keys: Sequence[str], **more: str) -> DataFrame:
+    """Each ``text`` with its ``blob``, its keys as ``place``, and their hash as ``origin``."""
+    columns = listed(f"`{key}`" for key in keys)
+    addressed = versions.select(*named(place=f"struct({columns})", blob=_BLOB, text="text", **more))
+    return addressed.selectExpr("*", "xxhash64(place) AS origin")
+
+
+def _by_blob(scanned: DataFrame, name: str) -> DataFrame:
+    """Each ``blob`` with all rule versions that have seen it."""
+    return scanned.groupBy("blob").agg(*named(**{name: "array_distinct(flatten(collect_set(rule_versions)))"}))
+
+
+def _updated(ledger: BlobLedger, addressed: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
+    """Scan what ``ledger`` lacks. Returns the salted places, and each blob with ``findings`` as a group of them."""
     if not rules or len(set(rules)) < len(rules):
         raise ValueError("give at least one rule, and each only once")
-    columns = listed(f"`{key}`" for key in keys)
-    addressed = versions.select(*named(place=f"struct({columns})", blob=_BLOB, text="text"))
-    addressed = addressed.selectExpr("*", "xxhash64(place) AS origin")
     places = salted(checkpoint(addressed.drop("text")), "origin")
     blobs = checkpoint(summarised(places, ["blob"], origin="min(origin)"))
 
     wanted = f"array({listed(f'{rule.version}L' for rule in rules)})"
-    seen = ledger.scanned().groupBy("blob").agg(*named(seen="flatten(collect_set(rule_versions))"))
-    unseen = blobs.join(seen, "blob", "left").selectExpr(
+    unseen = blobs.join(_by_blob(ledger.scanned(), "seen"), "blob", "left").selectExpr(
         "blob", "origin", f"array_except({wanted}, coalesce(seen, array())) AS rule_versions"
     )
     unseen, count = checkpoint_counted(unseen.where("size(rule_versions) > 0"))
@@ -90,9 +143,7 @@ def scan_history(
     by_blob = ranked.where("rule > 0").groupBy("blob").agg(
         *named(findings=f"transform(sort_array(collect_set(struct(start, rule, end))), {span})")
     )
-    return with_group_values(places, blobs.drop("origin").join(by_blob, "blob"), ["blob"]).selectExpr(
-        "place.*", "lower(hex(blob)) AS blob", "coalesce(findings, array()) AS findings"
-    )
+    return places, blobs.drop("origin").join(by_blob, "blob")
 
 
 def _matches(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:

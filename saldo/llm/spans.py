@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 
-from saldo.functions.columns import named
+from saldo.functions.columns import let, named, quoted
 
 
 def span_digest(spans: str, base_spans: str, base_kinds: Sequence[str]) -> list[Column]:
@@ -15,5 +15,16 @@ def span_digest(spans: str, base_spans: str, base_kinds: Sequence[str]) -> list[
     return named(**counts, base_sha256=f"sha2({_spelled(base_spans)}, 256)", spans=_spelled(spans))
 
 
+def masked(text: str, spans: str, mark: str) -> str:
+    """``text`` with ``mark`` for each run of overlapping ``spans``, in time linear in its length.
+
+    With starts and ends sorted apart, text is uncovered exactly from an end to a next start that is not before it.
+    """
+    ends = f"concat(array(0), sort_array({spans}.end))"
+    starts = f"concat(sort_array({spans}.start), array(size(chars)))"
+    gap = "CASE WHEN a < b THEN concat_ws('', transform(sequence(a, b - 1), i -> chars[i])) WHEN a = b THEN '' END"
+    return let(f"array_join(zip_with({ends}, {starts}, (a, b) -> {gap}), {quoted(mark)})", chars=f"split({text}, '')")
+
+
 def _spelled(spans: str) -> str:
     return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
