@@ -3,6 +3,9 @@
 A run sees the postings received before its date begins in UTC. It adds the days since the last run, recomputes the
 open days that late postings reach, and reports each month that has ended. A reported month is *frozen*: its days
 and its report never change again, and postings that still arrive for it are set aside.
+
+Late postings are known by their arrival time. An extract that replaces the posting table has none, and may also lack
+earlier postings, so after one all open days are recomputed.
 """
 
 from __future__ import annotations
@@ -31,8 +34,8 @@ def update_marts(warehouse: Warehouse, run_date: date, opening_day: date | None
     The first run carries on after the latest stored report, or else after ``opening_day``, the last day of a month.
     A failed stage stops the later ones, and a restart does the rest. Repeating the latest run changes nothing.
     """
-    # Each finished run leaves a file that is named after the days that the runs have filled so far.
-    history = f"{warehouse.root}/runs/updates/finished"
+    # Each finished run leaves a file that is named after the days filled so far, and holds the extract that it saw.
+    history, extract = f"{warehouse.root}/runs/updates/finished", warehouse.table(POSTINGS).generation()
     names = [name for name in files.names_in(warehouse.spark, history) if not name.startswith("_")]
     filled = max(map(Period.parse, names), default=None)
     if filled and run_date <= filled.day_after:
@@ -42,11 +45,13 @@ def update_marts(warehouse: Warehouse, run_date: date, opening_day: date | None
 
     reports = warehouse.mart(REPORT)
     after_reports = [Period.month_of(day).day_after for day in reports.filled(reports.partition_names())]
-    stages = Stages(warehouse, f"updates/{run_date}")
+    stages = Stages(warehouse, f"updates/{run_date}" + (f"_from_{extract}" if extract else ""))
     if filled:
         first, open_from = filled.first, max([filled.day_after.replace(day=1), *after_reports])
         stages.run(set_aside_frozen, run_date, _start_of(filled.day_after), first, open_from)
-        days = _late_days(warehouse, filled, run_date) + Period(filled.day_after, run_date - _DAY).days()
+        same_extract = files.first_line(warehouse.spark, f"{history}/{filled}").decode() == extract
+        stale = _late_days(warehouse, filled, run_date) if same_extract else filled.days()
+        days = stale + Period(filled.day_after, run_date - _DAY).days()
     else:
         if not after_reports and (opening_day is None or (opening_day + _DAY).day != 1):
             raise ValueError("the first update needs a stored report, or the last day of a month to open on")
@@ -61,7 +66,7 @@ def update_marts(warehouse: Warehouse, run_date: date, opening_day: date | None
         stages.run(jobs.fill_balances, changed)
     if open_from < run_date.replace(day=1):
         stages.run(jobs.fill_trial_balances, Period(open_from, run_date.replace(day=1) - _DAY))
-    files.create_text(warehouse.spark, history, str(Period(first, run_date - _DAY)), "")
+    files.create_text(warehouse.spark, history, str(Period(first, run_date - _DAY)), extract)
 
 
 def set_aside_frozen(warehouse: Warehouse, run_date: date, since: datetime, first: date, open_from: date) -> int:

@@ -259,6 +259,11 @@ class VersionedTable:
     def newest_version(self) -> str | None:
         return next(self._committed_newest_first(), None)
 
+    def generation(self) -> str:
+        """A name that changes whenever the table is replaced or cleared, but not when rows are added to it."""
+        whole, _ = self._live_versions()
+        return whole.rpartition("=")[2] if whole else ""
+
     def _stage(self, rows: DataFrame, extent: str, keep: str = "true", **metrics: str) -> StagedVersion:
         folder = self._next_version(extent)
         written = _write(_by_partition(rows, self.spec), self.spec, folder, "errorifexists", keep, **metrics)

@@ -153,6 +153,18 @@ def test_updates_touch_only_what_changed_and_frozen_months_never(bank, monkeypat
         updates.update_marts(bank, jan(32))
 
 
+def test_an_update_after_a_new_extract_recomputes_the_open_days_only(bank):
+    def load(*postings: tuple) -> None:
+        bank.table(POSTINGS).replace(frame(bank.spark, POSTINGS, [(*row[:-1], None) for row in postings]))
+
+    load(posting(30, 1, 3, 5), posting(32, 1, 3, 7), posting(33, 1, 3, 2))
+    updates.update_marts(bank, jan(34), opening_day=jan(0))
+    load(posting(30, 1, 3, 6), posting(32, 1, 3, 8))
+    updates.update_marts(bank, jan(35))
+    moved = bank.read(TURNOVER).groupBy("on_date").sum("debet_amount")
+    assert_same_rows(moved, [(jan(30), 5), (jan(32), 8)])
+
+
 def test_corrections_list_what_differs_from_a_close_of_the_corrected_tables(spark, messy_dir, tmp_path):
     write_table(tmp_path, POSTINGS, read_table(messy_dir, POSTINGS))
     for spec in corrections.CORRECTABLE:
