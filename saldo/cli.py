@@ -41,6 +41,7 @@ _STREAM_ARGUMENTS = {
     "--format": {"dest": "file_format", "choices": ["parquet", "json"], "default": "parquet"},
     "--every": {"help": "poll at this interval, such as '1 minute'; default: catch up once"},
 }
+_STREAM_OPTIONS = {"period": _PERIOD, "--match": _MATCH, "--cut-off": _CUT_OFF}
 _STREAMS = {
     "postings": (schema.POSTINGS, detail.ingest_postings),
     "turnover": (schema.POSTINGS, marts.maintain_turnover),
@@ -171,7 +172,7 @@ def _parser() -> ArgumentParser:
     streams = command("stream", _stream, {}).add_subparsers(required=True, metavar="stream")
     for name, (spec, start) in _STREAMS.items():
         parameters = inspect.signature(start).parameters
-        own = {flag: how for flag, how in (("period", _PERIOD), ("--match", _MATCH)) if flag.strip("-") in parameters}
+        own = {flag: how for flag, how in _STREAM_OPTIONS.items() if flag.strip("-").replace("-", "_") in parameters}
         add(streams, name, start, _STREAM_ARGUMENTS | own, spec=spec, start=start)
 
     queries = command("query", _query, {}).add_subparsers(required=True, metavar="query")

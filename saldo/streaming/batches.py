@@ -76,7 +76,7 @@ def start(
 
     It polls at the interval ``every``, such as ``"1 minute"``; without one it ends once it has caught up.
     """
-    folder = f"{warehouse.root}/streams/{name}"
+    folder = _folder(warehouse, name)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(lambda rows, number: apply(Batch(rows, number, folder)))
@@ -84,3 +84,12 @@ def start(
         .trigger(**trigger)
         .start()
     )
+
+
+def has_started(warehouse: Warehouse, name: str) -> bool:
+    """Whether the stream called ``name`` has ever run in this warehouse."""
+    return files.exists(warehouse.spark, f"{_folder(warehouse, name)}/metadata")
+
+
+def _folder(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.root}/streams/{name}"

@@ -6,13 +6,15 @@ the turnover, and the balances of the periods that it has been asked for.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from saldo.functions.columns import named
 from saldo.functions.money import sum_or_zero
 from saldo.marts.balances import balance_spans, daily_balances
-from saldo.marts.jobs import fill_balances, seed_balances
+from saldo.marts.jobs import fill_balances, received_late, seed_balances
 from saldo.marts.turnover import AccountMatch, account_day_sums, attributable_legs, in_roubles
 from saldo.operators.skew import broadcast_if_small
 from saldo.operators.versions import distinct_days
@@ -21,16 +23,28 @@ from saldo.schema import BALANCES, POSTINGS, TURNOVER
 from saldo.session import checkpoint_counted
 from saldo.sources import files
 from saldo.sources.warehouse import Warehouse
-from saldo.streaming.batches import Batch, start
+from saldo.streaming.batches import Batch, has_started, start
 
 _STREAM = "turnover"
 _AMOUNTS = ("credit_amount", "debet_amount")
 
 
 def maintain_turnover(
-    warehouse: Warehouse, postings: DataFrame, match: AccountMatch = AccountMatch.START_DATE, every: str | None = None
+    warehouse: Warehouse,
+    postings: DataFrame,
+    match: AccountMatch = AccountMatch.START_DATE,
+    every: str | None = None,
+    cut_off: datetime | None = None,
 ) -> StreamingQuery:
-    """Add each arriving leg with a date and an account to the turnover mart."""
+    """Add each arriving leg with a date and an account to the turnover mart.
+
+    To take over a mart that a job has filled up to a ``cut_off``, give the same one at every start; the postings
+    received before it are then passed over. A first start on stored turnover without one logs a WARNING.
+    """
+    if cut_off:
+        postings = postings.where(received_late(cut_off))
+    elif not has_started(warehouse, _STREAM) and not warehouse.read(TURNOVER).isEmpty():
+        warehouse.log.record(TURNOVER, "WARNING", details="no cut-off: the whole feed is added to the stored turnover")
 
     def apply(batch: Batch) -> None:
         changed = batch.settle(TURNOVER, lambda: _new_turnover(warehouse, batch.rows, match))
@@ -48,6 +62,7 @@ def maintain_balances(
     period: Period,
     match: AccountMatch = AccountMatch.START_DATE,
     every: str | None = None,
+    cut_off: datetime | None = None,
 ) -> StreamingQuery:
     """Keep the turnover mart current, and from now on also the balances of ``period``.
 
@@ -60,7 +75,7 @@ def maintain_balances(
         seed_balances(warehouse, wider.day_before, match)
         fill_balances(warehouse, wider)
         files.create_text(warehouse.spark, _periods_folder(warehouse), str(wider), "")
-    return maintain_turnover(warehouse, postings, match, every)
+    return maintain_turnover(warehouse, postings, match, every, cut_off)
 
 
 def _periods_folder(warehouse: Warehouse) -> str:

@@ -10,10 +10,21 @@ from pyspark.errors import StreamingQueryException
 
 from saldo import Period, Warehouse
 from saldo.defaults import MONTH
+from saldo.marts.jobs import fill_turnover
 from saldo.schema import ACCOUNTS, AUDIT_EVENTS, BALANCES, POSTINGS, TURNOVER
 from saldo.streaming import alerts, batches, detail, marts
 from tests import small_bank
-from tests.helpers import account, assert_same_rows, at, defined_result, jan, posting, read_table, write_table
+from tests.helpers import (
+    account,
+    assert_same_rows,
+    at,
+    defined_result,
+    events_of,
+    jan,
+    posting,
+    read_table,
+    write_table,
+)
 
 STREAMS = {
     "stream_posting_ingest": (POSTINGS, detail.ingest_postings, detail.ingest_summary),
@@ -114,6 +125,16 @@ def test_both_mart_streams_on_one_feed_count_each_posting_once(warehouse, tmp_pa
     assert_same_rows(warehouse.mart(BALANCES).read([jan(0), *MONTH.days(), jan(59)]), small_bank.BALANCES + carried)
 
 
+@pytest.mark.parametrize(("cut_off", "debits"), [(at(11), 12), (None, 17)], ids=["cut-off", "no cut-off"])
+def test_a_stream_takes_over_from_a_job_at_its_cut_off_or_warns(warehouse, cut_off, debits):
+    write_table(warehouse.root, POSTINGS, [posting(10, 1, 3, 5), posting(10, 1, 3, 7, received=at(11))])
+    fill_turnover(warehouse, Period(jan(10), jan(10)), cut_off=at(11))
+    feed = batches.read_stream(warehouse.spark, POSTINGS, f"{warehouse.root}/{POSTINGS.name}.parquet")
+    marts.maintain_turnover(warehouse, feed, cut_off=cut_off).awaitTermination()
+    assert_same_rows(warehouse.read(TURNOVER).where("account_rk = 1").select("debet_amount"), [(debits,)])
+    assert any(kind == "WARNING" for kind, *_ in events_of(warehouse)) == (cut_off is None)
+
+
 def test_a_late_debit_joins_two_runs_across_midnight(warehouse, tmp_path):
     def debits(*minutes):
         return [posting(1, 1, 2, 1, received=at(2, minute)) for minute in minutes]
