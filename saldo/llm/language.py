@@ -25,6 +25,7 @@ UNDETERMINED = "und"
 # Neighbouring bytes are far from independent, so a text counts as no more evidence than this many.
 _EVIDENCE_BYTES = 100
 _BANDS_PER_DOUBLING = 16
+_MAX_GRAMS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,16 @@ class LanguageModel:
     languages: Sequence[str]
     coder: Coder
 
+    @classmethod
+    def from_counts(cls, table: DataFrame, max_grams: int = _MAX_GRAMS) -> LanguageModel:
+        """Freeze the ``max_grams`` most frequent rows of ``count_contexts``, which bounds what every task is sent."""
+        counts = table.orderBy(F.desc("count"), "lang", "gram").limit(max_grams).toArrow()
+        trees = {}
+        for lang in sorted(counts["lang"].unique().to_pylist()):
+            own = counts.filter(pc.equal(counts["lang"], lang))
+            trees[lang] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), own["order"][0].as_py())
+        return cls(list(trees), Coder(list(trees.values())))
+
     def predict(self, texts: Sequence[bytes]) -> tuple[Sequence, Sequence, Sequence]:
         """For each text: the language with the shortest code, its probability and its bits per byte.
 
@@ -48,13 +59,18 @@ class LanguageModel:
 
 
 def learn_languages(
-    docs: DataFrame, order: int = 4, docs_per_language: int = 1000, max_grams: int = 1_000_000
+    docs: DataFrame, order: int = 4, docs_per_language: int = 1000, max_grams: int = _MAX_GRAMS
 ) -> LanguageModel:
+    """The model of the ``max_grams`` most frequent grams that ``count_contexts`` finds in ``docs``."""
+    return LanguageModel.from_counts(count_contexts(docs, order, docs_per_language), max_grams)
+
+
+def count_contexts(docs: DataFrame, order: int = 4, docs_per_language: int = 1000) -> DataFrame:
     """Count byte contexts of up to ``order`` bytes in the whole ``text`` of documents with a ``lang``.
 
     Each language is learned from up to ``docs_per_language`` documents, those whose ids hash lowest; copies among
-    them count once. The model keeps the ``max_grams`` most frequent grams, which bounds what is sent to every task.
-    Rows with a null ``lang`` or a null or empty ``text`` teach nothing.
+    them count once. Rows with a null ``lang`` or a null or empty ``text`` teach nothing. Store the result to judge
+    later corpora by the same model.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order is between 0 and {MAX_ORDER}")
@@ -64,22 +80,14 @@ def learn_languages(
         *named(lang="lang", band=f"floor({_BANDS_PER_DOUBLING} * log2(1D + {ticket}))", text="CAST(text AS BINARY)")
     )
     sample = join_counted(labelled, *_last_bands(labelled, docs_per_language), ["lang"]).where("band <= last_band")
-    counts = (
+    return (
         sample.select("lang", "text")
         .distinct()
         .coalesce(docs.sparkSession.sparkContext.defaultParallelism)
         .mapInArrow(partial(_count, order), "lang string, gram bigint, count bigint")
         .groupBy("lang", "gram")
-        .agg(*named(count="sum(count)"))
-        .orderBy(F.desc("count"), "lang", "gram")
-        .limit(max_grams)
-        .toArrow()
+        .agg(*named(count="sum(count)", order=f"{order}Y"))
     )
-    trees = {}
-    for lang in sorted(counts["lang"].unique().to_pylist()):
-        own = counts.filter(pc.equal(counts["lang"], lang))
-        trees[lang] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
-    return LanguageModel(list(trees), Coder(list(trees.values())))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:

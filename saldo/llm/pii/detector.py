@@ -4,22 +4,27 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.llm.documents import limit_arrow_batches, with_computed_from_text
 from saldo.llm.pii.boosting import BoostedTrees, lowest_threshold, platt_scaling, sigmoid
 from saldo.llm.pii.candidates import KINDS, TRIGGER, Span, base_spans, proposals
 from saldo.llm.pii.features import features
+from saldo.sources.tables import local_table
 
 _CANDIDATES_AT_ONCE = 10_000
 _HELD_OUT_ONE_IN = 4
+_STORED = (
+    "feature array<array<int>>, threshold array<array<int>>, leaves array<array<double>>, "
+    "slope double, intercept double, thresholds map<string, double>"
+)
 
 
 @dataclass(frozen=True)
@@ -30,6 +35,18 @@ class Detector:
     calibration: tuple[float, float] = (1.0, 0.0)
     thresholds: dict[str, float] = field(default_factory=dict)
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Detector:
+        """The detector that ``as_table`` gave this table for."""
+        row = table.first()
+        trees = BoostedTrees(*map(np.array, (row.feature, row.threshold, row.leaves))) if row.leaves else None
+        return cls(trees, (row.slope, row.intercept), row.thresholds)
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The detector as one row. Store it to redact later corpora by the same rules."""
+        trees = [part.tolist() for part in astuple(self.trees)] if self.trees else [[]] * 3
+        return local_table(spark, [(*trees, *self.calibration, self.thresholds)], _STORED)
+
     def probability(self, x: np.ndarray) -> np.ndarray:
         slope, intercept = self.calibration
         return sigmoid(slope * self.trees.margin(x) + intercept)

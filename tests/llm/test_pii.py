@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from saldo.llm.pii import find_personal_data, fit_detector, planted_examples
+from saldo.llm.pii import Detector, find_personal_data, fit_detector, planted_examples
 from saldo.llm.pii.boosting import BoostedTrees, lowest_threshold, platt_scaling, sigmoid
 from saldo.llm.pii.candidates import base_spans
 from saldo.llm.queries import personal_data
@@ -124,6 +124,17 @@ def test_odd_rows_and_overlapping_base_spans(spark, detector):
     assert rows[len(ODD_TEXTS)]["redacted"].endswith("word <EMAIL>")
 
 
+@pytest.mark.parametrize("fitted", [True, False])
+def test_a_stored_detector_finds_the_same(spark, contexts, detector, tmp_path, fitted):
+    original = detector if fitted else Detector()
+    original.as_table(spark).write.parquet(str(tmp_path / "detector"))
+    stored = Detector.from_table(spark.read.parquet(str(tmp_path / "detector")))
+    texts = [row["text"].encode() for row in records(planted_examples(contexts).limit(200))]
+    found, redacted = original.detect(texts)
+    assert any(not span["base"] for spans in found for span in spans) == fitted
+    assert stored.detect(texts) == (found, redacted)
+
+
 def test_without_examples_only_base_spans_are_found(spark):
     nothing = documents(spark, [])
     untaught = fit_detector(planted_examples(nothing))
