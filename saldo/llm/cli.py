@@ -8,11 +8,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from saldo.llm import pieces, pii, warc
-from saldo.llm.language import identify_languages, learn_languages
+from saldo.llm.language import LanguageModel, count_contexts, identify_languages
 from saldo.llm.line_dedup import remove_repeated_lines
 from saldo.llm.mixing import mix_sources
 from saldo.llm.quality import judge_quality
-from saldo.llm.search import build_index, quantised, top_k
+from saldo.llm.search import VectorIndex, build_index, quantised, top_k
 from saldo.llm.secret_scan import BlobLedger, redact_secrets, scan_history
 from saldo.llm.simhash import drop_near_duplicates
 from saldo.session import build_session, checkpoint
@@ -30,14 +30,18 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     write(operator(read(spark, source), **options), target)
 
 
-def _languages(docs: DataFrame, labelled: str | None) -> DataFrame:
-    teaching = _read_table(docs.sparkSession, labelled) if labelled else docs
-    return identify_languages(docs, learn_languages(teaching))
+def _languages(docs: DataFrame, model: str | None) -> DataFrame:
+    counts = _read_table(docs.sparkSession, model) if model else count_contexts(docs)
+    return identify_languages(docs, LanguageModel.from_counts(counts))
 
 
-def _without_personal_data(docs: DataFrame, labelled: str | None) -> DataFrame:
-    teaching = _read_table(docs.sparkSession, labelled) if labelled else pii.planted_examples(docs)
-    return pii.find_personal_data(docs, pii.fit_detector(teaching)).drop("text").withColumnRenamed("redacted", "text")
+def _detector(docs: DataFrame, labelled: bool = False) -> DataFrame:
+    return pii.fit_detector(docs if labelled else pii.planted_examples(docs)).as_table(docs.sparkSession)
+
+
+def _without_personal_data(docs: DataFrame, model: str | None) -> DataFrame:
+    detector = pii.Detector.from_table(_read_table(docs.sparkSession, model) if model else _detector(docs))
+    return pii.find_personal_data(docs, detector).drop("text").withColumnRenamed("redacted", "text")
 
 
 def _secrets(versions: DataFrame, ledger: str, keys: Sequence[str]) -> DataFrame:
@@ -64,12 +68,21 @@ def _records(packages: DataFrame) -> DataFrame:
     return warc.resolve_revisits(checkpoint(warc.read_records(warc.read_index(packages))))
 
 
+def _index(embeddings: DataFrame, page_size: int) -> DataFrame:
+    return build_index(quantised(embeddings), page_size).pages
+
+
 def _nearest(embeddings: DataFrame, queries: str | None, k: int) -> DataFrame:
     vectors = quantised(embeddings)
     asked = quantised(_read_table(embeddings.sparkSession, queries)) if queries else vectors
     return top_k(build_index(vectors), asked, k, skip_own=not queries)
 
 
+def _nearest_in_index(queries: DataFrame, index: str, k: int) -> DataFrame:
+    stored = VectorIndex.from_pages(_read_table(queries.sparkSession, index))
+    return top_k(stored, quantised(queries), k, skip_own=False)
+
+
 def _read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
@@ -97,7 +110,9 @@ def _parser() -> ArgumentParser:
             added.add_argument(argument, **settings)
         added.set_defaults(operator=operator, **{"read": _read_table, "write": _write_table} | ends)
 
-    labelled = {"--labelled": {"help": "another table to learn from"}}
+    learned = {"--model": {"help": "the output of the matching learn command; default: learn from the input"}}
+    contexts = {"--order": _number(4), "--docs-per-language": _number(1000)}
+    spans = {"--labelled": {"action": "store_true", "help": "learn from the input's spans, not from made-up values"}}
     ledger = {"--ledger": {"required": True}, "--keys": {"nargs": "+", "default": ["doc_id"]}}
     model = {"--model": {"help": "a SentencePiece model file"}}
     simhash = {"--shingle-words": _number(3), "--max-distance": _number(3)}
@@ -108,10 +123,13 @@ def _parser() -> ArgumentParser:
         "--seed": _number(0),
     }
     search = {"--queries": {"help": "a table of embeddings; default: the input's own"}, "-k": _number(5)}
+    lookup = {"--index": {"required": True, "help": "the output of the index command"}, "-k": _number(5)}
 
-    command("language", "Add each text's language.", _languages, labelled)
+    command("learn-languages", "Store a language model of the labelled texts.", count_contexts, contexts)
+    command("language", "Add each text's language.", _languages, learned)
     command("quality", "Judge each text against its language and source.", judge_quality, {"--min-words": _number(50)})
-    command("redact-pii", "Replace personal data by its kind.", _without_personal_data, labelled)
+    command("learn-pii", "Store a detector of personal data.", _detector, spans)
+    command("redact-pii", "Replace personal data by its kind.", _without_personal_data, learned)
     command("secrets", "List the secrets of each text, scanning only what the ledger lacks.", _secrets, ledger)
     command("redact-secrets", "Replace secrets by a mark.", _without_secrets, ledger)
     command("dedup-lines", "Cut passages that occurred earlier.", remove_repeated_lines, {"--window": _number(3)})
@@ -122,4 +140,6 @@ def _parser() -> ArgumentParser:
     command("pack", "Write pages as web archive packages.", lambda pages: pages, {}, write=warc.write_packages)
     command("unpack", "Read the records of a folder of web archive packages.", _records, {}, read=warc.list_packages)
     command("search", "Find the embeddings with the highest inner product.", _nearest, search)
+    command("index", "Store the search trees of a table of embeddings.", _index, {"--page-size": _number(128)})
+    command("look-up", "Search stored trees for each embedding.", _nearest_in_index, lookup)
     return parser

@@ -34,6 +34,19 @@ class VectorIndex:
     pages: DataFrame
     shards: int
 
+    @classmethod
+    def from_pages(cls, pages: DataFrame) -> VectorIndex:
+        return cls(pages, pages.selectExpr("coalesce(max(shard), 0) + 1").first()[0])
+
+    def further_pages(self, vectors: DataFrame, **layout: int) -> DataFrame:
+        """The pages to append so that the index also holds the ``quantised`` vectors, laid out as by ``build_index``.
+
+        They form trees of their own, so no stored page changes. An id that the index has already keeps its vector.
+        """
+        known = self.pages.where("leaf").selectExpr("explode(targets) AS vec_id")
+        pages = build_index(checkpoint(vectors.join(known, "vec_id", "left_anti")), **layout).pages
+        return pages.withColumn("shard", pages["shard"] + self.shards)
+
 
 def quantised(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """Each ``vec_id`` with its ``vector``: ``floor(scale * x)`` for every component ``x`` of its ``embedding``.

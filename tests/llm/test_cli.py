@@ -53,6 +53,30 @@ def test_queries_from_another_table_may_find_their_own_id(spark, tmp_path, run):
     assert_same_rows(found.select("query_id", "vec_id"), [(1, 1), (2, 2)])
 
 
+def test_stored_models_judge_a_later_corpus(spark, tmp_path, run):
+    random = Random(1)
+    alphabets = {"first": "abcdefgh", "second": "stuvwxyz"}
+    labelled = [(n, prose(random, 80, alphabets[lang]), lang) for n, lang in enumerate([*alphabets] * 3)]
+    documents(spark, labelled).write.parquet(str(tmp_path / "labelled"))
+    later = [(1, prose(random, 30, alphabets["first"]), None), (2, "xyz zyx tuv wxy zzt sut@vwx.yz", None)]
+    documents(spark, later).write.parquet(str(tmp_path / "later"))
+
+    run("learn-languages", "labelled", "--order", 2)
+    judged = run("language", "later", "--model", tmp_path / "learn-languages")
+    assert_same_rows(judged.select("doc_id", "lang_pred"), [(1, "first"), (2, "second")])
+    run("learn-pii", "labelled")
+    redacted = run("redact-pii", "later", "--model", tmp_path / "learn-pii")
+    assert_same_rows(redacted.select("doc_id", "text"), [later[0][:2], (2, "xyz zyx tuv wxy zzt <EMAIL>")])
+
+
+def test_a_stored_index_is_searched(spark, tmp_path, run):
+    table = local_table(spark, [(1, [2.0, 0.0]), (2, [1.0, 0.5])], "vec_id bigint, embedding array<double>")
+    table.write.parquet(str(tmp_path / "vectors"))
+    run("index", "vectors")
+    found = run("look-up", "vectors", "--index", tmp_path / "index", "-k", 1)
+    assert_same_rows(found.select("query_id", "vec_id"), [(1, 1), (2, 1)])
+
+
 def test_an_existing_output_is_refused_before_any_work(tmp_path, run, capsys):
     (tmp_path / "quality").mkdir()
     with pytest.raises(SystemExit):

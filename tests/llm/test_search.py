@@ -5,7 +5,7 @@ import pytest
 
 from saldo.llm.mtree import MTree
 from saldo.llm.queries import nearest_vectors
-from saldo.llm.search import build_index, quantised, top_k
+from saldo.llm.search import VectorIndex, build_index, quantised, top_k
 from saldo.sources.tables import local_table
 from tests.helpers import assert_same_rows, assert_same_table, defined_result
 from tests.llm.corpus import with_clashing_columns
@@ -67,3 +67,15 @@ def test_fewer_candidates_than_k(spark, count):
     vectors = quantised(embeddings(spark, [(n, [1.0]) for n in range(count)]))
     whole = {n: [256] for n in range(count)}
     assert_same_rows(top_k(build_index(vectors), vectors, 5), brute_force(whole, whole, 5))
+
+
+def test_a_stored_index_grows_by_new_trees_and_keeps_known_ids(spark, tmp_path):
+    rows, folder = list(enumerate(np.random.default_rng(2).normal(size=(60, 3)).tolist())), str(tmp_path / "index")
+    layout = {"page_size": 4, "shard_values": 60}
+    build_index(quantised(embeddings(spark, rows[:40])), **layout).pages.write.parquet(folder)
+    arrivals = quantised(embeddings(spark, [(0, [9.0, 9.0, 9.0]), *rows[30:]]))
+    VectorIndex.from_pages(spark.read.parquet(folder)).further_pages(arrivals, **layout).write.parquet(folder, "append")
+
+    found = top_k(VectorIndex.from_pages(spark.read.parquet(folder)), quantised(embeddings(spark, rows)), 5)
+    whole = {n: [math.floor(256 * x) for x in vector] for n, vector in rows}
+    assert_same_rows(found, brute_force(whole, whole, 5))
