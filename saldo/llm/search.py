@@ -70,7 +70,7 @@ def build_index(vectors: DataFrame, page_size: int = 128, shard_values: int = 1
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     shards = max(math.ceil(count * max(width, page_size) / shard_values), min(cores, count // _SMALLEST_SHARD), 1)
     dealt = vectors.selectExpr("vec_id", "vector", f"INT(pmod(xxhash64(vec_id), {shards})) AS shard")
-    pages = _spread(dealt, "shard").applyInArrow(lambda shard: _build_tree(shard, page_size), _PAGE)
+    pages = _in_turn(dealt, "shard").applyInArrow(lambda shard: _build_tree(shard, page_size), _PAGE)
     return VectorIndex(checkpoint(pages), shards)
 
 
@@ -86,16 +86,15 @@ def top_k(
         raise ValueError("k is at least 1")
     count, width = _extent(queries)
     blocks = max(math.ceil(count * (width + 2 * k) / block_values), 1)
+    # A visit is one block's search of one tree, numbered ``shard * blocks + block``.
+    own_block = f"INT(pmod(xxhash64(vec_id), {blocks}))"
     asked = queries.selectExpr(
-        "vec_id",
-        "vector",
-        f"explode(sequence(0, {index.shards - 1})) AS shard",
-        f"INT(pmod(xxhash64(vec_id), {blocks})) AS block",
+        "vec_id", "vector", f"explode(sequence({own_block}, {index.shards * blocks - 1}, {blocks})) AS visit"
     )
-    pages = index.pages.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
+    pages = index.pages.selectExpr("*", f"explode(sequence(shard * {blocks}, (shard + 1) * {blocks} - 1)) AS visit")
     answers = (
-        _spread(pages, "shard", "block")
-        .cogroup(_spread(asked, "shard", "block"))
+        _in_turn(pages, "visit")
+        .cogroup(_in_turn(asked, "visit"))
         .applyInArrow(lambda tree, block: _search_tree(tree, block, k, skip_own), _ANSWER)
     )
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
@@ -107,9 +106,12 @@ def _extent(vectors: DataFrame) -> tuple[int, int]:
     return tuple(vectors.selectExpr("count(*)", "coalesce(max(size(vector)), 0)").first())
 
 
-def _spread(rows: DataFrame, *keys: str) -> GroupedData:
-    """Group by ``keys`` over a fixed number of tasks: the work of a group is far more than its bytes suggest."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
+def _in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Deal numbered groups to a fixed number of tasks, one after another.
+
+    A group is far more work than its bytes suggest, so two that hashed to one task would double the stage's time.
+    """
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), number).groupBy(number)
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:

@@ -8,7 +8,7 @@ from saldo.llm.queries import nearest_vectors
 from saldo.llm.search import VectorIndex, build_index, quantised, top_k
 from saldo.sources.tables import local_table
 from tests.helpers import assert_same_rows, assert_same_table, defined_result
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import plan_of, with_clashing_columns
 
 
 def embeddings(spark, rows):
@@ -62,6 +62,13 @@ def test_odd_vectors_over_many_shards_and_blocks(spark):
     assert_same_rows(top_k(index, vectors, 5, block_values=2000), brute_force(whole, whole, 5))
 
 
+def test_no_two_trees_share_a_task_while_another_is_idle(spark):
+    vectors = quantised(embeddings(spark, [(n, [n / 7, 1.0]) for n in range(200)]))
+    index = build_index(vectors, page_size=4, shard_values=100)
+    assert index.pages.selectExpr("count(DISTINCT _metadata.file_name)").first()[0] == index.shards == 8
+    assert "hashpartitioning(visit" not in plan_of(top_k(index, vectors, 5))
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_fewer_candidates_than_k(spark, count):
     vectors = quantised(embeddings(spark, [(n, [1.0]) for n in range(count)]))
