@@ -132,22 +132,21 @@ def _nearest(shells: DataFrame, axes: Sequence[int], support: float) -> DataFram
 
 
 def _inverted(estimates: DataFrame, axes: Sequence[int]) -> DataFrame:
-    """Replace the covariance ``c`` by its inverse ``p`` and add ``log_det``, by sweeping one pivot after another."""
-
-    def cell(i: int, j: int) -> str:
-        return f"c{min(i, j)}_{max(i, j)}"
-
-    def swept(i: int, j: int, pivot: int) -> str:
-        if pivot not in (i, j):
-            return f"{cell(i, j)} - {cell(i, pivot)} * {cell(j, pivot)} / {cell(pivot, pivot)}"
-        return f"{-1 if i == j else cell(i, j)} / {cell(pivot, pivot)}"
-
-    cells = {cell(i, j): (i, j) for i, j in _pairs(axes)}
-    others = [name for name in estimates.columns if name not in cells]
-    for pivot in axes:
-        estimates = estimates.selectExpr(
-            *others,
-            f"{'log_det' if pivot else 0} + ln({cell(pivot, pivot)}) AS log_det",
-            *(f"{swept(i, j, pivot)} AS {name}" for name, (i, j) in cells.items()),
-        )
-    return estimates.selectExpr(*others, "log_det", *(f"-{name} AS p{i}_{j}" for name, (i, j) in cells.items()))
+    """Replace the covariance ``c`` by its inverse ``p`` and add ``log_det``, by sweeping one pivot after another.
+
+    The sweeps are one loop over an array. Spelled out cell by cell, they take far longer to plan than to run.
+    """
+    lines = (f"array({listed(f'c{min(i, j)}_{max(i, j)}' for j in axes)})" for i in axes)
+    swept = """CASE
+        WHEN k NOT IN (i, j) THEN cell - line[k] * state.cells[j][k] / state.cells[k][k]
+        ELSE IF(i = j, -1, cell) / state.cells[k][k] END"""
+    sweeps = f"""aggregate(
+        array({listed(map(str, axes))}),
+        struct(array({listed(lines)}) AS cells, 0D AS log_det),
+        (state, k) -> struct(
+            transform(state.cells, (line, i) -> transform(line, (cell, j) -> {swept})) AS cells,
+            state.log_det + ln(state.cells[k][k]) AS log_det))"""
+    others = estimates.drop(*(f"c{i}_{j}" for i, j in _pairs(axes))).columns
+    return estimates.selectExpr(*others, f"inline(array({sweeps}))").selectExpr(
+        *others, "log_det", *(f"-cells[{i}][{j}] AS p{i}_{j}" for i, j in _pairs(axes))
+    )
