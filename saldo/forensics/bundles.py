@@ -7,9 +7,10 @@ In order of preference, a *bundle* is:
 - ``sweep``: all that the account received on a run of days;
 - ``pair`` and ``triple``: any two or three credits, whatever else arrived around them.
 
-Runs are built from daily sums, so their number is linear in the postings. Pairs and triples come from an equi-join
-on what a debit lacks after its largest piece; that work grows with the square of an account's distinct open amounts
-per week. Larger sets of unrelated credits are not tried: on a busy account, some add up to any amount by chance.
+Runs are built from daily sums, so their number is linear in the postings. Pairs and triples are looked up by what
+a debit lacks after its largest piece; that work grows with the square of an account's distinct open amounts per week,
+and stays inside the tasks (see ``sums``). Larger sets of unrelated credits are not tried: on a busy account, some add
+up to any amount by chance.
 
 Both searches work on *lots*, the items of one side, amount and day, so equal postings do not multiply anything.
 """
@@ -22,8 +23,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from saldo.functions.columns import listed, named
-from saldo.functions.money import MONEY, SUBTOTAL
+from saldo.forensics.sums import adding_up
+from saldo.functions.columns import let, listed, named
+from saldo.functions.money import MONEY, SUBTOTAL, money
 from saldo.operators.ordered import SO_FAR, over
 from saldo.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join
 from saldo.session import together
@@ -42,25 +44,20 @@ _AMOUNT = [*BOOK, "amount"]
 _SCOPE = [*BOOK, "rule", "owner"]
 _SCOPE_DAY = [*_SCOPE, "day"]
 
-# Every item of a day meets every one of the days around it, so far fewer make a day too large for one task.
-_CROWDED_DAY = 500
-
 
 class Skew(NamedTuple):
     """The hot keys of the groupings in which alike items pile up."""
 
-    book_days: HotKeys = NO_HOT_KEYS
     amounts: HotKeys = NO_HOT_KEYS
     lots: HotKeys = NO_HOT_KEYS
     scope_days: HotKeys = NO_HOT_KEYS
 
     @classmethod
     def of(cls, items: DataFrame, has_hot_accounts: bool) -> Skew:
-        searches = [partial(find_hot_keys, items, _BOOK_DAY, _CROWDED_DAY)]
-        if has_hot_accounts:
-            groupings = (items, _AMOUNT), (items, LOT), (_credits_by_scope(items), _SCOPE_DAY)
-            searches += [partial(find_hot_keys, *grouping) for grouping in groupings]
-        return cls(*together(items.sparkSession, *searches))
+        if not has_hot_accounts:
+            return cls()
+        groupings = (items, _AMOUNT), (items, LOT), (_credits_by_scope(items), _SCOPE_DAY)
+        return cls(*together(items.sparkSession, *(partial(find_hot_keys, *grouping) for grouping in groupings)))
 
 
 class Runs:
@@ -78,10 +75,10 @@ class Runs:
         return _near(bundles, _lots(self._items, "debit", "debits"), _AMOUNT, self._within, self._skew.amounts)
 
     def members(self, proposals: DataFrame) -> DataFrame:
-        """The ``item_id`` of each credit of the offers that were given a ``claim``."""
-        days = proposals.selectExpr(*_SCOPE, "claim", "explode(sequence(first_day, last_day)) AS day")
-        credits = self._credits.select(*_SCOPE_DAY, "item_id")
-        return salted_join(credits, days, _SCOPE_DAY, self._skew.scope_days, "inner").select("claim", "item_id")
+        """Add the ``seats`` of the offers' credits. A run can be long, so each of its credits gets a row."""
+        days = proposals.drop("day").selectExpr("*", "explode(sequence(first_day, last_day)) AS day")
+        credits = self._credits.select(*_SCOPE_DAY, *named(seats=f"array({credit_seat()})"))
+        return salted_join(credits, days, _SCOPE_DAY, self._skew.scope_days, "inner")
 
     def _runs(self) -> DataFrame:
         so_far = over(_SCOPE, ["day"], SO_FAR)
@@ -110,60 +107,55 @@ class Runs:
 class Combinations:
     """Pairs and triples among open ``items``. A combination is found once, by its pieces in ascending order."""
 
-    def __init__(self, items: DataFrame, within_days: int, skew: Skew) -> None:
-        self._items, self._within, self._skew = items, within_days, skew
-        lots = _lots(items, "credit", "stock")
-        self._pieces = lots.selectExpr(*_BOOK_DAY, "struct(amount, day, stock) AS piece")
+    def __init__(self, items: DataFrame, within_days: int) -> None:
+        self._items, self._within = items, within_days
 
     def offers(self) -> DataFrame:
         """Each combination that adds up to a nearby lot of ``debits``, as often as both have items for."""
-        debits = _lots(self._items, "debit", "debits").selectExpr(*_BOOK_DAY, "debits", "amount AS due")
-        lacking = self._with_piece(debits, self._within, "piece.amount < due AND 3 * piece.amount >= due").selectExpr(
-            "*", f"CAST(due - piece.amount AS {MONEY}) AS amount"
-        )
-        lower = self._pieces.withColumnRenamed("piece", "lower")
-        rests = (
-            self._with_piece(lower, 2 * self._within, "lower <= piece")
-            .selectExpr(*BOOK, "array(lower, piece) AS rest", f"try_cast(lower.amount + piece.amount AS {MONEY})")
-            .union(self._pieces.selectExpr(*BOOK, "array(piece)", "piece.amount"))
-            .toDF(*BOOK, "rest", "amount")
-            .selectExpr("*", "array_min(rest.day) AS first_day", "array_max(rest.day) AS last_day")
-        )
-        found = _near(rests, lacking, _AMOUNT, self._within, NO_HOT_KEYS).where("element_at(rest, -1) <= piece")
-        copies = f"least(debits, array_min(transform(pieces, own -> own.stock DIV {_units('own')})))"
+        copies = f"least(due.debits, array_min(transform(pieces, own -> own.stock DIV {_units('own')})))"
         return (
-            found.selectExpr("*", "array_append(rest, piece) AS pieces")
+            adding_up(self._days(), _BOOK_DAY)
             .selectExpr("*", f"posexplode(array_repeat(0, INT({copies}))) AS (copy, unused)")
             .select(
                 *_BOOK_DAY,
-                "debits",
+                "due.debits",
                 "pieces",
                 "copy",
                 *named(
-                    amount="due",
+                    amount="due.amount",
                     rule=f"IF(size(pieces) = 2, {_PAIR}, {_TRIPLE})",
                     credits="BIGINT(size(pieces))",
-                    distance="greatest(distance, abs(piece.day - day))",
+                    distance="greatest(array_max(pieces.day) - day, day - array_min(pieces.day))",
                     choice="xxhash64(pieces, copy)",
                 ),
             )
         )
 
     def members(self, proposals: DataFrame) -> DataFrame:
-        """Each piece takes an item of its lot. Combinations start at different items, so few claim the same."""
-        taken = f"hash(pieces, day) + BIGINT(copy) * {_units('piece')} + number"
-        wanted = proposals.selectExpr("*", "posexplode(pieces) AS (number, piece)").selectExpr(
-            *BOOK, "claim", "piece.amount", "piece.day", f"1 + pmod({taken}, piece.stock) AS turn"
+        """Add the ``seats`` that the pieces take. Combinations start at different ones, so few claim the same."""
+        turn = f"1 + pmod(start + BIGINT(copy) * {_units('piece')} + number, piece.stock)"
+        seats = f"transform(pieces, (piece, number) -> {credit_seat('piece.amount', 'piece.day', turn)})"
+        return proposals.select("*", *named(seats=let(seats, start="hash(pieces, day)")))
+
+    def _days(self) -> DataFrame:
+        """Per book and day, its lots of debits as ``dues`` and the lots of credits within reach as ``pieces``."""
+        amount = f"{money('amount')} AS amount"
+        dues = _lots(self._items, "debit", "debits").groupBy(*_BOOK_DAY)
+        pieces = _lots(self._items, "credit", "stock").groupBy(*_BOOK_DAY)
+        nearby = pieces.agg(*named(pieces=f"collect_list(struct({amount}, day, stock))")).selectExpr(
+            *BOOK, "pieces", f"explode(sequence(day - {self._within}, day + {self._within})) AS day"
         )
-        return self._items.where("side = 'credit'").join(wanted, [*LOT, "turn"]).select("claim", "item_id")
-
-    def _with_piece(self, rows: DataFrame, reach: int, condition: str) -> DataFrame:
-        """Join ``rows`` with each ``piece`` of their book within ``reach`` of their ``day``."""
-        spread = rows.withColumnRenamed("day", "own_day").selectExpr(
-            "*", f"explode(sequence(own_day - {reach}, own_day + {reach})) AS day"
+        return (
+            dues.agg(*named(dues=f"collect_list(struct({amount}, debits))"))
+            .join(nearby.hint("merge"), _BOOK_DAY)
+            .groupBy(*_BOOK_DAY)
+            .agg(*named(dues="first(dues)", pieces="flatten(collect_list(pieces))"))
         )
-        joined = salted_join(self._pieces, spread, _BOOK_DAY, self._skew.book_days, "inner", condition=condition)
-        return joined.drop("day").withColumnRenamed("own_day", "day")
+
+
+def credit_seat(amount: str = "amount", day: str = "day", turn: str = "turn") -> str:
+    """SQL: a name for a credit within its book, which an offer can tell without looking the credit up."""
+    return f"concat_ws('/', {money(amount)}, {day}, {turn})"
 
 
 def _units(piece: str) -> str:

@@ -4,27 +4,35 @@ A *settlement account* is one whose ledger number is on a given list. Clearing g
 of open credits that add up to an open debit (see ``bundles``) and hands them out so that no item is used twice.
 Runs go first, again and again, since clearing one credit can make a run of the others. When they clear no more,
 pairs and triples are tried. It ends only when no open debit has a bundle of either kind left.
+
+Accounts do not affect each other, so a search is repeated only on those that have changed since it last ran.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 
-from saldo.forensics.bundles import LOT, RULES, TIE_BREAKS, Combinations, Runs, Skew
+from saldo.forensics.bundles import BOOK, LOT, RULES, TIE_BREAKS, Combinations, Runs, Skew, credit_seat
+from saldo.forensics.claims import winners
 from saldo.functions.accounts import ledger_number
 from saldo.functions.columns import among, listed, named
+from saldo.functions.money import money
 from saldo.marts.legs import LegLookup, legs
 from saldo.operators.ordered import running_totals
-from saldo.operators.skew import NO_HOT_KEYS, find_hot_keys, salted_join
+from saldo.operators.portions import TASK_ROWS
+from saldo.operators.skew import broadcast_if_small, salted_join
 from saldo.session import checkpoint, checkpoint_counted
 from saldo.sources.tables import local_table
 
 _LEDGER_NO = f"CAST({ledger_number('account_number')} AS int)"
 
+# A task remembers an account's items but only walks through the claims on them, so it can take more of those.
+_CLAIMED_PER_ROW = 32
+
 
 def clear_open_items(
     postings: DataFrame, accounts: DataFrame, within_days: int = 3, ledger_accounts: Sequence[int] | None = None
@@ -43,17 +51,29 @@ def clear_open_items(
     skew = Skew.of(open_items, bool(lookup.hot_accounts))
 
     cleared = [local_table(postings.sparkSession, [], "item_id bigint, match_id string, rule int, credits bigint")]
+    out_of_runs = []
     for pass_no in count(1):
         queue = checkpoint(_queued(open_items, skew))
-        for search in (Runs(queue, within_days, skew), Combinations(queue, within_days, skew)):
-            proposals, proposed = checkpoint_counted(_propose(search.offers(), queue, skew, pass_no))
-            if proposed:
-                break
-        else:
+        claims, claimed = checkpoint_counted(_claims(Runs(queue, within_days, skew), skew, pass_no))
+        has_runs = claimed > 0
+        if not has_runs:
+            if out_of_runs:
+                queue, out_of_runs = checkpoint(reduce(DataFrame.unionByName, out_of_runs, queue)), []
+            claims, claimed = checkpoint_counted(_claims(Combinations(queue, within_days), skew, pass_no))
+        if not claimed:
             break
-        claims = search.members(proposals).union(proposals.select("claim", "item_id"))
-        cleared.append(reduce(DataFrame.union, _winners(claims, bool(lookup.hot_accounts))))
-        open_items = queue.drop("turn").join(cleared[-1], "item_id", "left_anti")
+
+        active, crowded = _claimed_accounts(claims, queue)
+        changed, unchanged = (
+            salted_join(queue, active, ["account_rk"], lookup.hot_accounts, how) for how in ("left_semi", "left_anti")
+        )
+        if has_runs:
+            out_of_runs.append(unchanged)
+        seated = changed.select("*", *named(seat=f"IF(side = 'debit', {_debit_seat(pass_no)}, {credit_seat()})"))
+        decided = checkpoint(seated.join(winners(claims, claimed, crowded), [*BOOK, "seat"], "left").drop("seat"))
+        match_id = f"concat_ws('/', {listed(BOOK)}, debit)"
+        cleared.append(decided.where("debit IS NOT NULL").selectExpr("item_id", match_id, "rule", "credits"))
+        open_items = decided.where("debit IS NULL").select(*open_items.columns)
 
     outcome = named(
         status="IF(match_id IS NULL, 'open', 'cleared')",
@@ -89,32 +109,27 @@ def _queued(items: DataFrame, skew: Skew) -> DataFrame:
     return reduce(DataFrame.unionByName, numbered)
 
 
-def _propose(offers: DataFrame, queue: DataFrame, skew: Skew, pass_no: int) -> DataFrame:
-    """Deal the offers for a lot to its debits, the best first, each with a ``claim`` that ranks it among all."""
-    ranked = running_totals(offers, LOT, ["rule", "distance", "choice"], skew.lots, place="1")
-    dealt = ranked.selectExpr("*", "1 + (place - 1) % debits AS turn")
-    debits = queue.where("side = 'debit'").select(*LOT, "turn", "item_id")
-    match_id = f"concat_ws('/', account_rk, currency, amount, date_from_unix_date(day), {pass_no}, turn)"
-    # Equal claims are decided by lot. A fixed order would settle a chain of them one link per attempt.
-    claim = f"struct(rule, distance, xxhash64({match_id}, place) AS draw, {match_id} AS match_id, place, credits)"
-    return dealt.join(debits, [*LOT, "turn"]).selectExpr("*", f"{claim} AS claim")
+def _debit_seat(pass_no: int) -> str:
+    """SQL: a name for a debit within its book, and for the match that it gets in this pass."""
+    return f"concat_ws('/', {money('amount')}, date_from_unix_date(day), {pass_no}, turn)"
 
 
-def _winners(claims: DataFrame, may_be_hot: bool) -> Iterator[DataFrame]:
-    """The items of the claims that get all of theirs, in as many attempts as it takes.
+def _claims(search: Runs | Combinations, skew: Skew, pass_no: int) -> DataFrame:
+    """Deal the offers for a lot to its debits, the best first, as claims on that ``debit`` and their credits."""
+    ranked = running_totals(search.offers(), LOT, ["rule", "distance", "choice"], skew.lots, place="1")
+    dealt = ranked.selectExpr("*", "1 + (place - 1) % debits AS turn").select("*", *named(debit=_debit_seat(pass_no)))
+    # Equal claims are decided by lot. A fixed order would settle a chain of them one link per attempt.
+    draw = f"xxhash64(concat_ws('/', {listed(BOOK)}, debit), place)"
+    return search.members(dealt).select(
+        *BOOK, "rule", "distance", *named(draw=draw), "debit", "place", "credits", "seats"
+    )
 
-    An item goes to its best claim, so the best of all always wins. Those that lost an item to a winner drop out,
-    and the rest try again. A claim can cover a busy account's whole week, so both joins on it are salted.
-    """
-    claims, key = checkpoint(claims), ["claim"]
-    hot = find_hot_keys(claims, key) if may_be_hot else NO_HOT_KEYS
-    undecided = True
-    while undecided:
-        granted = claims.groupBy("item_id").agg(*named(claim="min(claim)"))
-        complete = granted.groupBy("claim").count().where("count = claim.credits + 1").select("claim")
-        taken = salted_join(granted, complete, key, hot, "left_semi").selectExpr("item_id", "claim AS winner")
-        decided = claims.join(taken, "item_id").groupBy("claim").agg(*named(won="bool_or(claim = winner)"))
-        remaining = salted_join(claims, decided, key, hot).where("won IS NOT FALSE")
-        remaining, undecided = checkpoint_counted(remaining, "won IS NULL")
-        yield remaining.where("won").select("item_id", "claim.match_id", "claim.rule", "claim.credits")
-        claims = remaining.where("won IS NULL").drop("won")
+
+def _claimed_accounts(claims: DataFrame, queue: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The accounts that have claims, and those few of them that are too large for one task."""
+    limit = int(claims.sparkSession.conf.get(*TASK_ROWS))
+    both = claims.selectExpr("account_rk", "size(seats) AS claimed").union(queue.selectExpr("account_rk", "0"))
+    sizes = both.groupBy("account_rk").agg(*named(claimed="sum(claimed)", items="count_if(claimed = 0)"))
+    active, size = checkpoint_counted(sizes.where("claimed > 0"))
+    crowded = active.where(f"items > {limit} OR claimed > {_CLAIMED_PER_ROW * limit}").select("account_rk")
+    return broadcast_if_small(active.select("account_rk"), size), [account for (account,) in crowded.collect()]

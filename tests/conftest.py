@@ -73,6 +73,17 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def small_tasks(spark: SparkSession) -> Iterator[int]:
+    """Let a task, and a broadcast, hold only a hundred rows. Busy keys are hot."""
+    settings = {"spark.saldo.taskRows": "100", "spark.saldo.broadcastRows": "100", "spark.saldo.hotKeyRows": "1"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield 100
+    for key in settings:
+        spark.conf.unset(key)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     root = tmp_path / "warehouse"

@@ -4,12 +4,14 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import chain, combinations
+from decimal import Decimal
+from itertools import chain, combinations, combinations_with_replacement
 
 import pytest
 
-from saldo.forensics import clearing, patterns, queries, sampling
+from saldo.forensics import clearing, patterns, queries, sampling, sums
 from saldo.schema import ACCOUNTS, POSTINGS, RATES
+from saldo.sources.tables import local_table
 from tests.helpers import account, assert_same_rows, defined_result, frame, jan, posting, rows_of
 
 
@@ -66,6 +68,44 @@ def test_splits_are_found_among_unrelated_credits_on_a_hot_account(spark, as_if_
     assert_same_rows(found.select("side", "rule"), expected + [("credit", None)] * len(noise))
 
 
+def test_only_accounts_that_changed_are_searched_again(spark, monkeypatch):
+    searched, runs = [], clearing.Runs
+
+    def watched(items, *arguments):
+        searched.append({key for (key,) in rows_of(items.select("account_rk"))})
+        return runs(items, *arguments)
+
+    monkeypatch.setattr(clearing, "Runs", watched)
+    single = [posting(1, 1, None, 5), posting(1, None, 1, 5), posting(1, None, 1, 6)]
+    pair = [posting(1, 2, None, 7), *(posting(1, None, 2, amount) for amount in (3, 4, 20))]
+    items = clearing.clear_open_items(frame(spark, POSTINGS, single + pair), frame(spark, ACCOUNTS, []))
+    assert_same_rows(items.select("rule"), [("single",)] * 2 + [("pair",)] * 3 + [(None,)] * 2)
+    assert searched == [{1, 2}, {1}, {2}]
+
+
+def test_an_account_too_large_for_a_task_gets_the_same_matches(spark, request):
+    postings = [posting(5, 2, None, 3), posting(5, None, 2, 3), *(posting(5, 1, None, due) for due in (9, 12, 12))]
+    postings += [posting(5, None, 1, amount) for amount in (2, 3, 4, 4, 5, 6, 7, *range(1000, 1100))]
+    tables = frame(spark, POSTINGS, postings), frame(spark, ACCOUNTS, [])
+    expected = rows_of(clearing.clear_open_items(*tables))
+    assert sum("cleared" in row for row in expected) >= 8
+    request.getfixturevalue("small_tasks")
+    assert_same_rows(clearing.clear_open_items(*tables), expected)
+
+
+def test_sums_are_exact_across_tiles_and_beyond_64_bits(spark, monkeypatch):
+    monkeypatch.setattr(sums, "TILE_PIECES", 4)
+    monkeypatch.setattr(sums, "SUMS_AT_ONCE", 32)
+    wrap = Decimal(2**64).scaleb(-8)
+    dues, pieces = [*map(Decimal, (1, 7, 12, 30)), wrap + 9], [wrap + 2, *map(Decimal, range(1, 11))]
+    ddl = "id int, dues array<struct<amount decimal(23,8)>>, pieces array<struct<amount decimal(23,8)>>"
+    rows = local_table(spark, [(1, *([{"amount": amount} for amount in each] for each in (dues, pieces)))], ddl)
+    found = rows_of(sums.adding_up(rows, ["id"]).selectExpr("due.amount AS due", "pieces.amount"))
+    choices = chain.from_iterable(combinations_with_replacement(sorted(pieces), size) for size in (2, 3))
+    expected = [(sum(choice), *choice) for choice in choices if sum(choice) in dues]
+    assert_same_rows([(due, *choice) for due, choice in found], expected)
+
+
 def test_matches_add_up_and_the_open_items_clear_nothing_more(spark, data_dir):
     items = checked_matches(queries.split_payment_matching(spark, data_dir), data_dir)
     assert_nothing_left_to_clear([item for item in items if item["status"] == "open"])
