@@ -5,6 +5,10 @@ when its postings arrive, and how often it deals with a counterparty only once.
 each count is a negative log likelihood, so the three can be added. It is always measured against the
 account's *other* postings, so that an outlier cannot make itself look normal, and the profile of a quiet
 account is padded with the habits of the whole bank.
+
+Profiles are wide, so they never travel with the postings. These are brought together by payer and then by payee, and
+each time a window gives the profile, of which only the surprises are kept. Hot accounts, which are too large for a
+window, get theirs from a small table.
 """
 
 from __future__ import annotations
@@ -18,11 +22,13 @@ from saldo.functions.dates import MICROS_PER_HOUR, time_slot, utc_date
 from saldo.functions.money import roubles
 from saldo.marts.legs import LegLookup
 from saldo.models.training import double_literal
-from saldo.operators.skew import join_counted
+from saldo.operators.portions import portioned
+from saldo.operators.skew import HotKeys, join_counted
 from saldo.session import checkpoint, checkpoint_counted, together
 
 _SIDES = ("debet", "credit")
 _PAIR = [f"{side}_account_rk" for side in _SIDES]
+_AMOUNT_RUB = roubles("debet_amount", "debet_rate")
 
 # Timing is one of six four-hour blocks of the booking day (UTC), or a seventh class for any other day.
 _TIMINGS = 7
@@ -44,24 +50,26 @@ def anomaly_scores(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
     lookup, (one_offs, one_off_count) = together(
         spark, lambda: LegLookup.prepare(postings), lambda: checkpoint_counted(pairs.where("one_off"))
     )
-    valued = (
-        lookup.with_account_and_rate(postings, accounts, rates, "debet_")
-        .select(*postings.columns, *named(amount_rub=roubles("debet_amount", "debet_rate"), timing=_TIMING))
-        .selectExpr("*", "log1p(abs(amount_rub)) AS size")
-    )
-    scored = checkpoint(join_counted(valued, one_offs, one_off_count, _PAIR, equal="<=>"))
-    bank, *profiles = together(
-        spark, scored.agg(*named(**_habits())).first, *(partial(_profiles, scored, side) for side in _SIDES)
+    hot = lookup.hot_accounts
+    rated = lookup.with_account_and_rate(postings, accounts, rates, "debet_")
+    rated = checkpoint(rated.select(*postings.columns, "debet_rate"))
+    bank, hot_one_offs, *hot_profiles = together(
+        spark,
+        _measured(rated).agg(*named(**_habits())).first,
+        lambda: checkpoint_counted(one_offs.where(_both_hot(hot))),
+        *(partial(_hot_profiles, rated, one_offs, account, hot) for account in _PAIR),
     )
-    for account, profile in zip(_PAIR, profiles):
-        scored = join_counted(scored, *profile, [account], equal="<=>")
+    scored, side_surprises = rated, _surprises("profile", bank, one_off_count)
+    for side, (account, other), hot_profile in zip(_SIDES, (_PAIR, _PAIR[::-1]), hot_profiles):
+        profiled = _with_profile(scored, bank.postings, account, other, hot, hot_profile, hot_one_offs)
+        own = {f"{side}_{name}_surprise": value for name, value in side_surprises.items()}
+        scored = profiled.select(*scored.columns, *named(**own))
 
-    per_side = [_surprises(f"{side}_profile", bank, one_off_count) for side in _SIDES]
-    parts = {name: f"({' + '.join(side[name] for side in per_side)}) / 2" for name in per_side[0]}
+    parts = {name: f"({' + '.join(f'{side}_{name}_surprise' for side in _SIDES)}) / 2" for name in side_surprises}
     largest = f"greatest({listed(f'{name}_surprise' for name in parts)})"
     # Four decimals hide the last digits, which vary with the order of summation.
     surprises = {f"{name}_surprise": f"rint({part} * 1e4) / 1e4" for name, part in parts.items()}
-    return scored.select(*postings.columns, "amount_rub", *named(**surprises)).select(
+    return scored.select(*postings.columns, *named(amount_rub=_AMOUNT_RUB, **surprises)).select(
         "*",
         *named(
             score=" + ".join(f"{name}_surprise" for name in parts),
@@ -70,21 +78,59 @@ def anomaly_scores(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
     )
 
 
-def _habits() -> dict[str, str]:
+def _measured(postings: DataFrame) -> DataFrame:
+    return postings.select("*", *named(size=f"log1p(abs({_AMOUNT_RUB}))", timing=_TIMING))
+
+
+def _habits(window: str = "") -> dict[str, str]:
     """Sums from which one posting can be taken out again."""
     return {
-        "postings": "count(*)",
-        "sized": "count(size)",
-        "size_sum": "coalesce(sum(size), 0)",
-        "size_squares": "coalesce(sum(size * size), 0)",
-        "timings": f"array({listed(f'count_if(timing = {timing})' for timing in range(_TIMINGS))})",
+        "postings": f"count(timing) {window}",
+        "sized": f"count(size) {window}",
+        "size_sum": f"coalesce(sum(size) {window}, 0)",
+        "size_squares": f"coalesce(sum(size * size) {window}, 0)",
+        "timings": f"array({listed(f'count_if(timing = {timing}) {window}' for timing in range(_TIMINGS))})",
     }
 
 
-def _profiles(postings: DataFrame, side: str) -> tuple[DataFrame, int]:
-    habits = _habits() | {"one_offs": "count(one_off)"}
-    profile = f"struct({listed(f'{value} AS {name}' for name, value in habits.items())})"
-    return checkpoint_counted(postings.groupBy(f"{side}_account_rk").agg(*named(**{f"{side}_profile": profile})))
+def _profile(window: str = "") -> str:
+    habits = _habits(window) | {"one_offs": f"count_if(one_off) {window}"}
+    return f"struct({listed(f'{value} AS {name}' for name, value in habits.items())})"
+
+
+def _both_hot(hot: HotKeys) -> str:
+    return " AND ".join(hot.contains([account]) for account in _PAIR)
+
+
+def _hot_profiles(postings: DataFrame, one_offs: DataFrame, account: str, hot: HotKeys) -> tuple[DataFrame, int]:
+    both = _measured(postings).unionByName(one_offs, allowMissingColumns=True)
+    return checkpoint_counted(both.where(hot.contains([account])).groupBy(account).agg(*named(hot_profile=_profile())))
+
+
+def _with_profile(
+    postings: DataFrame,
+    count: int,
+    account: str,
+    other: str,
+    hot: HotKeys,
+    hot_profiles: tuple[DataFrame, int],
+    hot_one_offs: tuple[DataFrame, int],
+) -> DataFrame:
+    """Add the ``profile`` of each posting's ``account``, and whether it is their only one with the ``other``.
+
+    A hot account is cut into a piece per counterparty. Only between two hot accounts are a pair's postings scattered.
+    """
+    scattered = f"hash(spark_partition_id(), {listed(postings.columns)})"
+    piece = f"CASE WHEN {_both_hot(hot)} THEN {scattered} WHEN {hot.contains([account])} THEN hash({other}) END"
+    group = [account, "piece"] if hot else [account]
+    in_pair, in_group = (f"OVER (PARTITION BY {listed(keys)})" for keys in ([*group, other], group))
+    dealt = portioned(postings.select("*", *named(piece=piece)), group, count)
+    flagged = join_counted(dealt.selectExpr("*", f"count(*) {in_pair} AS deals"), *hot_one_offs, _PAIR, equal="<=>")
+    flagged = flagged.selectExpr(*dealt.columns, f"IF({_both_hot(hot)}, one_off, deals = 1) AS one_off")
+    profiled = _measured(flagged).select("*", *named(own_profile=_profile(in_group)))
+    return join_counted(profiled, *hot_profiles, [account], equal="<=>").selectExpr(
+        "*", "coalesce(hot_profile, own_profile) AS profile"
+    )
 
 
 def _surprises(profile: str, bank: Row, bank_one_offs: int) -> dict[str, str]:

@@ -143,3 +143,12 @@ def test_planted_anomalies_score_highest(spark):
     scored = anomalies.anomaly_scores(postings, frame(spark, ACCOUNTS, [account(1)]), frame(spark, RATES, []))
     top = scored.orderBy("score", ascending=False).limit(3).select("main_reason", *POSTINGS.columns)
     assert_same_rows(top, [(reason, *row) for reason, row in planted.items()])
+
+
+def test_profiles_are_not_shuffled_with_the_postings(spark, messy_dir, request, capsys):
+    expected = rows_of(queries.posting_anomaly_scores(spark, messy_dir))
+    request.getfixturevalue("small_tasks")
+    scored = queries.posting_anomaly_scores(spark, messy_dir)
+    scored.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+    assert_same_rows(scored, expected)
