@@ -21,15 +21,24 @@ from saldo.functions.columns import each_between, named
 from saldo.functions.dates import date_array, date_literal
 from saldo.functions.money import or_zero
 from saldo.operators.ordered import SO_FAR, over
+from saldo.operators.portions import portioned
 from saldo.operators.versions import ACCOUNT, in_force_spans
 from saldo.periods import Period
 
 # The order of an account's events within a day.
 _VERSION, _CARRIED_IN, _TURNOVER = range(3)
 
+# A day's balance is narrow and only sorted once, so a task holds this many for each ordinary row.
+_BALANCES_PER_ROW = 5
+
+
+def roll_size(account_count: int, period: Period) -> int:
+    """The number of rows that rolling so many accounts through ``period`` counts as when tasks are sized."""
+    return account_count * max(period.length // _BALANCES_PER_ROW, 2)
+
 
 def balance_spans(
-    previous: DataFrame, turnover: DataFrame, accounts: DataFrame, period: Period, **attributes: str
+    previous: DataFrame, turnover: DataFrame, accounts: DataFrame, period: Period, size: int = 0, **attributes: str
 ) -> DataFrame:
     """Every account's closing balances in ``period``, as spans ``from_date``..``to_date``.
 
@@ -37,7 +46,8 @@ def balance_spans(
     the turnover mart. Each span also has the ``char_type`` and the given ``attributes`` of the version in
     force, and the rouble turnover of its first day. Adjacent spans may hold equal balances.
 
-    An account has at most two events per day, so the length of the period bounds every window.
+    An account has at most two events per day, so the length of the period bounds every window. Given the
+    ``size`` from ``roll_size``, no task gets more accounts than it can turn into days in memory.
     """
     versions = _version_chains(accounts, period, attributes).selectExpr(
         "account_rk",
@@ -64,6 +74,7 @@ def balance_spans(
     events = versions.unionByName(carried_in, allowMissingColumns=True).unionByName(
         net_debits, allowMissingColumns=True
     )
+    events = portioned(events, ["account_rk"], size)
 
     order = ["from_date", "event"]
     on_valid_days = events.select(

@@ -2,6 +2,9 @@
 
 Each replaces exactly the days or months it is given, so it can be rerun at will; a single day is just a
 short period. Each logs START and then FINISH or ERROR, and returns the number of rows it wrote.
+
+A small daily mart is gathered into a file per day. A large one is written by the tasks that compute it, since
+gathering it would shuffle more than computing it does.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ from saldo.functions.dates import date_literal, instant_literal
 from saldo.marts import balances, opening, seed, trial_balance, turnover
 from saldo.marts.legs import booking_days
 from saldo.marts.turnover import AccountMatch
-from saldo.operators.versions import ACCOUNT, EXCHANGE_RATE, overlaps_in
+from saldo.operators.portions import task_count
+from saldo.operators.versions import ACCOUNT, EXCHANGE_RATE, overlapping, overlaps_in
 from saldo.periods import Period
 from saldo.schema import BALANCES, REPORT, TURNOVER, TableSpec
 from saldo.session import in_background, together
@@ -68,7 +72,8 @@ def fill_turnover(
             postings = postings.where(among("oper_date", map(date_literal, days)))
         with _checking(warehouse, TURNOVER, "overlapping_rates", partial(overlaps_in, rates, EXCHANGE_RATE, period)):
             rows = turnover.daily_turnover(postings, warehouse.accounts, rates, period, match)
-            step.rows = warehouse.mart(TURNOVER).replace(rows, days)["rows"]
+            is_small = task_count(warehouse.spark, postings.where(period.covers("oper_date")).count()) == 1
+            step.rows = warehouse.mart(TURNOVER).replace(rows, days, gather=is_small)["rows"]
     return step.rows
 
 
@@ -110,15 +115,17 @@ def fill_balances(warehouse: Warehouse, period: Period, spans: DataFrame | None
     with warehouse.log.step(BALANCES, f"balances {period}") as step:
         overlaps = partial(overlaps_in, warehouse.accounts, ACCOUNT, period)
         with _checking(warehouse, BALANCES, "overlapping_accounts", overlaps):
-            rows = balances.daily_balances(rolled_forward(warehouse, period) if spans is None else spans)
-            step.rows = warehouse.mart(BALANCES).replace(rows, period.days())["rows"]
+            size = _roll_size(warehouse, period) if spans is None else 0
+            rows = balances.daily_balances(rolled_forward(warehouse, period, size) if spans is None else spans)
+            is_small = task_count(warehouse.spark, size) == 1
+            step.rows = warehouse.mart(BALANCES).replace(rows, period.days(), gather=is_small)["rows"]
     return step.rows
 
 
-def rolled_forward(warehouse: Warehouse, period: Period) -> DataFrame:
+def rolled_forward(warehouse: Warehouse, period: Period, size: int = 0) -> DataFrame:
     """The balance spans of ``period``, from the balance mart's day before and the stored turnover."""
-    previous = warehouse.mart(BALANCES).read([period.day_before])
-    return balances.balance_spans(previous, warehouse.mart(TURNOVER).read(period.days()), warehouse.accounts, period)
+    previous, flows = warehouse.mart(BALANCES).read([period.day_before]), warehouse.mart(TURNOVER).read(period.days())
+    return balances.balance_spans(previous, flows, warehouse.accounts, period, size)
 
 
 def fill_trial_balance(warehouse: Warehouse, report_date: date) -> int:
@@ -150,6 +157,11 @@ def received_late(cut_off: datetime) -> str:
     return f"(received_at IS NOT NULL AND received_at >= {instant_literal(cut_off)})"
 
 
+def _roll_size(warehouse: Warehouse, period: Period) -> int:
+    accounts = overlapping(warehouse.accounts, ACCOUNT, period).selectExpr("approx_count_distinct(account_rk)")
+    return balances.roll_size(accounts.first()[0], period)
+
+
 def _checking(
     warehouse: Warehouse, mart: TableSpec, name: str, findings: Callable[[], DataFrame]
 ) -> AbstractContextManager:

@@ -197,3 +197,16 @@ def test_a_stopped_restatement_still_lists_its_changes(bank, monkeypatch):
     changes = corrections.restate_corrections(bank, landed_deliveries(bank), MONTH)
     expected = [("balance_in_total", 577, 578), ("balance_out_total", 857, 858)]
     assert_same_rows(changes.select("measure", "old_value", "new_value"), expected)
+
+
+def assert_written_where_computed(warehouse, day):
+    for spec in (TURNOVER, BALANCES):
+        assert len(warehouse.mart(spec).read([day]).inputFiles()) > 1
+
+
+def test_a_large_close_does_not_shuffle_its_days_to_write_them(spark, messy_dir, as_if_huge, small_tasks):
+    warehouse = Warehouse.scratch(spark, messy_dir)
+    close_months(warehouse, MONTH)
+    assert_written_where_computed(warehouse, jan(16))
+    assert_same_rows(warehouse.mart(BALANCES).read(MONTH.days()), defined_result(messy_dir, "balance_backfill"))
+    assert_same_rows(warehouse.read(REPORT), defined_result(messy_dir, "trial_balance"))
