@@ -12,6 +12,7 @@ from saldo.functions.dates import MICROS_PER_MINUTE, time_slot, utc_date
 from saldo.functions.money import MONEY, sum_or_zero
 from saldo.monitoring.runs import JOB, START, job_events
 from saldo.operators.intervals import merge_intervals
+from saldo.operators.portions import portioned
 from saldo.operators.skew import find_hot_keys, salted_join
 from saldo.operators.versions import distinct_days
 from saldo.schema import TableSpec
@@ -70,17 +71,24 @@ def detect_debit_bursts(
     amount = sum_or_zero("debet_amount")
 
     def changed_runs(debits: DataFrame) -> DataFrame:
-        slot = time_slot("received_at", gap_minutes * MICROS_PER_MINUTE)
-        slots = debits.groupBy("account_rk", *named(slot=slot)).agg(
-            *named(started_at="min(received_at)", ended_at="max(received_at)"),
-            *named(postings="count(*)", debet_amount=amount),
+        days, accounts, count = together(
+            warehouse.spark,
+            lambda: _days_near(debits, "received_at", gap),
+            lambda: touched(debits, "account_rk"),
+            debits.count,
         )
-        days, accounts = together(
-            warehouse.spark, lambda: _days_near(debits, "received_at", gap), lambda: touched(debits, "account_rk")
+        slotted = debits.select("*", *named(slot=time_slot("received_at", gap_minutes * MICROS_PER_MINUTE)))
+        slots = (
+            portioned(slotted, ["account_rk", "slot"], count)
+            .groupBy("account_rk", "slot")
+            .agg(
+                *named(started_at="min(received_at)", ended_at="max(received_at)"),
+                *named(postings="count(*)", debet_amount=amount),
+            )
         )
         known = runs.read([None, *days, *(day + timedelta(days=1) for day in days)], accounts)
         merged = merge_intervals(
-            known.unionByName(slots, allowMissingColumns=True),
+            portioned(known.unionByName(slots, allowMissingColumns=True), ["account_rk"], count),
             ["account_rk"],
             "started_at",
             "ended_at",
@@ -88,7 +96,8 @@ def detect_debit_bursts(
             postings="sum(postings)",
             debet_amount=amount,
         )
-        return differences(known, merged.selectExpr("*", f"{_END_DATE} AS end_date"))
+        dated = merged.selectExpr("*", f"{_END_DATE} AS end_date")
+        return differences(portioned(known, ["account_rk"], count), dated)
 
     def apply(batch: Batch) -> None:
         changes = batch.settle(DEBIT_RUNS, lambda: changed_runs(batch.rows))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from saldo.functions.columns import named
 from saldo.operators.skew import broadcast_if_small
 from saldo.schema import TableSpec
-from saldo.session import checkpoint_counted
+from saldo.session import COMPRESSION, checkpoint_counted
 from saldo.sources import files
 from saldo.sources.warehouse import Warehouse
 
@@ -52,7 +52,7 @@ class Batch:
         if not files.exists(spark, f"{folder}/{marker}"):
             changes = compute()
             removed = "removed" if "removed" in changes.columns else "false AS removed"
-            changes.selectExpr(*spec.columns, removed).write.mode("overwrite").parquet(folder)
+            changes.selectExpr(*spec.columns, removed).write.parquet(folder, "overwrite", compression=COMPRESSION)
             files.create_text(spark, folder, marker, "")
         return spark.read.schema(f"{spec.ddl}, removed boolean").parquet(folder)
 

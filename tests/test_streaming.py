@@ -162,3 +162,19 @@ def test_the_warehouse_can_watch_its_own_log(warehouse):
     alerts.detect_stalled_runs(warehouse, log).awaitTermination()
     stalled = alerts.read_alerts(warehouse, alerts.STALLED_RUNS)
     assert_same_rows(stalled.drop("started_at"), [(BALANCES.log_name, "load")])
+
+
+def assert_batches_are_portioned(spark, data_dir, folder, name, table):
+    """Two batches give the right rows, and no task computes even half of the second one's changes to ``table``."""
+    feed = Feed(Warehouse.scratch(spark, data_dir), folder, name)
+    rows = read_table(data_dir, feed.spec)
+    feed.deliver(rows[0::2])
+    assert_same_rows(feed.deliver(rows[1::2]), defined_result(data_dir, name))
+    settled = Path(feed.warehouse.root.removeprefix("file:")).glob(f"streams/*/settled/{table.name}/*.parquet")
+    sizes = [pq.read_metadata(path).num_rows for path in settled]
+    assert max(sizes) < sum(sizes) / 2
+    return feed.read(feed.warehouse)
+
+
+def test_a_large_batch_of_debits_is_merged_in_portions(spark, messy_dir, tmp_path, small_tasks):
+    assert_batches_are_portioned(spark, messy_dir, tmp_path, "stream_debit_bursts", alerts.DEBIT_RUNS)
