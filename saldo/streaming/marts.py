@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saldo.functions.columns import named
 from saldo.functions.money import sum_or_zero
-from saldo.marts.balances import balance_spans, daily_balances
+from saldo.marts.balances import balance_spans, daily_balances, roll_size
 from saldo.marts.jobs import fill_balances, received_late, seed_balances
 from saldo.marts.turnover import AccountMatch, account_day_sums, attributable_legs, in_roubles
 from saldo.operators.skew import broadcast_if_small
@@ -114,6 +114,7 @@ def _new_balances(warehouse: Warehouse, changed_turnover: DataFrame, period: Per
         warehouse.mart(TURNOVER).read(restated.days(), accounts),
         warehouse.accounts.join(accounts, "account_rk", "left_semi"),
         restated,
+        roll_size(count, restated),
     )
     # A day with turnover always starts a span.
     return daily_balances(spans.join(broadcast_if_small(moved, count), "account_rk").where("from_date >= since"))
