@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from saldo.functions.columns import named
 from saldo.functions.money import money
 from saldo.operators.ordered import over, running_totals
-from saldo.operators.skew import find_hot_keys, salted_join
+from saldo.operators.portions import portioned
+from saldo.operators.skew import find_hot_keys, find_hot_keys_with, salted_join
 from saldo.schema import POSTINGS
-from saldo.session import checkpoint, together
+from saldo.session import checkpoint
 
 
 def debit_spikes(postings: DataFrame, history_days: int = 28, min_days: int = 5, factor: int = 10) -> DataFrame:
@@ -91,18 +92,20 @@ def three_party_cycles(postings: DataFrame) -> DataFrame:
         "oper_date IS NOT NULL AND debet_account_rk <> credit_account_rk AND debet_amount > 0"
     ).selectExpr("oper_date", "debet_amount AS amount", "debet_account_rk AS payer", "credit_account_rk AS payee")
     ends = transfers.selectExpr(*same, "stack(2, payer, true, payee, false) AS (account, pays)")
-    relays, hot = together(
-        postings.sparkSession,
-        lambda: checkpoint(
-            ends.groupBy(*same, "account")
-            .agg(*named(degree="count(*)", payments="count_if(pays)"))
-            .where("payments BETWEEN 1 AND degree - 1")
-        ),
-        lambda: find_hot_keys(ends, [*same, "account"]),
+    end = [*same, "account"]
+    hot, summary = find_hot_keys_with(ends, end)
+    # Most ends occur once, so only the hot ones are worth combining before the shuffle.
+    ordinary, busy = (
+        part.groupBy(*end).agg(*named(degree="count(*)", payments="count_if(pays)"))
+        for part in (
+            portioned(ends.where(f"NOT {hot.contains(end)}"), end, summary["rows"]),
+            ends.where(hot.contains(end)),
+        )
     )
+    relays = checkpoint(ordinary.union(busy).where("payments BETWEEN 1 AND degree - 1"))
     for role in ("payer", "payee"):
         ranks = relays.selectExpr(*same, f"account AS {role}", f"struct(degree, account) AS {role}_rank")
-        transfers = salted_join(transfers, ranks, [*same, role], hot, "inner")
+        transfers = salted_join(transfers, ranks, [*same, role], hot, "inner", fact_count=summary["rows"] // 2)
     transfers = checkpoint(transfers.distinct())
 
     outgoing = transfers.where("payer_rank < payee_rank").selectExpr(*same, "payer AS a", "payee AS b")

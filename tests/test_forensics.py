@@ -168,6 +168,15 @@ def test_a_hub_with_one_amount_is_not_searched_pair_by_pair(spark):
     assert_same_rows(cycles, [(jan(1), 5, 0, 7, 9)])
 
 
+def test_more_transfers_make_more_tasks(spark, messy_dir, small_tasks):
+    tracker = spark.sparkContext.statusTracker()
+    last_job = max(tracker.getJobIdsForGroup(), default=-1)
+    assert_same_rows(queries.circular_flows(spark, messy_dir), defined_result(messy_dir, "circular_flows"))
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup() if job > last_job]
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) >= 1500 / small_tasks
+
+
 def test_sample_follows_the_probabilities(spark, data_dir):
     journal = defined_result(data_dir, "ledger_journal").to_pylist()
     members = Counter(
