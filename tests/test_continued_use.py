@@ -16,10 +16,21 @@ from saldo.plans import corrections, updates
 from saldo.plans.closing import close_months
 from saldo.plans.queries import correction_restatement, incremental_mart_update
 from saldo.quality.marts import audit_marts
-from saldo.schema import BALANCES, LANDED_FILES, LANDED_LINES, POSTINGS, REPORT, REPORT_MEASURES, SNAPSHOTS, TURNOVER
+from saldo.schema import (
+    ACCOUNTS,
+    BALANCES,
+    LANDED_FILES,
+    LANDED_LINES,
+    POSTINGS,
+    REPORT,
+    REPORT_MEASURES,
+    SNAPSHOTS,
+    TURNOVER,
+)
 from saldo.sources.delimited import landed_deliveries
 from tests import small_bank
 from tests.helpers import (
+    account,
     assert_same_rows,
     at,
     defined_result,
@@ -210,3 +221,15 @@ def test_a_large_close_does_not_shuffle_its_days_to_write_them(spark, messy_dir,
     assert_written_where_computed(warehouse, jan(16))
     assert_same_rows(warehouse.mart(BALANCES).read(MONTH.days()), defined_result(messy_dir, "balance_backfill"))
     assert_same_rows(warehouse.read(REPORT), defined_result(messy_dir, "trial_balance"))
+
+
+def test_a_large_update_does_not_shuffle_its_days_to_write_them(bank, as_if_huge, small_tasks):
+    keys = range(100, 300)
+    write_table(bank.root, ACCOUNTS, [account(key) for key in keys], label="more")
+    arrivals = [posting(2, key, None, 5, received=at(day)) for key in keys for day in (2, 3)]
+    write_table(bank.root, POSTINGS, arrivals, label="more")
+    for run_date, balance in ((jan(3), 5), (jan(4), 10)):
+        updates.update_marts(bank, run_date, opening_day=jan(0))
+        assert_written_where_computed(bank, jan(2))
+        stored = bank.mart(BALANCES).read([jan(2)]).where("account_rk >= 100")
+        assert_same_rows(stored, [(jan(2), key, balance, balance) for key in keys])
