@@ -43,9 +43,9 @@ def daily_turnover(
     return in_roubles(sums, accounts, rates, period.days(), match)
 
 
-def account_day_sums(posting_legs: DataFrame, **aggregates: str) -> DataFrame:
-    """``credit_amount``, ``debet_amount`` and further ``aggregates`` per ``on_date`` and ``account_rk``."""
-    return posting_legs.groupBy(*named(on_date="oper_date"), "account_rk").agg(
+def account_day_sums(posting_legs: DataFrame, *also_by: str, **aggregates: str) -> DataFrame:
+    """``credit_amount``, ``debet_amount`` and ``aggregates`` per ``on_date``, ``account_rk`` and ``also_by``."""
+    return posting_legs.groupBy(*named(on_date="oper_date"), "account_rk", *also_by).agg(
         *named(
             credit_amount=sum_or_zero("amount", where="side = 'credit'"),
             debet_amount=sum_or_zero("amount", where="side = 'debit'"),

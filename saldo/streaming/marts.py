@@ -16,6 +16,7 @@ from saldo.functions.money import sum_or_zero
 from saldo.marts.balances import balance_spans, daily_balances, roll_size
 from saldo.marts.jobs import fill_balances, received_late, seed_balances
 from saldo.marts.turnover import AccountMatch, account_day_sums, attributable_legs, in_roubles
+from saldo.operators.portions import portioned
 from saldo.operators.skew import broadcast_if_small
 from saldo.operators.versions import distinct_days
 from saldo.periods import Period
@@ -93,17 +94,27 @@ def _new_turnover(warehouse: Warehouse, postings: DataFrame, match: AccountMatch
 
     Roubles are converted anew from the updated sums, so they are rounded once however legs are batched.
     """
-    added, count = checkpoint_counted(account_day_sums(attributable_legs(postings)))
+    added, count = checkpoint_counted(_partial_sums(postings))
     days = distinct_days(added, "on_date")
     stored = warehouse.mart(TURNOVER).read(days, broadcast_if_small(added.select(*TURNOVER.keys), count))
     sums = (
-        added.unionByName(stored.select(*added.columns))
+        portioned(added.unionByName(stored.select(*added.columns)), TURNOVER.keys, count)
         .groupBy(*TURNOVER.keys)
         .agg(*named(**{name: sum_or_zero(name) for name in _AMOUNTS}))
     )
     return in_roubles(sums, warehouse.accounts, warehouse.rates, days, match)
 
 
+def _partial_sums(postings: DataFrame) -> DataFrame:
+    """The ``account_day_sums`` of each input partition, which keeps a busy account's day spread over many tasks.
+
+    They are summed after the shuffle, as one partition can have more account-days than a task should hold.
+    """
+    legs = attributable_legs(postings).selectExpr("*", "spark_partition_id() AS origin")
+    dealt = portioned(legs, ["oper_date", "account_rk", "origin"], 2 * postings.count())
+    return account_day_sums(dealt, "origin").drop("origin")
+
+
 def _new_balances(warehouse: Warehouse, changed_turnover: DataFrame, period: Period) -> DataFrame:
     """The balances of each account with changed turnover, from its first such day to the end of ``period``."""
     moved, count = checkpoint_counted(changed_turnover.groupBy("account_rk").agg(*named(since="min(on_date)")))

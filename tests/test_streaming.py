@@ -183,3 +183,7 @@ def test_a_large_batch_of_debits_is_merged_in_portions(spark, messy_dir, tmp_pat
 def test_balances_are_rolled_in_portions_and_read_with_one_sort(spark, messy_dir, tmp_path, small_tasks, capsys):
     assert_batches_are_portioned(spark, messy_dir, tmp_path, "stream_daily_balances", BALANCES).explain()
     assert capsys.readouterr().out.count("Sort [") == 1
+
+
+def test_a_large_batch_of_turnover_is_summed_in_portions(spark, messy_dir, tmp_path, small_tasks):
+    assert_batches_are_portioned(spark, messy_dir, tmp_path, "stream_daily_turnover", TURNOVER)
