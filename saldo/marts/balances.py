@@ -21,7 +21,7 @@ from saldo.functions.columns import each_between, named
 from saldo.functions.dates import date_array, date_literal
 from saldo.functions.money import or_zero
 from saldo.operators.ordered import SO_FAR, over
-from saldo.operators.portions import portioned
+from saldo.operators.portions import portioned_amounts
 from saldo.operators.versions import ACCOUNT, in_force_spans
 from saldo.periods import Period
 
@@ -59,8 +59,8 @@ def balance_spans(
         "account_rk",
         f"{date_literal(period.first)} AS from_date",
         f"{_CARRIED_IN} AS event",
-        "balance_out AS amount",
-        "balance_out_rub AS amount_rub",
+        f"{or_zero('balance_out')} AS amount",
+        f"{or_zero('balance_out_rub')} AS amount_rub",
     )
     net_debits = turnover.where("account_rk IS NOT NULL").selectExpr(
         "account_rk",
@@ -74,7 +74,9 @@ def balance_spans(
     events = versions.unionByName(carried_in, allowMissingColumns=True).unionByName(
         net_debits, allowMissingColumns=True
     )
-    events = portioned(events, ["account_rk"], size)
+    # An amount that was not converted equals its rouble value, so only their difference is shuffled.
+    events = events.selectExpr("*", "amount_rub - amount AS conversion").drop("amount_rub")
+    events = portioned_amounts(events, ["account_rk"], size, ["amount", "conversion"])
 
     order = ["from_date", "event"]
     on_valid_days = events.select(
@@ -99,7 +101,7 @@ def balance_spans(
             *named(
                 to_date="least(held.valid_to, date_sub(next_date, 1))",
                 balance_out=balance("amount"),
-                balance_out_rub=balance("amount_rub"),
+                balance_out_rub=balance("amount + conversion"),
                 **{name: f"held.{name}" for name in ("char_type", *attributes)},
             ),
             "debet_amount_rub",

@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame
 from saldo.functions.columns import among
 from saldo.functions.dates import date_literal, instant_literal
 from saldo.marts import balances, opening, seed, trial_balance, turnover
-from saldo.marts.legs import booking_days
+from saldo.marts.legs import account_mentions, booking_days
 from saldo.marts.turnover import AccountMatch
 from saldo.operators.portions import task_count
+from saldo.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys_with
 from saldo.operators.versions import ACCOUNT, EXCHANGE_RATE, overlapping, overlaps_in
 from saldo.periods import Period
 from saldo.schema import BALANCES, REPORT, TURNOVER, TableSpec
-from saldo.session import in_background, together
+from saldo.session import in_background, shuffle_partitions, together
 from saldo.sources.warehouse import Warehouse
 
 
@@ -64,15 +65,17 @@ def fill_turnover(
     With ``only``, the other days of the period stay as they are.
     """
     with warehouse.log.step(TURNOVER, f"turnover {period}") as step:
-        postings, rates = warehouse.postings, warehouse.rates
+        postings, rates = warehouse.postings.where(period.covers("oper_date")), warehouse.rates
         days = [day for day in period.days() if only is None or day in only]
         if cut_off:
             postings = postings.where(f"NOT {received_late(cut_off)}")
         if len(days) < period.length:
             postings = postings.where(among("oper_date", map(date_literal, days)))
         with _checking(warehouse, TURNOVER, "overlapping_rates", partial(overlaps_in, rates, EXCHANGE_RATE, period)):
-            rows = turnover.daily_turnover(postings, warehouse.accounts, rates, period, match)
-            is_small = task_count(warehouse.spark, postings.where(period.covers("oper_date")).count()) == 1
+            count = postings.count()
+            size, hot = _turnover_portions(postings, count)
+            rows = turnover.daily_turnover(postings, warehouse.accounts, rates, period, match, size, hot)
+            is_small = task_count(warehouse.spark, count) == 1
             step.rows = warehouse.mart(TURNOVER).replace(rows, days, gather=is_small)["rows"]
     return step.rows
 
@@ -144,7 +147,8 @@ def fill_trial_balances(warehouse: Warehouse, period: Period) -> int:
 
         boundaries = warehouse.mart(BALANCES).read([period.day_before, *(month.last for month in months)])
         flows = warehouse.mart(TURNOVER).read(period.days())
-        rows = trial_balance.trial_balances(accounts, warehouse.chart, boundaries, flows, period)
+        size = trial_balance.report_size(_account_count(warehouse, period), period)
+        rows = trial_balance.trial_balances(accounts, warehouse.chart, boundaries, flows, period, size)
         counts = {str(month): f"count_if({month.covers('from_date')})" for month in months}
         written = warehouse.mart(REPORT).replace(rows, [month.first for month in months], **counts)
         for step, month in zip(steps, months):
@@ -157,9 +161,28 @@ def received_late(cut_off: datetime) -> str:
     return f"(received_at IS NOT NULL AND received_at >= {instant_literal(cut_off)})"
 
 
+def _turnover_portions(postings: DataFrame, count: int) -> tuple[int, HotKeys]:
+    """The number of account-days in ``count`` postings, and their hot accounts; or 0, to leave the sums to Spark.
+
+    Spark combines all legs before its own shuffle, so that is preferred as long as its partitions hold the sums.
+    """
+    spark = postings.sparkSession
+    if task_count(spark, 2 * count) > shuffle_partitions(spark):
+        account_days = "approx_count_distinct(xxhash64(oper_date, account_rk))"
+        hot, summary = find_hot_keys_with(account_mentions(postings), ["account_rk"], size=account_days)
+        if task_count(spark, summary["size"]) > shuffle_partitions(spark):
+            return summary["size"], hot
+    return 0, NO_HOT_KEYS
+
+
 def _roll_size(warehouse: Warehouse, period: Period) -> int:
-    accounts = overlapping(warehouse.accounts, ACCOUNT, period).selectExpr("approx_count_distinct(account_rk)")
-    return balances.roll_size(accounts.first()[0], period)
+    """A roll sorts the turnover that it reads and then the days that it makes; the larger of the two counts."""
+    flows = warehouse.mart(TURNOVER).read(period.days())
+    return max(flows.count(), balances.roll_size(_account_count(warehouse, period), period))
+
+
+def _account_count(warehouse: Warehouse, period: Period) -> int:
+    return overlapping(warehouse.accounts, ACCOUNT, period).selectExpr("approx_count_distinct(account_rk)").first()[0]
 
 
 def _checking(

@@ -8,25 +8,35 @@ from saldo.functions.accounts import is_foreign, is_rouble, ledger_number
 from saldo.functions.columns import named
 from saldo.functions.dates import date_literal, month_start
 from saldo.functions.money import sum_or_zero
+from saldo.operators.portions import portioned, portioned_amounts
 from saldo.operators.versions import ACCOUNT, LEDGER_ACCOUNT, Dimension, overlapping
 from saldo.periods import Period
 from saldo.schema import REPORT, REPORT_FIGURES
 
+_ACCOUNT_MONTH = ["from_date", "account_rk"]
+
+
+def report_size(account_count: int, period: Period) -> int:
+    """The number of rows that reporting on so many accounts holds: each month, their figures and their places."""
+    return 2 * account_count * len(period.months())
+
 
 def trial_balances(
-    accounts: DataFrame, chart: DataFrame, balances: DataFrame, turnover: DataFrame, period: Period
+    accounts: DataFrame, chart: DataFrame, balances: DataFrame, turnover: DataFrame, period: Period, size: int = 0
 ) -> DataFrame:
     """The report for every month of ``period``, from the daily marts, in one plan.
 
     ``balances`` must hold at least the month ends and the day before the first month. Ledger accounts
     whose accounts were idle are reported with zeros. An account without a currency code counts in the
     totals only, so a total is not always the sum of its rouble and foreign parts.
+
+    Given the ``size`` from ``report_size``, no task gets more accounts than it can sum in memory.
     """
     # The report is small, so the twelve measures are spread out after the accounts have been summed.
     row_key = ["from_date", "chapter", "ledger_account", "characteristic"]
     by_currency = (
-        reported_accounts(accounts, chart, period)
-        .join(monthly_figures(balances, turnover, period), ["from_date", "account_rk"], "left")
+        reported_accounts(accounts, chart, period, size)
+        .join(monthly_figures(balances, turnover, period, size), _ACCOUNT_MONTH, "left")
         .groupBy(*row_key, "currency_code")
         .agg(*named(**{figure: f"sum({figure})" for figure in REPORT_FIGURES}))
     )
@@ -43,7 +53,7 @@ def trial_balances(
     )
 
 
-def reported_accounts(accounts: DataFrame, chart: DataFrame, period: Period) -> DataFrame:
+def reported_accounts(accounts: DataFrame, chart: DataFrame, period: Period, size: int = 0) -> DataFrame:
     """Per month (``from_date``), each account with every report row and currency code it counts under.
 
     An account whose type, currency, number or chapter changes within the month counts in full under each
@@ -58,17 +68,17 @@ def reported_accounts(accounts: DataFrame, chart: DataFrame, period: Period) ->
     chapters = _by_month(chart.where("chapter IS NOT NULL"), LEDGER_ACCOUNT, period).selectExpr(
         "from_date", "ledger_account AS ledger_no", "chapter"
     )
-    return (
+    placed = (
         versions.selectExpr("*", "CAST(ledger_account AS int) AS ledger_no")
         .join(chapters, ["from_date", "ledger_no"])
         .drop("ledger_no")
         # An account has few versions, so this one shuffle serves both the distinct and the next join.
-        .repartition("from_date", "account_rk")
-        .distinct()
+        .repartition(*_ACCOUNT_MONTH)
     )
+    return portioned(placed, _ACCOUNT_MONTH, size).distinct()
 
 
-def monthly_figures(balances: DataFrame, turnover: DataFrame, period: Period) -> DataFrame:
+def monthly_figures(balances: DataFrame, turnover: DataFrame, period: Period, size: int = 0) -> DataFrame:
     """Per month (``from_date``) and account, the four rouble figures; null where the marts have no row."""
     # A month-end balance closes one month and opens the next.
     month_ends = balances.where("on_date = last_day(on_date)").selectExpr(
@@ -84,10 +94,11 @@ def monthly_figures(balances: DataFrame, turnover: DataFrame, period: Period) ->
         "debet_amount_rub AS turn_deb",
         "credit_amount_rub AS turn_cre",
     )
+    figures = month_ends.where(period.covers("from_date")).unionByName(flows, allowMissingColumns=True)
+    # An account has one row a day, each in another file, so in large marts a sum before the shuffle combines little.
     return (
-        month_ends.where(period.covers("from_date"))
-        .unionByName(flows, allowMissingColumns=True)
-        .groupBy("from_date", "account_rk")
+        portioned_amounts(figures, _ACCOUNT_MONTH, size, REPORT_FIGURES)
+        .groupBy(*_ACCOUNT_MONTH)
         .agg(*named(**{figure: f"sum({figure})" for figure in REPORT_FIGURES}))
     )
 

@@ -16,6 +16,8 @@ from saldo.functions.columns import among, first_label, named
 from saldo.functions.dates import date_literal
 from saldo.functions.money import TOTAL, roubles, sum_or_zero
 from saldo.marts.legs import legs, with_rate
+from saldo.operators.portions import portioned_amounts
+from saldo.operators.skew import NO_HOT_KEYS, HotKeys
 from saldo.operators.versions import ACCOUNT, join_in_force
 from saldo.periods import Period
 from saldo.schema import TURNOVER
@@ -37,12 +39,28 @@ def daily_turnover(
     rates: DataFrame,
     period: Period,
     match: AccountMatch = AccountMatch.START_DATE,
+    size: int = 0,
+    hot: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
-    """The turnover mart's rows for every day of ``period``, in one pass over the postings."""
-    sums = mart_sums(legs(postings.where(period.covers("oper_date"))))
+    """The turnover mart's rows for every day of ``period``, in one pass over the postings.
+
+    Given their number as ``size``, tasks are sized by rows, and the ``hot`` accounts get a pass of their own.
+    """
+    posting_legs = legs(postings.where(period.covers("oper_date")))
+    sums = mart_sums(_portioned_legs(posting_legs, size, hot) if size else posting_legs)
     return in_roubles(sums, accounts, rates, period.days(), match)
 
 
+def _portioned_legs(posting_legs: DataFrame, size: int, hot: HotKeys) -> DataFrame:
+    """Deal the legs of ``size`` account-days to tasks. A hot account first shrinks to one leg per day and side."""
+    keys, is_hot = ["oper_date", "account_rk"], hot.contains(["account_rk"])
+    rows = posting_legs.selectExpr(*keys, "side = 'debit' AS is_debit", "amount")
+    if hot:
+        summed = rows.where(is_hot).groupBy(*keys, "is_debit").agg(*named(amount=sum_or_zero("amount")))
+        rows = rows.where(f"NOT {is_hot}").unionByName(summed)
+    return portioned_amounts(rows, keys, size, ["amount"]).selectExpr("*", "IF(is_debit, 'debit', 'credit') AS side")
+
+
 def account_day_sums(posting_legs: DataFrame, *also_by: str, **aggregates: str) -> DataFrame:
     """``credit_amount``, ``debet_amount`` and ``aggregates`` per ``on_date``, ``account_rk`` and ``also_by``."""
     return posting_legs.groupBy(*named(on_date="oper_date"), "account_rk", *also_by).agg(
