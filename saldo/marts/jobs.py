@@ -5,6 +5,8 @@ short period. Each logs START and then FINISH or ERROR, and returns the number o
 
 A small daily mart is gathered into a file per day. A large one is written by the tasks that compute it, since
 gathering it would shuffle more than computing it does.
+
+A job counts its input to size its tasks, unless the caller already has that count. No result depends on it.
 """
 
 from __future__ import annotations
@@ -59,6 +61,7 @@ def fill_turnover(
     match: AccountMatch = AccountMatch.START_DATE,
     cut_off: datetime | None = None,
     only: Sequence[date] | None = None,
+    posting_count: int | None = None,
 ) -> int:
     """Fill the turnover mart for ``period``; with a ``cut_off``, from the postings received before it.
 
@@ -72,7 +75,7 @@ def fill_turnover(
         if len(days) < period.length:
             postings = postings.where(among("oper_date", map(date_literal, days)))
         with _checking(warehouse, TURNOVER, "overlapping_rates", partial(overlaps_in, rates, EXCHANGE_RATE, period)):
-            count = postings.count()
+            count = postings.count() if posting_count is None else posting_count
             size, hot = _turnover_portions(postings, count)
             rows = turnover.daily_turnover(postings, warehouse.accounts, rates, period, match, size, hot)
             is_small = task_count(warehouse.spark, count) == 1
@@ -110,7 +113,9 @@ def rebuild_converted_turnover(warehouse: Warehouse) -> int:
     return step.rows
 
 
-def fill_balances(warehouse: Warehouse, period: Period, spans: DataFrame | None = None) -> int:
+def fill_balances(
+    warehouse: Warehouse, period: Period, spans: DataFrame | None = None, turnover_count: int | None = None
+) -> int:
     """Fill the balance mart for ``period`` with ``rolled_forward``, unless its ``spans`` are given.
 
     Later days are not touched, so to correct history, fill from the corrected day to the last one.
@@ -118,7 +123,7 @@ def fill_balances(warehouse: Warehouse, period: Period, spans: DataFrame | None
     with warehouse.log.step(BALANCES, f"balances {period}") as step:
         overlaps = partial(overlaps_in, warehouse.accounts, ACCOUNT, period)
         with _checking(warehouse, BALANCES, "overlapping_accounts", overlaps):
-            size = _roll_size(warehouse, period) if spans is None else 0
+            size = _roll_size(warehouse, period, turnover_count) if spans is None else 0
             rows = balances.daily_balances(rolled_forward(warehouse, period, size) if spans is None else spans)
             is_small = task_count(warehouse.spark, size) == 1
             step.rows = warehouse.mart(BALANCES).replace(rows, period.days(), gather=is_small)["rows"]
@@ -175,10 +180,11 @@ def _turnover_portions(postings: DataFrame, count: int) -> tuple[int, HotKeys]:
     return 0, NO_HOT_KEYS
 
 
-def _roll_size(warehouse: Warehouse, period: Period) -> int:
+def _roll_size(warehouse: Warehouse, period: Period, turnover_count: int | None) -> int:
     """A roll sorts the turnover that it reads and then the days that it makes; the larger of the two counts."""
-    flows = warehouse.mart(TURNOVER).read(period.days())
-    return max(flows.count(), balances.roll_size(_account_count(warehouse, period), period))
+    if turnover_count is None:
+        turnover_count = warehouse.mart(TURNOVER).read(period.days()).count()
+    return max(turnover_count, balances.roll_size(_account_count(warehouse, period), period))
 
 
 def _account_count(warehouse: Warehouse, period: Period) -> int:

@@ -26,11 +26,14 @@ class Stages:
         self._warehouse, self._folder = warehouse, name and f"{warehouse.root}/runs/{name}"
         self._finished = files.names_in(warehouse.spark, self._folder) if name else []
 
-    def run(self, job: Callable[..., int], *arguments: object, **options: object) -> None:
-        if job.__name__ not in self._finished:
-            rows = job(self._warehouse, *arguments, **options)
-            if self._folder:
-                files.create_text(self._warehouse.spark, self._folder, job.__name__, f"{rows} rows\n")
+    def run(self, job: Callable[..., int], *arguments: object, **options: object) -> int | None:
+        """The number of rows that the job wrote, or None if it was skipped."""
+        if job.__name__ in self._finished:
+            return None
+        rows = job(self._warehouse, *arguments, **options)
+        if self._folder:
+            files.create_text(self._warehouse.spark, self._folder, job.__name__, f"{rows} rows\n")
+        return rows
 
 
 def close_months(

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from saldo.defaults import MONTH, QUARTER, RUN_DATES, YEAR_END
-from saldo.functions.dates import date_literal
+from saldo.functions.dates import date_array, date_literal
 from saldo.marts.turnover import AccountMatch
 from saldo.periods import Period
 from saldo.plans.closing import close_months, control_totals
@@ -49,12 +49,21 @@ def files_to_report(spark: SparkSession, data_dir: str, *, period: Period = MONT
 
 
 def incremental_mart_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update one warehouse on each run date of the calendar, and return its control totals after every run."""
+    """Update one warehouse on each run date of the calendar, and return its control totals after every run.
+
+    A frozen slice is never written again, so the totals taken when it froze also stand for the later runs.
+    """
     warehouse, totals = Warehouse.scratch(spark, data_dir), []
-    for run_date in RUN_DATES:
+    open_from = MONTH.first
+    for at, run_date in enumerate(RUN_DATES):
         update_marts(warehouse, run_date, opening_day=YEAR_END)
-        stored = control_totals(warehouse, Period(MONTH.first, Period.day(run_date).day_before))
-        totals.append(checkpoint(stored.selectExpr(f"{date_literal(run_date)} AS run_date", "*")))
+        was_open, open_from = Period(open_from, Period.day(run_date).day_before), run_date.replace(day=1)
+        stored = control_totals(warehouse, was_open)
+        if totals:
+            # The balances of the day before the period were totalled when they froze.
+            stored = stored.where(was_open.covers("slice_date"))
+        runs = f"IF(slice_date < {date_literal(open_from)}, {date_array(RUN_DATES[at:])}, {date_array([run_date])})"
+        totals.append(checkpoint(stored.selectExpr(f"explode({runs}) AS run_date", "*")))
     return reduce(DataFrame.union, totals)
 
 

@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta, timezone
 
+from saldo.functions.columns import named
 from saldo.functions.dates import date_literal
 from saldo.marts import jobs
 from saldo.marts.legs import booking_days
 from saldo.periods import Period
 from saldo.plans.closing import Stages
 from saldo.schema import POSTINGS, REPORT, TableSpec
+from saldo.session import checkpoint
 from saldo.sources import files
 from saldo.sources.warehouse import Warehouse
 
@@ -50,7 +52,7 @@ def update_marts(warehouse: Warehouse, run_date: date, opening_day: date | None
         first, open_from = filled.first, max([filled.day_after.replace(day=1), *after_reports])
         stages.run(set_aside_frozen, run_date, _start_of(filled.day_after), first, open_from)
         same_extract = files.first_line(warehouse.spark, f"{history}/{filled}").decode() == extract
-        stale = _late_days(warehouse, filled, run_date) if same_extract else filled.days()
+        stale, posting_count = _late_days(warehouse, filled, run_date) if same_extract else (filled.days(), None)
         days = stale + Period(filled.day_after, run_date - _DAY).days()
     else:
         if not after_reports and (opening_day is None or (opening_day + _DAY).day != 1):
@@ -58,12 +60,12 @@ def update_marts(warehouse: Warehouse, run_date: date, opening_day: date | None
         open_from = max(after_reports) if after_reports else opening_day + _DAY
         first = Period.month_before(min(after_reports)).first if after_reports else open_from
         stages.run(jobs.seed_balances, open_from - _DAY)
-        days = Period(first, run_date - _DAY).days()
+        days, posting_count = Period(first, run_date - _DAY).days(), None
 
     if days := [day for day in days if day >= open_from]:
-        changed = Period(days[0], run_date - _DAY)
-        stages.run(jobs.fill_turnover, changed, cut_off=_start_of(run_date), only=days)
-        stages.run(jobs.fill_balances, changed)
+        changed, cut_off = Period(days[0], run_date - _DAY), _start_of(run_date)
+        written = stages.run(jobs.fill_turnover, changed, cut_off=cut_off, only=days, posting_count=posting_count)
+        stages.run(jobs.fill_balances, changed, turnover_count=written if days == changed.days() else None)
     if open_from < run_date.replace(day=1):
         stages.run(jobs.fill_trial_balances, Period(open_from, run_date.replace(day=1) - _DAY))
     files.create_text(warehouse.spark, history, str(Period(first, run_date - _DAY)), extract)
@@ -81,12 +83,19 @@ def set_aside_frozen(warehouse: Warehouse, run_date: date, since: datetime, firs
     return step.rows
 
 
-def _late_days(warehouse: Warehouse, filled: Period, run_date: date) -> list[date]:
-    """The filled days of the month that was still open for which postings have arrived since."""
+def _late_days(warehouse: Warehouse, filled: Period, run_date: date) -> tuple[list[date], int | None]:
+    """The filled days of the month that was still open for which postings have arrived since.
+
+    If there is such a month, the same pass counts the postings that the run sees on those days and on its new ones.
+    """
     if filled.day_after.day == 1:
-        return []
-    still_open = Period(filled.last.replace(day=1), filled.last).covers("oper_date")
-    return booking_days(warehouse.postings.where(still_open).where(_received(_start_of(filled.day_after), run_date)))
+        return [], None
+    still_open = Period(filled.last.replace(day=1), run_date - _DAY).covers("oper_date")
+    seen = warehouse.postings.where(still_open).where(f"NOT {jobs.received_late(_start_of(run_date))}")
+    arrived, was_filled = jobs.received_late(_start_of(filled.day_after)), filled.covers("oper_date")
+    daily = seen.groupBy("oper_date").agg(*named(postings="count(*)", has_arrivals=f"bool_or({arrived})"))
+    to_fill = checkpoint(daily.where(f"has_arrivals OR NOT {was_filled}"))
+    return booking_days(to_fill.where(was_filled)), sum(day.postings for day in to_fill.collect())
 
 
 def _received(since: datetime, run_date: date) -> str:
