@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, ExitStack
 from datetime import date, datetime
-from functools import partial
+from functools import cache, partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -33,11 +33,14 @@ from saldo.session import in_background, shuffle_partitions, together
 from saldo.sources.warehouse import Warehouse
 
 
-def fill_opening_balance(warehouse: Warehouse, day: date) -> int:
-    """Set ``day`` of the balance mart from that day's snapshot. Without one, it refuses to empty a stored day."""
+def fill_opening_balance(warehouse: Warehouse, day: date, has_snapshot: bool = False) -> int:
+    """Set ``day`` of the balance mart from that day's snapshot. Without one, it refuses to empty a stored day.
+
+    A caller that has already seen that the day ``has_snapshot`` saves looking for it again.
+    """
     mart = warehouse.mart(BALANCES)
     with warehouse.log.step(BALANCES, f"opening balance {day}") as step:
-        if mart.filled([day]) and seed.latest_snapshot_day(warehouse, day) != day:
+        if not has_snapshot and mart.filled([day]) and seed.latest_snapshot_day(warehouse, day) != day:
             raise ValueError(f"there is no snapshot of {day} to replace the stored balances with")
         rows = opening.opening_balances(warehouse.snapshots, warehouse.accounts, warehouse.rates, day)
         step.rows = mart.replace(rows, [day])["rows"]
@@ -62,11 +65,14 @@ def fill_turnover(
     cut_off: datetime | None = None,
     only: Sequence[date] | None = None,
     posting_count: int | None = None,
+    stored_sums: int | None = None,
 ) -> int:
     """Fill the turnover mart for ``period``; with a ``cut_off``, from the postings received before it.
 
-    With ``only``, the other days of the period stay as they are.
+    With ``only``, the other days of the period stay as they are. If the mart is known to hold the sums of these very
+    postings, give their number as ``stored_sums``; they are then converted anew without reading the postings.
     """
+    spark, mart = warehouse.spark, warehouse.mart(TURNOVER)
     with warehouse.log.step(TURNOVER, f"turnover {period}") as step:
         postings, rates = warehouse.postings.where(period.covers("oper_date")), warehouse.rates
         days = [day for day in period.days() if only is None or day in only]
@@ -75,11 +81,15 @@ def fill_turnover(
         if len(days) < period.length:
             postings = postings.where(among("oper_date", map(date_literal, days)))
         with _checking(warehouse, TURNOVER, "overlapping_rates", partial(overlaps_in, rates, EXCHANGE_RATE, period)):
-            count = postings.count() if posting_count is None else posting_count
-            size, hot = _turnover_portions(postings, count)
-            rows = turnover.daily_turnover(postings, warehouse.accounts, rates, period, match, size, hot)
-            is_small = task_count(warehouse.spark, count) == 1
-            step.rows = warehouse.mart(TURNOVER).replace(rows, days, gather=is_small)["rows"]
+            if stored_sums is None:
+                count = postings.count() if posting_count is None else posting_count
+                size, hot = _turnover_portions(postings, count)
+                rows = turnover.daily_turnover(postings, warehouse.accounts, rates, period, match, size, hot)
+            else:
+                count = stored_sums
+                size = count if task_count(spark, count) > shuffle_partitions(spark) else 0
+                rows = turnover.revalued(mart.read(days), warehouse.accounts, rates, days, match, size)
+            step.rows = mart.replace(rows, days, gather=task_count(spark, count) == 1)["rows"]
     return step.rows
 
 
@@ -114,16 +124,21 @@ def rebuild_converted_turnover(warehouse: Warehouse) -> int:
 
 
 def fill_balances(
-    warehouse: Warehouse, period: Period, spans: DataFrame | None = None, turnover_count: int | None = None
+    warehouse: Warehouse,
+    period: Period,
+    spans: DataFrame | None = None,
+    turnover_count: int | None = None,
+    count_accounts: Callable[[], int] | None = None,
 ) -> int:
     """Fill the balance mart for ``period`` with ``rolled_forward``, unless its ``spans`` are given.
 
     Later days are not touched, so to correct history, fill from the corrected day to the last one.
     """
+    count_accounts = count_accounts or account_counter(warehouse, period)
     with warehouse.log.step(BALANCES, f"balances {period}") as step:
         overlaps = partial(overlaps_in, warehouse.accounts, ACCOUNT, period)
         with _checking(warehouse, BALANCES, "overlapping_accounts", overlaps):
-            size = _roll_size(warehouse, period, turnover_count) if spans is None else 0
+            size = _roll_size(warehouse, period, turnover_count, count_accounts()) if spans is None else 0
             rows = balances.daily_balances(rolled_forward(warehouse, period, size) if spans is None else spans)
             is_small = task_count(warehouse.spark, size) == 1
             step.rows = warehouse.mart(BALANCES).replace(rows, period.days(), gather=is_small)["rows"]
@@ -141,9 +156,9 @@ def fill_trial_balance(warehouse: Warehouse, report_date: date) -> int:
     return fill_trial_balances(warehouse, Period.month_before(report_date))
 
 
-def fill_trial_balances(warehouse: Warehouse, period: Period) -> int:
+def fill_trial_balances(warehouse: Warehouse, period: Period, count_accounts: Callable[[], int] | None = None) -> int:
     """Draw up the reports for the whole months of ``period`` in one pass. Each month is logged on its own."""
-    months = period.months()
+    months, count_accounts = period.months(), count_accounts or account_counter(warehouse, period)
     with ExitStack() as stack:
         steps = [stack.enter_context(warehouse.log.step(REPORT, f"trial balance {month}")) for month in months]
         accounts = warehouse.accounts
@@ -152,7 +167,7 @@ def fill_trial_balances(warehouse: Warehouse, period: Period) -> int:
 
         boundaries = warehouse.mart(BALANCES).read([period.day_before, *(month.last for month in months)])
         flows = warehouse.mart(TURNOVER).read(period.days())
-        size = trial_balance.report_size(_account_count(warehouse, period), period)
+        size = trial_balance.report_size(count_accounts(), period)
         rows = trial_balance.trial_balances(accounts, warehouse.chart, boundaries, flows, period, size)
         counts = {str(month): f"count_if({month.covers('from_date')})" for month in months}
         written = warehouse.mart(REPORT).replace(rows, [month.first for month in months], **counts)
@@ -161,6 +176,11 @@ def fill_trial_balances(warehouse: Warehouse, period: Period) -> int:
     return written["rows"]
 
 
+def account_counter(warehouse: Warehouse, period: Period) -> Callable[[], int]:
+    """A count of the period's accounts for jobs to share. The first to need it takes it, within its own logged step."""
+    return cache(partial(_account_count, warehouse, period))
+
+
 def received_late(cut_off: datetime) -> str:
     """SQL predicate: the posting arrived at or after ``cut_off``. One loaded from a file never did."""
     return f"(received_at IS NOT NULL AND received_at >= {instant_literal(cut_off)})"
@@ -180,11 +200,11 @@ def _turnover_portions(postings: DataFrame, count: int) -> tuple[int, HotKeys]:
     return 0, NO_HOT_KEYS
 
 
-def _roll_size(warehouse: Warehouse, period: Period, turnover_count: int | None) -> int:
+def _roll_size(warehouse: Warehouse, period: Period, turnover_count: int | None, account_count: int) -> int:
     """A roll sorts the turnover that it reads and then the days that it makes; the larger of the two counts."""
     if turnover_count is None:
         turnover_count = warehouse.mart(TURNOVER).read(period.days()).count()
-    return max(turnover_count, balances.roll_size(_account_count(warehouse, period), period))
+    return max(turnover_count, balances.roll_size(account_count, period))
 
 
 def _account_count(warehouse: Warehouse, period: Period) -> int:

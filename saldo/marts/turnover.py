@@ -51,6 +51,23 @@ def daily_turnover(
     return in_roubles(sums, accounts, rates, period.days(), match)
 
 
+def revalued(
+    turnover: DataFrame,
+    accounts: DataFrame,
+    rates: DataFrame,
+    days: Sequence[date],
+    match: AccountMatch = AccountMatch.START_DATE,
+    size: int = 0,
+) -> DataFrame:
+    """The mart rows of ``days``, converted anew. Their sums rest on the postings alone, and so stay.
+
+    Given their number as ``size``, tasks are sized by rows. An account has one row a day, so no key is hot.
+    """
+    amounts = ["credit_amount", "debet_amount"]
+    sums = portioned_amounts(turnover.select(*TURNOVER.keys, *amounts), TURNOVER.keys, size, amounts)
+    return in_roubles(sums, accounts, rates, days, match)
+
+
 def _portioned_legs(posting_legs: DataFrame, size: int, hot: HotKeys) -> DataFrame:
     """Deal the legs of ``size`` account-days to tasks. A hot account first shrinks to one leg per day and side."""
     keys, is_hot = ["oper_date", "account_rk"], hot.contains(["account_rk"])

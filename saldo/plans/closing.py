@@ -43,12 +43,16 @@ def close_months(
     from_snapshot: bool = False,
     match: AccountMatch = AccountMatch.START_DATE,
     run_id: str | None = None,
-) -> None:
+    stored_sums: int | None = None,
+) -> int | None:
     """Fill the daily marts for the whole months of ``period`` and draw up each month's report.
 
     The balances carry on from the day before, as ``marts.seed`` finds it. With ``from_snapshot``, a snapshot of that
     day replaces what is stored, if there is one. A failed stage stops the later ones. Every stage replaces its own
     days, so a stopped close is simply run again; given the same ``run_id``, it skips the finished stages.
+
+    Returns the number of turnover rows written, or None if that stage was skipped. While the postings stay the same, a
+    further close of the period can be given it as ``stored_sums``, and then does not add the postings up again.
     """
     months = period.months()
     if period != Period(months[0].first, months[-1].last):
@@ -56,12 +60,14 @@ def close_months(
 
     stages = Stages(warehouse, run_id and f"{run_id}/{period}")
     if from_snapshot and latest_snapshot_day(warehouse, period.day_before) == period.day_before:
-        stages.run(jobs.fill_opening_balance, period.day_before)
+        stages.run(jobs.fill_opening_balance, period.day_before, has_snapshot=True)
     else:
         stages.run(jobs.seed_balances, period.day_before, match)
-    stages.run(jobs.fill_turnover, period, match)
-    stages.run(jobs.fill_balances, period)
-    stages.run(jobs.fill_trial_balances, period)
+    turnover_count = stages.run(jobs.fill_turnover, period, match, stored_sums=stored_sums)
+    count_accounts = jobs.account_counter(warehouse, period)
+    stages.run(jobs.fill_balances, period, turnover_count=turnover_count, count_accounts=count_accounts)
+    stages.run(jobs.fill_trial_balances, period, count_accounts)
+    return turnover_count
 
 
 def control_totals(warehouse: Warehouse, period: Period) -> DataFrame:

@@ -31,21 +31,29 @@ REPORT_CHANGES = TableSpec(
 )
 
 
-def restate_corrections(warehouse: Warehouse, inbox: Inbox, period: Period) -> DataFrame:
+def restate_corrections(
+    warehouse: Warehouse, inbox: Inbox, period: Period, *, stored_sums: int | None = None
+) -> DataFrame:
     """Load the corrections, close ``period`` again, and store and return the report figures that this changed.
 
     Files for opening balances, accounts, rates and the chart are loaded; a bad one changes nothing, and others are
     ignored. The published reports are put aside first, once for these files. So restating again, or restarting after
     a stop, gives the same list.
+
+    No correction changes what the postings add up to. So if these are still the ones that ``period`` was closed with,
+    pass what ``close_months`` returned as ``stored_sums``, and the stored turnover is only converted anew.
     """
     newest = "".join(f"_to_file_{file.file_id}" for file in deque(inbox.files(*CORRECTABLE), maxlen=1))
     label, months = f"{period}{newest}", [month.first for month in period.months()]
     published = warehouse.table(TableSpec("state", f"reports_before_restatement/{label}", REPORT.columns))
     if published.newest_version() is None:
         published.replace(warehouse.mart(REPORT).read(months))
+    else:
+        # An earlier attempt may have stopped while it swapped days of the turnover mart, and so have lost some.
+        stored_sums = None
 
     together(warehouse.spark, *(partial(load_table, warehouse, inbox, spec) for spec in CORRECTABLE))
-    close_months(warehouse, period, from_snapshot=True)
+    close_months(warehouse, period, from_snapshot=True, stored_sums=stored_sums)
 
     stored = warehouse.mart(REPORT_CHANGES)
     with warehouse.log.step(REPORT_CHANGES, f"restatement {label}") as step:

@@ -70,5 +70,5 @@ def incremental_mart_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def correction_restatement(spark: SparkSession, data_dir: str, *, period: Period = QUARTER) -> DataFrame:
     """Close some months, carry the landed corrections into them and list every report figure that changed."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    close_months(warehouse, period)
-    return restate_corrections(warehouse, landed_deliveries(warehouse), period)
+    stored_sums = close_months(warehouse, period)
+    return restate_corrections(warehouse, landed_deliveries(warehouse), period, stored_sums=stored_sums)

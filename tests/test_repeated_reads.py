@@ -6,13 +6,16 @@ from decimal import Decimal
 import pytest
 
 from saldo import Period
-from saldo.defaults import QUARTER, RUN_DATES
-from saldo.marts import jobs
+from saldo.defaults import MONTH, QUARTER, RUN_DATES
+from saldo.marts import jobs, turnover
 from saldo.plans import queries, updates
-from saldo.plans.closing import control_totals
-from saldo.schema import BALANCES, POSTINGS, SNAPSHOTS, TURNOVER
+from saldo.plans.closing import close_months, control_totals
+from saldo.plans.corrections import restate_corrections
+from saldo.schema import ACCOUNTS, BALANCES, LANDED_FILES, LANDED_LINES, POSTINGS, RATES, REPORT, SNAPSHOTS, TURNOVER
+from saldo.sources.delimited import landed_deliveries
+from saldo.sources.tables import empty_table
 from tests import small_bank
-from tests.helpers import assert_same_rows, at, jan, posting, write_table
+from tests.helpers import assert_same_rows, at, jan, posting, rows_of, write_table
 
 
 @pytest.fixture
@@ -25,6 +28,19 @@ def bank(warehouse):
     return warehouse
 
 
+@pytest.fixture
+def corrected_bank(bank):
+    """The same bank with two made-up files waiting: account 2 loses its currency, and 3 gets one at a new rate."""
+    files = [
+        (1, 1, ACCOUNTS.name, "data_actual_date;account_rk;currency_rk"),
+        (2, 1, RATES.name, "data_actual_date;currency_rk;reduced_cource"),
+    ]
+    lines = [(1, 2, b"2018-01-02;2;"), (1, 3, b"2018-01-03;3;2"), (2, 2, b"2018-01-03;2;1.5")]
+    write_table(bank.root, LANDED_FILES, files)
+    write_table(bank.root, LANDED_LINES, lines)
+    return bank
+
+
 @pytest.fixture
 def calls_of(monkeypatch):
     """Watch a function, and get the list of the positional arguments of its calls."""
@@ -69,3 +85,31 @@ def test_an_update_sizes_its_tasks_by_the_counts_it_has(bank, calls_of, booked_o
     assert [call[2] for call in rolled] == [None if counts else flows.count()]
     balance = 1050 + 5 * len(booked_on)
     assert_same_rows(bank.mart(BALANCES).read([jan(4)]).where("account_rk = 1"), [(jan(4), 1, balance, balance)])
+
+
+@pytest.mark.parametrize("further_accounts", [0, 1200], ids=["small mart", "mart in portions"])
+def test_a_restatement_adds_the_postings_up_once(corrected_bank, calls_of, as_if_huge, small_tasks, further_accounts):
+    further = [posting(2, 100 + key, 1, "0.00500001") for key in range(further_accounts)]
+    write_table(corrected_bank.root, POSTINGS, further, label="further")
+    summed, counted = calls_of(turnover, "daily_turnover"), calls_of(jobs, "_account_count")
+    assert rows_of(queries.correction_restatement(corrected_bank.spark, corrected_bank.root, period=MONTH))
+    assert (len(summed), len(counted)) == (1, 2)
+
+    restated, _ = counted[-1]
+    files = restated.read(TURNOVER).selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert max(count for _, count in files.collect()) < 2 * small_tasks
+    marts = {spec: rows_of(restated.read(spec)) for spec in (TURNOVER, BALANCES, REPORT)}
+    assert {(jan(2), 2, 0, 0, 8, 8), (jan(3), 3, 0, 0, 50, 75)} < set(marts[TURNOVER])
+    close_months(restated, MONTH, from_snapshot=True)
+    for spec, rows in marts.items():
+        assert_same_rows(rows, restated.read(spec))
+
+
+def test_a_repeated_restatement_mends_a_lost_day_from_the_postings(corrected_bank):
+    stored_sums = close_months(corrected_bank, MONTH)
+    inbox, mart = landed_deliveries(corrected_bank), corrected_bank.mart(TURNOVER)
+    changes = rows_of(restate_corrections(corrected_bank, inbox, MONTH, stored_sums=stored_sums))
+    whole = rows_of(mart.read())
+    mart.replace(empty_table(mart.spark, TURNOVER), [jan(2)])
+    assert_same_rows(restate_corrections(corrected_bank, inbox, MONTH, stored_sums=stored_sums), changes)
+    assert_same_rows(mart.read(), whole)
