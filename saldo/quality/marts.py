@@ -14,14 +14,16 @@ from saldo.functions.columns import among, first_label, named
 from saldo.functions.dates import date_literal
 from saldo.functions.money import or_zero, total
 from saldo.marts.balances import by_day
+from saldo.marts.jobs import account_counter
 from saldo.marts.opening import opening_balances
 from saldo.marts.trial_balance import trial_balances
 from saldo.marts.turnover import daily_turnover
 from saldo.operators.ordered import over
+from saldo.operators.portions import task_count
 from saldo.operators.versions import ACCOUNT, in_force_spans
 from saldo.periods import Period
 from saldo.schema import BALANCES, REPORT, TURNOVER, TableSpec
-from saldo.session import together
+from saldo.session import shuffle_partitions, together
 from saldo.sources.tables import local_table
 from saldo.sources.warehouse import Warehouse
 
@@ -30,6 +32,9 @@ _AUDIT_DDL = (
     "needs_rerun boolean"
 )
 
+# An account's day is audited from its stored balance, its turnover and its version.
+_ROWS_PER_ACCOUNT_DAY = 3
+
 
 def audit_marts(warehouse: Warehouse, month: Period) -> DataFrame:
     """Hold each stored slice of a closed month against what its direct inputs, as now stored, would give.
@@ -46,15 +51,17 @@ def audit_marts(warehouse: Warehouse, month: Period) -> DataFrame:
         opening = mart.read([month.day_before])
     else:
         opening = opening_balances(warehouse.snapshots, accounts, rates, month.day_before)
-    balances = opening.unionByName(_one_day_on(mart.read([month.day_before, *days[:-1]]), turnover, accounts, month))
+    balances = _marked(BALANCES, mart.read([month.day_before, *days]), opening)
+    size = _ROWS_PER_ACCOUNT_DAY * account_counter(warehouse, month)() * month.length
+    tasks = max(task_count(warehouse.spark, size), shuffle_partitions(warehouse.spark))
     report = trial_balances(accounts, warehouse.chart, mart.read([month.day_before, month.last]), turnover, month)
 
     compared = {
-        TURNOVER: (turnover, daily_turnover(warehouse.postings, accounts, rates, month)),
-        BALANCES: (mart.read([month.day_before, *days]), balances),
-        REPORT: (warehouse.mart(REPORT).read([month.first]), report),
+        TURNOVER: _marked(TURNOVER, turnover, daily_turnover(warehouse.postings, accounts, rates, month)),
+        BALANCES: _one_day_on(balances, turnover, accounts, month, tasks),
+        REPORT: _marked(REPORT, warehouse.mart(REPORT).read([month.first]), report),
     }
-    jobs = (partial(_compare, spec, *sides) for spec, sides in compared.items())
+    jobs = (partial(_compare, spec, both) for spec, both in compared.items())
     counts, rows = dict(zip(compared, together(warehouse.spark, *jobs))), []
 
     def needs_rerun(spec: TableSpec, day: date, *stale_inputs: bool) -> bool:
@@ -101,25 +108,60 @@ def reconcile_month_ends(computed: DataFrame, reported: DataFrame, month_ends: S
     )
 
 
-def _one_day_on(previous: DataFrame, turnover: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
-    """Each day's balances from the given ones of the day before, so that a fault shows only on the day it arose."""
+def _marked(spec: TableSpec, stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """A mart's stored and expected rows together, told apart by ``is_stored``."""
+    return stored.selectExpr(*spec.columns, "true AS is_stored").union(expected.selectExpr(*spec.columns, "false"))
+
+
+def _one_day_on(balances: DataFrame, turnover: DataFrame, accounts: DataFrame, period: Period, tasks: int) -> DataFrame:
+    """The marked ``balances``, and those expected on each day of ``period`` from the stored ones of the day before.
+
+    So a fault shows only on the day it arose. All rows are dealt to the ``tasks`` by account, which lets one scan and
+    one shuffle of the balances serve both this roll and the comparison after it.
+    """
     spans = in_force_spans(accounts, ACCOUNT, period, {"char_type": "char_type"})
-    valid = by_day(spans.withColumnsRenamed({"valid_from": "from_date", "valid_to": "to_date"}))
-    carried = previous.selectExpr("date_add(on_date, 1) AS on_date", "account_rk", *BALANCES.value_columns)
+    valid = spans.withColumnsRenamed({"valid_from": "from_date", "valid_to": "to_date"})
+    next_day = "date_add(on_date, 1)"
+    carried = balances.select("*", *named(from_date=next_day, to_date=next_day)).drop("on_date")
 
-    def rolled(suffix: str) -> str:
-        net_debit = f"{or_zero(f'debet_amount{suffix}')} - {or_zero(f'credit_amount{suffix}')}"
-        return or_zero(f"{or_zero(f'balance_out{suffix}')} + {movement('char_type', net_debit)}")
+    def net_debit(suffix: str) -> str:
+        return f"{or_zero(f'debet_amount{suffix}')} - {or_zero(f'credit_amount{suffix}')} AS net_debit{suffix}"
 
-    # The accounts' size on disk says nothing about their days, so Spark must not take those for small.
-    keys = list(BALANCES.keys)
-    joined = valid.hint("merge").join(carried, keys, "left").join(turnover, keys, "left")
-    return joined.select(*keys, *named(balance_out=rolled(""), balance_out_rub=rolled("_rub")))
+    flow = f"struct({net_debit('')}, {net_debit('_rub')})"
+    flows = turnover.where("account_rk IS NOT NULL").select(
+        "account_rk", *named(from_date="on_date", to_date="on_date", flow=flow)
+    )
+    inputs = carried.unionByName(flows, allowMissingColumns=True).selectExpr("*", "false AS is_rolled")
+    rows = inputs.unionByName(valid.selectExpr("*", "true AS is_rolled"), allowMissingColumns=True)
+    days = by_day(rows.repartition(tasks, "account_rk"))
+
+    # A sound mart has at most one balance and one flow for a valid day. Repeated ones are each rolled with each.
+    of_inputs = over(BALANCES.keys, ["INT(is_rolled)"], "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    balance = "IF(is_stored AND account_rk IS NOT NULL, struct(balance_out, balance_out_rub), NULL)"
+    found = named(balances=f"collect_list({balance}) {of_inputs}", flows=f"collect_list(flow) {of_inputs}")
+    paired = (
+        days.select("*", *found)
+        .where("flow IS NULL")
+        .selectExpr("*", "explode_outer(balances) AS previous")
+        .selectExpr("*", "explode_outer(flows) AS moved")
+    )
+
+    def rolled(suffix: str) -> str:
+        change = movement("char_type", f"coalesce(moved.net_debit{suffix}, 0)")
+        expected = or_zero(f"{or_zero(f'previous.balance_out{suffix}')} + {change}")
+        return f"IF(is_rolled, {expected}, balance_out{suffix}) AS balance_out{suffix}"
+
+    return paired.selectExpr(
+        "IF(is_rolled, on_date, date_sub(on_date, 1)) AS on_date",
+        "account_rk",
+        rolled(""),
+        rolled("_rub"),
+        "is_stored IS TRUE AS is_stored",
+    )
 
 
-def _compare(spec: TableSpec, stored: DataFrame, expected: DataFrame) -> dict[date, Sequence[int]]:
+def _compare(spec: TableSpec, both: DataFrame) -> dict[date, Sequence[int]]:
     """Per slice of a mart: its stored rows, those of them that are not expected, and the expected ones it lacks."""
-    both = stored.selectExpr(*spec.columns, "true AS is_stored").union(expected.selectExpr(*spec.columns, "false"))
     copies = both.groupBy(*spec.columns).agg(*named(found="count_if(is_stored)", wanted="count_if(NOT is_stored)"))
     gaps = {"wrong": "sum(greatest(found - wanted, 0))", "missing": "sum(greatest(wanted - found, 0))"}
     slices = copies.groupBy(spec.partition).agg(*named(stored="sum(found)", **gaps))

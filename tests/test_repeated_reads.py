@@ -7,15 +7,17 @@ import pytest
 
 from saldo import Period
 from saldo.defaults import MONTH, QUARTER, RUN_DATES
+from saldo.functions.accounts import LIABILITY
 from saldo.marts import jobs, turnover
 from saldo.plans import queries, updates
 from saldo.plans.closing import close_months, control_totals
 from saldo.plans.corrections import restate_corrections
+from saldo.quality.marts import audit_marts
 from saldo.schema import ACCOUNTS, BALANCES, LANDED_FILES, LANDED_LINES, POSTINGS, RATES, REPORT, SNAPSHOTS, TURNOVER
 from saldo.sources.delimited import landed_deliveries
-from saldo.sources.tables import empty_table
+from saldo.sources.tables import PartitionedTable, empty_table
 from tests import small_bank
-from tests.helpers import assert_same_rows, at, jan, posting, rows_of, write_table
+from tests.helpers import account, assert_same_rows, at, frame, jan, posting, rows_of, write_table
 
 
 @pytest.fixture
@@ -113,3 +115,28 @@ def test_a_repeated_restatement_mends_a_lost_day_from_the_postings(corrected_ban
     mart.replace(empty_table(mart.spark, TURNOVER), [jan(2)])
     assert_same_rows(restate_corrections(corrected_bank, inbox, MONTH, stored_sums=stored_sums), changes)
     assert_same_rows(mart.read(), whole)
+
+
+def test_an_audit_reads_the_balances_within_the_month_once(bank, calls_of, as_if_huge, small_tasks):
+    close_months(bank, MONTH)
+    reads = calls_of(PartitionedTable, "read")
+    assert not any(stale for *_, stale in rows_of(audit_marts(bank, MONTH)))
+    assert sum(table.spec is BALANCES and jan(15) in days for table, days in reads) == 1
+
+
+def test_an_audit_counts_repeated_and_incomplete_rows(warehouse):
+    def store(spec, rows):
+        typed = [(jan(day), key, *(value and Decimal(value) for value in values)) for day, key, *values in rows]
+        warehouse.mart(spec).replace(frame(warehouse.spark, spec, typed))
+
+    # The damage is made up for the test: repeated keys, and rows without an account, a type or an amount.
+    accounts = [account(1, end=3), account(2, end=2, kind=LIABILITY), account(3, end=1, kind=None), account(4, 9, 9)]
+    write_table(warehouse.root, ACCOUNTS, [*accounts, accounts[-1], (jan(2), jan(2), None, None, LIABILITY, 1, "810")])
+    first_day = [(1, 1, 0, 0), (1, 1, 0, 0), (1, 1, 7, 7), (1, 2, None, 5), (1, 3, 0, 0), (1, None, 9, 9)]
+    store(BALANCES, [*first_day, (2, 1, 8, 9), (2, 2, 3, 9), (2, None, 0, 0), (31, 1, 1, 1)])
+    second_day = [(2, 1, 0, 0, 1, 2), (2, 1, 0, 0, 4, 4), (2, 2, 3, 4, None, None), (2, None, 6, 6, 0, 0)]
+    store(TURNOVER, [(1, 3, 0, 0, 5, 5), *second_day])
+
+    audit = audit_marts(warehouse, MONTH).where(f"table_name = '{BALANCES.name}' AND stored_rows + missing_rows > 0")
+    counts = {1: (6, 4, 1), 2: (3, 0, 5), 3: (0, 0, 1), 8: (0, 0, 1), 9: (0, 0, 2), 31: (1, 1, 0)}
+    assert_same_rows(audit.drop("table_name", "needs_rerun"), [(jan(day), *rows) for day, rows in counts.items()])
