stored_mart_audit: read the balances once, in tasks that stay small

Symptom: The audit scanned and shuffled the month's stored balances twice, once to roll each day forward and once to compare. The single pass that replaced this in the previous commit ran an unfilled month in one task.
Evidence: On 400,000 postings the second scan was 424,481 of 4,026,395 rows read, and comparing the balances shuffled 40.7 MB. For an unfilled month Spark dropped the shuffle by account as redundant and merged its tasks.
Fix: One shuffle by account, sized by account-days, serves both the roll and the comparison. Its task count now always differs from the session's, so that it also stays for an unfilled month.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1904 -> 1635 s, shuffle 7.22 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 3.62 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 545 -> 504 MB; at 6 GB of input CPU 9459 -> 6612 s, shuffle 44.63 -> 28.12 GB, spill 0.29 -> 0.17 GB, read 27.61 -> 24.00 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 1007 -> 875 MB; with hot keys, at 1 GB of input CPU 1907 -> 1634 s, shuffle 6.89 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 3.47 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 545 -> 470 MB.

@@ -53,7 +53,8 @@ def audit_marts(warehouse: Warehouse, month: Period) -> DataFrame:
         opening = opening_balances(warehouse.snapshots, accounts, rates, month.day_before)
     balances = _marked(BALANCES, mart.read([month.day_before, *days]), opening)
     size = _ROWS_PER_ACCOUNT_DAY * account_counter(warehouse, month)() * month.length
-    tasks = max(task_count(warehouse.spark, size), shuffle_partitions(warehouse.spark))
+    # With just the session's number of tasks, Spark would drop the shuffle for an unfilled month and merge them all.
+    tasks = max(task_count(warehouse.spark, size), shuffle_partitions(warehouse.spark) + 1)
     report = trial_balances(accounts, warehouse.chart, mart.read([month.day_before, month.last]), turnover, month)
 
     compared = {

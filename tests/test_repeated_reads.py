@@ -12,6 +12,7 @@ from saldo.marts import jobs, turnover
 from saldo.plans import queries, updates
 from saldo.plans.closing import close_months, control_totals
 from saldo.plans.corrections import restate_corrections
+from saldo.quality import marts as mart_checks
 from saldo.quality.marts import audit_marts
 from saldo.schema import ACCOUNTS, BALANCES, LANDED_FILES, LANDED_LINES, POSTINGS, RATES, REPORT, SNAPSHOTS, TURNOVER
 from saldo.sources.delimited import landed_deliveries
@@ -124,6 +125,14 @@ def test_an_audit_reads_the_balances_within_the_month_once(bank, calls_of, as_if
     assert sum(table.spec is BALANCES and jan(15) in days for table, days in reads) == 1
 
 
+def test_the_audit_of_an_unfilled_month_keeps_its_number_of_tasks(bank, calls_of, as_if_huge, capsys):
+    compared = calls_of(mart_checks, "_compare")
+    audit = audit_marts(bank, MONTH).where(f"table_name = '{BALANCES.name}' AND slice_date = '{jan(15)}'")
+    assert_same_rows(audit, [(BALANCES.name, jan(15), 0, 0, 5, True)])
+    dict(compared)[BALANCES].explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_an_audit_counts_repeated_and_incomplete_rows(warehouse):
     def store(spec, rows):
         typed = [(jan(day), key, *(value and Decimal(value) for value in values)) for day, key, *values in rows]
